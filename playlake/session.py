@@ -1,0 +1,33 @@
+"""A Spark session with the settings that the jobs run best with. None is needed for right results."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # Unlike the legacy INT96 form, microsecond timestamps carry statistics that filters can use.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    name: str = "playlake",
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+    hive: bool = False,
+) -> SparkSession:
+    """Get or create a session. With `hive`, gold tables are registered in the Hive metastore."""
+    builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})})
+    if master:
+        builder = builder.master(master)
+    if hive:
+        builder = builder.enableHiveSupport()
+    return builder.getOrCreate()

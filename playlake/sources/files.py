@@ -1,0 +1,62 @@
+"""Folder listings and small documents on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds `path`, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it is missing. Any other failure is raised."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file, or a folder with anything in it but markers and leftovers of failed writes."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return False
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
+def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """A small JSON document, or None if there is none."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    """Write a small JSON document so that readers see its old or its new content, never a part."""
+    system, location = locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(location.getParent(), f"_draft-{uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(bytearray(json.dumps(document).encode()))
+    finally:
+        stream.close()
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, replacing)

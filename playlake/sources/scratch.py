@@ -1,0 +1,69 @@
+"""Intermediate tables in the shared folder that `spark.checkpoint.dir` names.
+
+Writing a result there cuts its lineage and lets several steps read it, and it outlives lost executors.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playlake.sources.files import locate
+
+_scope: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_scope", default=None)
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="playlake-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master == "local" or context.master.startswith("local["):
+        return _single_machine_folder()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/playlake-{purpose}-{uuid4().hex}"
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a new folder, and return them as read from there.
+
+    They stay until the end of the innermost `scratch_scope`, or without one until the application ends.
+    """
+    if scope := _scope.get():
+        spark, path = scope[0], f"{scope[1]}/{uuid4().hex}"
+        rows.write.parquet(path)
+    else:
+        spark, path = rows.sparkSession, new_folder(rows.sparkSession, "scratch")
+        rows.write.parquet(path)
+        system, location = locate(spark, path)
+        system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Within the block, `store` writes below a new folder and reads through `spark`. The folder goes at the end."""
+    folder = new_folder(spark, "scratch")
+    outer = _scope.set((spark, folder))
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        system, location = locate(spark, folder)
+        system.delete(location, True)
