@@ -1,0 +1,20 @@
+"""Running independent Spark jobs side by side, so that the tail of one does not leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run the jobs at once and return their results in order. The first failure is raised after all have ended."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
