@@ -47,18 +47,23 @@ class PagedLoad(ABC):
         """Where the progress is saved."""
         return self.lake.cursor(SESSIONS.name)
 
+    def loaded(self) -> DataFrame:
+        """Bronze as it stands: the source's columns, `WATCH_DAY`, and the `run` that loaded each row."""
+        schema = {**dict(self.source.history().dtypes), "run": "int"}
+        return self.lake.dated_table("bronze", SESSIONS.name, schema, WATCH_DAY).read()
+
     @abstractmethod
     def write_page(self) -> Progress | None:
         """Write the next page and return the progress to save; None, with nothing written, if no row is left."""
 
     def run(self, pages: int | None = 1) -> int:
         """Load up to `pages` pages, or all that are left if None. Returns how many there were."""
-        loaded = 0
-        while (pages is None or loaded < pages) and (progress := self.write_page()):
+        done = 0
+        while (pages is None or done < pages) and (progress := self.write_page()):
             self.cursor.save(**progress)
             log.info("bronze watch history advanced to %s", progress)
-            loaded += 1
-        return loaded
+            done += 1
+        return done
 
     def _saved(self, kind: str) -> Progress:
         saved = self.cursor.read()
@@ -66,15 +71,12 @@ class PagedLoad(ABC):
             raise ValueError(f"the saved cursor {saved} has no {kind}; it belongs to another kind of load")
         return saved
 
-    def _write(self, rows: DataFrame, run: int, replace_all: bool = False) -> DataFrame:
-        """Write one run's rows and return them as stored."""
+    def _write(self, rows: DataFrame, run: int, replace_all: bool = False) -> None:
         table = self.lake.path("bronze", SESSIONS.name)
-        own = f"{table}/run={run}"
         if replace_all:
             by_partition(rows.withColumn("run", F.lit(run)), "run", WATCH_DAY).mode("overwrite").parquet(table)
         else:
-            by_partition(rows, WATCH_DAY).mode("overwrite").parquet(own)
-        return self.lake.spark.read.schema(rows.schema).parquet(own)
+            by_partition(rows, WATCH_DAY).mode("overwrite").parquet(f"{table}/run={run}")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -92,10 +94,11 @@ class OffsetLoad(PagedLoad):
     def write_page(self) -> Progress | None:
         saved = self._saved("offset")
         offset, run = saved.get("offset", 0), saved.get("run", 0) + 1
-        rows = self.source.history_page(offset, self.page_size)
-        if rows is None:
+        page = self.source.history_page(offset, self.page_size)
+        if not page.size:
             return None
-        return {"run": run, "offset": offset + self._write(rows, run, replace_all=offset == 0).count()}
+        self._write(page.rows, run, replace_all=offset == 0)
+        return {"run": run, "offset": offset + page.size}
 
     def backfill(self, slices: int) -> None:
         """Replace bronze by the whole history, read in parallel slices, and save the offset to go on from."""
@@ -104,7 +107,8 @@ class OffsetLoad(PagedLoad):
             return
         # If the write fails, no offset may vouch for the rows that it has cleared away.
         self.cursor.save()
-        self.cursor.save(run=1, offset=self._write(rows, run=1, replace_all=True).count())
+        self._write(rows, run=1, replace_all=True)
+        self.cursor.save(run=1, offset=self.loaded().count())
 
 
 @dataclass(frozen=True, kw_only=True)

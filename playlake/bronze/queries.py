@@ -15,8 +15,8 @@ from playlake.bronze.incremental import PAGE_SIZE, KeysetLoad, OffsetLoad
 from playlake.bronze.lookback import LOOKBACK_DAYS, load_with_lookback
 from playlake.export import FIRST_RUN, Export
 from playlake.functions.clock import date_literal
-from playlake.lake import STREAM, Lake
-from playlake.schemas import MOVIES, SESSION, SESSIONS, USERS, Entity
+from playlake.lake import STREAM
+from playlake.schemas import MOVIES, SESSION, USERS, Entity
 from playlake.sources.database import WATCH_DAY, with_watch_day
 
 WEEKLY_RUNS = (date(2025, 2, 8), date(2025, 2, 15), date(2025, 2, 22), date(2025, 3, 1))
@@ -65,9 +65,9 @@ def incremental_load_pages(
 ) -> DataFrame:
     """Make `runs` runs of one page each, and return bronze with the `run` that loaded each row."""
     export = Export(spark, folder)
-    lake = export.lake(root)
-    OffsetLoad(source=export, lake=lake, page_size=page_size).run(pages=runs)
-    return _bronze_history(export, lake).select(*SESSION, "run")
+    load = OffsetLoad(source=export, lake=export.lake(root), page_size=page_size)
+    load.run(pages=runs)
+    return load.loaded().select(*SESSION, "run")
 
 
 def incremental_load_restart(
@@ -83,7 +83,7 @@ def incremental_load_restart(
     load.run()
     load.write_page()
     load.run(pages=None)
-    return _bronze_history(export, lake).select(*SESSION)
+    return load.loaded().select(*SESSION)
 
 
 def backfill_watch_history(spark: SparkSession, folder: str, root: str | None = None, slices: int = 4) -> DataFrame:
@@ -93,7 +93,7 @@ def backfill_watch_history(spark: SparkSession, folder: str, root: str | None =
     load = OffsetLoad(source=export, lake=lake)
     load.backfill(slices)
     return (
-        _bronze_history(export, lake)
+        load.loaded()
         .groupBy(WATCH_DAY)
         .agg(F.count("*").alias("row_count"), F.count_distinct("session_id").alias("distinct_sessions"))
         .withColumn("saved_offset", F.lit(load.offset()).cast("bigint"))
@@ -107,8 +107,9 @@ def incremental_load_keyset(
     export = Export(spark, folder)
     lake = export.lake(root)
     due = export.history().where((F.col(WATCH_DAY) <= date_literal(run_date)) & F.col("session_id").isNotNull())
-    KeysetLoad(source=export, lake=lake, page_size=page_size or _third_of(due), run_date=run_date).run(pages=None)
-    return _bronze_history(export, lake).select(*SESSION)
+    load = KeysetLoad(source=export, lake=lake, page_size=page_size or _third_of(due), run_date=run_date)
+    load.run(pages=None)
+    return load.loaded().select(*SESSION)
 
 
 def incremental_load_lookback(
@@ -131,8 +132,3 @@ def _third_of(rows: DataFrame) -> int:
     """A page size that gives three pages, or more where there are too few rows to split evenly."""
     count = rows.count()
     return max(1, min(math.ceil(count / 3), (count - 1) // 2))
-
-
-def _bronze_history(export: Export, lake: Lake) -> DataFrame:
-    schema = {**dict(export.history().dtypes), "run": "int"}
-    return lake.dated_table("bronze", SESSIONS.name, schema, WATCH_DAY).read()

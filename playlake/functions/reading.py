@@ -26,9 +26,9 @@ _YEAR = r"(?!0000)[0-9]{4}"
 _PART = r"[0-9]{1,2}"
 _DATE = rf"{_YEAR}(?:-{_PART}(?:-{_PART}(?:[ T].*)?)?)?"
 _DATE_ALONE = rf"{_YEAR}(?:-{_PART}){{0,2}}"
-_MINUTE_SECOND_ZONE = (
-    rf"({_YEAR}-{_PART}-{_PART}[ T]{_PART}:{_PART})(:{_PART}(?:\.[0-9]*)?)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?"
-)
+_TO_THE_MINUTE = rf"{_YEAR}-{_PART}-{_PART}[ T]{_PART}:{_PART}"
+_SECONDS = rf":{_PART}(?:\.[0-9]*)?"
+_ZONE = r"Z|[+-][0-9]{2}:[0-9]{2}"
 
 
 def _whole(pattern: str) -> str:
@@ -63,16 +63,16 @@ def read_date(text: Column) -> Column:
 
 def read_timestamp(text: Column) -> Column:
     """A date alone, or `yyyy-m-d h:m` with optional seconds and offset. UTC without an offset."""
-    timed = _whole(_MINUTE_SECOND_ZONE)
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, timed, group)
-        return F.when(found == "", default).otherwise(found)
-
-    # Spark honours a zone only after the seconds, so both are always spelled out.
-    spelled_out = F.when(text.rlike(timed), F.concat(F.regexp_extract(text, timed, 1), part(2, ":00"), part(3, "Z")))
-    midnight = F.concat(text.try_cast("date").cast("string"), F.lit(" 00:00:00Z"))
-    return spelled_out.when(text.rlike(_whole(_DATE_ALONE)), midnight).try_cast("timestamp")
+    minute_and_zone = _whole(rf"({_TO_THE_MINUTE})({_ZONE})")
+    # Spark honours a zone only after the seconds, so every form is completed to that.
+    return (
+        F.when(text.rlike(_whole(_TO_THE_MINUTE + _SECONDS)), F.concat(F.btrim(text, F.lit(PADDING)), F.lit("Z")))
+        .when(text.rlike(_whole(f"{_TO_THE_MINUTE}{_SECONDS}(?:{_ZONE})")), text)
+        .when(text.rlike(_whole(_TO_THE_MINUTE)), F.concat(F.btrim(text, F.lit(PADDING)), F.lit(":00Z")))
+        .when(text.rlike(minute_and_zone), F.regexp_replace(text, minute_and_zone, "$1:00$2"))
+        .when(text.rlike(_whole(_DATE_ALONE)), F.concat(text.try_cast("date").cast("string"), F.lit(" 00:00:00Z")))
+        .try_cast("timestamp")
+    )
 
 
 def read_text(text: Column, target: str) -> Column:
@@ -103,4 +103,4 @@ def read_as(value: Column, stored: T.DataType, target: str) -> Column:
         return as_utc(value.cast("timestamp_ntz"))
     if target == "date" and isinstance(stored, T.TimestampType):
         return utc_date(value)
-    return value.try_cast(target)
+    return value if stored.simpleString() == target else value.try_cast(target)

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.gold import marts
+from playlake.gold import marts, wide
 from playlake.lake import Lake
 from playlake.plans.parallel import together
 from playlake.schemas import MOVIES, SESSIONS, USERS
@@ -70,6 +70,15 @@ def build_gold(lake: Lake) -> None:
         )
 
 
+def build_wide_tables(lake: Lake) -> None:
+    """Replace the two gold tables that are stored by date."""
+    sessions = lake.sessions.read()
+    titles, accounts = (lake.table("silver", entity.name).read() for entity in (MOVIES, USERS))
+    with scratch_scope(lake.spark):
+        wide.store_by_date(lake, "session_details", wide.session_details(sessions, titles, accounts))
+    wide.store_by_date(lake, "daily_title_country_rollup", wide.daily_title_country_rollup(sessions))
+
+
 def mart_summary(lake: Lake) -> DataFrame:
     """The rows and minutes in each published mart, to check a run at a glance."""
 

@@ -19,7 +19,7 @@ def session_details(sessions: DataFrame, titles: DataFrame, accounts: DataFrame)
     of_account = accounts.select("user_id", "subscription_plan", "age", F.col("country").alias("home_country"))
     of_title = titles.select("movie_id", *TITLE_ATTRIBUTES)
     with_title = look_up(sessions.select(*SESSION_FACTS), of_title, "movie_id", "left")
-    with_both = look_up(with_title, of_account, "user_id", "left")
+    with_both = look_up(with_title, of_account, "user_id", "left", keys_from=sessions)
     return with_both.select(*SESSION_FACTS, *TITLE_ATTRIBUTES, "subscription_plan", "age", "home_country")
 
 

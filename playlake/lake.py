@@ -15,6 +15,9 @@ from playlake.sources.tables import DatedTable, Table
 STREAM = "watch_history_stream"
 """The bronze table into which play reports from the message stream are landed."""
 
+MESSAGES = "watch_messages"
+"""The raw table of messages that have not been landed yet."""
+
 
 @dataclass(frozen=True)
 class Lake:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from playlake.analytics.audience import genre_views
 from playlake.functions.clock import date_literal
 from playlake.functions.text import folded
-from playlake.operators.joins import fixed_width_bytes, look_up, prepare_look_up
+from playlake.operators.joins import look_up, prepare_look_up
+from playlake.operators.sizing import fixed_width_bytes
 from playlake.sources.scratch import store
 
 SWEEPS_PER_PLAN = 3

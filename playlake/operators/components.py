@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.joins import fixed_width_bytes, prepare_look_up
+from playlake.operators.joins import prepare_look_up
+from playlake.operators.sizing import fixed_width_bytes
 from playlake.sources.scratch import store
 
 

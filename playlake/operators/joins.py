@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from playlake.operators.sizing import broadcast_limit, measured_bytes, shuffle_partitions
 from playlake.sources.scratch import store
 
-# What a fixed-width field takes in a row in memory; a row has as much again for its null flags.
-FIELD_BYTES = 8
-
 # The size of the sketch that finds frequent keys. It misses none with a thousandth of the rows or more.
 TRACKED_KEYS = 3000
 
-_BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
-
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`, null matching null."""
@@ -35,44 +29,27 @@ def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(others, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle of this session feeds."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session allows a join to broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * _BYTE_UNITS[unit]
-
-
-def measured_bytes(rows: DataFrame) -> int:
-    """The size in memory of a table of scalar columns, counted from its values."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, (T.StringType, T.BinaryType))]
-    count, *lengths = rows.agg(F.count("*"), *[F.sum(F.octet_length(name)) for name in texts]).first()
-    return fixed_width_bytes(count, len(rows.columns)) + sum(length or 0 for length in lengths)
-
-
-def fixed_width_bytes(rows: int, columns: int) -> int:
-    """The size in memory of a table of numbers and dates."""
-    return rows * (columns + 1) * FIELD_BYTES
-
-
-def look_up(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join each fact to the one row of `dimension` with its key. `how` is `inner` or `left`."""
+def look_up(
+    facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Join each fact to the one row of `dimension` with its key, `inner` or `left`. See `prepare_look_up`."""
     dimension = store(dimension.dropna(subset=on))
-    return prepare_look_up(facts, on, measured_bytes(dimension), how)(dimension)
+    return prepare_look_up(facts, on, measured_bytes(dimension), how, keys_from)(dimension)
 
 
 def prepare_look_up(
-    facts: DataFrame, on: str | list[str], dimension_bytes: int, how: str = "inner"
+    facts: DataFrame,
+    on: str | list[str],
+    dimension_bytes: int,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """Plan once how to join `facts` to any number of dimensions of at most `dimension_bytes`.
 
     A dimension within the session's broadcast limit is broadcast, and the facts stay where they are.
     Beyond it, both sides are shuffled: the facts of each frequent key are dealt over several lanes by the
-    hash of the whole row, and the key's dimension row is repeated in each of those lanes.
+    hash of the whole row, and the key's dimension row is repeated in each of those lanes. Finding those keys
+    takes a pass over the key columns of the facts, or of `keys_from` if that has the same keys for less work.
     """
     spark, keys = facts.sparkSession, [on] if isinstance(on, str) else on
     if dimension_bytes <= broadcast_limit(spark):
@@ -80,7 +57,7 @@ def prepare_look_up(
 
     # Keys are counted by their hash, which makes null a key too. A collision only adds needless lanes.
     key_hash = F.xxhash64(*keys)
-    frequent = F.broadcast(store(_frequent_values(facts, key_hash, 2 * shuffle_partitions(spark))))
+    frequent = F.broadcast(store(_frequent_values(keys_from or facts, key_hash, 2 * shuffle_partitions(spark))))
     lanes = F.coalesce("_lanes", F.lit(1))
     key_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
 

@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.joins import fixed_width_bytes, prepare_look_up, shuffle_partitions
+from playlake.operators.joins import prepare_look_up
 from playlake.operators.ranking import top_per_group
+from playlake.operators.sizing import fixed_width_bytes, shuffle_partitions
 from playlake.sources.scratch import store
 
 ITEMS_PER_BLOCK = 250_000

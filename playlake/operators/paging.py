@@ -7,7 +7,6 @@ one or two dates on which the page starts and ends are put in order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +18,13 @@ from playlake.sources.tables import on_dates
 ROWS_PER_TASK = 1_000_000
 
 
+class Page(NamedTuple):
+    """Some consecutive rows, and how many they are."""
+
+    rows: DataFrame
+    size: int
+
+
 class _Cut(NamedTuple):
     """The part of one date's `rows` that lies inside a page: from `start` up to `stop`."""
 
@@ -32,53 +38,59 @@ class _Cut(NamedTuple):
         return self.stop - self.start == self.rows
 
 
-def page(
-    rows: DataFrame, date_column: str, then_by: Sequence[str], offset: int, size: int, per_task: int = ROWS_PER_TASK
-) -> DataFrame | None:
-    """The `size` rows after the first `offset`, ordered by date and `then_by`, ascending with nulls last.
+class Pager:
+    """A table ordered by `date_column` and then by each other column, ascending with nulls last.
 
-    `then_by` must name all other columns, so that only copies of a row tie. No task sorts or repeats
-    much more than `per_task` rows of one date. Returns None if the page lies beyond the last row.
+    No task sorts or repeats much more than `per_task` rows of one date.
     """
-    cuts = _cuts(rows, date_column, offset, size)
-    if not cuts:
-        return None
-    inside = rows.where(on_dates([cut.day for cut in cuts if cut.whole], date_column))
-    edges = [cut for cut in cuts if not cut.whole]
-    if not edges:
-        return inside
-
-    order = [date_column, *then_by]
-    on_edges = rows.where(on_dates([cut.day for cut in edges], date_column))
-    distinct = on_edges.groupBy(*order).agg(F.count("*").alias("_copies"))
-    # Positions count through the edge dates alone, as if the dates between them were not there.
-    start, stop = edges[0].start, sum(cut.rows for cut in edges[:-1]) + edges[-1].stop
-    wanted = F.least(F.col("_before") + F.col("_copies"), F.lit(stop)) - F.greatest("_before", F.lit(start))
-
-    if max(cut.rows for cut in edges) <= per_task:
-        earlier_date = F.when(on_dates([edges[0].day], date_column), 0).otherwise(edges[0].rows)
-        so_far = F.sum("_copies").over(Window.partitionBy(date_column).orderBy(*ascending(then_by)))
-        taken = distinct.withColumn("_before", earlier_date + so_far - F.col("_copies")).withColumn("_times", wanted)
-    else:
-        numbered = with_total_before(distinct, order, "_copies", "_before")
-        taken = _in_portions(numbered.where(wanted > 0), wanted, per_task)
-    repeated = taken.where(F.col("_times") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
-    return inside.unionByName(repeated.select(*rows.columns))
-
-
-def _cuts(rows: DataFrame, date_column: str, offset: int, size: int) -> list[_Cut]:
-    per_date = rows.groupBy(date_column).count().select(F.col(date_column).cast("string"), "count").collect()
-    cuts, before = [], 0
-    for day, count in sorted(per_date, key=lambda entry: (entry[0] is None, entry[0])):
-        start, stop = max(offset - before, 0), min(offset + size - before, count)
-        if start < stop:
-            cuts.append(_Cut(day, count, start, stop))
-        before += count
-    return cuts
-
-
-def _in_portions(rows: DataFrame, times: Column, per_task: int) -> DataFrame:
-    """Split the number of times that each row is wanted into portions, and deal those out to the tasks."""
-    done = F.explode(F.sequence(F.lit(0), times - 1, F.lit(per_task)))
-    portions = rows.withColumn("_done", done).withColumn("_times", F.least(times - F.col("_done"), F.lit(per_task)))
-    return portions.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_before", "_done")
+
+    def __init__(self, rows: DataFrame, date_column: str, per_task: int = ROWS_PER_TASK) -> None:
+        self._rows, self._date, self._per_task = rows, date_column, per_task
+        self._others = rows.drop(date_column).columns
+        # The calendar bounds the number of dates, however many rows there are.
+        counts = rows.groupBy(date_column).count().select(F.col(date_column).cast("string"), "count").collect()
+        self._per_date = sorted(counts, key=lambda entry: (entry[0] is None, entry[0]))
+        self.total = sum(count for _, count in counts)
+
+    def page(self, offset: int, size: int) -> Page:
+        """The `size` rows after the first `offset`, as far as the table reaches."""
+        cuts = self._cuts(offset, size)
+        rows = self._rows.where(on_dates([cut.day for cut in cuts if cut.whole], self._date))
+        if edges := [cut for cut in cuts if not cut.whole]:
+            rows = rows.unionByName(self._parts_of(edges))
+        return Page(rows, sum(cut.stop - cut.start for cut in cuts))
+
+    def _cuts(self, offset: int, size: int) -> list[_Cut]:
+        cuts, before = [], 0
+        for day, count in self._per_date:
+            start, stop = max(offset - before, 0), min(offset + size - before, count)
+            if start < stop:
+                cuts.append(_Cut(day, count, start, stop))
+            before += count
+        return cuts
+
+    def _parts_of(self, edges: list[_Cut]) -> DataFrame:
+        """The page's rows on its first and last date. Copies of a row are counted, placed as one, and repeated."""
+        order = [self._date, *self._others]
+        on_edges = self._rows.where(on_dates([cut.day for cut in edges], self._date))
+        distinct = on_edges.groupBy(*order).agg(F.count("*").alias("_copies"))
+        # Positions count through the edge dates alone, as if the dates between them were not there.
+        start, stop = edges[0].start, sum(cut.rows for cut in edges[:-1]) + edges[-1].stop
+        wanted = F.least(F.col("_before") + F.col("_copies"), F.lit(stop)) - F.greatest("_before", F.lit(start))
+
+        if max(cut.rows for cut in edges) <= self._per_task:
+            earlier_date = F.when(on_dates([edges[0].day], self._date), 0).otherwise(edges[0].rows)
+            so_far = F.sum("_copies").over(Window.partitionBy(self._date).orderBy(*ascending(self._others)))
+            numbered = distinct.withColumn("_before", earlier_date + so_far - F.col("_copies"))
+            taken = numbered.where(wanted > 0).withColumn("_times", wanted)
+        else:
+            numbered = with_total_before(distinct, order, "_copies", "_before")
+            taken = self._in_portions(numbered.where(wanted > 0), wanted)
+        return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*self._rows.columns)
+
+    def _in_portions(self, rows: DataFrame, times: Column) -> DataFrame:
+        """Split the number of times that each row is wanted into portions, and deal those out to the tasks."""
+        portion = F.lit(self._per_task)
+        portions = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), times - 1, portion)))
+        sized = portions.withColumn("_times", F.least(times - F.col("_done"), portion))
+        return sized.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_before", "_done")

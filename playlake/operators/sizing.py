@@ -1,0 +1,53 @@
+"""How large tables are, and what the session allows for tables of that size."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# What a fixed-width field takes in a row in memory; a row has as much again for its null flags.
+FIELD_BYTES = 8
+
+# Worth a shuffle, yet read by Spark in four tasks at most.
+MODEST_FILE_BYTES = range(2**20, 16 * 2**20)
+
+_BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle of this session feeds."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a join to broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * _BYTE_UNITS[unit]
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The size in memory of a table of scalar columns, counted from its values."""
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, (T.StringType, T.BinaryType))]
+    count, *lengths = rows.agg(F.count("*"), *[F.sum(F.octet_length(name)) for name in texts]).first()
+    return fixed_width_bytes(count, len(rows.columns)) + sum(length or 0 for length in lengths)
+
+
+def fixed_width_bytes(rows: int, columns: int) -> int:
+    """The size in memory of a table of numbers and dates."""
+    return rows * (columns + 1) * FIELD_BYTES
+
+
+def spread_lone_file(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a Parquet scan that is one modest file, so that cleaning them is not left to one core.
+
+    Rows are dealt by their place in the file, which no key can unbalance and no retry can change. Any other
+    scan has tasks enough, and is returned as it is.
+    """
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size not in MODEST_FILE_BYTES or len(scan.inputFiles()) != 1:
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, F.shiftright("_metadata.row_index", 8))

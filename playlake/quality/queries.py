@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.bronze.incremental import OffsetLoad
 from playlake.export import Export
 from playlake.lake import STREAM
 from playlake.quality import reports
@@ -53,3 +54,19 @@ def batch_stream_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_delay_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many days late play reports arrive, for choosing look-back windows and lateness bounds."""
     return reports.arrival_delays(Export(spark, folder).table(STREAM))
+
+
+def bronze_load_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the first of two pages of the history, and report for each day how bronze compares with the source."""
+    export = Export(spark, folder)
+    load = OffsetLoad(source=export, lake=export.lake(root), page_size=export.history().count() // 2 + 1)
+    load.run()
+    return reports.load_audit(export.history(), load.loaded())
+
+
+def silver_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, distinct values and the share of the commonest value in every column of the three silver tables."""
+    export = Export(spark, folder)
+    tables = {MOVIES.name: export.titles(), USERS.name: export.accounts(), SESSIONS.name: export.sessions()}
+    per_table = [reports.column_profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, per_table)

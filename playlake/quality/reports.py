@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.clock import utc_date
+from playlake.functions.fingerprint import fingerprint
 from playlake.functions.text import blank_to_null, named
 from playlake.gold.marts import total_watch_minutes
 from playlake.schemas import SESSION, Entity
 from playlake.silver.cleaning import require_columns, typed
+from playlake.sources.database import WATCH_DAY
 
 
 def cast_failures(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -97,3 +99,51 @@ def arrival_delays(reports: DataFrame) -> DataFrame:
     alike = Window.partitionBy(known)
     share = F.sum("messages").over(alike.orderBy("delay_days")) / F.sum("messages").over(alike)
     return histogram.withColumn("cumulative_share", F.when(known, share))
+
+
+def load_audit(source: DataFrame, bronze: DataFrame) -> DataFrame:
+    """For each watch day, whether bronze is `complete`, `behind` or `ahead` of the source, or just `different`.
+
+    A cursor cannot see rows that appear or change behind it; this can. Each side is reduced to a count and a
+    fingerprint for each day, so no row is shuffled.
+    """
+
+    def summary(rows: DataFrame, side: str) -> DataFrame:
+        state = F.struct(F.count("*").alias("rows"), fingerprint(list(SESSION)).alias("fingerprint"))
+        return rows.groupBy(F.col(WATCH_DAY).alias(f"{side}_day")).agg(state.alias(side))
+
+    same_day = F.col("source_day").eqNullSafe(F.col("bronze_day"))
+    wanted, loaded = (F.coalesce(f"{side}.rows", F.lit(0)) for side in ("source", "bronze"))
+    status = (
+        F.when(loaded < wanted, "behind")
+        .when(loaded > wanted, "ahead")
+        .when(F.col("source") == F.col("bronze"), "complete")
+        .otherwise("different")
+    )
+    return (
+        summary(source, "source")
+        .join(summary(bronze, "bronze"), same_day, "full")
+        .select(
+            F.coalesce("source_day", "bronze_day").alias(WATCH_DAY),
+            wanted.alias("source_rows"),
+            loaded.alias("bronze_rows"),
+            status.alias("status"),
+        )
+    )
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """For each column, its nulls, its exact number of distinct values, and the share of rows with the commonest.
+
+    A high share shows a hot key or a placeholder value before a job stumbles over it.
+    """
+    cells = F.array(*[named(name).cast("string") for name in rows.columns])
+    counts = rows.select(F.posexplode(cells).alias("column", "value")).groupBy("column", "value").count()
+    filled = F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
+    profile = counts.groupBy("column").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.col("count") - filled).alias("null_rows"),
+        F.count("value").alias("distinct_values"),
+        (F.max(filled) / F.sum("count")).alias("commonest_share"),
+    )
+    return profile.withColumn("column", F.lit(rows.columns)[F.col("column")]).withColumnRenamed("column", "column_name")

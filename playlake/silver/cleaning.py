@@ -8,7 +8,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playlake.functions.clock import date_literal, utc_date
 from playlake.functions.reading import read_as
@@ -34,21 +33,24 @@ def typed(rows: DataFrame, name: str, target: str) -> Column:
     return read_as(named(name), rows.schema[name].dataType, target)
 
 
-def clean_rows(rows: DataFrame, entity: Entity, extra: Schema | None = None) -> DataFrame:
-    """Clean each row by itself. `extra` names further columns to convert and keep.
+def clean_rows(rows: DataFrame, entity: Entity, extra: Schema | None = None, through: Sequence[str] = ()) -> DataFrame:
+    """Clean each row by itself. `extra` adds columns to convert and keep; `through` drops all after the last it names.
 
     Empty text becomes null before text is trimmed, so spaces alone end as empty text and not as null.
     """
-    types = {**entity.types, **(extra or {})}
+    types, stored = {**entity.types, **(extra or {})}, dict(rows.dtypes)
     require_columns(rows, [entity.key, *types, *entity.tidy], entity.name)
+    names = list(types if entity.closed else stored)
+    if through:
+        names = names[: max(map(names.index, [entity.key, *through])) + 1]
 
     def cleaned(name: str) -> Column:
-        is_text = types[name] == "string" if name in types else isinstance(rows.schema[name].dataType, T.StringType)
         value = typed(rows, name, types[name]) if name in types else named(name)
-        value = blank_to_null(value) if is_text else value
+        if types.get(name, stored[name]) == "string":
+            value = blank_to_null(value)
         return (entity.tidy[name](value) if name in entity.tidy else value).alias(name)
 
-    return rows.select(*map(cleaned, types if entity.closed else rows.columns))
+    return rows.select(*map(cleaned, names))
 
 
 def clean_reports(reports: DataFrame) -> DataFrame:
@@ -64,11 +66,9 @@ def clean_table(
     If only some `columns` are wanted, those after the last of them are neither read nor shuffled: rows
     are compared from the left, so later columns cannot change what the winner holds in earlier ones.
     """
-    rows = reduce(DataFrame.unionByName, [clean_rows(source, entity, extra) for source in sources])
-    if not columns:
-        return greatest_row(rows, entity.key)
-    deciding = rows.columns[: max(map(rows.columns.index, [entity.key, *columns])) + 1]
-    return greatest_row(rows.select(*map(named, deciding)), entity.key).select(*columns)
+    cleaned = [clean_rows(source, entity, extra, columns) for source in sources]
+    winners = greatest_row(reduce(DataFrame.unionByName, cleaned), entity.key)
+    return winners.select(*columns) if columns else winners
 
 
 def stamp(rows: DataFrame, run_date: date | None) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 from playlake.functions.clock import date_literal
 from playlake.lake import STREAM, Lake
 from playlake.operators.joins import with_keys_of, without_keys_of
+from playlake.operators.sizing import broadcast_limit, fixed_width_bytes, spread_lone_file
 from playlake.plans.parallel import together
-from playlake.schemas import MOVIES, PLAY_REPORT, REPORTED_SESSION, SESSIONS, USERS, Entity
-from playlake.silver.cleaning import clean_table, stamp
+from playlake.schemas import MOVIES, PLAY_REPORT, REPORTED_SESSION, SESSION, SESSIONS, USERS, Entity
+from playlake.silver.cleaning import clean_table, require_columns, stamp, typed
 from playlake.sources.scratch import scratch_scope, store
 from playlake.sources.tables import DatedTable, no_rows
 
@@ -21,45 +24,58 @@ log = logging.getLogger(__name__)
 
 
 def watch_sources(lake: Lake) -> dict[str, DataFrame]:
-    """Bronze's `batch` and `stream` watch rows. A missing folder has no rows; an unreadable one is an error."""
+    """Bronze's `batch` and `stream` watch rows. A missing folder has no rows; one that is unfit is an error."""
     batch, stream = lake.table("bronze", SESSIONS.name), lake.table("bronze", STREAM)
-    return {
+    sources = {
         "batch": batch.read() if batch.exists() else no_rows(lake.spark, REPORTED_SESSION),
         "stream": stream.read(any_layout=True) if stream.exists() else no_rows(lake.spark, PLAY_REPORT),
     }
+    for feed, rows in sources.items():
+        require_columns(rows, SESSION, f"the {feed} feed")
+    return sources
 
 
 def rebuild_table(lake: Lake, entity: Entity, run_date: date, files: int | None = None) -> None:
     """Replace silver movies or users by the cleaned bronze table, in a fixed number of `files` if given."""
-    cleaned = clean_table([lake.table("bronze", entity.name).read()], entity)
+    cleaned = _clean_scans([lake.table("bronze", entity.name).read()], entity)
     lake.table("silver", entity.name).overwrite(stamp(cleaned, run_date), files)
     log.info("silver %s replaced", entity.name)
 
 
-def append_unseen(silver: DatedTable, sessions: DataFrame, run_date: date | None) -> None:
-    """Append those of `sessions`, one row for each id, that silver lacks. The first write of a session wins.
+def append_unseen(
+    silver: DatedTable,
+    sources: Sequence[DataFrame],
+    to_sessions: Callable[[Sequence[DataFrame]], DataFrame],
+    run_date: date | None,
+) -> None:
+    """Append the sessions of `sources` that silver lacks. `to_sessions` makes one silver row for each id.
 
     The ids are compared first and by themselves. A run that finds none new reads nothing but ids and writes
-    nothing; one that finds few filters the other rows out before they are cleaned or shuffled.
+    nothing. One that finds few enough to broadcast drops all other rows before they are cleaned or shuffled.
     """
     key = [SESSIONS.key]
+    sources = [rows.withColumn(SESSIONS.key, typed(rows, SESSIONS.key, SESSION[SESSIONS.key])) for rows in sources]
+    offered = reduce(DataFrame.union, [rows.select(*key) for rows in sources]).distinct()
     with scratch_scope(silver.spark):
-        unseen = store(without_keys_of(sessions.select(*key), silver.read(), key))
-        if count := unseen.count():
-            silver.append(stamp(with_keys_of(sessions, unseen, key), run_date))
+        unseen = store(without_keys_of(offered, silver.read(), key))
+        count = unseen.count()
+        if count and fixed_width_bytes(count, columns=1) <= broadcast_limit(silver.spark):
+            sessions = to_sessions([with_keys_of(rows, F.broadcast(unseen), key) for rows in sources])
+            silver.append(stamp(sessions, run_date))
+        elif count:
+            silver.append(stamp(with_keys_of(to_sessions(sources), unseen, key), run_date))
     log.info("%d sessions added to silver", count)
 
 
 def add_new_sessions(lake: Lake, run_date: date) -> None:
-    """Clean both bronze sources of watch history and append the sessions that silver lacks."""
+    """Clean both bronze sources of watch history and append the sessions that silver lacks. The first write wins."""
     sources = list(watch_sources(lake).values())
-    sessions = clean_table(sources, SESSIONS)
-    if all(source.select().isEmpty() for source in sources):
+    if lake.sessions.exists():
+        append_unseen(lake.sessions, sources, partial(clean_table, entity=SESSIONS), run_date)
+    elif all(source.isEmpty() for source in sources):
         log.info("bronze holds no watch history")
-    elif lake.sessions.exists():
-        append_unseen(lake.sessions, sessions, run_date)
     else:
-        lake.sessions.append(stamp(sessions, run_date))
+        lake.sessions.append(stamp(_clean_scans(sources, SESSIONS), run_date))
         log.info("silver watch history created")
 
 
@@ -68,7 +84,7 @@ def recompute_dates(lake: Lake, first: date, last: date, run_date: date) -> None
 
     Other dates are not touched, so a session whose date has changed can end under both dates or neither.
     """
-    sessions = clean_table(list(watch_sources(lake).values()), SESSIONS)
+    sessions = _clean_scans(watch_sources(lake).values(), SESSIONS)
     in_range = F.col("watch_date").between(date_literal(first), date_literal(last))
     lake.sessions.replace_dates(stamp(sessions.where(in_range), run_date))
 
@@ -81,3 +97,7 @@ def build_silver(lake: Lake, run_date: date) -> None:
         lambda: rebuild_table(lake, MOVIES, run_date),
         lambda: rebuild_table(lake, USERS, run_date),
     )
+
+
+def _clean_scans(scans: Iterable[DataFrame], entity: Entity) -> DataFrame:
+    return clean_table([spread_lone_file(scan) for scan in scans], entity)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.dedup import least_row
+from playlake.operators.joins import look_up
 from playlake.schemas import SESSIONS, ddl
 from playlake.sources.files import holds_data
-from playlake.sources.scratch import store
+from playlake.sources.scratch import scratch_scope, store
 from playlake.sources.tables import DatedTable, Dates, dates_in, no_rows
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -53,6 +54,19 @@ def remove_repeated_sessions(silver: DatedTable) -> Dates:
     return dates
 
 
+def detach_users(silver: DatedTable, user_ids: DataFrame) -> Dates:
+    """Clear `user_id` in the sessions of the given users, as when accounts are closed. Returns the dates rewritten.
+
+    The sessions stay, so totals do not change and a later run does not take them for new.
+    """
+    closed = user_ids.select("user_id").distinct().withColumn("is_closed", F.lit(True))
+    with scratch_scope(silver.spark):
+        dates = dates_in(look_up(silver.read().select("session_id", "user_id", "watch_date"), closed, "user_id"))
+        marked = look_up(silver.read_dates(dates), closed, "user_id", "left")
+        silver.rewrite(dates, marked.withColumn("user_id", F.when(F.col("is_closed").isNull(), F.col("user_id"))))
+    return dates
+
+
 def compact_and_report(silver: DatedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the silver watch history. Returns each date's rows and minutes, and its files before and after."""
     before = store(files_per_date(silver).select("watch_date", F.col("files").alias("files_before")))

@@ -45,7 +45,7 @@ def upsert_accounts(lake: Lake, extract: DataFrame, run_date: date) -> None:
     silver = lake.table("silver", USERS.name)
     stored = silver.read()
     columns = [name for name in stored.columns if name not in (*AUDIT, "is_removed")]
-    both = _side_by_side(stored, clean_table([extract], USERS), USERS.key, columns, keep=["ingestion_date"])
+    both = old_and_new(stored, clean_table([extract], USERS), USERS.key, columns, keep=["ingestion_date"])
     old, new = F.col("old"), F.col("new")
     since = F.when(new.isNull() | (new == old), F.col("ingestion_date")).otherwise(date_literal(run_date))
     merged = both.select(F.coalesce(new, old).alias("row"), since.alias("since"), new.isNull().alias("is_removed"))
@@ -59,7 +59,7 @@ def snapshot_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame
     Only columns that both extracts have are compared. Rows with a null key are left out.
     """
     columns = [name for name in before.columns if name in after.columns]
-    both = _side_by_side(before.dropna(subset=[key]), after.dropna(subset=[key]), key, columns)
+    both = old_and_new(before.dropna(subset=[key]), after.dropna(subset=[key]), key, columns)
     old, new = F.col("old"), F.col("new")
     differing = labels_that_apply({name: ~old[name].eqNullSafe(new[name]) for name in columns})
     return both.where(~old.eqNullSafe(new)).select(
@@ -69,7 +69,7 @@ def snapshot_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame
     )
 
 
-def _side_by_side(
+def old_and_new(
     old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """For each key, its `old` and `new` row as structs, null where a side lacks it, and `keep` of the old."""

@@ -13,7 +13,9 @@ from playlake.export import FIRST_RUN, NEXT_USERS, SECOND_RUN, THIRD_RUN, Export
 from playlake.lake import STREAM
 from playlake.schemas import MOVIES, SESSION, SESSIONS, USERS
 from playlake.silver.cleaning import align_sources, clean_table
+from playlake.silver.history import record_accounts
 from playlake.silver.jobs import add_new_sessions, build_silver, rebuild_table, recompute_dates, watch_sources
+from playlake.silver.maintenance import detach_users
 from playlake.silver.merging import snapshot_changes, upsert_accounts, upsert_sessions
 
 
@@ -140,3 +142,21 @@ def users_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts that were added, removed or changed between the two extracts of the users."""
     export = Export(spark, folder)
     return snapshot_changes(export.accounts(), clean_table([export.table(NEXT_USERS)], USERS), USERS.key)
+
+
+def account_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Record both extracts of the users, and return every version of each account with the dates on which it held."""
+    export = Export(spark, folder)
+    lake = export.lake(root)
+    record_accounts(lake, export.table(USERS.name), FIRST_RUN)
+    return record_accounts(lake, export.table(NEXT_USERS), SECOND_RUN).read()
+
+
+def detach_closed_accounts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Clear the user of the sessions whose account is gone from the later extract. Returns the silver sessions."""
+    export = Export(spark, folder)
+    lake = export.lake(root, SESSIONS.name, STREAM)
+    add_new_sessions(lake, FIRST_RUN)
+    remaining = export.table(NEXT_USERS).select("user_id").distinct()
+    detach_users(lake.sessions, export.accounts("user_id").join(remaining, "user_id", "left_anti"))
+    return lake.sessions.read().select(*SESSION)

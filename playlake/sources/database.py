@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.clock import date_literal
 from playlake.functions.reading import read_as
-from playlake.operators.paging import page
+from playlake.operators.paging import Page, Pager
 from playlake.schemas import SESSION, SESSIONS
 from playlake.sources.scratch import store
 
@@ -61,8 +61,8 @@ class Source(ABC):
         """The watch history with `WATCH_DAY`. Filters on it are evaluated by the source."""
 
     @abstractmethod
-    def history_page(self, offset: int, size: int) -> DataFrame | None:
-        """`size` rows of `history` after `offset`, by day and then every column, nulls last; None past the end."""
+    def history_page(self, offset: int, size: int) -> Page:
+        """Up to `size` rows of `history` after the first `offset`, by day and then every column, nulls last."""
 
     @abstractmethod
     def page_end(self, after: Position | None, last_day: date, size: int) -> Position | None:
@@ -92,17 +92,14 @@ class ParquetSource(Source):
     def history(self) -> DataFrame:
         return with_watch_day(self.table(SESSIONS.name))
 
-    def history_page(self, offset: int, size: int) -> DataFrame | None:
-        rows = self.history()
-        return page(rows, WATCH_DAY, rows.drop(WATCH_DAY).columns, offset, size)
+    def history_page(self, offset: int, size: int) -> Page:
+        return Pager(self.history(), WATCH_DAY).page(offset, size)
 
     def page_end(self, after: Position | None, last_day: date, size: int) -> Position | None:
         due = (F.col(WATCH_DAY) <= date_literal(last_day)) & F.col("session_id").isNotNull()
         ahead = self.history().select(WATCH_DAY, "session_id").where(due & after.passed_by() if after else due)
-        positions = page(ahead, WATCH_DAY, ["session_id"], 0, size)
-        if positions is None:
-            return None
-        return Position(*positions.orderBy(F.desc(WATCH_DAY), F.desc("session_id")).first())
+        pager = Pager(ahead, WATCH_DAY)
+        return Position(*pager.page(min(size, pager.total) - 1, 1).rows.first()) if pager.total else None
 
 
 @dataclass(frozen=True)
@@ -130,12 +127,12 @@ class JdbcSource(Source):
     def history(self) -> DataFrame:
         return self._read(self._history)
 
-    def history_page(self, offset: int, size: int) -> DataFrame | None:
+    def history_page(self, offset: int, size: int) -> Page:
         order = ", ".join(f"{name} NULLS LAST" for name in (WATCH_DAY, *SESSION))
         window = f"OFFSET {int(offset)} ROWS FETCH NEXT {int(size)} ROWS ONLY"
-        # Stored, so that the database sorts once and the rows that are checked are the rows that are loaded.
+        # Stored, so that the database sorts once and the rows that are counted are the rows that are loaded.
         rows = store(self._read(f"(SELECT * FROM {self._history} ORDER BY {order} {window}) one_page"))
-        return None if rows.isEmpty() else rows
+        return Page(rows, rows.count())
 
     def page_end(self, after: Position | None, last_day: date, size: int) -> Position | None:
         ahead = f"session_id IS NOT NULL AND {WATCH_DAY} <= CAST('{last_day.isoformat()}' AS DATE)"

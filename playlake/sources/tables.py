@@ -41,8 +41,9 @@ def on_dates(dates: Iterable[str | None], column: str = "watch_date") -> Column:
     """A condition, never null, that selects the given dates and lets Spark skip the folders of all others."""
     wanted = set(dates)
     listed = ", ".join(f"DATE'{day}'" for day in sorted(wanted - {None}))
-    dated = F.expr(f"`{column}` IS NOT NULL AND `{column}` IN ({listed})") if listed else F.lit(False)
-    return dated | F.col(column).isNull() if None in wanted else dated
+    if not listed:
+        return F.col(column).isNull() if wanted else F.lit(False)
+    return F.coalesce(F.expr(f"`{column}` IN ({listed})"), F.lit(None in wanted))
 
 
 def by_partition(rows: DataFrame, *columns: str) -> DataFrameWriter:

@@ -19,8 +19,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.functions.clock import HOUR, as_utc, period_start, utc_date
 from playlake.lake import Lake
-from playlake.operators.joins import broadcast_limit, measured_bytes, shuffle_partitions
 from playlake.operators.ranking import top_per_group
+from playlake.operators.sizing import broadcast_limit, measured_bytes, shuffle_partitions
 from playlake.silver.cleaning import clean_reports
 from playlake.sources.scratch import store
 from playlake.streaming.runner import in_batches

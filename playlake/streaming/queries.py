@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 from playlake.export import FIRST_RUN, SECOND_RUN, Export
 from playlake.functions.clock import as_utc
 from playlake.gold.refresh import ENGAGEMENT_COLUMNS
-from playlake.lake import STREAM, Lake
-from playlake.schemas import MESSAGE, REPORTED_SESSION, SESSIONS
+from playlake.lake import MESSAGES, STREAM, Lake
+from playlake.schemas import REPORTED_SESSION, SESSIONS
 from playlake.silver.jobs import add_new_sessions
 from playlake.streaming import counts, engagement, landing, sessions, sittings
-from playlake.streaming.runner import drain, read_folder, read_reports, replay
-
-MESSAGES = "watch_messages"
-"""The export's table of messages that have not been landed yet."""
+from playlake.streaming.runner import drain, read_messages, read_reports, replay
 
 
 def stream_land_messages(spark: SparkSession, folder: str, root: str | None = None, portions: int = 2) -> DataFrame:
@@ -29,11 +26,7 @@ def stream_land_messages(spark: SparkSession, folder: str, root: str | None = No
     export = Export(spark, folder)
     lake = export.lake(root)
     inbox = lake.path("raw", MESSAGES)
-
-    def catch_up() -> None:
-        drain(landing.land_messages(read_folder(spark, inbox, MESSAGE), lake))
-
-    replay(export.table(MESSAGES), inbox, portions, catch_up)
+    replay(export.table(MESSAGES), inbox, portions, lambda: drain(landing.land_messages(read_messages(lake), lake)))
     started_at = as_utc(F.col("started_at")).alias("started_at")
     reports, rejects = landing.landed_reports(lake).read(), landing.rejected_messages(lake).read()
     landed = reports.select("message_id", F.lit("landed").alias("status"), started_at, *REPORTED_SESSION)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playlake.lake import STREAM, Lake
-from playlake.schemas import PLAY_REPORT, Schema, ddl
+from playlake.lake import MESSAGES, STREAM, Lake
+from playlake.schemas import MESSAGE, PLAY_REPORT, Schema, ddl
 from playlake.silver.cleaning import typed
 from playlake.sources.scratch import scratch_scope, store
 
@@ -21,6 +21,11 @@ def read_folder(spark: SparkSession, folder: str, schema: Schema, files_per_batc
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def read_messages(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
+    """The raw message folder as a stream. For a Kafka topic, use `landing.from_kafka` instead."""
+    return read_folder(lake.spark, lake.path("raw", MESSAGES), MESSAGE, files_per_batch)
+
+
 def read_reports(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
     """The bronze stream folder as a stream of play reports."""
     return read_folder(lake.spark, lake.path("bronze", STREAM), PLAY_REPORT, files_per_batch)

@@ -68,7 +68,7 @@ def append_new_sessions(reports: DataFrame, lake: Lake, run_date: date | None =
     """
 
     def append(batch: DataFrame, _: int) -> None:
-        append_unseen(lake.sessions, least_row(batch, SESSIONS.key, ARRIVAL), run_date)
+        append_unseen(lake.sessions, [batch], lambda unseen: least_row(unseen[0], SESSIONS.key, ARRIVAL), run_date)
 
     return in_batches(clean_reports(reports), lake, "append_new_sessions", append)
 
