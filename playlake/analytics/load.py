@@ -61,14 +61,17 @@ def device_quality(sessions: DataFrame) -> DataFrame:
         F.count("*").alias("sessions"), total_watch_minutes(), F.count_if("is_download").alias("downloads")
     )
     level = F.lit(["device_quality", "device", "quality", "all"])[F.grouping_id()]
-    cube = per_viewer.cube("device_type", "quality").agg(
+    # A row that counts nothing gives the grand total its row even when there are no sessions.
+    nothing = sessions.sparkSession.range(1).select(F.col("id").alias("sessions"), F.col("id").alias("downloads"))
+    levels = per_viewer.unionByName(nothing, allowMissingColumns=True).cube("device_type", "quality")
+    cube = levels.agg(
         level.alias("level"),
         F.sum("sessions").alias("sessions"),
         F.count_distinct("user_id").alias("viewers"),
         F.sum("total_watch_minutes").alias("total_watch_minutes"),
         F.sum("downloads").alias("downloads"),
     )
-    return cube.select("level", *cube.drop("level").columns)
+    return cube.where("sessions > 0 OR level = 'all'").select("level", *cube.drop("level").columns)
 
 
 def volume_anomalies(sessions: DataFrame, first: date, last: date, weeks: int = 4, tolerance: float = 0.5) -> DataFrame:

@@ -1,9 +1,9 @@
-WITH keys AS (
-    SELECT 'movies' AS table_name, movie_id AS id FROM movies
-    UNION ALL SELECT 'users', user_id FROM users
-    UNION ALL SELECT 'watch_history', session_id FROM watch_history
-    UNION ALL SELECT 'watch_history', session_id FROM watch_history_stream
+SELECT *, bronze_rows - silver_rows AS rows_removed
+FROM (
+    SELECT 'movies' AS table_name, count(*) AS bronze_rows, count(DISTINCT [movie_id]) AS silver_rows FROM movies
+    UNION ALL
+    SELECT 'users', count(*), count(DISTINCT [user_id]) FROM users
+    UNION ALL
+    SELECT 'watch_history', count(*), count(DISTINCT [session_id])
+    FROM (SELECT session_id FROM watch_history UNION ALL SELECT session_id FROM watch_history_stream)
 )
-SELECT table_name, count(*) AS bronze_rows, count(DISTINCT [id]) AS silver_rows, bronze_rows - silver_rows AS rows_removed
-FROM keys
-GROUP BY table_name
