@@ -1,6 +1,6 @@
 """Bronze, silver and gold jobs for the viewing data of a video service, on Apache Spark."""
 
 from playlake.lake import Lake
-from playlake.session import build_session
+from playlake.runtime.session import build_session
 
 __all__ = ["Lake", "build_session"]

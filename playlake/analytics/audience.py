@@ -7,39 +7,26 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.clock import date_literal, month_number
+from playlake.functions.clock import date_literal
 from playlake.functions.text import digits
-from playlake.gold.marts import total_watch_minutes
 from playlake.operators.calendar import for_every_day
 from playlake.operators.components import connected_components
 from playlake.operators.joins import look_up
-from playlake.sources.scratch import store
+from playlake.operators.ranking import top_per_group
+from playlake.runtime.scratch import store
 
 # The number of days, ending on the reported one, within which a user counts as active.
 ACTIVITY_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
 
+# The progress, in per cent, between a title that was only sampled and one that was watched up to its credits.
+UNFINISHED = (5, 90)
+
 
 def _active_days(sessions: DataFrame) -> DataFrame:
     """One row for each user and day. However busy a user is, a window over these is bounded by the calendar."""
     return sessions.select("user_id", "watch_date").dropna().distinct()
 
 
-def plan_engagement(sessions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Accounts, viewing and monthly spend for each subscription plan and home country."""
-    per_user = sessions.groupBy("user_id").agg(F.count("*").alias("sessions"), total_watch_minutes())
-    return (
-        accounts.join(per_user, "user_id", "left")
-        .groupBy("subscription_plan", "country")
-        .agg(
-            F.count("*").alias("accounts"),
-            F.count("sessions").alias("watching_accounts"),
-            F.coalesce(F.sum("sessions"), F.lit(0)).alias("sessions"),
-            F.coalesce(F.sum("total_watch_minutes"), F.lit(0)).alias("total_watch_minutes"),
-            F.sum("monthly_spend").alias("total_monthly_spend"),
-        )
-    )
-
-
 def rolling_activity(sessions: DataFrame, first: date, last: date) -> DataFrame:
     """Exact daily, weekly and monthly active users for each day from `first` to `last`, and daily over monthly.
 
@@ -48,37 +35,61 @@ def rolling_activity(sessions: DataFrame, first: date, last: date) -> DataFrame:
     """
     longest = max(ACTIVITY_WINDOWS.values())
     reach = F.col("watch_date").between(date_literal(first - timedelta(days=longest - 1)), date_literal(last))
-    until_next = F.datediff(F.lead("watch_date").over(Window.partitionBy("user_id").orderBy("watch_date")), "watch_date")
+    next_day = F.lead("watch_date").over(Window.partitionBy("user_id").orderBy("watch_date"))
     stretches = (
         _active_days(sessions.where(reach))
-        .withColumn("stretch", F.least(until_next, F.lit(longest)))
+        .withColumn("stretch", F.least(F.datediff(next_day, "watch_date"), F.lit(longest)))
         .groupBy("watch_date", "stretch")
         .count()
     )
+    active = [F.sum(F.when(F.col("age") < days, F.col("count"))).alias(name) for name, days in ACTIVITY_WINDOWS.items()]
     per_day = (
         stretches.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stretch") - 1)))
         .groupBy(F.date_add("watch_date", F.col("age")).alias("day"))
-        .agg(*[F.sum(F.when(F.col("age") < days, F.col("count"))).alias(name) for name, days in ACTIVITY_WINDOWS.items()])
+        .agg(*active)
     )
     return for_every_day(per_day, first, last).withColumn("stickiness", F.try_divide("dau", "mau"))
 
 
-def retention(sessions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The share of the accounts that subscribed in each month that watch in that month and each later one."""
-    members = accounts.select("user_id", F.trunc("subscription_start_date", "month").alias("cohort_month")).dropna()
-    sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    active_months = sessions.select("user_id", month_number(F.col("watch_date")).alias("month")).distinct()
-    active = (
-        active_months.join(members, "user_id")
-        .withColumn("months_since", F.col("month") - month_number(F.col("cohort_month")))
-        .where(F.col("months_since") >= 0)
-        .groupBy("cohort_month", "months_since")
-        .agg(F.count("*").alias("active_accounts"))
+def weekly_lifecycle(sessions: DataFrame) -> DataFrame:
+    """Why the number of viewers changed from each week to the next. Weeks start on Monday.
+
+    A week's viewers are `new`, `retained` from the week before, or `returned` after a longer break. The `lost`
+    watched in the week before and not in this one; in a week that is not over they may yet come.
+    """
+    week, history = F.col("week"), Window.partitionBy("user_id").orderBy("week")
+    before, after = F.lag(week).over(history), F.lead(week).over(history)
+    came_as = F.when(before.isNull(), "new").when(F.date_add(before, 7) == week, "retained").otherwise("returned")
+    went_as = F.when(~after.eqNullSafe(F.date_add(week, 7)), "lost")
+    changes = (
+        sessions.select("user_id", F.trunc("watch_date", "week").alias("week"))
+        .dropna()
+        .distinct()
+        .withColumns({"came_as": came_as, "went_as": went_as})
+        .select(F.stack(F.lit(2), week, "came_as", F.date_add(week, 7), "went_as").alias("week", "kind"))
+        .dropna()
     )
-    share = F.col("active_accounts") / F.col("cohort_size")
-    return active.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since", "cohort_size", "active_accounts", share.alias("retention")
+    kind = F.col("kind")
+    of_kinds = [F.count_if(kind == name).alias(f"{name}_viewers") for name in ("new", "retained", "returned", "lost")]
+    return changes.groupBy(week).agg(F.count_if(kind != "lost").alias("viewers"), *of_kinds)
+
+
+def unfinished_titles(sessions: DataFrame, titles: DataFrame, run_date: date, n: int = 10) -> DataFrame:
+    """For each user, the `n` catalogue titles that they most recently left unfinished before `run_date`.
+
+    Only a user's last session of a title counts, so finishing it later takes it off the list.
+    """
+    earlier = sessions.where(F.col("user_id").isNotNull() & (F.col("watch_date") < date_literal(run_date)))
+    last = F.max(F.struct("watch_date", "session_id", "progress_percentage"))
+    left_off = (
+        earlier.groupBy("user_id", "movie_id")
+        .agg(last.alias("last"))
+        .select("user_id", "movie_id", "last.*")
+        .where(F.col("progress_percentage").between(*UNFINISHED))
     )
+    offered = look_up(left_off, titles.select("movie_id", "title"), "movie_id", keys_from=earlier)
+    latest_first = top_per_group(offered, ["user_id"], [F.desc("watch_date"), F.desc("session_id")], n)
+    return latest_first.select("user_id", "position", "movie_id", "title", "watch_date", "progress_percentage")
 
 
 def streaks(sessions: DataFrame) -> DataFrame:
@@ -89,7 +100,8 @@ def streaks(sessions: DataFrame) -> DataFrame:
         _active_days(sessions)
         .withColumn("run", run)
         .groupBy("user_id", "run")
-        .agg(F.count("*").cast("int").alias("days"), F.min("watch_date").alias("start"), F.max("watch_date").alias("end"))
+        .agg(F.min("watch_date").alias("start"), F.max("watch_date").alias("end"))
+        .withColumn("days", F.datediff("end", "start") + 1)
     )
     longest = F.min(F.struct(-F.col("days"), "start", "end"))
     return runs.groupBy("user_id").agg(
@@ -101,20 +113,6 @@ def streaks(sessions: DataFrame) -> DataFrame:
     )
 
 
-def lapsed(sessions: DataFrame, accounts: DataFrame, run_date: date, idle_days: int = 30) -> DataFrame:
-    """The active accounts without a session in the `idle_days` before `run_date`, those that never watched too."""
-    today = date_literal(run_date)
-    earlier = sessions.where(F.col("watch_date") < today)
-    latest = earlier.groupBy("user_id").agg(F.max("watch_date").alias("last_watch_date"))
-    return (
-        accounts.where(F.col("is_active") & F.col("user_id").isNotNull())
-        .join(latest, "user_id", "left")
-        .select("user_id", "subscription_plan", "monthly_spend", "last_watch_date")
-        .withColumn("days_idle", F.datediff(today, "last_watch_date"))
-        .where(F.col("days_idle").isNull() | (F.col("days_idle") > idle_days))
-    )
-
-
 def genre_views(sessions: DataFrame, titles: DataFrame, genre: Column) -> DataFrame:
     """Each user's `views` of each `genre`, an expression over titles; those for which it is null are left out."""
     genres = titles.select("movie_id", genre.alias("genre")).dropna()

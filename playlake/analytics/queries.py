@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.analytics import audience, load, sketches, titles
+from playlake.analytics import audience, load, sketches, subscriptions, titles
 from playlake.export import FIRST_RUN, Export
 
 
@@ -63,7 +63,32 @@ def engagement_by_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts, spend and viewing for each subscription plan and home country."""
     export = Export(spark, folder)
     accounts = export.accounts("user_id", "country", "subscription_plan", "monthly_spend")
-    return audience.plan_engagement(export.sessions("user_id", "watch_duration_minutes"), accounts)
+    return subscriptions.plan_engagement(export.sessions("user_id", "watch_duration_minutes"), accounts)
+
+
+def plan_migrations(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts that joined, left, kept or switched their plan between the two extracts, with their spend."""
+    export, columns = Export(spark, folder), ("user_id", "subscription_plan", "is_active", "monthly_spend")
+    return subscriptions.plan_moves(export.accounts(*columns), export.later().accounts(*columns))
+
+
+def title_revenue_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's monthly spend shared among the titles that it watched, summed for each month and title."""
+    export = Export(spark, folder)
+    sessions = export.sessions("user_id", "movie_id", "watch_date", "watch_duration_minutes")
+    return subscriptions.attribute_spend(sessions, export.accounts("user_id", "monthly_spend"))
+
+
+def viewer_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's viewers as new, retained or returned, and those lost since the week before."""
+    return audience.weekly_lifecycle(Export(spark, folder).sessions("user_id", "watch_date"))
+
+
+def continue_watching(spark: SparkSession, folder: str, run_date: date = FIRST_RUN, n: int = 10) -> DataFrame:
+    """The titles that each user most recently left unfinished, and where to resume them."""
+    export = Export(spark, folder)
+    sessions = export.sessions("session_id", "user_id", "movie_id", "watch_date", "progress_percentage")
+    return audience.unfinished_titles(sessions, export.titles("movie_id", "title"), run_date, n)
 
 
 def rolling_active_users(
@@ -77,7 +102,7 @@ def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each subscription month's accounts that watch in each later month."""
     export = Export(spark, folder)
     accounts = export.accounts("user_id", "subscription_start_date")
-    return audience.retention(export.sessions("user_id", "watch_date"), accounts)
+    return subscriptions.retention(export.sessions("user_id", "watch_date"), accounts)
 
 
 def watch_streaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +114,7 @@ def lapsed_subscribers(spark: SparkSession, folder: str, run_date: date = FIRST_
     """The active subscribers who have watched nothing for thirty days."""
     export = Export(spark, folder)
     accounts = export.accounts("user_id", "subscription_plan", "is_active", "monthly_spend")
-    return audience.lapsed(export.sessions("user_id", "watch_date"), accounts, run_date)
+    return subscriptions.lapsed(export.sessions("user_id", "watch_date"), accounts, run_date)
 
 
 def user_favourite_genre(spark: SparkSession, folder: str) -> DataFrame:

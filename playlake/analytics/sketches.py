@@ -34,8 +34,8 @@ def daily_users(sessions: DataFrame) -> DataFrame:
 
 def viewer_sketches(sessions: DataFrame) -> DataFrame:
     """One summary of the `viewers` of each date and country. Summaries combine into those of longer periods."""
-    known = sessions.dropna(subset=["user_id", "watch_date"])
-    return known.groupBy("watch_date", F.col("location_country").alias("country")).agg(_viewer_sketch().alias("viewers"))
+    known = sessions.dropna(subset=["user_id", "watch_date"]).withColumnRenamed("location_country", "country")
+    return known.groupBy("watch_date", "country").agg(_viewer_sketch().alias("viewers"))
 
 
 def monthly_reach(sketches: DataFrame) -> DataFrame:

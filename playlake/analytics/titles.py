@@ -12,7 +12,7 @@ from playlake.operators.overlap import most_overlapping
 from playlake.operators.pagerank import pagerank
 from playlake.operators.quantiles import exact_quantiles
 from playlake.operators.ranking import top_overall, top_per_group
-from playlake.sources.scratch import store
+from playlake.runtime.scratch import store
 
 _RANKED = ("position", "movie_id", "title", "total_watch_minutes", "total_views")
 
@@ -84,9 +84,8 @@ def rating_correlation(sessions: DataFrame, titles: DataFrame) -> DataFrame:
         spread = F.sqrt(F.sum(weight * x * x) * F.sum(weight * y * y))
         return F.when(both_vary, F.try_divide(F.sum(weight * x * y), spread))
 
-    deviations = points.withColumns(
-        {"x": centred("rating"), "y": centred("views"), "rank_x": centred_rank("rating"), "rank_y": centred_rank("views")}
-    )
+    ranks = {"rank_x": centred_rank("rating"), "rank_y": centred_rank("views")}
+    deviations = points.withColumns({"x": centred("rating"), "y": centred("views"), **ranks})
     return deviations.groupBy("genre").agg(
         F.sum(weight).alias("titles"),
         correlation("x", "y").alias("pearson"),

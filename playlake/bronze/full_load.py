@@ -5,20 +5,20 @@ from __future__ import annotations
 import logging
 
 from playlake.lake import Lake
-from playlake.plans.parallel import together
+from playlake.runtime.parallel import together
 from playlake.schemas import MOVIES, USERS
 from playlake.sources.database import Source
 
 log = logging.getLogger(__name__)
 
 
-def load_users(source: Source, lake: Lake, slices: int = 1) -> None:
-    """Copy the users table into bronze, reading it over `slices` connections."""
+def load_users(source: Source, lake: Lake, slices: int | None = None) -> None:
+    """Copy the users table into bronze, reading it in `slices` ranges of ids."""
     lake.table("bronze", USERS.name).overwrite(source.table(USERS.name, USERS.key, slices))
     log.info("bronze users replaced")
 
 
-def load_movies(source: Source, lake: Lake, slices: int = 1) -> None:
+def load_movies(source: Source, lake: Lake, slices: int | None = None) -> None:
     """Copy the movies table into the raw zone, which archives the extract, and from there into bronze."""
     raw = lake.table("raw", MOVIES.name)
     raw.overwrite(source.table(MOVIES.name, MOVIES.key, slices))
@@ -26,6 +26,6 @@ def load_movies(source: Source, lake: Lake, slices: int = 1) -> None:
     log.info("raw and bronze movies replaced")
 
 
-def full_load(source: Source, lake: Lake, slices: int = 1) -> None:
+def full_load(source: Source, lake: Lake, slices: int | None = None) -> None:
     """Load users and movies. Safe to repeat; fails if either cannot be read, and then keeps its earlier copy."""
     together(lake.spark, lambda: load_users(source, lake, slices), lambda: load_movies(source, lake, slices))

@@ -11,6 +11,7 @@ import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.fingerprint import fingerprint
 from playlake.lake import Lake
+from playlake.runtime.parallel import together
 from playlake.schemas import SESSIONS
 from playlake.sources.cursor import Cursor
 from playlake.sources.database import WATCH_DAY, Position, Source, with_watch_day
@@ -27,6 +29,9 @@ log = logging.getLogger(__name__)
 
 PAGE_SIZE = 10_000
 
+ALL_THAT_IS_LEFT = 2**62
+"""A page size that catches up in one parallel run, however far behind bronze is."""
+
 Progress = dict[str, Any]
 
 
@@ -52,6 +57,11 @@ class PagedLoad(ABC):
         schema = {**dict(self.source.history().dtypes), "run": "int"}
         return self.lake.dated_table("bronze", SESSIONS.name, schema, WATCH_DAY).read()
 
+    def accounted_for(self) -> DataFrame:
+        """The source rows that have been loaded or set aside, with `WATCH_DAY`."""
+        loaded, rejects = self.loaded().drop("run"), self.lake.table("rejects", SESSIONS.name)
+        return loaded.unionByName(with_watch_day(rejects.read())) if rejects.exists() else loaded
+
     @abstractmethod
     def write_page(self) -> Progress | None:
         """Write the next page and return the progress to save; None, with nothing written, if no row is left."""
@@ -136,8 +146,8 @@ class KeysetLoad(PagedLoad):
         return {"run": run, "position": [end.day.isoformat(), end.session_id]}
 
     def run(self, pages: int | None = 1) -> int:
-        self.set_aside_unplaced()
-        return super().run(pages)
+        done, _ = together(self.lake.spark, partial(super().run, pages), self.set_aside_unplaced)
+        return done
 
     def set_aside_unplaced(self) -> None:
         """Keep the rejects table equal to the source's rows without a date or session id, writing only on change."""

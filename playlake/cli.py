@@ -5,38 +5,115 @@ from __future__ import annotations
 import logging
 import os
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from playlake.bronze.incremental import PAGE_SIZE, OffsetLoad
+from playlake.bronze.incremental import ALL_THAT_IS_LEFT, PAGE_SIZE, OffsetLoad
+from playlake.bronze.lookback import LOOKBACK_DAYS, load_with_lookback
 from playlake.gold.jobs import build_gold, build_wide_tables
 from playlake.gold.refresh import refresh_daily
-from playlake.lake import Lake
+from playlake.lake import STREAM, Lake
 from playlake.plans.modes import STAGES, Mode, run
 from playlake.plans.reports import REPORTS, Inputs, publish_report
 from playlake.plans.streams import STREAMS
 from playlake.quality.quarantine import quarantine
-from playlake.session import build_session
-from playlake.silver.jobs import build_silver, recompute_dates
-from playlake.silver.maintenance import TARGET_FILE_BYTES, compact, remove_repeated_sessions
+from playlake.quality.reports import load_audit
+from playlake.runtime.session import build_session
+from playlake.schemas import USERS
+from playlake.silver.history import record_accounts
+from playlake.silver.jobs import build_silver, recompute_dates, watch_sources
+from playlake.silver.maintenance import TARGET_FILE_BYTES, compact, detach_users, remove_repeated_sessions
+from playlake.silver.merging import upsert_accounts, upsert_sessions
 from playlake.sources.database import JdbcSource, ParquetSource, Source
 from playlake.streaming.runner import drain, keep_running
 
 # Credentials come from the environment, where neither process lists nor shell histories show them.
 CREDENTIALS = {"user": "PLAYLAKE_JDBC_USER", "password": "PLAYLAKE_JDBC_PASSWORD"}
 
+AddCommand = Callable[..., ArgumentParser]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Parse the command line and run its job. A failure ends the process with an error."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("playlake").setLevel(logging.INFO)
+    execute(build_session(f"playlake {options.command}", hive=options.hive), options)
+
 
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands."""
+    parser = ArgumentParser(prog="playlake", description="Jobs of a bronze, silver and gold lake of viewing data.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, purpose: str, *parents: ArgumentParser) -> ArgumentParser:
+        return commands.add_parser(name, help=purpose, description=purpose, parents=[_lake_options(), *parents])
+
+    for add_commands in (_load_commands, _silver_commands, _gold_commands):
+        add_commands(command)
+    return parser
+
+
+def execute(spark: SparkSession, options: Namespace) -> None:
+    """Run the subcommand that `options` describe."""
+    lake, run_date = Lake(spark, options.lake, options.database, dict(options.location)), options.run_date
+    match options.command:
+        case "run":
+            _run(lake, options)
+        case "backfill":
+            OffsetLoad(source=_source(spark, options), lake=lake).backfill(options.slices)
+        case "lookback":
+            load_with_lookback(_source(spark, options).table(STREAM), lake, run_date, options.days)
+        case "audit":
+            load = OffsetLoad(source=_source(spark, options), lake=lake)
+            lake.warehouse.publish("bronze_load_audit", load_audit(load.source.history(), load.accounted_for()))
+        case "quarantine":
+            quarantine(lake)
+        case "silver":
+            build_silver(lake, run_date, options.files, options.rescan)
+        case "recompute":
+            recompute_dates(lake, options.first, options.last, run_date)
+        case "merge-sessions":
+            upsert_sessions(lake, watch_sources(lake)["stream"], run_date)
+        case "merge-users":
+            upsert_accounts(lake, lake.table("bronze", USERS.name).read(), run_date)
+        case "record-users":
+            record_accounts(lake, lake.table("bronze", USERS.name).read(), run_date)
+        case "detach":
+            detach_users(lake.sessions, spark.read.parquet(options.users))
+        case "repair":
+            remove_repeated_sessions(lake.sessions)
+        case "compact":
+            compact(lake.sessions, options.bytes)
+        case "gold":
+            build_gold(lake, options.rebuild)
+        case "refresh-daily":
+            refresh_daily(lake, run_date)
+        case "wide":
+            build_wide_tables(lake)
+        case "report":
+            for name in options.names:
+                publish_report(name, Inputs(lake, run_date, options.days))
+        case "stream" if options.every:
+            keep_running(*[job for name in options.names for job in STREAMS[name](lake)], every=options.every)
+        case "stream":
+            for name in options.names:
+                drain(*STREAMS[name](lake))
+
+
+def _lake_options() -> ArgumentParser:
     lake = ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder of the lake")
-    lake.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
+    lake.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
     lake.add_argument("--database", default="gold", help="catalog database of the gold tables")
     lake.add_argument("--hive", action="store_true", help="register gold tables in the Hive metastore")
     lake.add_argument("--location", type=_pair, action="append", default=[], metavar="LAYER[/TABLE]=PATH")
+    return lake
+
 
+def _source_options() -> ArgumentParser:
     source = ArgumentParser(add_help=False)
     origin = source.add_mutually_exclusive_group()
     origin.add_argument("--jdbc-url", help=f"the source database; see {' and '.join(CREDENTIALS.values())}")
@@ -44,90 +121,67 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--jdbc-option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
     source.add_argument("--table", type=_pair, action="append", default=[], metavar="NAME=NAME_IN_SOURCE")
     source.add_argument("--day-sql", default=JdbcSource.day_sql, help="how the database reads watch_date as a date")
-    source.add_argument("--slices", type=int, default=1, help="parallel reads of a whole table")
+    source.add_argument("--connections", type=int, default=JdbcSource.connections, help="most at once for one read")
+    source.add_argument("--slices", type=int, help="key ranges of a whole table; default: one for each connection")
+    return source
 
-    parser = ArgumentParser(prog="playlake", description="Jobs of a bronze, silver and gold lake of viewing data.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, purpose: str, *parents: ArgumentParser) -> ArgumentParser:
-        return commands.add_parser(name, help=purpose, description=purpose, parents=[lake, *parents])
 
-    whole = command("run", "load according to a mode, then build silver and gold", source)
+def _load_commands(command: AddCommand) -> None:
+    whole = command("run", "load according to a mode, then build silver and gold", _source_options())
     whole.add_argument("mode", choices=[mode.value for mode in Mode])
     whole.add_argument("--through", choices=STAGES, default=STAGES[-1], help="the last stage to run")
-    whole.add_argument("--page-size", type=int, default=PAGE_SIZE)
+    whole.add_argument("--page-size", type=_page_size, default=PAGE_SIZE, help="rows of a page, or 'all'")
     whole.add_argument("--catch-up", action="store_true", help="load all pages that are left instead of one")
     whole.add_argument("--keyset", action="store_true", help="page by date and session id instead of by offset")
-    command("backfill", "load the whole watch history at once and save its offset", source)
-    command("silver", "clean movies, users and new sessions")
-    command("gold", "publish the marts")
-    command("wide", "rebuild the session details and the daily rollup")
-    command("refresh-daily", "update the daily marts with the sessions ingested from the run date on")
+    command("backfill", "load the whole watch history at once and save its offset", _source_options())
+    lookback = command("lookback", "load play reports by date, reading the last days again", _source_options())
+    lookback.add_argument("--days", type=int, default=LOOKBACK_DAYS, help="how far to look back")
+    command("audit", "compare bronze with the source for each watch day", _source_options())
     command("quarantine", "sort bronze watch rows into valid and invalid ones")
-    command("repair", "remove repeated sessions from silver")
-    command("compact", "merge small files of silver").add_argument("--bytes", type=int, default=TARGET_FILE_BYTES)
+
+
+def _silver_commands(command: AddCommand) -> None:
+    silver = command("silver", "clean movies, users and new sessions")
+    silver.add_argument("--files", type=int, help="number of files for movies and for users")
+    silver.add_argument("--rescan", action="store_true", help="read all bronze files, not just the new ones")
     recompute = command("recompute", "replace a range of dates of silver from bronze")
     recompute.add_argument("first", type=date.fromisoformat)
     recompute.add_argument("last", type=date.fromisoformat)
+    command("merge-sessions", "let the last play report of each session replace its row in silver")
+    command("merge-users", "merge bronze users into silver, keeping accounts that have vanished")
+    command("record-users", "add bronze users to the history of account versions")
+    detach = command("detach", "clear the user of the silver sessions of closed accounts")
+    detach.add_argument("users", help="a Parquet table with their user_id")
+    command("repair", "remove repeated sessions from silver")
+    compaction = command("compact", "merge small files of silver")
+    compaction.add_argument("--bytes", type=int, default=TARGET_FILE_BYTES, help="target size of a file")
+
+
+def _gold_commands(command: AddCommand) -> None:
+    gold = command("gold", "publish the marts")
+    gold.add_argument("--rebuild", action="store_true", help="read all sessions, not just the new ones")
+    command("refresh-daily", "update the daily marts with the sessions ingested from the run date on")
+    command("wide", "rebuild the session details and the daily rollup")
     report = command("report", "publish reports and models as gold tables")
     report.add_argument("names", nargs="+", choices=list(REPORTS), metavar="NAME", help=", ".join(REPORTS))
     report.add_argument("--days", type=int, default=Inputs.period_days, help="length of the reporting period")
     stream = command("stream", "run streaming jobs")
     stream.add_argument("names", nargs="+", choices=list(STREAMS), metavar="NAME", help=", ".join(STREAMS))
     stream.add_argument("--every", help="keep running at an interval such as '1 minute' instead of catching up once")
-    return parser
-
-
-def execute(spark: SparkSession, options: Namespace) -> None:
-    """Run the subcommand that `options` describe."""
-    lake = Lake(spark, options.lake, options.database, dict(options.location))
-    match options.command:
-        case "run":
-            run(
-                options.mode,
-                lake,
-                options.run_date,
-                _source(spark, options) if options.mode != Mode.KAFKA_STREAM else None,
-                slices=options.slices,
-                page_size=options.page_size,
-                pages=None if options.catch_up else 1,
-                keyset=options.keyset,
-                through=options.through,
-            )
-        case "backfill":
-            OffsetLoad(source=_source(spark, options), lake=lake).backfill(options.slices)
-        case "silver":
-            build_silver(lake, options.run_date)
-        case "gold":
-            build_gold(lake)
-        case "wide":
-            build_wide_tables(lake)
-        case "refresh-daily":
-            refresh_daily(lake, options.run_date)
-        case "quarantine":
-            quarantine(lake)
-        case "repair":
-            remove_repeated_sessions(lake.sessions)
-        case "compact":
-            compact(lake.sessions, options.bytes)
-        case "recompute":
-            recompute_dates(lake, options.first, options.last, options.run_date)
-        case "report":
-            for name in options.names:
-                publish_report(name, Inputs(lake, options.run_date, options.days))
-        case "stream" if options.every:
-            keep_running(*[job for name in options.names for job in STREAMS[name](lake)], every=options.every)
-        case "stream":
-            for name in options.names:
-                drain(*STREAMS[name](lake))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the command line and run its job. A failure ends the process with an error."""
-    options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("playlake").setLevel(logging.INFO)
-    execute(build_session(f"playlake {options.command}", hive=options.hive), options)
+def _run(lake: Lake, options: Namespace) -> None:
+    run(
+        options.mode,
+        lake,
+        options.run_date,
+        _source(lake.spark, options) if options.mode != Mode.KAFKA_STREAM else None,
+        slices=options.slices,
+        page_size=options.page_size,
+        pages=None if options.catch_up else 1,
+        keyset=options.keyset,
+        through=options.through,
+    )
 
 
 def _source(spark: SparkSession, options: Namespace) -> Source:
@@ -137,7 +191,11 @@ def _source(spark: SparkSession, options: Namespace) -> Source:
         raise SystemExit("this job reads the source: give --jdbc-url or --export")
     credentials = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
     properties = {**dict(options.jdbc_option), **credentials}
-    return JdbcSource(spark, options.jdbc_url, properties, dict(options.table), options.day_sql)
+    return JdbcSource(spark, options.jdbc_url, properties, dict(options.table), options.day_sql, options.connections)
+
+
+def _page_size(text: str) -> int:
+    return ALL_THAT_IS_LEFT if text == "all" else int(text)
 
 
 def _pair(text: str) -> tuple[str, str]:

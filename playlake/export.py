@@ -14,12 +14,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from playlake.lake import STREAM, Lake
-from playlake.operators.sizing import spread_lone_file
+from playlake.runtime.parallel import together
+from playlake.runtime.scratch import new_folder
 from playlake.schemas import MOVIES, SESSIONS, USERS
 from playlake.silver.cleaning import clean_table
 from playlake.silver.jobs import add_new_sessions
 from playlake.sources.database import ParquetSource
-from playlake.sources.scratch import new_folder
 
 # The run dates that jobs on an export use unless they are given others.
 FIRST_RUN = date(2025, 3, 1)
@@ -34,25 +34,30 @@ NEXT_USERS = "users_next"
 class Export(ParquetSource):
     """An export that also yields its silver rows directly. Naming `columns` spares the work on all others."""
 
+    def later(self) -> Export:
+        """The same export with the later extract in place of the users."""
+        return replace(self, tables={**self.tables, USERS.name: NEXT_USERS})
+
     def titles(self, *columns: str) -> DataFrame:
         """The cleaned catalogue, one row for each `movie_id`."""
-        return clean_table(self._scans(MOVIES.name), MOVIES, columns)
+        return clean_table([self.table(MOVIES.name)], MOVIES, columns)
 
     def accounts(self, *columns: str) -> DataFrame:
         """The cleaned users, one row for each `user_id`."""
-        return clean_table(self._scans(USERS.name), USERS, columns)
+        return clean_table([self.table(USERS.name)], USERS, columns)
 
     def sessions(self, *columns: str) -> DataFrame:
         """The cleaned watch history of both feeds, one row for each `session_id`."""
-        return clean_table(self._scans(SESSIONS.name, STREAM), SESSIONS, columns)
+        feeds = together(self.spark, lambda: self.table(SESSIONS.name), lambda: self.table(STREAM))
+        return clean_table(feeds, SESSIONS, columns)
 
     def batch_sessions(self, *columns: str) -> DataFrame:
         """The sessions of the database feed alone."""
-        return clean_table(self._scans(SESSIONS.name), SESSIONS, columns)
+        return clean_table([self.table(SESSIONS.name)], SESSIONS, columns)
 
     def stream_sessions(self, *columns: str) -> DataFrame:
         """The sessions of the stream feed alone, which also have `started_at`."""
-        return clean_table(self._scans(STREAM), SESSIONS, columns, extra={"started_at": "timestamp"})
+        return clean_table([self.table(STREAM)], SESSIONS, columns, extra={"started_at": "timestamp"})
 
     def lake(self, root: str | None, *bronze: str) -> Lake:
         """A lake with a catalog database of its own, whose named `bronze` tables are read from this export."""
@@ -69,6 +74,3 @@ class Export(ParquetSource):
         lake = self.lake(root, SESSIONS.name)
         add_new_sessions(lake, FIRST_RUN)
         return self.mount(lake, STREAM)
-
-    def _scans(self, *names: str) -> list[DataFrame]:
-        return [spread_lone_file(self.table(name)) for name in names]

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playlake.functions.text import named
+from playlake.functions.text import quoted
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
+def fingerprint(columns: Sequence[str], where: Column | None = None) -> Column:
     """An aggregate that is equal for equal rows in any order, counts repeats, and is null for no rows."""
     # The hash skips nulls, so without the flags a value could move to a neighbouring column unnoticed.
-    parts = [part for name in columns for part in (named(name).isNull(), named(name))]
-    return F.sum(F.xxhash64(*parts).cast("decimal(28,0)"))
+    parts = [part for name in columns for part in (F.isnull(quoted(name)), quoted(name))]
+    of_row = F.xxhash64(*parts).cast("decimal(38,0)")
+    return F.sum(of_row if where is None else F.when(where, of_row))

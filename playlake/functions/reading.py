@@ -35,6 +35,10 @@ def _whole(pattern: str) -> str:
     return rf"(?s)\A[ \t\r\n]*{pattern}[ \t\r\n]*\z"
 
 
+def _ends_in_digit(text: Column) -> Column:
+    return F.substring(text, -1, 1).between("0", "9")
+
+
 def _finite(number: Column) -> Column:
     # Spark orders NaN above infinity, so one comparison rules out both.
     return F.when(F.abs(number) < float("inf"), number)
@@ -58,7 +62,9 @@ def read_boolean(text: Column) -> Column:
 
 def read_date(text: Column) -> Column:
     """`yyyy`, `yyyy-m` or `yyyy-m-d`. After the full form, a space or `T` and all that follows is ignored."""
-    return F.when(text.rlike(_whole(_DATE)), text.try_cast("date"))
+    # Nearly all dates have the usual ten characters, for which the cast is as strict as the slower pattern.
+    usual = (F.octet_length(text) == 10) & (text > "1") & (F.instr(text, "-") == 5) & _ends_in_digit(text)
+    return F.when(usual | text.rlike(_whole(_DATE)), text.try_cast("date"))
 
 
 def read_timestamp(text: Column) -> Column:

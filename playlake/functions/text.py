@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if a source put a dot or a backtick into it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """How to refer to the column with exactly this name, even if a source put a dot or a backtick into it."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def blank_to_null(text: Column) -> Column:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.gold import marts, wide
+from playlake.gold.totals import update_totals
 from playlake.lake import Lake
-from playlake.plans.parallel import together
+from playlake.runtime.parallel import together
+from playlake.runtime.scratch import scratch_scope
 from playlake.schemas import MOVIES, SESSIONS, USERS
-from playlake.sources.scratch import scratch_scope, store
 
 log = logging.getLogger(__name__)
 
@@ -47,27 +48,21 @@ def publish(lake: Lake, **tables: DataFrame) -> None:
     log.info("published %s", ", ".join(tables))
 
 
-def build_gold(lake: Lake) -> None:
-    """Replace all marts, in four passes over two or three columns of the sessions each."""
+def build_gold(lake: Lake, rebuild: bool = False) -> None:
+    """Replace all marts. Only the sessions that are new since the last run are read, unless `rebuild` is set."""
     silver = register_silver_views(lake)
-    sessions, titles = silver[SESSIONS.name], silver[MOVIES.name]
-    with scratch_scope(lake.spark):
-        per_title, per_day = together(
-            lake.spark,
-            lambda: store(marts.title_totals(sessions)),
-            lambda: store(marts.day_totals(sessions)),
-        )
-        publish(
-            lake,
-            user_engagement=marts.user_engagement(sessions),
-            top_movies=marts.top_movies(per_title, titles),
-            genre_popularity=marts.genre_popularity(per_title, titles),
-            daily_active_users=marts.daily_active_users(per_day),
-            peak_hours=marts.peak_hours(per_day),
-            country_insights=marts.country_insights(sessions),
-            ratings_vs_popularity=marts.ratings_vs_popularity(per_title, titles),
-            completion_rate=marts.completion_rate(per_title),
-        )
+    totals, titles = update_totals(lake, silver[SESSIONS.name], rebuild), silver[MOVIES.name]
+    publish(
+        lake,
+        user_engagement=marts.user_engagement(totals.per_user),
+        top_movies=marts.top_movies(totals.per_title, titles),
+        genre_popularity=marts.genre_popularity(totals.per_title, titles),
+        daily_active_users=marts.daily_active_users(totals.per_day),
+        peak_hours=marts.peak_hours(totals.per_day),
+        country_insights=totals.per_country,
+        ratings_vs_popularity=marts.ratings_vs_popularity(totals.per_title, titles),
+        completion_rate=marts.completion_rate(totals.per_title),
+    )
 
 
 def build_wide_tables(lake: Lake) -> None:
@@ -82,10 +77,14 @@ def build_wide_tables(lake: Lake) -> None:
 def mart_summary(lake: Lake) -> DataFrame:
     """The rows and minutes in each published mart, to check a run at a glance."""
 
-    def summary(name: str) -> DataFrame:
+    def counted(name: str) -> DataFrame:
         mart = lake.warehouse.read(name)
-        minutes = F.sum("total_watch_minutes") if "total_watch_minutes" in mart.columns else F.lit(None).cast("bigint")
-        totals = mart.agg(F.count("*").alias("row_count"), minutes.alias("total_watch_minutes"))
-        return totals.select(F.lit(name).alias("mart"), "*")
-
-    return reduce(DataFrame.unionByName, map(summary, MARTS))
+        minutes = [column for column in mart.columns if column == "total_watch_minutes"]
+        return mart.select(F.lit(name).alias("mart"), F.lit(True).alias("is_row"), *minutes)
+
+    # Starting from the names gives a mart without rows its line too.
+    names = lake.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(MARTS))).alias("mart"))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(counted, MARTS), names)
+    return rows.groupBy("mart").agg(
+        F.count("is_row").alias("row_count"), F.sum("total_watch_minutes").alias("total_watch_minutes")
+    )

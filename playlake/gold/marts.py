@@ -1,8 +1,8 @@
-"""The marts, as functions from silver rows to mart rows.
+"""The marts, as functions from silver rows to totals, and from totals to mart rows.
 
 Sessions are summed for each title before they meet the catalogue, so the join has one row for each title
-on either side however popular a title is, and four marts can share the one pass over the sessions. The
-two daily marts share a pass in the same way. Nothing is sorted here, since files keep no order; see
+on either side however popular a title is, and four marts share the one pass over the sessions. The two
+daily marts share a pass in the same way. Nothing is sorted here, since files keep no order; see
 `in_reading_order`.
 """
 
@@ -17,15 +17,26 @@ def total_watch_minutes() -> Column:
     return F.sum("watch_duration_minutes").alias("total_watch_minutes")
 
 
-def title_totals(sessions: DataFrame) -> DataFrame:
-    """Views, minutes and mean progress for each `movie_id` of the sessions, null and unknown ids included."""
-    return sessions.groupBy("movie_id").agg(
-        F.count("*").alias("total_views"),
+def progress_terms() -> list[Column]:
+    """The aggregates behind a mean progress. Unlike the mean, they can be added up."""
+    return [F.sum("progress_percentage").alias("progress_sum"), F.count("progress_percentage").alias("progress_count")]
+
+
+def user_totals(sessions: DataFrame) -> DataFrame:
+    """Sessions, minutes and the last date for each `user_id`, null and unknown ids included."""
+    return sessions.groupBy("user_id").agg(
+        F.count("*").alias("sessions"),
         total_watch_minutes(),
-        F.avg("progress_percentage").alias("avg_completion_rate"),
+        F.count("watch_duration_minutes").alias("timed_sessions"),
+        F.max("watch_date").alias("last_watch_date"),
     )
 
 
+def title_totals(sessions: DataFrame) -> DataFrame:
+    """Views, minutes and progress for each `movie_id`, null and unknown ids included."""
+    return sessions.groupBy("movie_id").agg(F.count("*").alias("total_views"), total_watch_minutes(), *progress_terms())
+
+
 def day_totals(sessions: DataFrame) -> DataFrame:
     """Distinct viewers, sessions and minutes for each `watch_date`."""
     return sessions.groupBy("watch_date").agg(
@@ -33,22 +44,18 @@ def day_totals(sessions: DataFrame) -> DataFrame:
     )
 
 
-def user_engagement(sessions: DataFrame) -> DataFrame:
-    """How often, how long and how recently each user has watched."""
-    return sessions.groupBy("user_id").agg(
-        F.count("*").alias("sessions"),
-        total_watch_minutes(),
-        F.avg("watch_duration_minutes").alias("avg_session_minutes"),
-        F.max("watch_date").alias("last_watch_date"),
-    )
-
-
 def country_insights(sessions: DataFrame) -> DataFrame:
-    """Sessions and minutes for each country of viewing."""
+    """Sessions and minutes for each country of viewing. These totals are a mart as they are."""
     by_country = sessions.groupBy(F.col("location_country").alias("country"))
     return by_country.agg(F.count("*").alias("sessions"), total_watch_minutes())
 
 
+def user_engagement(per_user: DataFrame, *more: str) -> DataFrame:
+    """How often, how long and how recently each user has watched, and any `more` columns of the totals."""
+    mean = F.try_divide("total_watch_minutes", "timed_sessions").alias("avg_session_minutes")
+    return per_user.select("user_id", "sessions", "total_watch_minutes", mean, "last_watch_date", *more)
+
+
 def top_movies(per_title: DataFrame, titles: DataFrame) -> DataFrame:
     """Minutes and views of every catalogue title that was watched."""
     return per_title.join(titles, "movie_id").select("movie_id", "title", "total_watch_minutes", "total_views")
@@ -81,7 +88,7 @@ def _rated_titles(per_title: DataFrame, titles: DataFrame) -> DataFrame:
 
 def completion_rate(per_title: DataFrame) -> DataFrame:
     """The mean progress, from 0 to 100, that viewers reach in each title."""
-    return per_title.select("movie_id", "avg_completion_rate")
+    return per_title.select("movie_id", F.try_divide("progress_sum", "progress_count").alias("avg_completion_rate"))
 
 
 def daily_active_users(per_day: DataFrame) -> DataFrame:

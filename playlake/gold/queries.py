@@ -9,11 +9,13 @@ from playlake.gold import marts, wide
 from playlake.gold.jobs import build_gold, mart_summary
 from playlake.gold.refresh import ENGAGEMENT_COLUMNS, refresh_daily, refresh_engagement
 from playlake.lake import STREAM
-from playlake.operators.joins import without_keys_of
-from playlake.plans.parallel import together
+from playlake.operators.calendar import on_dates
+from playlake.operators.dedup import greatest_row
+from playlake.operators.joins import possible_matches
+from playlake.runtime.parallel import together
 from playlake.schemas import MOVIES, SESSIONS
+from playlake.silver.cleaning import clean_rows
 from playlake.silver.jobs import add_new_sessions, rebuild_table
-from playlake.sources.tables import on_dates
 
 _USER_DAY_MINUTES = ("user_id", "watch_date", "watch_duration_minutes")
 
@@ -21,7 +23,8 @@ _USER_DAY_MINUTES = ("user_id", "watch_date", "watch_duration_minutes")
 def user_engagement(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish and return how often, how long and how recently each user has watched."""
     export = Export(spark, folder)
-    return _published(export, root, "user_engagement", marts.user_engagement(export.sessions(*_USER_DAY_MINUTES)))
+    mart = marts.user_engagement(marts.user_totals(export.sessions(*_USER_DAY_MINUTES)))
+    return _published(export, root, "user_engagement", mart)
 
 
 def top_movies(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -88,13 +91,29 @@ def gold_job(spark: SparkSession, folder: str, root: str | None = None, runs: in
     return mart_summary(lake)
 
 
-def refresh_user_engagement(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Build the engagement mart from the database feed, fold in the sessions that only the stream has, return it."""
+def incremental_gold_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish all marts from the database feed, then again from just the sessions that the stream adds to it."""
+    export = Export(spark, folder)
+    lake = export.lake(root, MOVIES.name, SESSIONS.name)
+    together(spark, lambda: add_new_sessions(lake, FIRST_RUN), lambda: rebuild_table(lake, MOVIES, FIRST_RUN))
+    build_gold(lake)
+    add_new_sessions(export.mount(lake, STREAM), SECOND_RUN)
+    build_gold(lake)
+    return mart_summary(lake)
+
+
+def refresh_user_engagement(spark: SparkSession, folder: str, root: str | None = None, runs: int = 2) -> DataFrame:
+    """Build the engagement mart from the database feed, and fold in the sessions that only the stream has.
+
+    That batch is offered `runs` times and counts once. Returns the mart.
+    """
     export = Export(spark, folder)
     lake, columns = export.lake(root), (SESSIONS.key, *_USER_DAY_MINUTES)
-    known = export.batch_sessions(*columns)
-    refresh_engagement(lake, known, batch=1)
-    mart = refresh_engagement(lake, without_keys_of(export.stream_sessions(*columns), known, [SESSIONS.key]), batch=2)
+    refresh_engagement(lake, export.batch_sessions(*columns), batch=1)
+    reports = clean_rows(export.table(STREAM), SESSIONS, through=columns)
+    known = possible_matches(export.table(SESSIONS.name), reports, SESSIONS.key)
+    for _ in range(runs):
+        mart = refresh_engagement(lake, greatest_row(reports, SESSIONS.key, unless_in=known), batch=2)
     return mart.read().select(*ENGAGEMENT_COLUMNS, "new_sessions")
 
 

@@ -1,4 +1,4 @@
-"""Bringing marts up to date from new sessions alone, instead of rebuilding them from all history."""
+"""Bringing single marts up to date where the caller knows what is new: a batch of sessions, or a run date."""
 
 from __future__ import annotations
 
@@ -10,47 +10,30 @@ from pyspark.sql import functions as F
 from playlake.functions.clock import date_literal
 from playlake.gold import marts
 from playlake.gold.jobs import publish
+from playlake.gold.totals import add_up
 from playlake.lake import Lake
-from playlake.sources.scratch import scratch_scope, store
-from playlake.sources.tables import Dates, Table, dates_in, on_dates
+from playlake.operators.calendar import Dates, dates_in, on_dates
+from playlake.runtime.scratch import scratch_scope, store
+from playlake.sources.tables import Table
 
 DAILY_MARTS = {"daily_active_users": marts.daily_active_users, "peak_hours": marts.peak_hours}
 
 ENGAGEMENT_COLUMNS = ("user_id", "sessions", "total_watch_minutes", "avg_session_minutes", "last_watch_date")
 
 
-def engagement_terms(sessions: DataFrame) -> DataFrame:
-    """What each session adds to its user's row, or with a `sign` column of -1, takes away from it."""
-    sign = (F.col("sign") if "sign" in sessions.columns else F.lit(1)).cast("bigint")
-    minutes = F.col("watch_duration_minutes")
-    return sessions.select(
-        "user_id",
-        sign.alias("sessions"),
-        (sign * minutes).alias("total_watch_minutes"),
-        F.when(sign > 0, F.col("watch_date")).alias("last_watch_date"),
-        F.when(minutes.isNotNull(), sign).otherwise(0).alias("timed_sessions"),
-        sign.alias("new_sessions"),
-    )
-
-
-def add_engagement(mart: Table, terms: DataFrame, batch: int) -> DataFrame:
-    """The stored mart with `terms` added.
+def add_engagement(mart: Table, per_user: DataFrame, batch: int) -> DataFrame:
+    """The stored mart with further `marts.user_totals` added. Those may be negative, to take sessions back.
 
     Beyond the mart's columns it keeps `timed_sessions`, without which a mean cannot be carried on, and the
     number of the last `batch`, which is thus saved in the same write as its effect.
     """
+    totals = per_user.withColumn("new_sessions", F.col("sessions"))
     if mart.exists():
-        terms = terms.unionByName(mart.read().withColumn("new_sessions", F.lit(0)).select(*terms.columns))
-    minutes = F.when(F.sum("timed_sessions") > 0, F.sum("total_watch_minutes"))
-    totals = terms.groupBy("user_id").agg(
-        F.sum("sessions").alias("sessions"),
-        minutes.alias("total_watch_minutes"),
-        F.try_divide(minutes, F.sum("timed_sessions")).alias("avg_session_minutes"),
-        F.max("last_watch_date").alias("last_watch_date"),
-        F.sum("new_sessions").alias("new_sessions"),
-        F.sum("timed_sessions").alias("timed_sessions"),
-    )
-    return totals.where(F.col("sessions") > 0).withColumn("batch", F.lit(batch).cast("bigint"))
+        totals = add_up(totals, mart.read().select(*per_user.columns, F.lit(0).alias("new_sessions")))
+    minutes = F.when(F.col("timed_sessions") > 0, F.col("total_watch_minutes"))
+    remaining = totals.where(F.col("sessions") > 0).withColumn("total_watch_minutes", minutes)
+    numbered = remaining.withColumn("batch", F.lit(batch).cast("bigint"))
+    return marts.user_engagement(numbered, "new_sessions", "timed_sessions", "batch")
 
 
 def has_batch(mart: Table, batch: int) -> bool:
@@ -66,7 +49,7 @@ def refresh_engagement(lake: Lake, new_sessions: DataFrame, batch: int) -> Table
     """
     mart = lake.table("gold", "user_engagement_running")
     if not has_batch(mart, batch):
-        mart.overwrite(add_engagement(mart, engagement_terms(new_sessions), batch))
+        mart.overwrite(add_engagement(mart, marts.user_totals(new_sessions), batch))
     return mart
 
 

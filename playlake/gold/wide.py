@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.gold.marts import total_watch_minutes
+from playlake.gold.marts import progress_terms, total_watch_minutes
 from playlake.lake import Lake
 from playlake.operators.joins import look_up
 from playlake.sources.tables import DatedTable
@@ -25,12 +25,8 @@ def session_details(sessions: DataFrame, titles: DataFrame, accounts: DataFrame)
 
 def daily_title_country_rollup(sessions: DataFrame) -> DataFrame:
     """Sums and counts for each day, title and country. They add up, so coarser marts can be served from them."""
-    return sessions.groupBy("watch_date", "movie_id", "location_country").agg(
-        F.count("*").alias("sessions"),
-        total_watch_minutes(),
-        F.sum("progress_percentage").alias("progress_sum"),
-        F.count("progress_percentage").alias("progress_count"),
-    )
+    cells = sessions.groupBy("watch_date", "movie_id", "location_country")
+    return cells.agg(F.count("*").alias("sessions"), total_watch_minutes(), *progress_terms())
 
 
 def store_by_date(lake: Lake, name: str, rows: DataFrame) -> DatedTable:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.clock import date_literal
-from playlake.sources.scratch import store
+from playlake.runtime.scratch import store
 
 PERIOD_DAYS = 28
 

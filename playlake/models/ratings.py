@@ -12,8 +12,8 @@ from playlake.analytics.audience import genre_views
 from playlake.functions.clock import date_literal
 from playlake.functions.text import folded
 from playlake.operators.joins import look_up, prepare_look_up
-from playlake.operators.sizing import fixed_width_bytes
-from playlake.sources.scratch import store
+from playlake.runtime.scratch import store
+from playlake.runtime.sizing import fixed_width_bytes
 
 SWEEPS_PER_PLAN = 3
 
@@ -54,7 +54,8 @@ def adjusted_ratings(sessions: DataFrame, sweeps: int = 10, shrinkage: float = 5
     """Each title's ratings, their plain mean, and a mean corrected for harsh and generous raters."""
     rated = store(sessions.where(_has_rating()).select("user_id", "movie_id", "user_rating"))
     overall = F.lit(rated.agg(F.avg("user_rating")).first()[0]).cast("double")
-    of_title, _ = fit_offsets(rated.withColumn("residual", F.col("user_rating") - overall), sweeps, shrinkage, shrinkage)
+    residuals = rated.withColumn("residual", F.col("user_rating") - overall)
+    of_title, _ = fit_offsets(residuals, sweeps, shrinkage, shrinkage)
     plain = rated.groupBy("movie_id").agg(F.count("*").alias("ratings"), F.avg("user_rating").alias("mean_rating"))
     return plain.join(of_title.select("movie_id", (overall + F.col("offset")).alias("adjusted_rating")), "movie_id")
 
@@ -74,7 +75,8 @@ def predict_ratings(sessions: DataFrame, titles: DataFrame, cut_off: date) -> Da
     tastes = genre_views(sessions.where(earlier), titles, genre).select("user_id", "genre", liking.alias("liking"))
 
     rated = sessions.where(_has_rating()).dropna(subset=["session_id", "watch_date"])
-    rated = look_up(rated, titles.select("movie_id", genre.alias("genre"), external.alias("external")), "movie_id", "left")
+    catalogue = titles.select("movie_id", genre.alias("genre"), external.alias("external"))
+    rated = look_up(rated, catalogue, "movie_id", "left")
     rated = store(look_up(rated, tastes, ["user_id", "genre"], "left").fillna({"liking": 0.0}))
 
     guess = _regression(rated.where(earlier), "user_rating", ["external", "liking"], fallback=3.0)

@@ -18,7 +18,7 @@ from playlake.functions.text import folded
 from playlake.operators.joins import look_up
 from playlake.operators.ordered import with_total_before
 from playlake.operators.ranking import top_per_group
-from playlake.sources.scratch import store
+from playlake.runtime.scratch import store
 
 # A viewer counts half towards a title's popularity this many days after watching it.
 HALF_LIFE_DAYS = 21

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from playlake.analytics.audience import genre_views
 from playlake.operators.joins import look_up
-from playlake.plans.parallel import together
-from playlake.sources.scratch import store
+from playlake.runtime.parallel import together
+from playlake.runtime.scratch import store
 
 # Genres are free text, so there may be any number. The greatest get an axis each and the rest share one.
 GENRE_AXES = 24

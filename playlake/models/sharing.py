@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.clock import MINUTE, MINUTES_PER_DAY, period_number
 from playlake.functions.text import folded
-from playlake.sources.scratch import store
+from playlake.runtime.scratch import store
 
 # Plays are compared at instants this many minutes apart.
 TICK_MINUTES = 5

@@ -1,14 +1,32 @@
-"""Reports with a row for every day of a period, whether or not anything happened on it."""
+"""Sets of dates: finding them in rows, selecting rows by them, and filling the days that a report lacks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.clock import date_literal
 
+Dates = Sequence[str | None]
+"""Dates as `yyyy-mm-dd`; None stands for the rows without a date."""
+
+
+def dates_in(rows: DataFrame, column: str = "watch_date") -> list[str | None]:
+    """The distinct dates of a column. The calendar bounds their number, however many rows there are."""
+    return [day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
+
+
+def on_dates(dates: Iterable[str | None], column: str = "watch_date") -> Column:
+    """A condition, never null, that selects the given dates and lets Spark skip the folders of all others."""
+    wanted = set(dates)
+    listed = ", ".join(f"DATE'{day}'" for day in sorted(wanted - {None}))
+    if not listed:
+        return F.col(column).isNull() if wanted else F.lit(False)
+    return F.coalesce(F.expr(f"`{column}` IN ({listed})"), F.lit(None in wanted))
+
 
 def for_every_day(per_day: DataFrame, first: date, last: date) -> DataFrame:
     """The counts of `per_day` for each `day` from `first` to `last`, 0 where it has none."""

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import prepare_look_up
-from playlake.operators.sizing import fixed_width_bytes
-from playlake.sources.scratch import store
+from playlake.runtime.scratch import store
+from playlake.runtime.sizing import fixed_width_bytes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

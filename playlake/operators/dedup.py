@@ -1,7 +1,8 @@
 """One row for each key, chosen by value so that every run keeps the same one.
 
 The choice is an aggregation, so each task reduces its own rows before the shuffle and a key with very
-many rows costs no more than any other. All rows with a null key count as one key.
+many rows costs no more than any other. All rows with a null key count as one key. Keys that occur in
+`unless_in` keep no row at all; they take part in the same shuffle, which an anti-join would repeat.
 """
 
 from __future__ import annotations
@@ -11,28 +12,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.text import named
+from playlake.functions.text import quoted
 
 
-def greatest_row(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+def greatest_row(rows: DataFrame, key: str, by: Sequence[str] = (), unless_in: DataFrame | None = None) -> DataFrame:
     """Keep each key's greatest row, comparing `by` first and then the other columns in order; null is least."""
-    return _extreme_row(rows, key, by, "max")
+    return _extreme_row(rows, key, by, unless_in, "max")
 
 
-def least_row(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+def least_row(rows: DataFrame, key: str, by: Sequence[str] = (), unless_in: DataFrame | None = None) -> DataFrame:
     """Keep each key's least row, comparing `by` first and then the other columns in order; null is least."""
-    return _extreme_row(rows, key, by, "min")
+    return _extreme_row(rows, key, by, unless_in, "min")
 
 
-def _extreme_row(rows: DataFrame, key: str, by: Sequence[str], extreme: str) -> DataFrame:
+def _extreme_row(rows: DataFrame, key: str, by: Sequence[str], unless_in: DataFrame | None, extreme: str) -> DataFrame:
     compared = [*by, *(name for name in rows.columns if name != key and name not in by)]
-    if not compared:
-        return rows.distinct()
-    row = F.struct(*map(named, compared))
+    row = F.struct(*map(quoted, compared)) if compared else F.struct(F.lit(0))
     # Spark has no order for maps, so those that a source passes through compare as JSON.
     if maps := {name for name, kind in rows.dtypes if "map<" in kind}:
-        order = F.struct(*[F.to_json(named(name)) if name in maps else named(name) for name in compared])
-        kept = F.call_function(f"{extreme}_by", row, order)
+        order = F.struct(*[F.to_json(quoted(name)) if name in maps else quoted(name) for name in compared])
+        kept = F.call_function(f"{extreme}_by", row, order).alias("_kept")
     else:
-        kept = F.call_function(extreme, row)
-    return rows.groupBy(key).agg(kept.alias("_kept")).select(key, "_kept.*").select(*map(named, rows.columns))
+        kept = F.call_function(extreme, row).alias("_kept")
+
+    if unless_in is None:
+        chosen = rows.groupBy(key).agg(kept)
+    else:
+        rivals = rows.unionByName(unless_in.select(key, F.lit(True).alias("_barred")), allowMissingColumns=True)
+        chosen = rivals.groupBy(key).agg(kept, F.max("_barred").alias("_barred")).where(F.col("_barred").isNull())
+    return chosen.select(key, "_kept.*").select(*map(quoted, rows.columns))

@@ -7,8 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.sizing import broadcast_limit, measured_bytes, shuffle_partitions
-from playlake.sources.scratch import store
+from playlake.runtime.scratch import store
+from playlake.runtime.sizing import (
+    broadcast_limit,
+    estimated_bytes,
+    fixed_width_bytes,
+    measured_bytes,
+    shuffle_partitions,
+)
 
 # The size of the sketch that finds frequent keys. It misses none with a thousandth of the rows or more.
 TRACKED_KEYS = 3000
@@ -29,10 +35,26 @@ def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(others, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
 
 
+def possible_matches(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+    """Narrow a large `stored` table, without a shuffle, to rows whose integer key may occur in `offered`.
+
+    No match is lost, null matching null. Ids mostly rise with time, so their range lets Parquet statistics skip
+    the older files. Where the offered keys are few enough to broadcast, only true matches remain.
+    """
+    count, lowest, highest = offered.agg(F.count("*"), F.min(key), F.max(key)).first()
+    in_range = stored.where(F.col(key).isNull() | F.col(key).between(lowest, highest))
+    if fixed_width_bytes(count, columns=1) > broadcast_limit(stored.sparkSession):
+        return in_range
+    return with_keys_of(in_range, F.broadcast(offered.select(key)), [key])
+
+
 def look_up(
     facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Join each fact to the one row of `dimension` with its key, `inner` or `left`. See `prepare_look_up`."""
+    # Spark broadcasts such a dimension of its own accord. Any other is measured, as estimates run high.
+    if estimated_bytes(dimension) <= broadcast_limit(facts.sparkSession):
+        return facts.join(dimension, on, how)
     dimension = store(dimension.dropna(subset=on))
     return prepare_look_up(facts, on, measured_bytes(dimension), how, keys_from)(dimension)
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playlake.sources.scratch import store
+from playlake.runtime.scratch import store
 
 
 def ascending(order: Sequence[str]) -> list[Column]:

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from playlake.operators.joins import prepare_look_up
 from playlake.operators.ranking import top_per_group
-from playlake.operators.sizing import fixed_width_bytes, shuffle_partitions
-from playlake.sources.scratch import store
+from playlake.runtime.scratch import store
+from playlake.runtime.sizing import fixed_width_bytes, shuffle_partitions
 
 ITEMS_PER_BLOCK = 250_000
 ENTRIES_PER_TILE = 4_000_000

@@ -2,18 +2,19 @@
 
 Spark's own offset and limit pass all rows up to the end of the page through one task. Here a count of
 rows for each date tells which dates lie wholly inside the page; those are taken as they are. Only the
-one or two dates on which the page starts and ends are put in order.
+one or two dates on which the page starts and ends need to be put in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.operators.calendar import on_dates
 from playlake.operators.ordered import ascending, with_total_before
-from playlake.sources.tables import on_dates
 
 ROWS_PER_TASK = 1_000_000
 
@@ -25,7 +26,7 @@ class Page(NamedTuple):
     size: int
 
 
-class _Cut(NamedTuple):
+class Cut(NamedTuple):
     """The part of one date's `rows` that lies inside a page: from `start` up to `stop`."""
 
     day: str | None
@@ -35,9 +36,22 @@ class _Cut(NamedTuple):
 
     @property
     def whole(self) -> bool:
+        """Whether the page holds all rows of the date."""
         return self.stop - self.start == self.rows
 
 
+def cut_page(rows_per_date: Mapping[str | None, int], offset: int, size: int) -> list[Cut]:
+    """The parts of dates that make up the `size` rows after the first `offset`, in order, with no date last."""
+    cuts, before = [], 0
+    for day in sorted(rows_per_date, key=lambda day: (day is None, day)):
+        count = rows_per_date[day]
+        start, stop = max(offset - before, 0), min(offset + size - before, count)
+        if start < stop:
+            cuts.append(Cut(day, count, start, stop))
+        before += count
+    return cuts
+
+
 class Pager:
     """A table ordered by `date_column` and then by each other column, ascending with nulls last.
 
@@ -48,49 +62,52 @@ class Pager:
         self._rows, self._date, self._per_task = rows, date_column, per_task
         self._others = rows.drop(date_column).columns
         # The calendar bounds the number of dates, however many rows there are.
-        counts = rows.groupBy(date_column).count().select(F.col(date_column).cast("string"), "count").collect()
-        self._per_date = sorted(counts, key=lambda entry: (entry[0] is None, entry[0]))
-        self.total = sum(count for _, count in counts)
+        counts = rows.groupBy(date_column).count().select(F.col(date_column).cast("string"), "count")
+        self._per_date = dict(counts.collect())
+        self.total = sum(self._per_date.values())
 
     def page(self, offset: int, size: int) -> Page:
         """The `size` rows after the first `offset`, as far as the table reaches."""
-        cuts = self._cuts(offset, size)
-        rows = self._rows.where(on_dates([cut.day for cut in cuts if cut.whole], self._date))
-        if edges := [cut for cut in cuts if not cut.whole]:
-            rows = rows.unionByName(self._parts_of(edges))
+        cuts = cut_page(self._per_date, offset, size)
+        whole, edges = [cut for cut in cuts if cut.whole], [cut for cut in cuts if not cut.whole]
+        if not edges:
+            rows = self._on(whole)
+        elif sum(cut.rows for cut in cuts) <= self._per_task:
+            # Sorting a few dates too many costs less than a second scan for them.
+            rows = self._trim_by_date(cuts)
+        elif max(cut.rows for cut in edges) <= self._per_task:
+            rows = self._on(whole).unionByName(self._trim_by_date(edges))
+        else:
+            rows = self._on(whole).unionByName(self._trim_in_slices(edges))
         return Page(rows, sum(cut.stop - cut.start for cut in cuts))
 
-    def _cuts(self, offset: int, size: int) -> list[_Cut]:
-        cuts, before = [], 0
-        for day, count in self._per_date:
-            start, stop = max(offset - before, 0), min(offset + size - before, count)
-            if start < stop:
-                cuts.append(_Cut(day, count, start, stop))
-            before += count
-        return cuts
-
-    def _parts_of(self, edges: list[_Cut]) -> DataFrame:
-        """The page's rows on its first and last date. Copies of a row are counted, placed as one, and repeated."""
-        order = [self._date, *self._others]
-        on_edges = self._rows.where(on_dates([cut.day for cut in edges], self._date))
-        distinct = on_edges.groupBy(*order).agg(F.count("*").alias("_copies"))
-        # Positions count through the edge dates alone, as if the dates between them were not there.
-        start, stop = edges[0].start, sum(cut.rows for cut in edges[:-1]) + edges[-1].stop
-        wanted = F.least(F.col("_before") + F.col("_copies"), F.lit(stop)) - F.greatest("_before", F.lit(start))
+    def _on(self, cuts: Sequence[Cut]) -> DataFrame:
+        return self._rows.where(on_dates([cut.day for cut in cuts], self._date))
 
-        if max(cut.rows for cut in edges) <= self._per_task:
-            earlier_date = F.when(on_dates([edges[0].day], self._date), 0).otherwise(edges[0].rows)
-            so_far = F.sum("_copies").over(Window.partitionBy(self._date).orderBy(*ascending(self._others)))
-            numbered = distinct.withColumn("_before", earlier_date + so_far - F.col("_copies"))
-            taken = numbered.where(wanted > 0).withColumn("_times", wanted)
-        else:
-            numbered = with_total_before(distinct, order, "_copies", "_before")
-            taken = self._in_portions(numbered.where(wanted > 0), wanted)
-        return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*self._rows.columns)
+    def _trim_by_date(self, cuts: Sequence[Cut]) -> DataFrame:
+        """The rows inside the cuts, where one task can sort each date."""
+        first, last, place = cuts[0], cuts[-1], F.col("_place")
+        too_early = on_dates([first.day], self._date) & (place <= first.start)
+        too_late = on_dates([last.day], self._date) & (place > last.stop)
+        number = F.row_number().over(Window.partitionBy(self._date).orderBy(*ascending(self._others)))
+        return self._on(cuts).withColumn("_place", number).where(~too_early & ~too_late).drop("_place")
+
+    def _trim_in_slices(self, cuts: Sequence[Cut]) -> DataFrame:
+        """The rows inside the cuts, for dates of any size.
 
-    def _in_portions(self, rows: DataFrame, times: Column) -> DataFrame:
-        """Split the number of times that each row is wanted into portions, and deal those out to the tasks."""
+        No sort can spread the copies of one row, so they are counted, placed as one, and repeated in portions.
+        """
+        order = [self._date, *self._others]
+        distinct = self._on(cuts).groupBy(*order).agg(F.count("*").alias("_copies"))
+        # Positions count through these dates alone, as if the dates between them were not there.
+        start, stop = cuts[0].start, sum(cut.rows for cut in cuts[:-1]) + cuts[-1].stop
+        wanted = F.least(F.col("_before") + F.col("_copies"), F.lit(stop)) - F.greatest("_before", F.lit(start))
         portion = F.lit(self._per_task)
-        portions = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), times - 1, portion)))
-        sized = portions.withColumn("_times", F.least(times - F.col("_done"), portion))
-        return sized.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_before", "_done")
+        return (
+            with_total_before(distinct, order, "_copies", "_before")
+            .where(wanted > 0)
+            .withColumn("_done", F.explode(F.sequence(F.lit(0), wanted - 1, portion)))
+            .repartition(self._rows.sparkSession.sparkContext.defaultParallelism, "_before", "_done")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(wanted - F.col("_done"), portion))))
+            .select(*self._rows.columns)
+        )

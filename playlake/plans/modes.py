@@ -32,7 +32,7 @@ def run(
     run_date: date,
     source: Source | None = None,
     *,
-    slices: int = 1,
+    slices: int | None = None,
     page_size: int = PAGE_SIZE,
     pages: int | None = 1,
     keyset: bool = False,

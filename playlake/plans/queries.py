@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.bronze.incremental import ALL_THAT_IS_LEFT
 from playlake.export import FIRST_RUN, SECOND_RUN, Export
 from playlake.gold.jobs import mart_summary
 from playlake.lake import STREAM
@@ -20,15 +21,11 @@ def run_mode_full(spark: SparkSession, folder: str, root: str | None = None) ->
 
 
 def run_mode_incremental(
-    spark: SparkSession, folder: str, root: str | None = None, page_size: int | None = None
+    spark: SparkSession, folder: str, root: str | None = None, page_size: int = ALL_THAT_IS_LEFT
 ) -> DataFrame:
-    """Page the whole history into a lake that holds users and movies, then build silver and gold.
-
-    By default a page is half of the source.
-    """
+    """Page the whole history into a lake that holds users and movies, then build silver and gold."""
     export = Export(spark, folder)
     lake = export.lake(root, USERS.name, MOVIES.name)
-    page_size = page_size or export.history().count() // 2 + 1
     run(Mode.INCREMENTAL, lake, FIRST_RUN, export, page_size=page_size, pages=None)
     return mart_summary(lake)
 

@@ -8,9 +8,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from playlake.analytics import audience, load, sketches, titles
+from playlake.analytics import audience, load, sketches, subscriptions, titles
 from playlake.gold import marts
-from playlake.lake import Lake
+from playlake.lake import STREAM, Lake
 from playlake.models.churn import churn_risk
 from playlake.models.forecast import forecast_sessions
 from playlake.models.ratings import adjusted_ratings, predict_ratings
@@ -18,10 +18,13 @@ from playlake.models.recommendations import recommend
 from playlake.models.segments import taste_segments
 from playlake.models.sharing import sharing_scores
 from playlake.quality import reports as quality
-from playlake.schemas import MOVIES, SESSIONS, USERS
+from playlake.runtime.scratch import scratch_scope
+from playlake.schemas import AUDIT, MOVIES, SESSIONS, USERS
 from playlake.silver.cleaning import clean_table
+from playlake.silver.history import accounts_as_of, stored_history
 from playlake.silver.jobs import watch_sources
-from playlake.sources.scratch import scratch_scope
+from playlake.silver.merging import snapshot_changes
+from playlake.sources.database import WATCH_DAY
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,25 @@ class Inputs:
         """The silver users."""
         return self.lake.table("silver", USERS.name).read()
 
+    @property
+    def accounts_then_and_now(self) -> tuple[DataFrame, DataFrame]:
+        """The accounts at the start of the period and on the run date, from their recorded history."""
+        history = stored_history(self.lake).read()
+        return accounts_as_of(history, self.period[0]), accounts_as_of(history, self.run_date)
+
+    @property
+    def silver(self) -> dict[str, DataFrame]:
+        """The silver tables by name, without their audit columns."""
+        tables = {MOVIES.name: self.titles, USERS.name: self.accounts, SESSIONS.name: self.sessions}
+        return {name: rows.drop(*AUDIT) for name, rows in tables.items()}
+
+    @property
+    def bronze(self) -> dict[str, DataFrame]:
+        """The bronze tables by name, with the source's columns alone."""
+        feeds = watch_sources(self.lake)
+        extracts = {entity.name: self.lake.table("bronze", entity.name).read() for entity in (MOVIES, USERS)}
+        return {**extracts, SESSIONS.name: feeds["batch"].drop("run", WATCH_DAY), STREAM: feeds["stream"]}
+
     @property
     def play_reports(self) -> DataFrame:
         """The bronze stream folder."""
@@ -69,6 +91,10 @@ class Inputs:
 
 
 REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
+    "cast_failure_report": lambda on: quality.cast_failures(on.bronze),
+    "duplicate_key_report": lambda on: quality.duplicate_keys(on.bronze),
+    "silver_column_profile": lambda on: quality.column_profiles(on.silver),
+    "users_snapshot_changes": lambda on: snapshot_changes(*on.accounts_then_and_now, USERS.key),
     "orphan_references": lambda on: quality.orphans(on.sessions, on.titles, on.accounts),
     "batch_stream_reconciliation": lambda on: quality.reconcile_feeds(on.batch_sessions, on.stream_sessions),
     "arrival_delay_report": lambda on: quality.arrival_delays(on.play_reports),
@@ -81,11 +107,15 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "completion_percentiles": lambda on: titles.progress_quartiles(on.sessions),
     "co_viewed_titles": lambda on: titles.co_viewed(on.sessions),
     "title_rank": lambda on: titles.flow_rank(on.sessions),
-    "engagement_by_plan": lambda on: audience.plan_engagement(on.sessions, on.accounts),
+    "engagement_by_plan": lambda on: subscriptions.plan_engagement(on.sessions, on.accounts),
+    "plan_migrations": lambda on: subscriptions.plan_moves(*on.accounts_then_and_now),
+    "title_revenue_attribution": lambda on: subscriptions.attribute_spend(on.sessions, on.accounts),
+    "viewer_lifecycle": lambda on: audience.weekly_lifecycle(on.sessions),
+    "continue_watching": lambda on: audience.unfinished_titles(on.sessions, on.titles, on.run_date),
     "rolling_active_users": lambda on: audience.rolling_activity(on.sessions, *on.period),
-    "retention_cohorts": lambda on: audience.retention(on.sessions, on.accounts),
+    "retention_cohorts": lambda on: subscriptions.retention(on.sessions, on.accounts),
     "watch_streaks": lambda on: audience.streaks(on.sessions),
-    "lapsed_subscribers": lambda on: audience.lapsed(on.sessions, on.accounts, on.run_date),
+    "lapsed_subscribers": lambda on: subscriptions.lapsed(on.sessions, on.accounts, on.run_date),
     "user_favourite_genre": lambda on: audience.favourite_genres(on.sessions, on.titles),
     "linked_accounts": lambda on: audience.link_accounts(on.accounts),
     "peak_hours_hourly": lambda on: load.hourly_load(on.stream_sessions),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.text import labels_that_apply
 from playlake.lake import Lake
-from playlake.plans.parallel import together
+from playlake.runtime.parallel import together
 from playlake.schemas import SESSION, SESSIONS
 from playlake.silver.cleaning import require_columns, typed
 from playlake.silver.jobs import watch_sources

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playlake.bronze.incremental import OffsetLoad
-from playlake.export import Export
+from playlake.bronze.incremental import ALL_THAT_IS_LEFT, KeysetLoad
+from playlake.export import FIRST_RUN, Export
 from playlake.lake import STREAM
 from playlake.quality import reports
 from playlake.quality.quarantine import quarantine
@@ -18,8 +17,7 @@ from playlake.schemas import MOVIES, SESSIONS, USERS
 def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many values of each source column the conversions to silver turn into null."""
     export = Export(spark, folder)
-    per_table = [reports.cast_failures(export.table(entity.name), entity) for entity in (MOVIES, USERS, SESSIONS)]
-    return reduce(DataFrame.unionByName, per_table)
+    return reports.cast_failures({entity.name: export.table(entity.name) for entity in (MOVIES, USERS, SESSIONS)})
 
 
 def quarantine_sessions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -30,12 +28,7 @@ def quarantine_sessions(spark: SparkSession, folder: str, root: str | None = Non
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """The keys of each raw table that de-duplication will collapse, and whether their rows conflict."""
     export = Export(spark, folder)
-    keys = {MOVIES.name: MOVIES.key, USERS.name: USERS.key, SESSIONS.name: SESSIONS.key, STREAM: SESSIONS.key}
-    per_table = [
-        reports.duplicate_keys(export.table(name), key).select(F.lit(name).alias("table_name"), "*")
-        for name, key in keys.items()
-    ]
-    return reduce(DataFrame.unionByName, per_table)
+    return reports.duplicate_keys({name: export.table(name) for name in reports.ENTITIES})
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,17 +49,18 @@ def arrival_delay_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.arrival_delays(Export(spark, folder).table(STREAM))
 
 
-def bronze_load_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load the first of two pages of the history, and report for each day how bronze compares with the source."""
+def bronze_load_audit(
+    spark: SparkSession, folder: str, root: str | None = None, run_date: date = FIRST_RUN
+) -> DataFrame:
+    """Load all history that is due, and report for each day how bronze and its rejects compare with the source."""
     export = Export(spark, folder)
-    load = OffsetLoad(source=export, lake=export.lake(root), page_size=export.history().count() // 2 + 1)
+    load = KeysetLoad(source=export, lake=export.lake(root), page_size=ALL_THAT_IS_LEFT, run_date=run_date)
     load.run()
-    return reports.load_audit(export.history(), load.loaded())
+    return reports.load_audit(export.history(), load.accounted_for())
 
 
 def silver_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values and the share of the commonest value in every column of the three silver tables."""
     export = Export(spark, folder)
     tables = {MOVIES.name: export.titles(), USERS.name: export.accounts(), SESSIONS.name: export.sessions()}
-    per_table = [reports.column_profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
-    return reduce(DataFrame.unionByName, per_table)
+    return reports.column_profiles(tables)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,36 +10,57 @@ from pyspark.sql import functions as F
 
 from playlake.functions.clock import utc_date
 from playlake.functions.fingerprint import fingerprint
-from playlake.functions.text import blank_to_null, named
+from playlake.functions.text import blank_to_null, quoted
 from playlake.gold.marts import total_watch_minutes
-from playlake.schemas import SESSION, Entity
+from playlake.lake import STREAM
+from playlake.runtime.sizing import spread_if_modest
+from playlake.schemas import MOVIES, SESSION, SESSIONS, USERS, Entity, ddl
 from playlake.silver.cleaning import require_columns, typed
 from playlake.sources.database import WATCH_DAY
 
+# What the rows of each bronze table are.
+ENTITIES = {MOVIES.name: MOVIES, USERS.name: USERS, SESSIONS.name: SESSIONS, STREAM: SESSIONS}
 
-def cast_failures(raw: DataFrame, entity: Entity) -> DataFrame:
-    """For each column that cleaning converts, how many values are missing, unreadable and readable."""
+_CAST_COUNTS = {
+    "column_name": "string",
+    "target_type": "string",
+    "missing_rows": "bigint",
+    "unreadable_rows": "bigint",
+    "readable_rows": "bigint",
+}
+
+
+def _by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
+    labelled = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items()]
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def cast_failures(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """For each column of the database's tables that cleaning converts, its missing, unreadable and readable values."""
+    return _by_table({entity.name: _cast_failures(raw[entity.name], entity) for entity in (MOVIES, USERS, SESSIONS)})
+
+
+def _cast_failures(raw: DataFrame, entity: Entity) -> DataFrame:
     require_columns(raw, entity.types, entity.name)
     stored = dict(raw.dtypes)
 
     def counts(name: str, target: str) -> Column:
-        present, readable = F.count(blank_to_null(named(name).cast("string"))), F.count(typed(raw, name, target))
-        return F.struct(
-            F.lit(entity.name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.lit(target).alias("target_type"),
-            (F.count("*") - present).alias("missing_rows"),
-            (present - readable).alias("unreadable_rows"),
-            readable.alias("readable_rows"),
-        )
+        present = F.count(blank_to_null(typed(raw, name, "string")))
+        readable = F.count(typed(raw, name, target))
+        return F.struct(F.lit(name), F.lit(target), F.count("*") - present, present - readable, readable)
 
     converted = [counts(name, target) for name, target in entity.types.items() if stored[name] != target]
-    return raw.agg(F.array(*converted).alias("columns")).select(F.inline("columns"))
+    return raw.agg(F.array(*converted).cast(f"array<struct<{ddl(_CAST_COUNTS)}>>").alias("all")).select(F.inline("all"))
+
+
+def duplicate_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """The keys on several rows of some bronze tables, with their rows and distinct `versions`; 1 means mere copies."""
+    return _by_table({name: _duplicate_keys(rows, ENTITIES[name].key) for name, rows in raw.items()})
 
 
-def duplicate_keys(raw: DataFrame, key: str) -> DataFrame:
-    """The keys on several rows, with the number of rows and of distinct `versions`; 1 means harmless copies."""
-    versions = raw.groupBy(*map(named, raw.columns)).agg(F.count("*").alias("_copies"))
+def _duplicate_keys(raw: DataFrame, key: str) -> DataFrame:
+    (spread,) = spread_if_modest([raw], key)
+    versions = spread.groupBy(*map(quoted, raw.columns)).agg(F.count("*").alias("_copies"))
     per_key = versions.groupBy(F.col(key).alias("key_value"))
     return per_key.agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions")).where("row_count > 1")
 
@@ -132,12 +154,16 @@ def load_audit(source: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each column, its nulls, its exact number of distinct values, and the share of rows with the commonest.
 
     A high share shows a hot key or a placeholder value before a job stumbles over it.
     """
-    cells = F.array(*[named(name).cast("string") for name in rows.columns])
+    return _by_table({name: _column_profile(rows) for name, rows in tables.items()})
+
+
+def _column_profile(rows: DataFrame) -> DataFrame:
+    cells = F.array(*[F.col(quoted(name)).cast("string") for name in rows.columns])
     counts = rows.select(F.posexplode(cells).alias("column", "value")).groupBy("column", "value").count()
     filled = F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
     profile = counts.groupBy("column").agg(

@@ -9,9 +9,13 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -50,13 +54,13 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
 def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write a small JSON document so that readers see its old or its new content, never a part."""
     system, location = locate(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(location.getParent(), f"_draft-{uuid4().hex}")
+    draft = _hadoop(spark, "Path")(location.getParent(), f"_draft-{uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(json.dumps(document).encode()))
     finally:
         stream.close()
-    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    replacing[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, replacing)
+    renaming = _hadoop(spark, "Options").Rename
+    replacing = spark.sparkContext._gateway.new_array(renaming, 1)
+    replacing[0] = renaming.OVERWRITE
+    _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf()).rename(draft, location, replacing)

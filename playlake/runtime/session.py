@@ -20,8 +20,15 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run has several hundred generated classes, and each stream has a session of its own. With room for all of
+    # them and one class loader, they are compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# On one machine, listing a few years of date folders takes less time than starting a task for each.
+SINGLE_MACHINE_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2000"}
+
 
 def build_session(
     name: str = "playlake",
@@ -30,7 +37,8 @@ def build_session(
     hive: bool = False,
 ) -> SparkSession:
     """Get or create a session. With `hive`, gold tables are registered in the Hive metastore."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})})
+    defaults = DEFAULTS | SINGLE_MACHINE_DEFAULTS if master and master.startswith("local") else DEFAULTS
+    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     if master:
         builder = builder.master(master)
     if hive:

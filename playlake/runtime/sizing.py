@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql import types as T
 # What a fixed-width field takes in a row in memory; a row has as much again for its null flags.
 FIELD_BYTES = 8
 
-# Worth a shuffle, yet read by Spark in four tasks at most.
-MODEST_FILE_BYTES = range(2**20, 16 * 2**20)
+# Files that are worth several cores, yet so small that Spark may read each in one task.
+MODEST_INPUT_BYTES = range(2**20, 32 * 2**20)
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -29,6 +30,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * _BYTE_UNITS[unit]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark itself decides on a broadcast. For a scan it is that of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The size in memory of a table of scalar columns, counted from its values."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, (T.StringType, T.BinaryType))]
@@ -41,13 +47,12 @@ def fixed_width_bytes(rows: int, columns: int) -> int:
     return rows * (columns + 1) * FIELD_BYTES
 
 
-def spread_lone_file(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a Parquet scan that is one modest file, so that cleaning them is not left to one core.
+def spread_if_modest(scans: Sequence[DataFrame], key: str) -> list[DataFrame]:
+    """Shuffle modest scans by `key` at once, so that the work on their rows is not left to one or two cores.
 
-    Rows are dealt by their place in the file, which no key can unbalance and no retry can change. Any other
-    scan has tasks enough, and is returned as it is.
+    An aggregation by that key then needs no shuffle of its own. Larger scans have tasks enough and are returned
+    as they are, so that each task reduces its rows of a hot key before any are shuffled.
     """
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size not in MODEST_FILE_BYTES or len(scan.inputFiles()) != 1:
-        return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, F.shiftright("_metadata.row_index", 8))
+    if sum(map(estimated_bytes, scans)) not in MODEST_INPUT_BYTES:
+        return list(scans)
+    return [scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key) for scan in scans]

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import lru_cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlake.functions.clock import date_literal, utc_date
 from playlake.functions.reading import read_as
-from playlake.functions.text import blank_to_null, named
+from playlake.functions.text import blank_to_null, quoted
 from playlake.operators.dedup import greatest_row
+from playlake.runtime.sizing import spread_if_modest
 from playlake.schemas import SESSION, SESSIONS, Entity, Schema
 
 # What a play report has beyond the session columns.
@@ -30,7 +32,25 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
 
 def typed(rows: DataFrame, name: str, target: str) -> Column:
     """A column of `rows`, read as `target` whatever type it is stored in."""
-    return read_as(named(name), rows.schema[name].dataType, target)
+    return _read(rows.sparkSession, name, rows.schema[name].dataType, target)
+
+
+# Each of these expressions takes hundreds of calls into the JVM to build, and jobs ask for the same few again and
+# again. They are remembered for each session, with whose JVM they end.
+@lru_cache(maxsize=256)
+def _read(spark: SparkSession, name: str, stored: T.DataType, target: str | None) -> Column:
+    value = F.col(quoted(name))
+    return read_as(value, stored, target) if target else value
+
+
+@lru_cache(maxsize=256)
+def _cleaned(
+    spark: SparkSession, name: str, stored: T.DataType, target: str | None, tidy: Callable[[Column], Column] | None
+) -> Column:
+    value = _read(spark, name, stored, target)
+    if (target or stored.simpleString()) == "string":
+        value = blank_to_null(value)
+    return (tidy(value) if tidy else value).alias(name)
 
 
 def clean_rows(rows: DataFrame, entity: Entity, extra: Schema | None = None, through: Sequence[str] = ()) -> DataFrame:
@@ -38,17 +58,14 @@ def clean_rows(rows: DataFrame, entity: Entity, extra: Schema | None = None, thr
 
     Empty text becomes null before text is trimmed, so spaces alone end as empty text and not as null.
     """
-    types, stored = {**entity.types, **(extra or {})}, dict(rows.dtypes)
+    types = {**entity.types, **(extra or {})}
     require_columns(rows, [entity.key, *types, *entity.tidy], entity.name)
-    names = list(types if entity.closed else stored)
+    names = list(types) if entity.closed else rows.columns
     if through:
         names = names[: max(map(names.index, [entity.key, *through])) + 1]
 
     def cleaned(name: str) -> Column:
-        value = typed(rows, name, types[name]) if name in types else named(name)
-        if types.get(name, stored[name]) == "string":
-            value = blank_to_null(value)
-        return (entity.tidy[name](value) if name in entity.tidy else value).alias(name)
+        return _cleaned(rows.sparkSession, name, rows.schema[name].dataType, types.get(name), entity.tidy.get(name))
 
     return rows.select(*map(cleaned, names))
 
@@ -58,6 +75,13 @@ def clean_reports(reports: DataFrame) -> DataFrame:
     return clean_rows(reports, SESSIONS, REPORT_COLUMNS)
 
 
+def clean_sources(
+    sources: Sequence[DataFrame], entity: Entity, extra: Schema | None = None, through: Sequence[str] = ()
+) -> DataFrame:
+    """The cleaned rows of all sources, one below the other. See `clean_rows`."""
+    return reduce(DataFrame.unionByName, [clean_rows(source, entity, extra, through) for source in sources])
+
+
 def clean_table(
     sources: Sequence[DataFrame], entity: Entity, columns: Sequence[str] = (), extra: Schema | None = None
 ) -> DataFrame:
@@ -66,8 +90,7 @@ def clean_table(
     If only some `columns` are wanted, those after the last of them are neither read nor shuffled: rows
     are compared from the left, so later columns cannot change what the winner holds in earlier ones.
     """
-    cleaned = [clean_rows(source, entity, extra, columns) for source in sources]
-    winners = greatest_row(reduce(DataFrame.unionByName, cleaned), entity.key)
+    winners = greatest_row(clean_sources(spread_if_modest(sources, entity.key), entity, extra, columns), entity.key)
     return winners.select(*columns) if columns else winners
 
 

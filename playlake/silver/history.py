@@ -17,13 +17,24 @@ from playlake.sources.tables import Table
 _VALIDITY = ("valid_from", "valid_until")
 
 
+def stored_history(lake: Lake) -> Table:
+    """The silver table of account versions."""
+    return lake.table("silver", "users_history")
+
+
+def accounts_as_of(history: DataFrame, day: date) -> DataFrame:
+    """The accounts as they were on a day."""
+    since, until, then = F.col("valid_from"), F.col("valid_until"), date_literal(day)
+    return history.where((since <= then) & (until.isNull() | (until > then))).drop(*_VALIDITY)
+
+
 def record_accounts(lake: Lake, extract: DataFrame, run_date: date) -> Table:
     """Bring the account history up to a raw extract of the users, and return that table. Safe to repeat.
 
     A version holds from `valid_from` up to but not including `valid_until`, which is null while it is current.
     Extracts must come in date order; a second one of the same date replaces the first.
     """
-    history, today = lake.table("silver", "users_history"), date_literal(run_date)
+    history, today = stored_history(lake), date_literal(run_date)
     accounts, open_end = clean_table([extract], USERS), F.lit(None).cast("date")
     if not history.exists():
         history.overwrite(accounts.withColumns({"valid_from": today, "valid_until": open_end}))

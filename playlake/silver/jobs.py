@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.clock import date_literal
 from playlake.lake import STREAM, Lake
-from playlake.operators.joins import with_keys_of, without_keys_of
-from playlake.operators.sizing import broadcast_limit, fixed_width_bytes, spread_lone_file
-from playlake.plans.parallel import together
+from playlake.operators.dedup import greatest_row
+from playlake.operators.joins import possible_matches
+from playlake.runtime.parallel import together
 from playlake.schemas import MOVIES, PLAY_REPORT, REPORTED_SESSION, SESSION, SESSIONS, USERS, Entity
-from playlake.silver.cleaning import clean_table, require_columns, stamp, typed
-from playlake.sources.scratch import scratch_scope, store
-from playlake.sources.tables import DatedTable, no_rows
+from playlake.silver.cleaning import clean_sources, clean_table, require_columns, stamp, typed
+from playlake.sources.arrivals import arrivals_since
+from playlake.sources.cursor import Cursor
+from playlake.sources.database import WATCH_DAY
+from playlake.sources.tables import Table, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ def watch_sources(lake: Lake) -> dict[str, DataFrame]:
     """Bronze's `batch` and `stream` watch rows. A missing folder has no rows; one that is unfit is an error."""
     batch, stream = lake.table("bronze", SESSIONS.name), lake.table("bronze", STREAM)
     sources = {
-        "batch": batch.read() if batch.exists() else no_rows(lake.spark, REPORTED_SESSION),
+        "batch": _batch_rows(batch) if batch.exists() else no_rows(lake.spark, REPORTED_SESSION),
         "stream": stream.read(any_layout=True) if stream.exists() else no_rows(lake.spark, PLAY_REPORT),
     }
     for feed, rows in sources.items():
@@ -35,69 +36,77 @@ def watch_sources(lake: Lake) -> dict[str, DataFrame]:
     return sources
 
 
+def _batch_rows(table: Table) -> DataFrame:
+    rows = table.read()
+    # Another loader may name folders `watch_date=2025-03-02 23:30:00`, which Spark takes for times of its own zone.
+    if ("watch_date", "timestamp") in rows.dtypes and "watch_date" not in table.read(any_layout=True).columns:
+        return rows.withColumn("watch_date", F.col("watch_date").cast("string"))
+    return rows
+
+
 def rebuild_table(lake: Lake, entity: Entity, run_date: date, files: int | None = None) -> None:
     """Replace silver movies or users by the cleaned bronze table, in a fixed number of `files` if given."""
-    cleaned = _clean_scans([lake.table("bronze", entity.name).read()], entity)
+    cleaned = clean_table([lake.table("bronze", entity.name).read()], entity)
     lake.table("silver", entity.name).overwrite(stamp(cleaned, run_date), files)
     log.info("silver %s replaced", entity.name)
 
 
-def append_unseen(
-    silver: DatedTable,
-    sources: Sequence[DataFrame],
-    to_sessions: Callable[[Sequence[DataFrame]], DataFrame],
-    run_date: date | None,
-) -> None:
-    """Append the sessions of `sources` that silver lacks. `to_sessions` makes one silver row for each id.
+def add_new_sessions(lake: Lake, run_date: date, rescan: bool = False) -> None:
+    """Clean both bronze feeds of watch history and append the sessions that silver lacks. The first write wins.
 
-    The ids are compared first and by themselves. A run that finds none new reads nothing but ids and writes
-    nothing. One that finds few enough to broadcast drops all other rows before they are cleaned or shuffled.
+    Every session in a bronze file that an earlier run took in is in silver, so only the files that have arrived
+    since are read. Use `rescan` to read all, after rows were taken out of silver by other means than these jobs.
     """
-    key = [SESSIONS.key]
-    sources = [rows.withColumn(SESSIONS.key, typed(rows, SESSIONS.key, SESSION[SESSIONS.key])) for rows in sources]
-    offered = reduce(DataFrame.union, [rows.select(*key) for rows in sources]).distinct()
-    with scratch_scope(silver.spark):
-        unseen = store(without_keys_of(offered, silver.read(), key))
-        count = unseen.count()
-        if count and fixed_width_bytes(count, columns=1) <= broadcast_limit(silver.spark):
-            sessions = to_sessions([with_keys_of(rows, F.broadcast(unseen), key) for rows in sources])
-            silver.append(stamp(sessions, run_date))
-        elif count:
-            silver.append(stamp(with_keys_of(to_sessions(sources), unseen, key), run_date))
-    log.info("%d sessions added to silver", count)
-
-
-def add_new_sessions(lake: Lake, run_date: date) -> None:
-    """Clean both bronze sources of watch history and append the sessions that silver lacks. The first write wins."""
-    sources = list(watch_sources(lake).values())
-    if lake.sessions.exists():
-        append_unseen(lake.sessions, sources, partial(clean_table, entity=SESSIONS), run_date)
-    elif all(source.isEmpty() for source in sources):
-        log.info("bronze holds no watch history")
+    silver, taken_in = lake.sessions, _taken_in(lake)
+    marks = taken_in.read() if silver.exists() and not rescan else {}
+    feeds = watch_sources(lake)
+    found = together(lake.spark, *[partial(arrivals_since, rows, marks.get(feed)) for feed, rows in feeds.items()])
+    arrived = {feed: new for feed, new in zip(feeds, found, strict=True) if new.mark not in (None, marks.get(feed))}
+    if not arrived:
+        log.info("bronze holds no new watch history")
+        return
+
+    sources = [new.rows for new in arrived.values()]
+    if silver.exists():
+        offered = clean_sources(sources, SESSIONS)
+        sessions = greatest_row(offered, SESSIONS.key, unless_in=possible_matches(silver.read(), offered, SESSIONS.key))
     else:
-        lake.sessions.append(stamp(_clean_scans(sources, SESSIONS), run_date))
-        log.info("silver watch history created")
+        sessions = clean_table(sources, SESSIONS)
+    silver.append(stamp(sessions, run_date))
+    taken_in.save(**marks | {feed: new.mark for feed, new in arrived.items()})
+    log.info("silver watch history is up to date with the %s feed", " and ".join(arrived))
 
 
 def recompute_dates(lake: Lake, first: date, last: date, run_date: date) -> None:
     """Clean bronze afresh and replace each date from `first` to `last` on which it has a session.
 
-    Other dates are not touched, so a session whose date has changed can end under both dates or neither.
+    Other dates are not touched, so a session whose date has changed can end under both dates or neither. The
+    next `add_new_sessions` therefore reads all of bronze again.
     """
-    sessions = _clean_scans(watch_sources(lake).values(), SESSIONS)
-    in_range = F.col("watch_date").between(date_literal(first), date_literal(last))
-    lake.sessions.replace_dates(stamp(sessions.where(in_range), run_date))
+
+    def in_range(rows: DataFrame) -> Column:
+        day = typed(rows, WATCH_DAY if WATCH_DAY in rows.columns else "watch_date", "date")
+        return F.coalesce(day.between(date_literal(first), date_literal(last)), F.lit(False))
+
+    sources = watch_sources(lake).values()
+    inside = clean_sources([rows.where(in_range(rows)) for rows in sources], SESSIONS)
+    # A row of another date can still be its session's greatest, but that is settled by the date at the latest.
+    outside = clean_sources([rows.where(~in_range(rows)) for rows in sources], SESSIONS, through=["watch_date"])
+    sessions = greatest_row(inside.unionByName(outside, allowMissingColumns=True), SESSIONS.key)
+    _taken_in(lake).save()
+    lake.sessions.replace_dates(stamp(sessions.where(in_range(sessions)), run_date))
 
 
-def build_silver(lake: Lake, run_date: date) -> None:
-    """Replace silver movies and users, and add the new sessions."""
+def build_silver(lake: Lake, run_date: date, files: int | None = None, rescan: bool = False) -> None:
+    """Replace silver movies and users, each in `files` files if given, and add the new sessions."""
     together(
         lake.spark,
-        lambda: add_new_sessions(lake, run_date),
-        lambda: rebuild_table(lake, MOVIES, run_date),
-        lambda: rebuild_table(lake, USERS, run_date),
+        lambda: add_new_sessions(lake, run_date, rescan),
+        lambda: rebuild_table(lake, MOVIES, run_date, files),
+        lambda: rebuild_table(lake, USERS, run_date, files),
     )
 
 
-def _clean_scans(scans: Iterable[DataFrame], entity: Entity) -> DataFrame:
-    return clean_table([spread_lone_file(scan) for scan in scans], entity)
+def _taken_in(lake: Lake) -> Cursor:
+    """How far silver has read each feed. It lies inside the table, so that it cannot outlive it."""
+    return Cursor(lake.spark, f"{lake.sessions.path}/_taken_in.json")

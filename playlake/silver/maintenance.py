@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.operators.calendar import Dates, dates_in
 from playlake.operators.dedup import least_row
 from playlake.operators.joins import look_up
+from playlake.runtime.files import holds_data
+from playlake.runtime.scratch import scratch_scope, store
 from playlake.schemas import SESSIONS, ddl
-from playlake.sources.files import holds_data
-from playlake.sources.scratch import scratch_scope, store
-from playlake.sources.tables import DatedTable, Dates, dates_in, no_rows
+from playlake.sources.tables import DatedTable, no_rows
 
 TARGET_FILE_BYTES = 128 * 2**20
 

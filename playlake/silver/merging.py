@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.clock import date_literal
-from playlake.functions.text import labels_that_apply, named
+from playlake.functions.text import labels_that_apply, quoted
 from playlake.lake import Lake
+from playlake.operators.calendar import dates_in, on_dates
 from playlake.operators.dedup import greatest_row
-from playlake.operators.joins import with_keys_of, without_keys_of
+from playlake.operators.joins import possible_matches, with_keys_of, without_keys_of
+from playlake.runtime.scratch import store
 from playlake.schemas import AUDIT, SESSION, SESSIONS, USERS
 from playlake.silver.cleaning import ARRIVAL, clean_reports, clean_table, stamp
-from playlake.sources.scratch import store
-from playlake.sources.tables import dates_in
 
 
 def upsert_sessions(lake: Lake, reports: DataFrame, run_date: date) -> DataFrame:
@@ -27,12 +27,15 @@ def upsert_sessions(lake: Lake, reports: DataFrame, run_date: date) -> DataFrame
     """
     silver, key = lake.sessions, [SESSIONS.key]
     latest = store(greatest_row(clean_reports(reports), SESSIONS.key, ARRIVAL).select(*SESSION))
-    replaced = store(with_keys_of(silver.read().select(*key, "watch_date"), latest, key))
+    stored = silver.read()
+    nearby = possible_matches(stored.select(*key, "watch_date"), latest, SESSIONS.key)
+    replaced = store(with_keys_of(nearby, latest, key))
     touched = latest.select(*key, "watch_date", F.lit(False).alias("stored")).unionByName(
         replaced.withColumn("stored", F.lit(True))
     )
     dates = dates_in(touched)
-    silver.rewrite(dates, without_keys_of(silver.read_dates(dates), latest, key).unionByName(stamp(latest, run_date)))
+    kept = without_keys_of(stored.where(on_dates(dates)), replaced, key)
+    silver.rewrite(dates, kept.unionByName(stamp(latest, run_date)))
     return touched.groupBy(*key).agg(F.when(F.bool_or("stored"), "updated").otherwise("inserted").alias("outcome"))
 
 
@@ -73,7 +76,7 @@ def old_and_new(
     old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """For each key, its `old` and `new` row as structs, null where a side lacks it, and `keep` of the old."""
-    row = F.struct(*map(named, columns))
+    row = F.struct(*map(quoted, columns))
     left = old.select(F.col(key).alias("old_key"), row.alias("old"), *keep)
     right = new.select(F.col(key).alias("new_key"), row.alias("new"))
     return left.join(right, F.col("old_key").eqNullSafe(F.col("new_key")), "full")

@@ -12,7 +12,7 @@ from playlake.bronze.full_load import load_users
 from playlake.export import FIRST_RUN, NEXT_USERS, SECOND_RUN, THIRD_RUN, Export
 from playlake.lake import STREAM
 from playlake.schemas import MOVIES, SESSION, SESSIONS, USERS
-from playlake.silver.cleaning import align_sources, clean_table
+from playlake.silver.cleaning import align_sources
 from playlake.silver.history import record_accounts
 from playlake.silver.jobs import add_new_sessions, build_silver, rebuild_table, recompute_dates, watch_sources
 from playlake.silver.maintenance import detach_users
@@ -49,9 +49,10 @@ def align_watch_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_reload_users(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load and clean the users, then their later extract with its new column. Returns silver: the later one alone."""
-    lake = Export(spark, folder).lake(root)
-    for extract, run_date in ((USERS.name, FIRST_RUN), (NEXT_USERS, SECOND_RUN)):
-        load_users(Export(spark, folder, {USERS.name: extract}), lake)
+    export = Export(spark, folder)
+    lake = export.lake(root)
+    for source, run_date in ((export, FIRST_RUN), (export.later(), SECOND_RUN)):
+        load_users(source, lake)
         rebuild_table(lake, USERS, run_date)
     return lake.table("silver", USERS.name).read()
 
@@ -141,7 +142,7 @@ def upsert_users(spark: SparkSession, folder: str, root: str | None = None) -> D
 def users_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts that were added, removed or changed between the two extracts of the users."""
     export = Export(spark, folder)
-    return snapshot_changes(export.accounts(), clean_table([export.table(NEXT_USERS)], USERS), USERS.key)
+    return snapshot_changes(export.accounts(), export.later().accounts(), USERS.key)
 
 
 def account_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -1 +1 @@
-"""Where rows come from and go to: source databases, lake tables, cursors, the catalog and scratch space."""
+"""Where rows come from and go to: source databases, lake tables, cursors and the catalog."""

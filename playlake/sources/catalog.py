@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.sources.files import locate
+from playlake.runtime.files import locate
 from playlake.sources.tables import Table
 
 

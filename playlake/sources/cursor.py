@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from playlake.sources.files import read_document, write_document
+from playlake.runtime.files import read_document, write_document
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from playlake.functions.clock import date_literal
 from playlake.functions.reading import read_as
-from playlake.operators.paging import Page, Pager
+from playlake.operators.paging import Cut, Page, Pager, cut_page
+from playlake.runtime.scratch import store
 from playlake.schemas import SESSION, SESSIONS
-from playlake.sources.scratch import store
 
 WATCH_DAY = "watch_day"
 """The date that a row's `watch_date` reads as. Bronze is partitioned by it and keeps the text untouched."""
@@ -49,12 +49,19 @@ def slice_conditions(key: str, cuts: Sequence[int]) -> list[str]:
     return [*ranges, f"{key} IS NULL"]
 
 
+def _on_day(day: str | None) -> str:
+    return f"{WATCH_DAY} = CAST('{day}' AS DATE)" if day else f"{WATCH_DAY} IS NULL"
+
+
 class Source(ABC):
     """What the loads ask of the system of record."""
 
     @abstractmethod
-    def table(self, name: str, key: str | None = None, slices: int = 1) -> DataFrame:
-        """A whole table with its own schema, read in about `slices` disjoint ranges of the integer column `key`."""
+    def table(self, name: str, key: str | None = None, slices: int | None = None) -> DataFrame:
+        """A whole table with its own schema, read in about `slices` disjoint ranges of the integer column `key`.
+
+        By default the source chooses how to split it.
+        """
 
     @abstractmethod
     def history(self) -> DataFrame:
@@ -71,7 +78,10 @@ class Source(ABC):
 
 @dataclass(frozen=True)
 class ParquetSource(Source):
-    """A folder with one `<table>.parquet` file or folder for each table; `tables` gives names that differ."""
+    """A folder with one `<table>.parquet` file or folder for each table; `tables` gives names that differ.
+
+    An export is a snapshot, so its history is listed and counted once. Make a new source for a new export.
+    """
 
     spark: SparkSession
     folder: str
@@ -81,19 +91,19 @@ class ParquetSource(Source):
         """Where a table lies."""
         return f"{self.folder}/{self.tables.get(name, name)}.parquet"
 
-    def table(self, name: str, key: str | None = None, slices: int = 1) -> DataFrame:
+    def table(self, name: str, key: str | None = None, slices: int | None = None) -> DataFrame:
         rows = self.spark.read.parquet(self.path(name))
-        if slices == 1:
+        if slices in (None, 1):
             return rows
         fractions = [part / slices for part in range(1, slices)]
         cuts = rows.agg(F.percentile_approx(key, fractions, 10 * slices)).first()[0] or []
         return reduce(DataFrame.union, [rows.where(condition) for condition in slice_conditions(key, cuts)])
 
     def history(self) -> DataFrame:
-        return with_watch_day(self.table(SESSIONS.name))
+        return self._history
 
     def history_page(self, offset: int, size: int) -> Page:
-        return Pager(self.history(), WATCH_DAY).page(offset, size)
+        return self._pager.page(offset, size)
 
     def page_end(self, after: Position | None, last_day: date, size: int) -> Position | None:
         due = (F.col(WATCH_DAY) <= date_literal(last_day)) & F.col("session_id").isNotNull()
@@ -101,15 +111,24 @@ class ParquetSource(Source):
         pager = Pager(ahead, WATCH_DAY)
         return Position(*pager.page(min(size, pager.total) - 1, 1).rows.first()) if pager.total else None
 
+    @cached_property
+    def _history(self) -> DataFrame:
+        return with_watch_day(self.table(SESSIONS.name))
+
+    @cached_property
+    def _pager(self) -> Pager:
+        return Pager(self._history, WATCH_DAY)
+
 
 @dataclass(frozen=True)
 class JdbcSource(Source):
-    """A database that speaks standard SQL, such as PostgreSQL. Sorting and paging are left to it.
+    """A database that speaks standard SQL, such as PostgreSQL. Counting and sorting are left to it.
 
     `properties` holds the credentials and any other JDBC option of Spark. `tables` gives the database's
     names for tables that are not called as in the lake. `day_sql` turns `watch_date` into a date; where the
     column holds junk, give an expression that yields null for it. An index on that expression and
-    `session_id` makes keyset pages cheap.
+    `session_id` makes pages cheap. Whole tables are read by key ranges and the whole days of an offset page by
+    day, both unsorted and over up to `connections` connections.
     """
 
     spark: SparkSession
@@ -117,10 +136,11 @@ class JdbcSource(Source):
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     tables: Mapping[str, str] = field(default_factory=dict)
     day_sql: str = "CAST(watch_date AS DATE)"
+    connections: int = 8
 
-    def table(self, name: str, key: str | None = None, slices: int = 1) -> DataFrame:
-        relation = self.tables.get(name, name)
-        if slices == 1:
+    def table(self, name: str, key: str | None = None, slices: int | None = None) -> DataFrame:
+        relation, slices = self.tables.get(name, name), slices or self.connections
+        if key is None or slices == 1:
             return self._read(relation)
         return self._read(relation, slice_conditions(key, self._even_cuts(relation, key, slices)))
 
@@ -128,10 +148,13 @@ class JdbcSource(Source):
         return self._read(self._history)
 
     def history_page(self, offset: int, size: int) -> Page:
-        order = ", ".join(f"{name} NULLS LAST" for name in (WATCH_DAY, *SESSION))
-        window = f"OFFSET {int(offset)} ROWS FETCH NEXT {int(size)} ROWS ONLY"
-        # Stored, so that the database sorts once and the rows that are counted are the rows that are loaded.
-        rows = store(self._read(f"(SELECT * FROM {self._history} ORDER BY {order} {window}) one_page"))
+        counts = self._read(f"(SELECT {WATCH_DAY}, COUNT(*) AS plays FROM {self._history} GROUP BY {WATCH_DAY}) days")
+        per_day = counts.select(F.col(WATCH_DAY).cast("string"), F.col("plays").cast("bigint"))
+        cuts = cut_page(dict(per_day.collect()), offset, size)
+        whole = self._read(self._history, [_on_day(cut.day) for cut in cuts if cut.whole])
+        edges = [self._part_of_day(cut) for cut in cuts if not cut.whole]
+        # Stored, so that the rows that are counted are the rows that are loaded even if the table has changed.
+        rows = store(reduce(DataFrame.union, edges, whole))
         return Page(rows, rows.count())
 
     def page_end(self, after: Position | None, last_day: date, size: int) -> Position | None:
@@ -152,6 +175,11 @@ class JdbcSource(Source):
         table = self.tables.get(SESSIONS.name, SESSIONS.name)
         return f"(SELECT plays.*, {self.day_sql} AS {WATCH_DAY} FROM {table} plays) dated"
 
+    def _part_of_day(self, cut: Cut) -> DataFrame:
+        order = ", ".join(f"{name} NULLS LAST" for name in SESSION)
+        window = f"OFFSET {cut.start} ROWS FETCH NEXT {cut.stop - cut.start} ROWS ONLY"
+        return self._read(f"(SELECT * FROM {self._history} WHERE {_on_day(cut.day)} ORDER BY {order} {window}) edge")
+
     def _even_cuts(self, relation: str, key: str, slices: int) -> list[int]:
         """Key values that cut the table into ranges of equally many rows, however unevenly the keys are spread.
 
@@ -173,4 +201,5 @@ class JdbcSource(Source):
         properties = {"fetchsize": "10000", **self.properties}
         rows = self.spark.read.jdbc(self.url, relation, predicates=conditions, properties=properties)
         # Some databases fold unquoted names to upper case.
-        return rows.toDF(*[name.lower() if name.isupper() else name for name in rows.columns])
+        names = [name.lower() if name.isupper() else name for name in rows.columns]
+        return (rows.coalesce(self.connections) if conditions else rows).toDF(*names)

@@ -9,22 +9,22 @@ finishes the job. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate, pairwise
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.functions.clock import date_literal
+from playlake.operators.calendar import Dates, dates_in, on_dates
+from playlake.runtime.files import children, holds_data, locate, read_document, write_document
+from playlake.runtime.parallel import together
+from playlake.runtime.sizing import shuffle_partitions
 from playlake.schemas import Schema, ddl
-from playlake.sources.files import children, holds_data, locate, read_document, write_document
-
-Dates = Sequence[str | None]
-"""Dates as `yyyy-mm-dd`; None stands for the rows without a date."""
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -32,20 +32,6 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]).limit(0)
 
 
-def dates_in(rows: DataFrame, column: str = "watch_date") -> list[str | None]:
-    """The distinct dates of a column. The calendar bounds their number, however many rows there are."""
-    return [day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
-
-
-def on_dates(dates: Iterable[str | None], column: str = "watch_date") -> Column:
-    """A condition, never null, that selects the given dates and lets Spark skip the folders of all others."""
-    wanted = set(dates)
-    listed = ", ".join(f"DATE'{day}'" for day in sorted(wanted - {None}))
-    if not listed:
-        return F.col(column).isNull() if wanted else F.lit(False)
-    return F.coalesce(F.expr(f"`{column}` IN ({listed})"), F.lit(None in wanted))
-
-
 def by_partition(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A partitioned writer that gives quiet partitions one file and spreads busy ones over many tasks."""
     return rows.hint("rebalance", *columns).write.partitionBy(*columns).option("partitionOverwriteMode", "static")
@@ -140,12 +126,14 @@ class DatedTable(_Folder):
         """The rows from `first` to `last`, both included, without touching any other date."""
         prefix = f"{self.date_column}="
         stored = [name.removeprefix(prefix) for name in children(self.spark, self.path) if name.startswith(prefix)]
-        return self.read_dates([day for day in stored if first.isoformat() <= day <= last.isoformat()])
+        staged = [day for day in self._unfinished().get("dates", []) if day]
+        return self.read_dates([day for day in stored + staged if first.isoformat() <= day <= last.isoformat()])
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows` as they are."""
+        """Add `rows` as they are. If there are none, no file changes."""
         self.finish_rewrite()
-        self._writer(rows).mode("append").parquet(self.path)
+        unmarked = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        unmarked.mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by `rows`, which come from other tables and can be computed again."""
@@ -174,8 +162,9 @@ class DatedTable(_Folder):
         if not unfinished:
             return
         rows, dates, files = self._scan(unfinished["copy"]), unfinished["dates"], unfinished["files"]
-        self._replace_dates(self._writer_of_files(rows, dates, files) if files else self._writer(rows))
-        for day in set(dates) - set(dates_in(rows, self.date_column)):
+        writer = self._writer_of_files(rows, dates, files) if files else self._writer(rows)
+        _, filled = together(self.spark, lambda: self._replace_dates(writer), lambda: dates_in(rows, self.date_column))
+        for day in set(dates) - set(filled):
             self._empty_date(day)
         self._record_unfinished()
 
@@ -208,9 +197,11 @@ class DatedTable(_Folder):
         return by_partition(rows.select(*self.schema), self.date_column)
 
     def _writer_of_files(self, rows: DataFrame, dates: Dates, files: Sequence[int]) -> DataFrameWriter:
-        """A writer that hashes the rows of each date into that date's number of files."""
-        counts = json.dumps({day or "": count for day, count in zip(dates, files, strict=True)})
+        """A writer that hashes the rows of each date into that date's number of files, each in a task of its own."""
+        # The files of all dates are numbered through and dealt to the tasks in turn.
+        spans = {day or "": span for day, span in zip(dates, pairwise(accumulate(files, initial=0)), strict=True)}
         own_date = F.coalesce(F.col(self.date_column).cast("string"), F.lit(""))
-        file = F.pmod(F.xxhash64(*self.schema), F.from_json(F.lit(counts), "map<string, bigint>")[own_date])
-        tasks = max(sum(files) - len(files), min(len(files), int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
-        return rows.repartition(tasks, self.date_column, file).write.partitionBy(self.date_column)
+        span = F.from_json(F.lit(json.dumps(spans)), "map<string, array<int>>")[own_date]
+        file = span[0] + F.pmod(F.hash(*self.schema), span[1] - span[0])
+        tasks = max(sum(files) - len(files) + 1, min(sum(files), shuffle_partitions(self.spark)))
+        return rows.repartitionById(tasks, file % tasks).write.partitionBy(self.date_column)

@@ -4,7 +4,7 @@ The state store remembers which members each count has seen, and passes on only
 changed. A batch thus costs as much as its own rows, however long the history. Changed counts replace stored
 ones, so a replayed batch changes nothing.
 
-By default no report is too late, and the state grows with the distinct members; `session.DEFAULTS` keeps it on
+By default no report is too late, and the state grows with the distinct members; `build_session` keeps it on
 disk in RocksDB. `forget_after` bounds it: see `_distinct_counts`.
 """
 
@@ -20,9 +20,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from playlake.functions.clock import HOUR, as_utc, period_start, utc_date
 from playlake.lake import Lake
 from playlake.operators.ranking import top_per_group
-from playlake.operators.sizing import broadcast_limit, measured_bytes, shuffle_partitions
+from playlake.runtime.scratch import store
+from playlake.runtime.sizing import broadcast_limit, measured_bytes, shuffle_partitions
 from playlake.silver.cleaning import clean_reports
-from playlake.sources.scratch import store
 from playlake.streaming.runner import in_batches
 
 DAILY_USERS = "live_daily_active_users"
@@ -55,7 +55,9 @@ def count_genre_hours(
     return _keep_greatest(counts.withColumnRenamed("period", "hour_start"), lake, GENRE_HOURS, ["hour_start", "genre"])
 
 
-def rank_trending(reports: DataFrame, lake: Lake, n: int = 5, forget_after: timedelta | None = None) -> DataStreamWriter:
+def rank_trending(
+    reports: DataFrame, lake: Lake, n: int = 5, forget_after: timedelta | None = None
+) -> DataStreamWriter:
     """Keep the `n` titles with the most viewers in 24 hours of receipt, every six hours, in the gold table `TRENDING`.
 
     Counts only grow, so a title can enter the ranking only in a batch that changes its own count. Ranking the

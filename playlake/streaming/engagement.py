@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playlake.gold.refresh import add_engagement, engagement_terms, has_batch
+from playlake.gold.refresh import add_engagement, has_batch
 from playlake.lake import Lake
-from playlake.operators.dedup import greatest_row
-from playlake.operators.joins import with_keys_of
+from playlake.operators.joins import possible_matches, with_keys_of
+from playlake.runtime.scratch import store
 from playlake.schemas import SESSIONS
 from playlake.silver.cleaning import clean_rows
-from playlake.sources.scratch import store
 from playlake.sources.tables import Table
 from playlake.streaming.runner import in_batches
 
@@ -42,27 +41,38 @@ def apply_reports(lake: Lake, reports: DataFrame, batch: int) -> None:
     earlier = journal.read().where(F.col("batch") < batch) if journal.exists() else reports.limit(0)
     page.overwrite(_entries(reports, earlier).sortWithinPartitions(SESSIONS.key))
     entries = page.read()
-    updated = add_engagement(mart, engagement_terms(entries), batch)
+    updated = add_engagement(mart, _net_totals(entries), batch)
     mart.overwrite(_with_true_last_dates(updated, entries, journal))
 
 
 def _entries(reports: DataFrame, earlier: DataFrame) -> DataFrame:
     """The journal entries for the sessions whose greatest report is among `reports`."""
     key = F.col(SESSIONS.key)
-    # Session ids mostly rise with time, so this range lets Parquet statistics skip most of the journal.
-    lowest, highest = reports.agg(F.min(key), F.max(key)).first()
-    nearby = earlier.where(key.isNull() | key.between(lowest, highest)).select(*reports.columns)
-    counted = with_keys_of(greatest_row(nearby, SESSIONS.key), reports.select(key).distinct(), [SESSIONS.key])
-
     report, old, new = F.struct(*_REPORT), F.col("old"), F.col("new")
-    rivals = reports.select(key, report.alias("new")).unionByName(
-        counted.select(key, report.alias("old")), allowMissingColumns=True
+    # A session's entries only ever rise, so its greatest is the one that counts now.
+    counted = possible_matches(earlier, reports, SESSIONS.key).select(key, report.alias("old"))
+    changed = (
+        reports.select(key, report.alias("new"))
+        .unionByName(counted, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+        .where(old.isNull() | (new > old))
     )
-    changed = rivals.groupBy(key).agg(F.max(old).alias("old"), F.max(new).alias("new")).where(old.isNull() | (new > old))
     signed = changed.select(key, F.explode(F.create_map(F.lit(-1), old, F.lit(1), new)).alias("sign", "report"))
     return signed.where(F.col("report").isNotNull()).select(key, "report.*", "sign")
 
 
+def _net_totals(entries: DataFrame) -> DataFrame:
+    """What some entries add to each user's totals, or take away from them."""
+    sign, minutes = F.col("sign").cast("bigint"), F.col("watch_duration_minutes")
+    return entries.groupBy("user_id").agg(
+        F.sum(sign).alias("sessions"),
+        F.sum(sign * minutes).alias("total_watch_minutes"),
+        F.sum(F.when(minutes.isNotNull(), sign).otherwise(0)).alias("timed_sessions"),
+        F.max(F.when(sign > 0, F.col("watch_date"))).alias("last_watch_date"),
+    )
+
+
 def _with_true_last_dates(mart: DataFrame, entries: DataFrame, journal: Table) -> DataFrame:
     """A maximum cannot be taken back, so look it up again for the users who have lost a dated session."""
 

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from playlake.functions.clock import utc_wall_clock
 from playlake.functions.reading import read_timestamp
 from playlake.lake import STREAM, Lake
-from playlake.plans.parallel import together
+from playlake.operators.calendar import dates_in
+from playlake.runtime.parallel import together
 from playlake.schemas import MESSAGE, PLAY_REPORT, REPORTED_SESSION, ddl
-from playlake.sources.tables import DatedTable, dates_in
+from playlake.sources.tables import DatedTable
 from playlake.streaming.runner import in_batches
 
 PAYLOAD = {"started_at": "string", **REPORTED_SESSION}

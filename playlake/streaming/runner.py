@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.lake import MESSAGES, STREAM, Lake
+from playlake.runtime.scratch import scratch_scope, store
 from playlake.schemas import MESSAGE, PLAY_REPORT, Schema, ddl
 from playlake.silver.cleaning import typed
-from playlake.sources.scratch import scratch_scope, store
 
 
 def read_folder(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:

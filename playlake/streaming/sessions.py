@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from playlake.functions.clock import date_literal, utc_date
 from playlake.lake import Lake
 from playlake.operators.dedup import least_row
+from playlake.operators.joins import possible_matches
 from playlake.schemas import SESSION, SESSIONS, SILVER_SESSION
 from playlake.silver.cleaning import ARRIVAL, clean_reports, clean_rows, stamp, typed
-from playlake.silver.jobs import append_unseen
 from playlake.sources.tables import DatedTable
 from playlake.streaming.runner import checkpointed, in_batches
 
@@ -68,7 +68,8 @@ def append_new_sessions(reports: DataFrame, lake: Lake, run_date: date | None =
     """
 
     def append(batch: DataFrame, _: int) -> None:
-        append_unseen(lake.sessions, [batch], lambda unseen: least_row(unseen[0], SESSIONS.key, ARRIVAL), run_date)
+        known = possible_matches(lake.sessions.read(), batch, SESSIONS.key)
+        lake.sessions.append(stamp(least_row(batch, SESSIONS.key, ARRIVAL, unless_in=known), run_date))
 
     return in_batches(clean_reports(reports), lake, "append_new_sessions", append)
 

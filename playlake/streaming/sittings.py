@@ -13,10 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.functions.clock import MINUTE, MINUTES_PER_DAY, period_number, plus_minutes, utc_date
 from playlake.lake import Lake
+from playlake.operators.calendar import dates_in, on_dates
 from playlake.operators.joins import look_up
+from playlake.runtime.parallel import together
+from playlake.runtime.scratch import store
 from playlake.silver.cleaning import clean_reports
-from playlake.sources.scratch import store
-from playlake.sources.tables import DatedTable, dates_in
+from playlake.sources.tables import DatedTable
 from playlake.streaming.runner import in_batches
 
 BREAK_MINUTES = 30
@@ -47,35 +49,37 @@ def track_sittings(reports: DataFrame, lake: Lake) -> DataStreamWriter:
 
 def apply_plays(lake: Lake, plays: DataFrame) -> None:
     """Merge new plays into the stored sittings. Safe to repeat, as a play that is logged twice counts once."""
-    table = stored_sittings(lake)
     log = lake.dated_table("state", "sitting_plays", {**_PLAY, "day": "date"}, "day")
-    new = plays.withColumn("is_new", F.lit(True))
+    earlier, dated = log.read(), plays.withColumn("day", utc_date(F.col("start")))
+    together(lake.spark, lambda: log.append(dated), lambda: _merge(plays, earlier, stored_sittings(lake)))
 
-    touched = store(_touched_by(plays, table))
-    # A stored sitting can be rebuilt only from all its plays, so every day that it spans is read.
-    spanned = store(_days(touched, F.col("sitting_start"), F.col("sitting_end")).select("user_id", "day").distinct())
-    if days := dates_in(spanned, "day"):
-        logged = look_up(log.read_dates(days), spanned, ["user_id", "day"])
-        new = new.unionByName(logged.select(*_PLAY, F.lit(False).alias("is_new")))
-    grown = store(_sittings_with_new_plays(new).withColumn("end_date", utc_date(F.col("sitting_end"))))
 
-    log.append(plays.distinct().withColumn("day", utc_date(F.col("start"))))
+def _merge(plays: DataFrame, earlier_plays: DataFrame, table: DatedTable) -> None:
+    new = plays.withColumn("is_new", F.lit(True))
+    if not table.exists():
+        table.append(_sittings_with_new_plays(new))
+        return
+    stored = table.read()
+    touched = store(_touched_by(plays, stored))
+    # A stored sitting can be rebuilt only from all its plays, so every day that it spans is read.
+    spanned = _days(touched, F.col("sitting_start"), F.col("sitting_end")).select("user_id", "day")
+    on_those_days = earlier_plays.where(on_dates(dates_in(spanned, "day"), "day"))
+    logged = look_up(on_those_days, spanned.distinct(), ["user_id", "day"]).select(*_PLAY, F.lit(False).alias("is_new"))
+    grown = store(_sittings_with_new_plays(new.unionByName(logged)))
     dates = dates_in(grown.unionByName(touched), "end_date")
-    table.rewrite(dates, _outermost(table.read_dates(dates).unionByName(grown)))
+    table.rewrite(dates, _outermost(stored.where(on_dates(dates, "end_date")).unionByName(grown)))
 
 
 def _days(rows: DataFrame, start: Column, end: Column) -> DataFrame:
     return rows.withColumn("day", F.explode(F.sequence(utc_date(start), utc_date(end))))
 
 
-def _touched_by(plays: DataFrame, table: DatedTable) -> DataFrame:
+def _touched_by(plays: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored sittings that share a day with a play of their user, or with the break before or after it."""
-    if not table.exists():
-        return table.read()
     opens, closes = plus_minutes(F.col("start"), -BREAK_MINUTES), plus_minutes(F.col("end"), BREAK_MINUTES)
     reached = _days(plays, opens, closes).select("user_id", "day").distinct()
     earliest = plays.agg(F.min(utc_date(opens)).cast("string")).first()[0]
-    candidates = table.read().where(F.col("end_date") >= F.lit(earliest).cast("date"))
+    candidates = stored.where(F.col("end_date") >= F.lit(earliest).cast("date"))
     by_day = _days(candidates, F.col("sitting_start"), F.col("sitting_end"))
     return by_day.join(reached, ["user_id", "day"], "left_semi").drop("day").distinct()
 
@@ -106,6 +110,7 @@ def _sittings_with_new_plays(plays: DataFrame) -> DataFrame:
         .agg(*extent, F.sum(F.when(counted_before, 0).otherwise(F.col("sessions"))).alias("sessions"))
         .where(F.col("is_new"))
         .select("user_id", F.col("start").alias("sitting_start"), F.col("end").alias("sitting_end"), "sessions")
+        .withColumn("end_date", utc_date(F.col("sitting_end")))
     )
 
 

@@ -77,8 +77,13 @@ USER_VALUES = {
     "created_at": TIMES,
     "phone": PHONES,
 }
-PLAY_LABELS = {"watch_date": DATES, "device_type": LABELS, "action": LABELS, "quality": LABELS, "location_country": LABELS}
-PLAY_TEXTS = {"watch_duration_minutes": INTS, "progress_percentage": DECIMALS, "is_download": FLAGS, "user_rating": INTS}
+PLAY_LABELS = {"watch_date": DATES, **dict.fromkeys(("device_type", "action", "quality", "location_country"), LABELS)}
+PLAY_TEXTS = {
+    "watch_duration_minutes": INTS,
+    "progress_percentage": DECIMALS,
+    "is_download": FLAGS,
+    "user_rating": INTS,
+}
 STORED_DOUBLES = [None, 0.0, 1.0, 2.9, 4.0, 30.0, 30.0, 95.5, 1440.9, 1441.0, -0.9, -7.5, 3e9, 1e300, float("nan")]
 BROKEN_PAYLOADS = [None, "", "ping", "[]", "null", '[{"user_id": 1}]', '{"user_id": 1', '{"user_id": 1} x', "{}{}"]
 

@@ -19,19 +19,24 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    return [(field.name, field.type) for field in table.schema]
+
+
 def to_arrow(result: DataFrame) -> pa.Table:
     """The rows of a result, with instants as UTC timestamps without a zone."""
     table = result.toArrow()
-    plain = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    plain = [(name, pa.timestamp("us") if pa.types.is_timestamp(kind) else kind) for name, kind in _columns(table)]
     return table.cast(pa.schema(plain))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ by the rounding of a sum."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_float64(field.type))
-    actual, expected = (table.sort_by([(field.name, "ascending") for field in doubles_last]) for table in (actual, expected))
+    order = [(field.name, "ascending") for field in doubles_last]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in doubles_last:
         if actual[field.name].equals(expected[field.name]):
             continue

@@ -57,3 +57,12 @@ def failing(rows: DataFrame) -> DataFrame:
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would start with."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application in the middle of a step."""
+
+
+def stop(*arguments: object, **options: object) -> None:
+    """Put this in place of the step at which the application is to be lost."""
+    raise Stopped

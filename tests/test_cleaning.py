@@ -35,7 +35,8 @@ def test_the_greatest_cleaned_row_wins_whole_and_null_is_one_key(spark):
     ]
     for order in (plays, plays[::-1]):
         sessions = clean_table([raw(spark, "watch_history", order)], SESSIONS)
-        assert bag(sessions, "session_id", "watch_duration_minutes", "quality") == {(1, 10, None): 1, (None, None, "Hd"): 1}
+        kept = bag(sessions, "session_id", "watch_duration_minutes", "quality")
+        assert kept == {(1, 10, None): 1, (None, None, "Hd"): 1}
 
 
 def test_open_entities_pass_unknown_columns_through_and_closed_ones_drop_them(spark):

@@ -11,7 +11,9 @@ from playlake.gold.jobs import MARTS, build_gold
 from playlake.gold.refresh import ENGAGEMENT_COLUMNS, refresh_daily, refresh_engagement
 from playlake.lake import STREAM
 from playlake.silver.jobs import add_new_sessions, build_silver
-from tests.helpers import DAY_1, DAY_2, bag, by_key, land, physical_plan
+from playlake.silver.merging import upsert_sessions
+from playlake.sources.cursor import Cursor
+from tests.helpers import DAY_1, DAY_2, Stopped, bag, by_key, land, physical_plan, raw, stop
 
 
 def play(session, user, movie, day, minutes):
@@ -42,6 +44,43 @@ def test_marts_are_external_tables_that_follow_silver(spark, filled):
     assert by_key(spark.sql(engagement), "user_id", "total_watch_minutes") == {1: 90, 2: 50}
 
 
+def published(lake):
+    return {name: bag(lake.warehouse.read(name)) for name in MARTS}
+
+
+def rebuilt(lake):
+    build_gold(lake, rebuild=True)
+    return published(lake)
+
+
+def test_marts_that_are_advanced_by_new_sessions_equal_a_rebuild_even_after_a_stop(filled, monkeypatch, caplog):
+    build_gold(filled)
+    late = [play(4, 1, 1, DAY_1, 5.0), play(5, None, None, None, None), play(6, 3, 2, DAY_1, None)]
+    land(filled, STREAM, [{**row, "progress_percentage": 12.5 * row["session_id"]} for row in late])
+    add_new_sessions(filled, DAY_2)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Cursor, "save", stop)
+        build_gold(filled)
+
+    caplog.set_level("INFO", "playlake")
+    build_gold(filled)
+    land(filled, STREAM, [{**play(7, None, 1, None, -3.0), "progress_percentage": 25.0}])
+    land(filled, "movies", [{"movie_id": 9, "title": "Known late"}])
+    build_silver(filled, DAY_2)
+    build_gold(filled)
+    assert caplog.text.count("advanced by the new sessions") == 2
+    assert by_key(filled.warehouse.read("completion_rate"), "movie_id", "avg_completion_rate")[1] == 37.5
+    assert published(filled) == rebuilt(filled)
+
+
+def test_marts_follow_a_session_that_is_changed_in_place(spark, filled):
+    build_gold(filled)
+    upsert_sessions(filled, raw(spark, STREAM, [play(2, 2, 1, DAY_1, 1.0)]), DAY_2)
+    build_gold(filled)
+    assert by_key(filled.warehouse.read("user_engagement"), "user_id", "total_watch_minutes") == {1: 20, 2: 46}
+    assert by_key(filled.warehouse.read("peak_hours"), "watch_date", "sessions") == {DAY_1: 3}
+
+
 def test_unwatched_titles_show_one_view_or_truly_none(filled):
     per_title, titles = marts.title_totals(filled.sessions.read()), filled.table("silver", "movies").read()
     shown = ("title", "total_views", "total_watch_minutes")
@@ -54,7 +93,7 @@ def test_unwatched_titles_show_one_view_or_truly_none(filled):
 
 
 def test_a_mart_reads_only_its_columns(filled):
-    plan = physical_plan(marts.user_engagement(filled.sessions.read()))
+    plan = physical_plan(marts.user_engagement(marts.user_totals(filled.sessions.read())))
     assert "ReadSchema: struct<user_id:bigint,watch_duration_minutes:int>" in plan
 
 
@@ -82,7 +121,7 @@ def test_a_batch_is_folded_into_engagement_once(filled):
     refresh_engagement(filled, sessions.where("session_id <= 3"), batch=1)
     for _ in range(2):
         mart = refresh_engagement(filled, sessions.where("session_id > 3"), batch=2)
-    assert bag(mart.read(), *ENGAGEMENT_COLUMNS) == bag(marts.user_engagement(sessions))
+    assert bag(mart.read(), *ENGAGEMENT_COLUMNS) == bag(marts.user_engagement(marts.user_totals(sessions)))
 
 
 def test_daily_marts_are_refreshed_only_where_sessions_arrived(filled):

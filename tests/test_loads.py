@@ -6,8 +6,8 @@ The JDBC source is the Derby library that ships with Spark, in memory inside the
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
-from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from playlake.bronze.full_load import full_load
-from playlake.bronze.incremental import KeysetLoad, OffsetLoad
+from playlake.bronze.incremental import ALL_THAT_IS_LEFT, KeysetLoad, OffsetLoad
 from playlake.bronze.lookback import load_with_lookback
 from playlake.quality.reports import load_audit
 from playlake.sources.database import JdbcSource, ParquetSource, Position
@@ -116,6 +116,20 @@ def test_offset_pages_follow_each_other_and_survive_a_stop_before_the_save(lake,
     assert files_below(lake.root) == before
 
 
+def test_one_page_can_take_all_that_is_left(lake, source_of):
+    source = source_of(watch_history=plays(HISTORY))
+    OffsetLoad(source=source, lake=lake, page_size=3).run()
+    rest = OffsetLoad(source=source, lake=lake, page_size=ALL_THAT_IS_LEFT)
+    assert rest.run(pages=None) == 1
+    assert (loaded(rest), rest.offset()) == (Counter(HISTORY), len(HISTORY))
+
+
+def test_the_database_gets_no_more_connections_than_it_allows(spark, tmp_path):
+    source = replace(in_derby(spark, tmp_path, {"users": [{"user_id": user} for user in range(40)]}), connections=2)
+    per_task = source.table("users", "user_id", slices=8).groupBy(F.spark_partition_id()).count().collect()
+    assert (len(per_task), sum(count for _, count in per_task)) == (2, 40)
+
+
 def test_the_first_page_replaces_whatever_bronze_held(lake, source_of):
     OffsetLoad(source=source_of(watch_history=plays(HISTORY)), lake=lake, page_size=5).run(pages=2)
     load = OffsetLoad(source=source_of(watch_history=plays(HISTORY[:1])), lake=lake)

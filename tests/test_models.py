@@ -31,7 +31,9 @@ def frame(folder, sql):
 
 def test_recommendations_beat_the_most_popular_titles(spark, samples):
     folder = f"{samples}/sf0.01"
-    watched = "SELECT DISTINCT user_id, movie_id FROM @sessions() SEMI JOIN movies USING (movie_id) WHERE user_id IS NOT NULL"
+    watched = """
+        SELECT DISTINCT user_id, movie_id FROM @sessions() SEMI JOIN movies USING (movie_id) WHERE user_id IS NOT NULL
+    """
     history = frame(folder, f"{watched} AND watch_date < '2025-02-01'")
     future = set(map(tuple, frame(folder, f"{watched} AND watch_date BETWEEN '2025-02-01' AND '2025-02-28'").values))
     seen, viewers = history.groupby("user_id").movie_id.agg(set), Counter(history.movie_id)
@@ -56,11 +58,14 @@ def test_recommendations_equal_scoring_every_title(spark):
     for (user, movie), age in ages.items():
         popularity[movie] += math.floor(1e6 * 0.5 ** (age / recommendations.HALF_LIFE_DAYS)) + 1
         seen[user].add(movie)
-    in_genre = {genre: sum(popularity[movie] for movie in genres if genres[movie] == genre) for genre in genres.values()}
+    in_genre = Counter()
+    for movie, genre in genres.items():
+        in_genre[genre] += popularity[movie]
     for user, own in seen.items():
         taste, prior = Counter(filter(None, map(genres.get, own))), recommendations.CATALOGUE_WEIGHT
         appeal = {genre: taste[genre] / total + prior / popularity.total() for genre, total in in_genre.items()}
-        scores = {movie: appeal[genres[movie]] * popularity[movie] / (taste.total() + prior) for movie in set(genres) - own}
+        unseen = set(genres) - own
+        scores = {movie: appeal[genres[movie]] * popularity[movie] / (taste.total() + prior) for movie in unseen}
         for position, movie in enumerate(sorted(scores, key=lambda movie: (-scores[movie], movie))[:5], start=1):
             expected[user, position] = (movie, pytest.approx(scores[movie]))
 
@@ -101,7 +106,9 @@ def test_churn_risk_ranks_leavers_above_stayers(spark, samples):
 
 def test_the_forecast_beats_the_recent_mean(spark, samples):
     folder = f"{samples}/sf0.1"
-    daily = "SELECT location_country, watch_date, count(*) FROM @sessions() WHERE location_country IS NOT NULL GROUP BY ALL"
+    daily = """
+        SELECT location_country, watch_date, count(*) FROM @sessions() WHERE location_country IS NOT NULL GROUP BY ALL
+    """
     counts = {(country, day): count for country, day, count in connect(folder).sql(expand(daily)).fetchall() if day}
     means = Counter()
     for (country, day), count in counts.items():
@@ -132,7 +139,8 @@ def test_later_sessions_do_not_change_what_is_learned(spark, samples):
     export = Export(spark, f"{samples}/sf0.001")
     sessions, titles, later = export.sessions(), export.titles(), F.col("watch_date") >= CUT_OFF
     thinned = sessions.where(~later | (F.col("user_id") % 2 == 0))
-    reversed_stars = sessions.withColumn("user_rating", F.when(later, 6 - sessions.user_rating).otherwise(sessions.user_rating))
+    given = F.col("user_rating")
+    reversed_stars = sessions.withColumn("user_rating", F.when(later, 6 - given).otherwise(given))
 
     def churn(rows):
         return by_key(churn_risk(rows, CUT_OFF), "user_id", "churn_probability")
@@ -159,8 +167,8 @@ def test_two_households_score_above_a_family_and_a_traveller(spark, tmp_path):
             reports += [{**ids, "watch_date": str(start), "started_at": start, "watch_duration_minutes": 60.0}] * 2
     folder = write_export(tmp_path, users=[{"user_id": user} for user in (None, 1, 2, 3, 4)], **{STREAM: reports})
 
-    scored = {row.user_id: row for row in queries.detect_shared_accounts(spark, folder).collect()}
-    assert {user: (row.likely_shared, row.parallel_minutes, row.cross_country_minutes) for user, row in scored.items()} == {
+    scored = queries.detect_shared_accounts(spark, folder).collect()
+    assert {row.user_id: (row.likely_shared, row.parallel_minutes, row.cross_country_minutes) for row in scored} == {
         family: (False, 28 * 60, 0),
         traveller: (False, 0, 0),
         shared: (True, 28 * 60, 28 * 60),

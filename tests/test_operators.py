@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from playlake.operators.components import connected_components
 from playlake.operators.dedup import greatest_row, least_row
-from playlake.operators.joins import look_up, with_keys_of, without_keys_of
+from playlake.operators.joins import look_up, possible_matches, with_keys_of, without_keys_of
 from playlake.operators.ordered import with_previous_row, with_total_before
 from playlake.operators.overlap import most_overlapping
 from playlake.operators.pagerank import pagerank
 from playlake.operators.paging import Pager
 from playlake.operators.quantiles import exact_quantiles
 from playlake.operators.ranking import top_per_group
-from playlake.operators.sizing import broadcast_limit, measured_bytes, spread_lone_file
+from playlake.runtime.sizing import broadcast_limit, measured_bytes, spread_if_modest
 from tests.helpers import bag, by_key, physical_plan
 
 
@@ -40,6 +40,24 @@ def test_rows_are_chosen_by_the_leading_columns_and_reduced_before_the_shuffle(s
     assert "partial_max" in physical_plan(greatest_row(rows, "key")).split("Exchange")[1]
 
 
+def test_keys_that_are_stored_already_keep_no_row_and_cost_no_second_shuffle(spark):
+    rows = spark.createDataFrame([(None, "a"), (0, "b"), (0, "c"), (1, "d"), (2, None)], "key int, value string")
+    stored = spark.createDataFrame([(None,), (1,), (1,), (3,)], "key int")
+    assert bag(greatest_row(rows, "key", unless_in=stored)) == {(0, "c"): 1, (2, None): 1}
+    assert bag(least_row(rows, "key", unless_in=stored)) == {(0, "b"): 1, (2, None): 1}
+    assert physical_plan(greatest_row(rows, "key", unless_in=stored)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("keys", [[], [None], [None, 40, 45, 45], [-1, 2**62]])
+def test_narrowing_a_table_to_offered_keys_loses_no_match_and_needs_no_shuffle(spark, either_join, keys):
+    stored = spark.range(100).selectExpr("nullif(id, 99) AS key")
+    offered = spark.createDataFrame([(key,) for key in keys], "key bigint")
+    narrowed = possible_matches(stored, offered, "key")
+    assert bag(with_keys_of(stored, offered, ["key"])) <= bag(narrowed) <= bag(stored)
+    assert narrowed.count() <= 7 or 2**62 in keys
+    assert "hashpartitioning" not in physical_plan(narrowed)
+
+
 def test_a_top_per_group_is_cut_before_the_shuffle(spark):
     top = top_per_group(spark.range(100).withColumn("group", F.col("id") % 2), ["group"], [F.desc("id")], 2)
     assert bag(top) == Counter([(98, 0, 1), (96, 0, 2), (99, 1, 1), (97, 1, 2)])
@@ -78,13 +96,18 @@ def test_sizes_count_text_and_follow_the_session(spark, configure):
 def test_a_lone_file_is_spread_without_changing_its_rows(spark, tmp_path):
     rows = spark.range(200_000, numPartitions=1).selectExpr("xxhash64(id) AS value")
     rows.write.parquet(str(tmp_path / "one"))
-    spread = spread_lone_file(spark.read.parquet(str(tmp_path / "one")))
+    (spread,) = spread_if_modest([spark.read.parquet(str(tmp_path / "one"))], "value")
     assert len(rows_per_task(spread)) == spark.sparkContext.defaultParallelism
     assert spread.columns == ["value"]
     assert spread.count() == 200_000
     assert spread.exceptAll(rows).isEmpty()
 
 
+def test_large_inputs_are_not_shuffled_before_they_are_reduced(spark):
+    large = spark.range(10**9)
+    assert spread_if_modest([large], "id") == [large]
+
+
 def test_order_is_carried_across_slices(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(1)
@@ -93,10 +116,11 @@ def test_order_is_carried_across_slices(spark, configure):
     steps = [step for _, step, _ in rows]
     totals = by_key(with_total_before(table, ["key", "step"], "weight", "before"), "step", "before")
     assert totals == dict(zip(steps, accumulate((weight for *_, weight in rows), initial=0)))
-    assert by_key(with_previous_row(table, ["key", "step"], "before"), "step", "before") == dict(zip(steps, [None, *rows]))
+    previous = by_key(with_previous_row(table, ["key", "step"], "before"), "step", "before")
+    assert previous == dict(zip(steps, [None, *rows]))
 
 
-@pytest.mark.parametrize("per_task", [1000, 7])
+@pytest.mark.parametrize("per_task", [1000, 70, 7])
 def test_pages_equal_slices_of_the_sorted_table(spark, configure, per_task):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(2)
@@ -147,7 +171,8 @@ def test_pagerank_equals_the_power_iteration(spark, either_join, dead_ends):
     for _ in range(7):
         expected = 0.15 / 9 + 0.85 * expected @ steps
     edges = [(int(a), int(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())]
-    scores = pagerank(spark.range(9).toDF("node"), spark.createDataFrame(edges, ["source", "target", "weight"]), 7, 0.85)
+    nodes = spark.range(9).toDF("node")
+    scores = pagerank(nodes, spark.createDataFrame(edges, ["source", "target", "weight"]), 7, 0.85)
     assert by_key(scores, "node", "score") == pytest.approx(dict(enumerate(expected)), rel=1e-12)
 
 
@@ -164,7 +189,8 @@ def test_overlaps_are_exact_with_a_hit_and_members_who_have_everything(spark, mi
         members[item].add(member)
     expected = Counter()
     for item, own in members.items():
-        ranked = sorted((-len(own & theirs) / len(own | theirs), other, len(own & theirs)) for other, theirs in members.items())
+        overlaps = {other: (len(own & theirs), len(own | theirs)) for other, theirs in members.items()}
+        ranked = sorted((-both / either, other, both) for other, (both, either) in overlaps.items())
         best = [(other, shared, -score) for score, other, shared in ranked if other != item and shared >= min_shared]
         expected.update((item, position, *found) for position, found in enumerate(best[:4], start=1))
     memberships = spark.createDataFrame([*pairs, (None, 1), (1, None)], "item bigint, member bigint")

@@ -35,6 +35,8 @@ READINGS = {
         **{"2025-01-05T23:59-08:00": date(2025, 1, 5), "2025-1-5 any\nthing": date(2025, 1, 5)},
         **dict.fromkeys(["2025-02-29", "2025-13", "01/02/2025", "2025-01 10:00", "+2025-01-01", "25-1-1", *NOTHING]),
         **dict.fromkeys(["0000-01-01", "12025-01-01", "2025-01-05x", "2025-001-05"]),
+        **{"2025-1-5 7": date(2025, 1, 5), "0999-12-31": date(999, 12, 31), "9999-12-31": date.max},
+        **dict.fromkeys(["20250-01-1", "2025-01-1\x0b", "\x7f2025-1-11", "2025-01-٣", "2025-1 1-1", "12/02/2025"]),
     },
     ("string", "timestamp"): {
         "2024-05": datetime(2024, 5, 1),

@@ -13,20 +13,20 @@ from playlake.cli import build_parser, execute
 from playlake.gold.jobs import mart_summary
 from playlake.lake import MESSAGES, STREAM
 from playlake.plans.modes import run
-from playlake.plans.parallel import together
 from playlake.plans.reports import REPORTS
 from playlake.plans.streams import STREAMS
+from playlake.runtime.parallel import together
 from playlake.sources.database import ParquetSource
 from playlake.sql import statement
 from tests.awkward import awkward_tables, write_export
 from tests.compare import assert_same_rows, connect, to_arrow
-from tests.helpers import DAY_1, files_below, land
+from tests.helpers import DAY_1, DAY_2, bag, files_below, land
 from tests.test_queries_match_sql import STATED
 
 
-def command(lake, *words):
+def command(lake, name, *words):
     shared = ["--lake", lake.root, "--database", lake.database, "--run-date", str(DAY_1)]
-    execute(lake.spark, build_parser().parse_args([*words, *shared]))
+    execute(lake.spark, build_parser().parse_args([name, *shared, *words]))
 
 
 def assert_as_stated(rows, export, package, name):
@@ -42,6 +42,7 @@ def standing(spark, tmp_path_factory):
     land(lake, STREAM, tables[STREAM])
     command(lake, "run", "FULL", "--export", export, "--through", "bronze")
     command(lake, "run", "INCREMENTAL", "--export", export, "--page-size", "400", "--catch-up")
+    command(lake, "record-users")
     return lake, export
 
 
@@ -62,16 +63,40 @@ def test_runs_build_the_marts_and_neither_upkeep_nor_reruns_change_them(standing
 
 def test_every_report_is_published_from_the_stored_tables(spark, standing):
     lake, export = standing
-    periods = {"rolling_active_users": "120", "daily_volume_anomalies": "92"}
+    next_day = ["--run-date", str(DAY_2)]
+    command(lake, "record-users", "--location", f"bronze/users={export}/users_next.parquet", *next_day)
     command(lake, "report", "daily_viewer_sketches")
+    periods = {
+        "rolling_active_users": ["--days", "120"],
+        "daily_volume_anomalies": ["--days", "92"],
+        **dict.fromkeys(("plan_migrations", "users_snapshot_changes"), ["--days", "1", *next_day]),
+    }
     others = [name for name in REPORTS if name != "daily_viewer_sketches"]
-    together(spark, *[partial(command, lake, "report", name, "--days", periods.get(name, "1")) for name in others])
+    together(spark, *[partial(command, lake, "report", name, *periods.get(name, [])) for name in others])
     assert set(REPORTS) <= {path.name for path in Path(lake.layer("gold")).iterdir()}
     for package, name in STATED:
         if name in REPORTS:
             assert_as_stated(lake.warehouse.read(name), export, package, name)
 
 
+def test_loads_are_audited_and_later_rows_are_merged(spark, lake, awkward_export):
+    export, later = ["--export", awkward_export], f"{awkward_export}/users_next.parquet"
+    command(lake, "run", "FULL", *export, "--through", "bronze")
+    command(lake, "run", "INCREMENTAL", *export, "--keyset", "--page-size", "all", "--through", "silver")
+    command(lake, "audit", *export)
+    assert_as_stated(lake.warehouse.read("bronze_load_audit"), awkward_export, "quality", "bronze_load_audit")
+
+    command(lake, "merge-users", "--location", f"bronze/users={later}", "--run-date", str(DAY_2))
+    assert_as_stated(lake.table("silver", "users").read(), awkward_export, "silver", "upsert_users")
+
+    command(lake, "lookback", *export)
+    command(lake, "merge-sessions", "--location", f"bronze/{STREAM}={lake.path('bronze', 'watch_reports')}")
+    command(lake, "detach", later)
+    reported = bag(spark.read.parquet(f"{awkward_export}/{STREAM}.parquet"), "session_id")
+    assert set(reported) <= set(bag(lake.sessions.read(), "session_id"))
+    assert lake.sessions.read().join(spark.read.parquet(later), "user_id").isEmpty()
+
+
 def test_landed_messages_feed_every_other_stream_job(spark, lake):
     tables = awkward_tables(seed=3)
     land(lake, "movies", tables["movies"])

@@ -15,7 +15,8 @@ from playlake.silver.history import record_accounts
 from playlake.silver.jobs import add_new_sessions, build_silver, rebuild_table, recompute_dates
 from playlake.silver.maintenance import compact, detach_users, files_per_date, remove_repeated_sessions
 from playlake.silver.merging import upsert_accounts, upsert_sessions
-from tests.helpers import DAY_1, DAY_2, DAY_3, bag, by_key, files_below, land, raw
+from playlake.sources.cursor import Cursor
+from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, files_below, land, raw, stop
 
 
 def play(session, day, **more):
@@ -35,6 +36,36 @@ def test_the_first_write_wins_and_a_rerun_writes_nothing(lake, either_join):
     assert files_below(lake.root) == before
 
 
+def test_new_files_of_known_sessions_add_nothing(lake, either_join):
+    land(lake, "watch_history", [play(1, DAY_1), play(None, DAY_1)])
+    add_new_sessions(lake, DAY_1)
+    before = lake.sessions.read().inputFiles()
+    land(lake, "watch_history", [play(1, DAY_2), play(None, DAY_2)])
+    add_new_sessions(lake, DAY_2)
+    assert lake.sessions.read().inputFiles() == before
+
+
+def test_a_stop_between_the_append_and_saving_its_progress_doubles_nothing(lake, monkeypatch):
+    land(lake, "watch_history", [play(1, DAY_1), play(None, None)])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Cursor, "save", stop)
+        add_new_sessions(lake, DAY_1)
+    land(lake, "watch_history", [play(2, DAY_1)])
+    add_new_sessions(lake, DAY_2)
+    assert by_key(lake.sessions.read(), "session_id", "ingestion_date") == {1: DAY_1, None: DAY_1, 2: DAY_2}
+
+
+def test_only_a_rescan_reads_the_bronze_files_of_earlier_runs(lake):
+    land(lake, "watch_history", [play(1, DAY_1), play(2, DAY_2)])
+    add_new_sessions(lake, DAY_1)
+    lake.sessions.rewrite([str(DAY_1)], lake.sessions.read().limit(0))
+    land(lake, "watch_history", [play(3, DAY_2)])
+    add_new_sessions(lake, DAY_2)
+    assert by_key(lake.sessions.read(), "session_id", "ingestion_date") == {2: DAY_1, 3: DAY_2}
+    add_new_sessions(lake, DAY_3, rescan=True)
+    assert by_key(lake.sessions.read(), "session_id", "ingestion_date") == {1: DAY_3, 2: DAY_1, 3: DAY_2}
+
+
 def test_without_watch_rows_silver_gets_only_movies_and_users(lake):
     land(lake, "movies", [{"movie_id": 1}])
     land(lake, "users", [{"user_id": 1}])
@@ -81,6 +112,17 @@ def test_recomputing_a_range_leaves_the_files_of_other_dates(lake):
     assert files_below(f"{lake.sessions.path}/watch_date={DAY_1}") == untouched
 
 
+def test_a_session_that_recomputing_moves_out_of_the_range_returns_with_the_next_run(lake):
+    land(lake, "watch_history", [play(1, DAY_1), play(2, DAY_1)])
+    add_new_sessions(lake, DAY_1)
+    land(lake, STREAM, [play(1, DAY_3, quality="hd")])
+    add_new_sessions(lake, DAY_2)
+    recompute_dates(lake, DAY_1, DAY_1, DAY_2)
+    assert by_key(lake.sessions.read(), "session_id", "watch_date") == {2: DAY_1}
+    add_new_sessions(lake, DAY_3)
+    assert by_key(lake.sessions.read(), "session_id", "quality") == {1: "Hd", 2: None}
+
+
 def test_an_upserted_session_leaves_its_old_date_even_as_its_last_row(spark, lake):
     land(lake, "watch_history", [play(1, DAY_1, user_id=5), play(None, None), play(2, DAY_3)])
     add_new_sessions(lake, DAY_1)
@@ -143,7 +185,8 @@ def test_repair_keeps_the_first_ingested_row_and_touches_only_damaged_dates(lake
     add_new_sessions(lake, DAY_1)
     sound = bag(lake.sessions.read())
     repeats = lake.sessions.read_dates([str(DAY_2), None])
-    lake.sessions.append(repeats.union(repeats.withColumns({"watch_date": F.lit(DAY_1), "ingestion_date": F.lit(DAY_2)})))
+    redated = repeats.withColumns({"watch_date": F.lit(DAY_1), "ingestion_date": F.lit(DAY_2)})
+    lake.sessions.append(repeats.union(redated))
 
     assert set(remove_repeated_sessions(lake.sessions)) == {str(DAY_1), str(DAY_2), None}
     assert bag(lake.sessions.read()) == sound

@@ -29,7 +29,9 @@ def about(count):
 
 
 def test_daily_users(spark, export, exact):
-    truth = exact("SELECT watch_date, count(DISTINCT user_id), count(*), sum(watch_duration_minutes) FROM plays GROUP BY 1")
+    truth = exact("""
+        SELECT watch_date, count(DISTINCT user_id), count(*), sum(watch_duration_minutes) FROM plays GROUP BY 1
+    """)
     estimates = {day: rest for day, *rest in queries.approx_daily_active_users(spark, export).collect()}
     assert estimates == {day: [about(users), *rest] for day, users, *rest in truth}
 
@@ -41,7 +43,9 @@ def test_a_day_without_known_users_has_none(spark):
 
 def test_monthly_reach(spark, export, exact):
     truth = exact("""
-        SELECT if(grouping(country) = 1, 'all', 'country'), month, country, count(DISTINCT user_id), count(DISTINCT watch_date)
+        SELECT
+            if(grouping(country) = 1, 'all', 'country'), month, country,
+            count(DISTINCT user_id), count(DISTINCT watch_date)
         FROM (SELECT *, date_trunc('month', watch_date)::DATE AS month, location_country AS country FROM plays)
         WHERE user_id IS NOT NULL AND watch_date IS NOT NULL
         GROUP BY month, ROLLUP (country)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,18 +11,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from playlake.runtime.scratch import scratch_scope, shared_folder, store
+from playlake.sources.arrivals import arrivals_since
 from playlake.sources.catalog import Warehouse
-from playlake.sources.scratch import scratch_scope, shared_folder, store
 from playlake.sources.tables import DatedTable, Table
-from tests.helpers import DAY_1, DAY_2, DAY_3, bag, by_key, failing, files_below
+from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, failing, files_below
 
 ROWS = {1: DAY_1, 2: DAY_2, 3: DAY_3, 4: None}
 
 
-class Stopped(Exception):
-    """Stands for the loss of the application in the middle of a step."""
-
-
 @pytest.fixture
 def dated(spark, lake):
     table = lake.dated_table("silver", "plays", {"id": "bigint", "watch_date": "date"})
@@ -114,6 +112,36 @@ def test_overwrite_replaces_all_dates_even_where_the_session_prefers_dynamic_mod
     assert bag(dated.read()) == {(9, DAY_1): 1}
 
 
+def test_appended_files_alone_count_as_arrivals(spark, dated):
+    first = arrivals_since(dated.read(), None)
+    assert first.whole and first.rows.count() == len(ROWS)
+    unchanged = arrivals_since(dated.read(), first.mark)
+    assert (unchanged.rows.count(), unchanged.whole, unchanged.mark) == (0, False, first.mark)
+
+    dated.append(spark.createDataFrame([(9, DAY_1)], "id bigint, watch_date date"))
+    grown = arrivals_since(dated.read(), first.mark)
+    # Made up for the test: an old file is no longer Parquet, which shows that it is not opened.
+    next(Path(dated.path, f"watch_date={DAY_2}").glob("*.parquet")).write_text("not parquet")
+    assert (bag(grown.rows), grown.whole) == ({(9, DAY_1): 1}, False)
+
+
+@pytest.mark.parametrize("change", ["rewritten", "emptied", "backdated"])
+def test_any_other_change_makes_the_whole_table_count_as_new(spark, dated, change):
+    mark = arrivals_since(dated.read(), None).mark
+    if change == "backdated":
+        dated.append(spark.createDataFrame([(9, date(2020, 1, 1))], "id bigint, watch_date date"))
+        os.utime(next(Path(dated.path, "watch_date=2020-01-01").glob("*.parquet")), (1, 1))
+    else:
+        dated.rewrite([str(DAY_1)], dated.read_dates([str(DAY_1)] if change == "rewritten" else []))
+    arrived = arrivals_since(dated.read(), mark)
+    assert arrived.whole and arrived.mark != mark
+    assert bag(arrived.rows) == bag(dated.read())
+
+
+def test_a_missing_table_has_no_mark(lake):
+    assert arrivals_since(lake.sessions.read(), {"until": 1, "files": "2"})[1:] == (True, None)
+
+
 def test_a_cursor_starts_empty_and_keeps_its_last_values(lake):
     assert lake.cursor("load").read() == {}
     lake.cursor("load").save(offset=10, run=1)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, datetime, timedelta
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from playlake.export import Export
 from playlake.gold.refresh import ENGAGEMENT_COLUMNS
 from playlake.lake import MESSAGES, STREAM
-from playlake.plans.parallel import together
+from playlake.runtime.parallel import together
 from playlake.sources.tables import Table
 from playlake.sql import expand, statement
 from playlake.streaming import counts, engagement, landing, queries, runner, sessions, sittings
@@ -51,12 +50,15 @@ def test_tables_are_right_after_each_batch_in_any_order(spark, lake, tmp_path, e
     def gold(name, *columns):
         return lambda: lake.table("gold", name).read().select(*columns or "*")
 
+    def all_sittings():
+        return sittings.stored_sittings(lake).read().drop("end_date")
+
     jobs = {
         "stream_user_engagement": (engagement.track_engagement, gold(engagement.ENGAGEMENT, *ENGAGEMENT_COLUMNS)),
         "stream_daily_active_users": (counts.count_daily_users, gold(counts.DAILY_USERS)),
         "stream_genre_hourly": (partial(counts.count_genre_hours, titles=titles), gold(counts.GENRE_HOURS)),
         "stream_trending_titles": (counts.rank_trending, gold(counts.TRENDING)),
-        "stream_viewing_sittings": (sittings.track_sittings, lambda: sittings.stored_sittings(lake).read().drop("end_date")),
+        "stream_viewing_sittings": (sittings.track_sittings, all_sittings),
         "stream_clean": (partial(sessions.clean_continuously, run_date=DAY_1), sessions.cleaned_reports(lake).read),
     }
 
@@ -86,7 +88,8 @@ def test_only_one_whole_json_object_is_a_payload(spark):
 
 
 def test_a_message_lands_once_however_late_it_is_redelivered(lake, every_batch_twice):
-    good = {"message_id": 1, "received_at": NOON, "payload": '{"user_id": "5", "movie_id": 6, "started_at": "2025-3-1"}'}
+    payload = '{"user_id": "5", "movie_id": 6, "started_at": "2025-3-1"}'
+    good = {"message_id": 1, "received_at": NOON, "payload": payload}
     bad = {"message_id": 2, "received_at": NOON, "payload": '{"user_id": 5'}
     much_later = {"message_id": 3, "received_at": NOON + timedelta(days=400), "payload": "{}"}
     for batch in ([much_later], [good, good, bad], [bad, good]):
@@ -100,7 +103,7 @@ def test_a_message_lands_once_however_late_it_is_redelivered(lake, every_batch_t
 
 def test_kafka_records_become_messages(spark):
     records = spark.range(2).selectExpr(
-        "CAST(id AS int) AS partition", "7L AS offset", "TIMESTAMP '2025-03-01 12:00:00Z' AS timestamp", "X'7B7D' AS value"
+        "int(id) AS partition", "7L AS offset", "TIMESTAMP '2025-03-01 12:00:00Z' AS timestamp", "X'7B7D' AS value"
     )
     assert bag(landing.from_kafka(records)) == Counter([(7, NOON, "{}"), (2**48 + 7, NOON, "{}")])
 
@@ -108,7 +111,8 @@ def test_kafka_records_become_messages(spark):
 @pytest.mark.parametrize("portions", [1, 4])
 def test_one_whole_timely_report_survives_for_each_session_and_date(spark, awkward_export, portions):
     survivors = queries.stream_dedup(spark, awkward_export, portions=portions)
-    timely = f"SELECT {', '.join(survivors.columns)} FROM @reports() WHERE received_at::DATE - watch_date BETWEEN 0 AND 7"
+    columns = ", ".join(survivors.columns)
+    timely = f"SELECT {columns} FROM @reports() WHERE received_at::DATE - watch_date BETWEEN 0 AND 7"
     candidates = connect(awkward_export).sql(expand(timely)).fetchall()
     assert set(bag(survivors)) <= set(candidates)
     assert bag(survivors, "session_id", "watch_date") == Counter({(row[1], row[4]) for row in candidates})
@@ -116,7 +120,7 @@ def test_one_whole_timely_report_survives_for_each_session_and_date(spark, awkwa
 
 def test_repeats_are_remembered_for_a_week_and_no_longer(lake):
     def arrive(*reports):
-        rows = [{"session_id": session, "watch_date": day, "received_at": received} for session, day, received in reports]
+        rows = [{"session_id": session, "watch_date": day, "received_at": time} for session, day, time in reports]
         land(lake, STREAM, rows)
         survivors, untimely = sessions.drop_repeats(read_reports(lake), lake)
         drain(untimely)
@@ -140,7 +144,8 @@ def test_counts_can_forget_old_periods(lake):
     assert arrive(2, "2031-01-01", NOON) == one_day
     assert arrive(3, "2025-03-01", NOON + timedelta(days=1)) > one_day
     assert arrive(4, "2025-03-20", datetime(2025, 3, 20)) == one_day
-    assert by_key(lake.table("gold", counts.DAILY_USERS).read(), "watch_date", "dau") == {DAY_1: 2, date(2025, 3, 20): 1}
+    daily = lake.table("gold", counts.DAILY_USERS).read()
+    assert by_key(daily, "watch_date", "dau") == {DAY_1: 2, date(2025, 3, 20): 1}
 
 
 def test_the_first_report_of_a_session_is_appended_once(lake, every_batch_twice):
