@@ -27,12 +27,8 @@ LIKELY_SHARED = 0.8
 
 def sharing_scores(sessions: DataFrame, stream_sessions: DataFrame, accounts: DataFrame) -> DataFrame:
     """For each account that has watched, the evidence, a `sharing_score` from 0 to 1 and `likely_shared`."""
-    plays = sessions.select(
-        "user_id",
-        "watch_date",
-        folded(F.col("location_country")).alias("country"),
-        folded(F.col("device_type")).alias("device"),
-    )
+    country, device = _code("location_country").alias("country"), _code("device_type").alias("device")
+    plays = sessions.select("user_id", "watch_date", country, device)
     # After this count even the busiest account has only a few rows a day.
     usage = store(plays.dropna(subset=["user_id"]).groupBy(*plays.columns).count())
     evidence = (
@@ -57,6 +53,12 @@ def sharing_scores(sessions: DataFrame, stream_sessions: DataFrame, accounts: Da
     return scored.withColumn("likely_shared", F.col("sharing_score") >= LIKELY_SHARED)
 
 
+def _code(column: str) -> Column:
+    """A number for each label, whatever its spelling. Spark aggregates numbers by hash, but has to sort for text."""
+    label = folded(F.col(column))
+    return F.when(label.isNotNull(), F.xxhash64(label))
+
+
 def _spread(usage: DataFrame) -> DataFrame:
     """Each user's sessions, devices and countries, and the share of sessions outside their main country."""
     located = F.when(F.col("country").isNotNull(), F.col("count"))
@@ -94,7 +96,7 @@ def _parallel_plays(stream_sessions: DataFrame) -> DataFrame:
     first, last = F.floor(start / TICK_MINUTES) + 1, F.floor((start + length) / TICK_MINUTES)
     running = (
         stream_sessions.where(F.col("user_id").isNotNull() & length.between(1, MINUTES_PER_DAY) & (first <= last))
-        .withColumn("country", folded(F.col("location_country")))
+        .withColumn("country", _code("location_country"))
         .withColumn("tick", F.explode(F.sequence(first, last)))
         .groupBy("user_id", "tick")
         .agg(F.count("*").alias("plays"), (F.min("country") != F.max("country")).alias("apart"))

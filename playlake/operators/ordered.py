@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.runtime.scratch import store
@@ -21,28 +21,36 @@ def ascending(order: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in order]
 
 
-def _sliced(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
-    # The cuts come from a sample, so they are stored: a second evaluation could put them elsewhere.
-    sliced = store(rows.repartitionByRange(*ascending(order)).withColumn("_slice", F.spark_partition_id()))
-    return sliced, Window.partitionBy("_slice").orderBy(*ascending(order))
-
-
 def with_total_before(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
     """Add `name`: the sum of `weight` over all earlier rows."""
-    sliced, within = _sliced(rows, order)
+    sliced = _sliced(rows, ascending(order))
     totals = sliced.groupBy("_slice").agg(F.sum(weight).alias("_total"))
     earlier_slices = F.sum("_total").over(Window.orderBy("_slice")) - F.col("_total")
     carried = F.broadcast(totals.select("_slice", earlier_slices.alias("_carried")))
-    before = F.col("_carried") + F.sum(weight).over(within) - F.col(weight)
-    return sliced.join(carried, "_slice").select(*rows.columns, before.alias(name))
+    summed = _along_slices(sliced, F.sum(weight), "_so_far").join(carried, "_slice")
+    return summed.select(*rows.columns, (F.col("_carried") + F.col("_so_far") - F.col(weight)).alias(name))
 
 
 def with_previous_row(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add `name`: the row before, as a struct; null on the first row."""
-    sliced, within = _sliced(rows, order)
-    row = F.struct(*rows.columns)
-    rank = F.struct(*[part for column in order for part in (F.col(column).isNull(), F.col(column))])
-    ends = sliced.groupBy("_slice").agg(F.max_by(row, rank).alias("_last"))
-    carried = F.broadcast(ends.select("_slice", F.lag("_last").over(Window.orderBy("_slice")).alias("_carried")))
-    linked = sliced.withColumn(name, F.lag(row).over(within)).join(carried, "_slice")
+    # Sorted backwards, the row that a slice hands on is its first, which a filter finds.
+    sliced, row = _sliced(rows, [F.desc_nulls_first(column) for column in order]), F.struct(*rows.columns)
+    heads = sliced.where(F.col("_place") == 0)
+    carried = F.broadcast(heads.select("_slice", F.lead(row).over(Window.orderBy("_slice")).alias("_carried")))
+    linked = _along_slices(sliced, F.lead(row), name).join(carried, "_slice")
     return linked.select(*rows.columns, F.coalesce(name, "_carried").alias(name))
+
+
+def _sliced(rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """The rows with the number of their `_slice` and their `_place` in it, from 0."""
+    number = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(number.cast("bigint"), 33)
+    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # The cuts come from a sample, so they are stored: a second evaluation could put them elsewhere.
+    return store(in_order.withColumns({"_slice": number, "_place": place}))
+
+
+def _along_slices(sliced: DataFrame, function: Column, name: str) -> DataFrame:
+    """Apply a window function with one slice in each task. Hashing would give some tasks several and others none."""
+    apart = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+    return apart.withColumn(name, function.over(Window.partitionBy("_slice").orderBy("_place")))

@@ -54,6 +54,7 @@ def most_overlapping(
     lengths = distinct.groupBy("member").agg(F.count("*").alias("length")).groupBy("length").count().collect()
     blocks = max(1, math.ceil(items / items_per_block))
     bundles = _bundle_count(lengths, blocks * entries_per_tile, spark.sparkContext.defaultParallelism)
+    tasks = min(bundles * blocks, 4 * shuffle_partitions(spark))
 
     parts = F.ceil(F.col("size") / math.ceil(entries / bundles))
     bundle = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("member"), parts)), F.lit(bundles))
@@ -68,8 +69,9 @@ def most_overlapping(
     counts = (
         sought.join(lists.hint("merge"), "member")
         .drop("member")
-        .repartition(max(shuffle_partitions(spark), min(4 * bundles * blocks, 32)), "bundle", "block")
-        .groupBy("bundle", "block")
+        .withColumn("task", ((F.col("bundle") * blocks + F.col("block")) % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "bundle", "block")
         .applyInArrow(_tile_counter(neighbours, min_shared), _COUNTS)
     )
     scored = (

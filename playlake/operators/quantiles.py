@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.runtime.scratch import store
+
 
 def exact_quantiles(
     rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float], band_width: float
@@ -17,7 +19,7 @@ def exact_quantiles(
     Values are first counted in bands of `band_width`, which should give a key some hundred bands at most.
     Only the bands that hold a wanted position are then put in order, each by itself.
     """
-    histogram = (
+    histogram = store(
         rows.dropna(subset=[key, value])
         .groupBy(key, F.col(value).cast("double").alias("value"))
         .agg(F.count("*").alias("times"))

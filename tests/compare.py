@@ -9,6 +9,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+import playlake
+from playlake.sql import statement
+
+STATED = sorted((path.parts[-3], path.stem) for path in Path(playlake.__file__).parent.glob("*/sql/*.sql"))
+"""The package and name of every query that has a SQL statement."""
+
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each Parquet table in a folder."""
@@ -44,3 +50,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             rounded = pa.types.is_float64(field.type) and None not in (got, wanted)
             same = math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) if rounded else got == wanted
             assert same, f"{field.name}: {actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
+
+
+def assert_as_stated(rows: DataFrame, export: str, package: str, name: str) -> None:
+    """The rows are those that the SQL statement of a query gives on an export."""
+    assert_same_rows(to_arrow(rows), connect(export).sql(statement(package, name)).to_arrow_table())

@@ -17,11 +17,9 @@ from playlake.plans.reports import REPORTS
 from playlake.plans.streams import STREAMS
 from playlake.runtime.parallel import together
 from playlake.sources.database import ParquetSource
-from playlake.sql import statement
 from tests.awkward import awkward_tables, write_export
-from tests.compare import assert_same_rows, connect, to_arrow
+from tests.compare import STATED, assert_as_stated
 from tests.helpers import DAY_1, DAY_2, bag, files_below, land
-from tests.test_queries_match_sql import STATED
 
 
 def command(lake, name, *words):
@@ -29,10 +27,6 @@ def command(lake, name, *words):
     execute(lake.spark, build_parser().parse_args([name, *shared, *words]))
 
 
-def assert_as_stated(rows, export, package, name):
-    assert_same_rows(to_arrow(rows), connect(export).sql(statement(package, name)).to_arrow_table())
-
-
 @pytest.fixture(scope="module")
 def standing(spark, tmp_path_factory):
     """A lake that a full and an incremental run have filled, and the export that they read."""

@@ -15,11 +15,11 @@ from playlake.gold.refresh import ENGAGEMENT_COLUMNS
 from playlake.lake import MESSAGES, STREAM
 from playlake.runtime.parallel import together
 from playlake.sources.tables import Table
-from playlake.sql import expand, statement
+from playlake.sql import expand
 from playlake.streaming import counts, engagement, landing, queries, runner, sessions, sittings
 from playlake.streaming.runner import drain, read_messages, read_reports
 from tests.awkward import awkward_tables, write_export
-from tests.compare import assert_same_rows, connect, to_arrow
+from tests.compare import assert_as_stated, connect, to_arrow
 from tests.helpers import DAY_1, DAY_2, bag, by_key, land, raw
 
 NOON = datetime(2025, 3, 1, 12)
@@ -65,7 +65,7 @@ def test_tables_are_right_after_each_batch_in_any_order(spark, lake, tmp_path, e
     def check(name, export):
         job, result = jobs[name]
         drain(job(read_reports(lake), lake=lake))
-        assert_same_rows(to_arrow(result()), connect(export).sql(statement("streaming", name)).to_arrow_table())
+        assert_as_stated(result(), export, "streaming", name)
 
     for start, stop in [(0, 60), (60, 60), (60, 150), (150, 1000)]:
         land(lake, STREAM, tables[STREAM][start:stop])
@@ -75,8 +75,8 @@ def test_tables_are_right_after_each_batch_in_any_order(spark, lake, tmp_path, e
 
 def test_genres_are_joined_without_a_broadcast_too(spark, configure, awkward_export):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    expected = connect(awkward_export).sql(statement("streaming", "stream_genre_hourly")).to_arrow_table()
-    assert_same_rows(to_arrow(queries.stream_genre_hourly(spark, awkward_export, portions=1)), expected)
+    hourly = queries.stream_genre_hourly(spark, awkward_export, portions=1)
+    assert_as_stated(hourly, awkward_export, "streaming", "stream_genre_hourly")
 
 
 def test_only_one_whole_json_object_is_a_payload(spark):
