@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 import os
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, date, datetime
+from itertools import chain
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.bronze.incremental import ALL_THAT_IS_LEFT, PAGE_SIZE, OffsetLoad
 from playlake.bronze.lookback import LOOKBACK_DAYS, load_with_lookback
@@ -17,7 +19,7 @@ from playlake.gold.refresh import refresh_daily
 from playlake.lake import STREAM, Lake
 from playlake.plans.modes import STAGES, Mode, run
 from playlake.plans.reports import REPORTS, Inputs, publish_report
-from playlake.plans.streams import STREAMS
+from playlake.plans.streams import STREAMS, stream_writers
 from playlake.quality.quarantine import quarantine
 from playlake.quality.reports import load_audit
 from playlake.runtime.session import build_session
@@ -27,7 +29,8 @@ from playlake.silver.jobs import build_silver, recompute_dates, watch_sources
 from playlake.silver.maintenance import TARGET_FILE_BYTES, compact, detach_users, remove_repeated_sessions
 from playlake.silver.merging import upsert_accounts, upsert_sessions
 from playlake.sources.database import JdbcSource, ParquetSource, Source
-from playlake.streaming.runner import drain, keep_running
+from playlake.streaming.runner import drain, keep_running, read_reports
+from playlake.streaming.sessions import publish_continuously
 
 # Credentials come from the environment, where neither process lists nor shell histories show them.
 CREDENTIALS = {"user": "PLAYLAKE_JDBC_USER", "password": "PLAYLAKE_JDBC_PASSWORD"}
@@ -40,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playlake").setLevel(logging.INFO)
-    execute(build_session(f"playlake {options.command}", hive=options.hive), options)
+    execute(build_session(f"playlake {options.command}", options.master, dict(options.conf), options.hive), options)
 
 
 def build_parser() -> ArgumentParser:
@@ -51,7 +54,7 @@ def build_parser() -> ArgumentParser:
     def command(name: str, purpose: str, *parents: ArgumentParser) -> ArgumentParser:
         return commands.add_parser(name, help=purpose, description=purpose, parents=[_lake_options(), *parents])
 
-    for add_commands in (_load_commands, _silver_commands, _gold_commands):
+    for add_commands in (_load_commands, _silver_commands, _gold_commands, _stream_commands):
         add_commands(command)
     return parser
 
@@ -96,11 +99,10 @@ def execute(spark: SparkSession, options: Namespace) -> None:
         case "report":
             for name in options.names:
                 publish_report(name, Inputs(lake, run_date, options.days))
-        case "stream" if options.every:
-            keep_running(*[job for name in options.names for job in STREAMS[name](lake)], every=options.every)
         case "stream":
-            for name in options.names:
-                drain(*STREAMS[name](lake))
+            _stream((stream_writers(name, lake, options.files_per_batch) for name in options.names), options.every)
+        case "follow":
+            _stream([[publish_continuously(read_reports(lake, options.files_per_batch), lake)]], options.every)
 
 
 def _lake_options() -> ArgumentParser:
@@ -110,6 +112,8 @@ def _lake_options() -> ArgumentParser:
     lake.add_argument("--database", default="gold", help="catalog database of the gold tables")
     lake.add_argument("--hive", action="store_true", help="register gold tables in the Hive metastore")
     lake.add_argument("--location", type=_pair, action="append", default=[], metavar="LAYER[/TABLE]=PATH")
+    lake.add_argument("--master", help="where Spark runs, unless spark-submit says so")
+    lake.add_argument("--conf", type=_pair, action="append", default=[], metavar="SPARK_SETTING=VALUE")
     return lake
 
 
@@ -165,9 +169,15 @@ def _gold_commands(command: AddCommand) -> None:
     report = command("report", "publish reports and models as gold tables")
     report.add_argument("names", nargs="+", choices=list(REPORTS), metavar="NAME", help=", ".join(REPORTS))
     report.add_argument("--days", type=int, default=Inputs.period_days, help="length of the reporting period")
-    stream = command("stream", "run streaming jobs")
+
+
+def _stream_commands(command: AddCommand) -> None:
+    pace = ArgumentParser(add_help=False)
+    pace.add_argument("--every", help="keep running at an interval such as '1 minute' instead of catching up once")
+    pace.add_argument("--files-per-batch", type=int, help="work a backlog off in batches of this many files")
+    command("follow", "append the stream's new sessions to silver and publish the marts after each batch", pace)
+    stream = command("stream", "run streaming jobs", pace)
     stream.add_argument("names", nargs="+", choices=list(STREAMS), metavar="NAME", help=", ".join(STREAMS))
-    stream.add_argument("--every", help="keep running at an interval such as '1 minute' instead of catching up once")
 
 
 def _run(lake: Lake, options: Namespace) -> None:
@@ -184,6 +194,15 @@ def _run(lake: Lake, options: Namespace) -> None:
     )
 
 
+def _stream(jobs: Iterable[Sequence[DataStreamWriter]], every: str | None) -> None:
+    """Keep all jobs running at an interval, or else catch each up in turn, so that one can feed the next."""
+    if every:
+        keep_running(*chain.from_iterable(jobs), every=every)
+        return
+    for writers in jobs:
+        drain(*writers)
+
+
 def _source(spark: SparkSession, options: Namespace) -> Source:
     if options.export:
         return ParquetSource(spark, options.export, dict(options.table))

@@ -66,12 +66,16 @@ def build_gold(lake: Lake, rebuild: bool = False) -> None:
 
 
 def build_wide_tables(lake: Lake) -> None:
-    """Replace the two gold tables that are stored by date."""
+    """Replace and publish the two gold tables that are stored by date."""
     sessions = lake.sessions.read()
     titles, accounts = (lake.table("silver", entity.name).read() for entity in (MOVIES, USERS))
     with scratch_scope(lake.spark):
-        wide.store_by_date(lake, "session_details", wide.session_details(sessions, titles, accounts))
-    wide.store_by_date(lake, "daily_title_country_rollup", wide.daily_title_country_rollup(sessions))
+        tables = {
+            "session_details": wide.session_details(sessions, titles, accounts),
+            "daily_title_country_rollup": wide.daily_title_country_rollup(sessions),
+        }
+        for name, rows in tables.items():
+            lake.warehouse.register_dated(name, wide.store_by_date(lake, name, rows))
 
 
 def mart_summary(lake: Lake) -> DataFrame:

@@ -17,6 +17,7 @@ from playlake.functions.clock import date_literal
 from playlake.functions.text import folded
 from playlake.operators.joins import look_up
 from playlake.operators.ordered import with_total_before
+from playlake.operators.ranges import repeat_rows
 from playlake.operators.ranking import top_per_group
 from playlake.runtime.scratch import store
 
@@ -45,8 +46,9 @@ def recommend(sessions: DataFrame, titles: DataFrame, cut_off: date, n: int = 10
         F.min("place").alias("front"), F.count("*").alias("length"), F.sum("popularity").alias("total")
     )
     visits = look_up(shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("seen")), shelves, "shelf")
-    places = F.sequence("front", F.col("front") + F.least(F.col("seen") + n, F.col("length")) - 1)
-    wanted = _with_appeal(visits).select("user_id", "appeal", F.explode(places).alias("place"))
+    depth = F.least(F.col("seen") + n, F.col("length"))
+    browsed = repeat_rows(_with_appeal(visits), "user_id", depth, "step")
+    wanted = browsed.select("user_id", "appeal", (F.col("front") + F.col("step")).alias("place"))
 
     offered = look_up(wanted, stock.drop("shelf"), "place").select(
         "user_id", "movie_id", (F.col("appeal") * F.col("popularity")).alias("score"), F.lit(False).alias("seen")

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,23 @@ def least_row(rows: DataFrame, key: str, by: Sequence[str] = (), unless_in: Data
     return _extreme_row(rows, key, by, unless_in, "min")
 
 
+def thin_out(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop most repeats of each key, without a shuffle. At least one row of every key stays, whole.
+
+    On a stream, `dropDuplicates` shuffles every row, so a hot key would swamp one task. After this, each key has
+    one row in every Arrow batch at most.
+    """
+
+    # A closure travels to the executors by value, so they need not have this package installed.
+    def first_rows(batches):
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_rows, rows.schema)
+
+
 def _extreme_row(rows: DataFrame, key: str, by: Sequence[str], unless_in: DataFrame | None, extreme: str) -> DataFrame:
     compared = [*by, *(name for name in rows.columns if name != key and name not in by)]
     row = F.struct(*map(quoted, compared)) if compared else F.struct(F.lit(0))

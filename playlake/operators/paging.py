@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators.calendar import on_dates
 from playlake.operators.ordered import ascending, with_total_before
-
-ROWS_PER_TASK = 1_000_000
+from playlake.operators.ranges import ROWS_PER_TASK, repeat_rows
 
 
 class Page(NamedTuple):
@@ -102,12 +101,5 @@ class Pager:
         # Positions count through these dates alone, as if the dates between them were not there.
         start, stop = cuts[0].start, sum(cut.rows for cut in cuts[:-1]) + cuts[-1].stop
         wanted = F.least(F.col("_before") + F.col("_copies"), F.lit(stop)) - F.greatest("_before", F.lit(start))
-        portion = F.lit(self._per_task)
-        return (
-            with_total_before(distinct, order, "_copies", "_before")
-            .where(wanted > 0)
-            .withColumn("_done", F.explode(F.sequence(F.lit(0), wanted - 1, portion)))
-            .repartition(self._rows.sparkSession.sparkContext.defaultParallelism, "_before", "_done")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(wanted - F.col("_done"), portion))))
-            .select(*self._rows.columns)
-        )
+        placed = with_total_before(distinct, order, "_copies", "_before")
+        return repeat_rows(placed, "_before", wanted, "_copy", self._per_task).select(*self._rows.columns)

@@ -1,9 +1,10 @@
-"""The streaming jobs on a standing lake, by name. Each gives the writers to run."""
+"""The streaming jobs on a standing lake, by name."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.lake import Lake
@@ -11,16 +12,26 @@ from playlake.schemas import MOVIES
 from playlake.streaming import counts, engagement, landing, sessions, sittings
 from playlake.streaming.runner import read_messages, read_reports
 
-STREAMS: dict[str, Callable[[Lake], Sequence[DataStreamWriter]]] = {
-    "land_messages": lambda lake: [landing.land_messages(read_messages(lake), lake)],
-    "clean": lambda lake: [sessions.clean_continuously(read_reports(lake), lake)],
-    "dedup": lambda lake: sessions.drop_repeats(read_reports(lake), lake),
-    "append_new_sessions": lambda lake: [sessions.append_new_sessions(read_reports(lake), lake)],
-    "user_engagement": lambda lake: [engagement.track_engagement(read_reports(lake), lake)],
-    "daily_active_users": lambda lake: [counts.count_daily_users(read_reports(lake), lake)],
-    "genre_hourly": lambda lake: [
-        counts.count_genre_hours(read_reports(lake), lake.table("silver", MOVIES.name).read(), lake)
-    ],
-    "trending_titles": lambda lake: [counts.rank_trending(read_reports(lake), lake)],
-    "viewing_sittings": lambda lake: [sittings.track_sittings(read_reports(lake), lake)],
+
+def _count_genre_hours(reports: DataFrame, lake: Lake) -> DataStreamWriter:
+    return counts.count_genre_hours(reports, lake.table("silver", MOVIES.name).read(), lake)
+
+
+STREAMS: dict[str, Callable[[DataFrame, Lake], DataStreamWriter | Sequence[DataStreamWriter]]] = {
+    "land_messages": landing.land_messages,
+    "clean": sessions.clean_continuously,
+    "dedup": sessions.drop_repeats,
+    "append_new_sessions": sessions.append_new_sessions,
+    "user_engagement": engagement.track_engagement,
+    "daily_active_users": counts.count_daily_users,
+    "genre_hourly": _count_genre_hours,
+    "trending_titles": counts.rank_trending,
+    "viewing_sittings": sittings.track_sittings,
 }
+
+
+def stream_writers(name: str, lake: Lake, files_per_batch: int | None = None) -> Sequence[DataStreamWriter]:
+    """The writers that make up one of `STREAMS`, reading at most `files_per_batch` new files at a time."""
+    read = read_messages if name == "land_messages" else read_reports
+    writers = STREAMS[name](read(lake, files_per_batch), lake)
+    return [writers] if isinstance(writers, DataStreamWriter) else writers

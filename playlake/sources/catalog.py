@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.runtime.files import locate
-from playlake.sources.tables import Table
+from playlake.schemas import Schema, ddl
+from playlake.sources.tables import DatedTable, Table
 
 
 @dataclass(frozen=True)
@@ -28,16 +29,28 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame) -> None:
         """Replace a table's rows, and make them visible under its name."""
-        registered = self._registered_location(name)
-        table, full_name = self.table(name), self._full_name(name)
+        registered, table = self._registered_location(name), self.table(name)
         table.overwrite(rows)
-        if registered == self._qualified(table.path) and self.read(name).dtypes == rows.dtypes:
+        self._register(name, registered, table.path, dict(rows.dtypes))
+
+    def register_dated(self, name: str, table: DatedTable) -> None:
+        """Make the stored dates of a partitioned table visible under a name."""
+        # The catalog lists the partition column last.
+        others = {column: kind for column, kind in table.schema.items() if column != table.date_column}
+        schema, layout = {**others, table.date_column: "date"}, f"PARTITIONED BY ({table.date_column})"
+        self._register(name, self._registered_location(name), table.path, schema, layout)
+        self.spark.sql(f"REPAIR TABLE {self._full_name(name)} SYNC PARTITIONS")
+
+    def _register(self, name: str, registered: str | None, path: str, schema: Schema, layout: str = "") -> None:
+        full_name, sql = self._full_name(name), self.spark.sql
+        if registered == self._qualified(path) and self.read(name).dtypes == list(schema.items()):
             self.spark.catalog.refreshTable(full_name)
             return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self._quotable(self.location)}'")
-        # Dropping an external table forgets its name and leaves its files.
-        self.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
-        self.spark.catalog.createTable(full_name, self._qualified(table.path), "parquet", rows.schema)
+        sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self._quotable(self.location)}'")
+        if registered:
+            # Dropping an external table forgets its name and leaves its files.
+            sql(f"DROP TABLE {full_name}")
+        sql(f"CREATE TABLE {full_name} ({ddl(schema)}) USING parquet {layout} LOCATION '{self._quotable(path)}'")
 
     def _registered_location(self, name: str) -> str | None:
         full_name = self._full_name(name)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.functions.clock import HOUR, as_utc, period_start, utc_date
 from playlake.lake import Lake
+from playlake.operators.dedup import thin_out
 from playlake.operators.ranking import top_per_group
 from playlake.runtime.scratch import store
 from playlake.runtime.sizing import broadcast_limit, measured_bytes, shuffle_partitions
@@ -94,12 +95,15 @@ def _distinct_counts(
     With `forget_after`, a row counts only if it is received no later than that after its period starts, and not
     before. A period is then forgotten once no such row can come.
     """
-    if forget_after is not None:
+    keys = members.drop("received_at").columns
+    if forget_after is None:
+        counted = thin_out(members.select(*keys), keys)
+    else:
         period, received = F.unix_seconds("period"), F.unix_seconds("received_at")
         seconds = int(forget_after.total_seconds())
         timely = members.where(received.between(period, period + seconds))
-        members = timely.withWatermark("period", f"{seconds + 1} seconds")
-    return members.drop("received_at").dropDuplicates().groupBy("period", *within).agg(*counts)
+        counted = thin_out(timely.select(*keys), keys).withWatermark("period", f"{seconds + 1} seconds")
+    return counted.dropDuplicates().groupBy("period", *within).agg(*counts)
 
 
 def _keep_greatest(

@@ -12,6 +12,7 @@ from playlake.functions.clock import utc_wall_clock
 from playlake.functions.reading import read_timestamp
 from playlake.lake import STREAM, Lake
 from playlake.operators.calendar import dates_in
+from playlake.operators.joins import possible_matches
 from playlake.runtime.parallel import together
 from playlake.schemas import MESSAGE, PLAY_REPORT, REPORTED_SESSION, ddl
 from playlake.sources.tables import DatedTable
@@ -70,7 +71,8 @@ def land_messages(messages: DataFrame, lake: Lake) -> DataStreamWriter:
 
     def append_unseen(table: DatedTable, rows: DataFrame) -> None:
         if dates := dates_in(rows, "received_on"):
-            table.append(rows.dropDuplicates(["message_id"]).join(table.read_dates(dates), "message_id", "left_anti"))
+            known = possible_matches(table.read_dates(dates), rows, "message_id")
+            table.append(rows.dropDuplicates(["message_id"]).join(known, "message_id", "left_anti"))
 
     def land(batch: DataFrame, _: int) -> None:
         together(

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from playlake.export import FIRST_RUN, SECOND_RUN, Export
 from playlake.functions.clock import as_utc
+from playlake.gold.jobs import mart_summary
 from playlake.gold.refresh import ENGAGEMENT_COLUMNS
 from playlake.lake import MESSAGES, STREAM, Lake
-from playlake.schemas import REPORTED_SESSION, SESSIONS
-from playlake.silver.jobs import add_new_sessions
+from playlake.schemas import MOVIES, REPORTED_SESSION, SESSIONS
+from playlake.silver.jobs import add_new_sessions, rebuild_table
 from playlake.streaming import counts, engagement, landing, sessions, sittings
 from playlake.streaming.runner import drain, read_messages, read_reports, replay
 
@@ -60,6 +61,15 @@ def stream_append_new_sessions(
     return lake.sessions.read()
 
 
+def stream_gold_marts(spark: SparkSession, folder: str, root: str | None = None, portions: int = 2) -> DataFrame:
+    """Feed an empty silver from the stream and republish all marts after each batch. Returns their summary."""
+    export = Export(spark, folder)
+    lake = export.lake(root, MOVIES.name)
+    rebuild_table(lake, MOVIES, FIRST_RUN)
+    _replay(export, lake, portions, lambda reports: drain(sessions.publish_continuously(reports, lake, FIRST_RUN)))
+    return mart_summary(lake)
+
+
 def stream_user_engagement(spark: SparkSession, folder: str, root: str | None = None, portions: int = 2) -> DataFrame:
     """The engagement mart of the stream's sessions, corrected whenever a greater report of one arrives."""
     export = Export(spark, folder)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.functions.clock import date_literal, utc_date
+from playlake.gold.jobs import build_gold
 from playlake.lake import Lake
-from playlake.operators.dedup import least_row
+from playlake.operators.dedup import least_row, thin_out
 from playlake.operators.joins import possible_matches
 from playlake.schemas import SESSION, SESSIONS, SILVER_SESSION
 from playlake.silver.cleaning import ARRIVAL, clean_reports, clean_rows, stamp, typed
@@ -48,8 +49,9 @@ def drop_repeats(
     is_timely = F.coalesce(delay.between(0, timely_days), F.lit(False))
     # Counted from before the first readable date, because Spark takes all that is not after 1970 for late.
     event_time = F.timestamp_seconds(F.datediff("watch_date", date_literal("0000-01-01")).cast("bigint") * 86_400)
+    timely = clean_rows(reports.where(is_timely), SESSIONS, {"message_id": "bigint"})
     survivors = (
-        clean_rows(reports.where(is_timely), SESSIONS, {"message_id": "bigint"})
+        thin_out(timely, ["session_id", "watch_date"])
         .withColumn("event_time", event_time)
         .withWatermark("event_time", f"{timely_days + 1} days")
         .dropDuplicates(["session_id", "event_time"])
@@ -66,12 +68,23 @@ def append_new_sessions(reports: DataFrame, lake: Lake, run_date: date | None =
 
     Silver itself is the memory of what has been seen, so no report is too late and a replayed batch adds nothing.
     """
+    cleaned = clean_reports(reports)
+    return in_batches(cleaned, lake, "append_new_sessions", lambda batch, _: _append_unseen(lake, batch, run_date))
 
-    def append(batch: DataFrame, _: int) -> None:
-        known = possible_matches(lake.sessions.read(), batch, SESSIONS.key)
-        lake.sessions.append(stamp(least_row(batch, SESSIONS.key, ARRIVAL, unless_in=known), run_date))
 
-    return in_batches(clean_reports(reports), lake, "append_new_sessions", append)
+def publish_continuously(reports: DataFrame, lake: Lake, run_date: date | None = None) -> DataStreamWriter:
+    """Do what `append_new_sessions` does, and advance all marts by each batch. Run only one of the two on a lake."""
+
+    def append_and_publish(batch: DataFrame, _: int) -> None:
+        _append_unseen(lake, batch, run_date)
+        build_gold(lake)
+
+    return in_batches(clean_reports(reports), lake, "marts", append_and_publish)
+
+
+def _append_unseen(lake: Lake, reports: DataFrame, run_date: date | None) -> None:
+    known = possible_matches(lake.sessions.read(), reports, SESSIONS.key)
+    lake.sessions.append(stamp(least_row(reports, SESSIONS.key, ARRIVAL, unless_in=known), run_date))
 
 
 def _appending(rows: DataFrame, lake: Lake, name: str, table: DatedTable) -> DataStreamWriter:

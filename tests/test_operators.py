@@ -12,13 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake.operators.components import connected_components
-from playlake.operators.dedup import greatest_row, least_row
+from playlake.operators.dedup import greatest_row, least_row, thin_out
 from playlake.operators.joins import look_up, possible_matches, with_keys_of, without_keys_of
 from playlake.operators.ordered import with_previous_row, with_total_before
 from playlake.operators.overlap import most_overlapping
 from playlake.operators.pagerank import pagerank
 from playlake.operators.paging import Pager
 from playlake.operators.quantiles import exact_quantiles
+from playlake.operators.ranges import repeat_rows
 from playlake.operators.ranking import top_per_group
 from playlake.runtime.sizing import broadcast_limit, measured_bytes, spread_if_modest
 from tests.helpers import bag, by_key, physical_plan
@@ -58,6 +59,25 @@ def test_narrowing_a_table_to_offered_keys_loses_no_match_and_needs_no_shuffle(s
     assert "hashpartitioning" not in physical_plan(narrowed)
 
 
+def test_thinning_keeps_a_whole_row_of_every_key_and_few_of_a_hot_one(spark):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    rows = spark.range(3000, numPartitions=2).selectExpr("id", key, "nullif(id % 2, 0) AS part")
+    thinned = thin_out(rows, ["key", "part"])
+    kept = bag(thinned)
+    assert kept <= bag(rows)
+    per_key = Counter(row[1:] for row in kept)
+    assert (set(per_key), max(per_key.values())) == (set(bag(rows, "key", "part")), 2)
+    assert "Exchange" not in physical_plan(thinned)
+
+
+def test_the_copies_of_one_row_are_made_in_several_tasks(spark):
+    times = {1: 1001, 2: 1, 3: 0, 4: None, None: 10}
+    rows = spark.createDataFrame(list(times.items()), "key int, times bigint")
+    copies = repeat_rows(rows, "key", F.col("times"), "copy", per_task=10)
+    assert bag(copies, "key", "copy") == Counter((key, copy) for key in times for copy in range(times[key] or 0))
+    assert len(rows_per_task(copies.where("key = 1"))) > 1
+
+
 def test_a_top_per_group_is_cut_before_the_shuffle(spark):
     top = top_per_group(spark.range(100).withColumn("group", F.col("id") % 2), ["group"], [F.desc("id")], 2)
     assert bag(top) == Counter([(98, 0, 1), (96, 0, 2), (99, 1, 1), (97, 1, 2)])

@@ -50,7 +50,7 @@ def test_runs_build_the_marts_and_neither_upkeep_nor_reruns_change_them(standing
     command(lake, "run", "KAFKA_STREAM")
     assert_as_stated(mart_summary(lake), export, "gold", "gold_job")
     assert_as_stated(lake.sessions.read(), export, "silver", "clean_watch_history")
-    assert lake.table("gold", "session_details").read().count() == lake.sessions.read().count()
+    assert lake.warehouse.read("session_details").count() == lake.sessions.read().count()
     judged = sum(lake.table(layer, "batch").read().count() for layer in ("validated", "quarantine"))
     assert judged == lake.table("bronze", "watch_history").read().count()
 
@@ -103,6 +103,8 @@ def test_landed_messages_feed_every_other_stream_job(spark, lake):
     landed = lake.table("bronze", STREAM).read().select("session_id").distinct().count()
     command(lake, "silver")
     assert counted == landed == lake.sessions.read().count() > 0
+    command(lake, "follow", "--files-per-batch", "100")
+    assert lake.warehouse.read("peak_hours").groupBy().sum("sessions").first()[0] == landed
 
 
 @pytest.mark.parametrize(("mode", "options"), [("full", {}), ("FULL", {}), ("KAFKA_STREAM", {"through": "platinum"})])

@@ -182,6 +182,15 @@ def test_sql_readers_follow_new_rows_new_columns_and_a_new_location(spark, lake)
     assert lake.warehouse.table("mart").read().count() == 3
 
 
+def test_sql_readers_follow_the_dates_of_a_partitioned_table(spark, lake, dated):
+    lake.warehouse.register_dated("plays", dated)
+    assert by_key(lake.warehouse.read("plays"), "id", "watch_date") == ROWS
+    later = {5: DAY_1, 6: date(2025, 4, 1)}
+    dated.overwrite(spark.createDataFrame(list(later.items()), "id bigint, watch_date date"))
+    lake.warehouse.register_dated("plays", dated)
+    assert by_key(lake.warehouse.read("plays"), "id", "watch_date") == later
+
+
 def test_a_managed_table_is_never_published_over(spark, lake):
     spark.sql(f"CREATE DATABASE {lake.database}")
     spark.range(2).write.saveAsTable(f"{lake.database}.mart")
