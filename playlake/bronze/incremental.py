@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from playlake.functions.fingerprint import fingerprint
 from playlake.lake import Lake
 from playlake.runtime.parallel import together
+from playlake.runtime.scratch import scratch_scope
 from playlake.schemas import SESSIONS
 from playlake.sources.cursor import Cursor
 from playlake.sources.database import WATCH_DAY, Position, Source, with_watch_day
@@ -104,13 +105,14 @@ class OffsetLoad(PagedLoad):
     def write_page(self) -> Progress | None:
         saved = self._saved("offset")
         offset, run = saved.get("offset", 0), saved.get("run", 0) + 1
-        page = self.source.history_page(offset, self.page_size)
-        if not page.size:
-            return None
-        self._write(page.rows, run, replace_all=offset == 0)
+        with scratch_scope(self.lake.spark):
+            page = self.source.history_page(offset, self.page_size)
+            if not page.size:
+                return None
+            self._write(page.rows, run, replace_all=offset == 0)
         return {"run": run, "offset": offset + page.size}
 
-    def backfill(self, slices: int) -> None:
+    def backfill(self, slices: int | None = None) -> None:
         """Replace bronze by the whole history, read in parallel slices, and save the offset to go on from."""
         rows = with_watch_day(self.source.table(SESSIONS.name, SESSIONS.key, slices))
         if rows.isEmpty():

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +35,11 @@ NEXT_USERS = "users_next"
 class Export(ParquetSource):
     """An export that also yields its silver rows directly. Naming `columns` spares the work on all others."""
 
+    @cached_property
+    def feeds(self) -> list[DataFrame]:
+        """The raw watch rows of the database and of the stream."""
+        return together(self.spark, lambda: self.table(SESSIONS.name), lambda: self.table(STREAM))
+
     def later(self) -> Export:
         """The same export with the later extract in place of the users."""
         return replace(self, tables={**self.tables, USERS.name: NEXT_USERS})
@@ -48,8 +54,7 @@ class Export(ParquetSource):
 
     def sessions(self, *columns: str) -> DataFrame:
         """The cleaned watch history of both feeds, one row for each `session_id`."""
-        feeds = together(self.spark, lambda: self.table(SESSIONS.name), lambda: self.table(STREAM))
-        return clean_table(feeds, SESSIONS, columns)
+        return clean_table(self.feeds, SESSIONS, columns)
 
     def batch_sessions(self, *columns: str) -> DataFrame:
         """The sessions of the database feed alone."""

@@ -14,7 +14,7 @@ from playlake.operators.dedup import greatest_row
 from playlake.operators.joins import possible_matches
 from playlake.runtime.parallel import together
 from playlake.schemas import MOVIES, SESSIONS
-from playlake.silver.cleaning import clean_rows
+from playlake.silver.cleaning import clean_rows, clean_sources
 from playlake.silver.jobs import add_new_sessions, rebuild_table
 
 _USER_DAY_MINUTES = ("user_id", "watch_date", "watch_duration_minutes")
@@ -139,6 +139,7 @@ def session_details(spark: SparkSession, folder: str, root: str | None = None) -
         export.sessions(*wide.SESSION_FACTS),
         export.titles("movie_id", *wide.TITLE_ATTRIBUTES),
         export.accounts("user_id", "age", "country", "subscription_plan"),
+        keys_from=clean_sources(export.feeds, SESSIONS, through=["user_id", "movie_id"]),
     )
     return wide.store_by_date(export.lake(root), "session_details", details).read()
 

@@ -14,12 +14,17 @@ SESSION_FACTS = ("session_id", "user_id", "movie_id", "watch_date", "watch_durat
 TITLE_ATTRIBUTES = ("title", "content_type", "genre_primary")
 
 
-def session_details(sessions: DataFrame, titles: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each session once, with the attributes of its title and its account; null where either is unknown."""
+def session_details(
+    sessions: DataFrame, titles: DataFrame, accounts: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Each session once, with the attributes of its title and its account; null where either is unknown.
+
+    Where the sessions are costly to compute, `keys_from` gives cheaper rows in which to look for hot ids.
+    """
     of_account = accounts.select("user_id", "subscription_plan", "age", F.col("country").alias("home_country"))
     of_title = titles.select("movie_id", *TITLE_ATTRIBUTES)
-    with_title = look_up(sessions.select(*SESSION_FACTS), of_title, "movie_id", "left")
-    with_both = look_up(with_title, of_account, "user_id", "left", keys_from=sessions)
+    with_title = look_up(sessions.select(*SESSION_FACTS), of_title, "movie_id", "left", keys_from)
+    with_both = look_up(with_title, of_account, "user_id", "left", keys_from or sessions)
     return with_both.select(*SESSION_FACTS, *TITLE_ATTRIBUTES, "subscription_plan", "age", "home_country")
 
 

@@ -13,7 +13,6 @@ from playlake.functions.fingerprint import fingerprint
 from playlake.functions.text import blank_to_null, quoted
 from playlake.gold.marts import total_watch_minutes
 from playlake.lake import STREAM
-from playlake.runtime.sizing import spread_if_modest
 from playlake.schemas import MOVIES, SESSION, SESSIONS, USERS, Entity, ddl
 from playlake.silver.cleaning import require_columns, typed
 from playlake.sources.database import WATCH_DAY
@@ -59,8 +58,7 @@ def duplicate_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _duplicate_keys(raw: DataFrame, key: str) -> DataFrame:
-    (spread,) = spread_if_modest([raw], key)
-    versions = spread.groupBy(*map(quoted, raw.columns)).agg(F.count("*").alias("_copies"))
+    versions = raw.groupBy(*map(quoted, raw.columns)).agg(F.count("*").alias("_copies"))
     per_key = versions.groupBy(F.col(key).alias("key_value"))
     return per_key.agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions")).where("row_count > 1")
 

@@ -6,7 +6,8 @@ import json
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def _hadoop(spark: SparkSession, name: str) -> Any:
@@ -39,6 +40,14 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def file_metadata(rows: DataFrame) -> Column | None:
+    """Spark's hidden column with each row's file and place in it; None unless the rows come straight from files."""
+    try:
+        return rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+
+
 def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """A small JSON document, or None if there is none."""
     system, location = locate(spark, path)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlake.runtime.files import file_metadata
+
 # What a fixed-width field takes in a row in memory; a row has as much again for its null flags.
 FIELD_BYTES = 8
 
-# Files that are worth several cores, yet so small that Spark may read each in one task.
-MODEST_INPUT_BYTES = range(2**20, 32 * 2**20)
+# A file that is worth several cores, yet so small that Spark reads it in four tasks at most.
+MODEST_FILE_BYTES = range(2**20, 16 * 2**20)
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -47,12 +48,14 @@ def fixed_width_bytes(rows: int, columns: int) -> int:
     return rows * (columns + 1) * FIELD_BYTES
 
 
-def spread_if_modest(scans: Sequence[DataFrame], key: str) -> list[DataFrame]:
-    """Shuffle modest scans by `key` at once, so that the work on their rows is not left to one or two cores.
+def spread_lone_file(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan of one modest file, so that cleaning them is not left to one core.
 
-    An aggregation by that key then needs no shuffle of its own. Larger scans have tasks enough and are returned
-    as they are, so that each task reduces its rows of a hot key before any are shuffled.
+    Rows are dealt by their place in the file, which no key can unbalance and no retry can change. Any other
+    input has tasks enough, and is returned as it is.
     """
-    if sum(map(estimated_bytes, scans)) not in MODEST_INPUT_BYTES:
-        return list(scans)
-    return [scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key) for scan in scans]
+    is_lone = estimated_bytes(rows) in MODEST_FILE_BYTES and len(rows.inputFiles()) == 1
+    origin = file_metadata(rows) if is_lone else None
+    if origin is None:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.shiftright(origin.row_index, 8))

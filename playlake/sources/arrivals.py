@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from typing import NamedTuple, TypedDict
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.fingerprint import fingerprint
+from playlake.runtime.files import file_metadata
 
 
 class Mark(TypedDict):
@@ -38,9 +38,8 @@ class Arrivals(NamedTuple):
 
 def arrivals_since(scan: DataFrame, earlier: Mark | None) -> Arrivals:
     """Compare a scan of Parquet files with an earlier mark. That reads their footers and none of their columns."""
-    try:
-        origin = scan.metadataColumn("_metadata")
-    except AnalysisException:
+    origin = file_metadata(scan)
+    if origin is None:
         return Arrivals(scan, True, None)
     written = F.unix_micros(origin.file_modification_time)
     first_rows = scan.where(origin.row_index == 0)

@@ -57,8 +57,9 @@ class Warehouse:
         if not self.spark.catalog.tableExists(full_name):
             return None
         details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}").collect()}
-        if details["Type"] != "EXTERNAL":
-            raise ValueError(f"{full_name} is not an external table; publishing over it would destroy its data")
+        # Some metastores call a table external and yet delete its files with it.
+        if details["Type"] != "EXTERNAL" or "external.table.purge=true" in details.get("Table Properties", "").lower():
+            raise ValueError(f"{full_name} is not an external table whose files are safe from DROP TABLE")
         return self._qualified(details["Location"])
 
     def _full_name(self, name: str) -> str:

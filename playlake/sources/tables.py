@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 from playlake.operators.calendar import Dates, dates_in, on_dates
 from playlake.runtime.files import children, holds_data, locate, read_document, write_document
 from playlake.runtime.parallel import together
-from playlake.runtime.sizing import shuffle_partitions
+from playlake.runtime.sizing import estimated_bytes, shuffle_partitions
 from playlake.schemas import Schema, ddl
 
+# Up to this size of a whole write, even its busiest partition is less than one task's worth.
+SMALL_WRITE_BYTES = 16 * 2**20
+
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
@@ -34,7 +37,12 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 def by_partition(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A partitioned writer that gives quiet partitions one file and spreads busy ones over many tasks."""
-    return rows.hint("rebalance", *columns).write.partitionBy(*columns).option("partitionOverwriteMode", "static")
+    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+        # A rebalance would merge so little into one task, which would then create all the files one by one.
+        clustered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    else:
+        clustered = rows.hint("rebalance", *columns)
+    return clustered.write.partitionBy(*columns).option("partitionOverwriteMode", "static")
 
 
 @dataclass(frozen=True)

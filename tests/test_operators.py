@@ -21,7 +21,7 @@ from playlake.operators.paging import Pager
 from playlake.operators.quantiles import exact_quantiles
 from playlake.operators.ranges import repeat_rows
 from playlake.operators.ranking import top_per_group
-from playlake.runtime.sizing import broadcast_limit, measured_bytes, spread_if_modest
+from playlake.runtime.sizing import broadcast_limit, measured_bytes, spread_lone_file
 from tests.helpers import bag, by_key, physical_plan
 
 
@@ -116,7 +116,7 @@ def test_sizes_count_text_and_follow_the_session(spark, configure):
 def test_a_lone_file_is_spread_without_changing_its_rows(spark, tmp_path):
     rows = spark.range(200_000, numPartitions=1).selectExpr("xxhash64(id) AS value")
     rows.write.parquet(str(tmp_path / "one"))
-    (spread,) = spread_if_modest([spark.read.parquet(str(tmp_path / "one"))], "value")
+    spread = spread_lone_file(spark.read.parquet(str(tmp_path / "one")))
     assert len(rows_per_task(spread)) == spark.sparkContext.defaultParallelism
     assert spread.columns == ["value"]
     assert spread.count() == 200_000
@@ -125,7 +125,7 @@ def test_a_lone_file_is_spread_without_changing_its_rows(spark, tmp_path):
 
 def test_large_inputs_are_not_shuffled_before_they_are_reduced(spark):
     large = spark.range(10**9)
-    assert spread_if_modest([large], "id") == [large]
+    assert spread_lone_file(large) is large
 
 
 def test_order_is_carried_across_slices(spark, configure):

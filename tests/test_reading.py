@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -67,6 +70,41 @@ def test_values_read_by_the_rules(spark, configure, ansi, stored, target):
     assert dict(zip(cases, to_arrow(read)["read"].to_pylist(), strict=True)) == cases
 
 
+def plain_int(text):
+    found = re.fullmatch(r"([+-]?[0-9]+)(\.[0-9]*)?", text)
+    return int(found[1]) if found and -(2**31) <= int(found[1]) < 2**31 else None
+
+
+def plain_double(text):
+    found = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text)
+    return float(text) if found and math.isfinite(float(text)) else None
+
+
+def plain_date(text):
+    found = re.fullmatch(r"([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[ T].*)?)?)?", text, re.DOTALL)
+    try:
+        return found and date(*(int(part or 1) for part in found.groups()))
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize(
+    ("target", "plain", "sound"),
+    [("int", plain_int, "-214748364.5"), ("double", plain_double, "10.5e+30"), ("date", plain_date, "2024-02-29")],
+)
+def test_damaged_values_read_as_in_plain_python(spark, target, plain, sound):
+    rng, texts = random.Random(8), set()
+    while len(texts) < 5000:
+        characters = list(sound)
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(len(characters) + 1)
+            characters[place : place + rng.randrange(3)] = rng.choices("0019--+. Txed\t\n\x0b\x7f٣", k=rng.randrange(2))
+        texts.add("".join(characters))
+    rows = spark.createDataFrame([(text,) for text in texts], "value string")
+    read = to_arrow(rows.withColumn("read", typed(rows, "value", target))).to_pydict()
+    assert dict(zip(read["value"], read["read"], strict=True)) == {text: plain(text.strip(" \t\r\n")) for text in texts}
+
+
 def test_clock_functions_work_in_utc_on_both_sides_of_1970(spark):
     moments = [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2024, 11, 3, 5, 45), datetime(2025, 1, 1)]
     instant = clock.as_utc(F.col("moment"))

@@ -197,3 +197,11 @@ def test_a_managed_table_is_never_published_over(spark, lake):
     with pytest.raises(ValueError, match="not an external table"):
         lake.warehouse.publish("mart", spark.range(5))
     assert spark.table(f"{lake.database}.mart").count() == 2
+
+
+def test_a_table_that_the_metastore_would_purge_is_never_published_over(spark, lake):
+    lake.warehouse.publish("mart", spark.range(2))
+    spark.sql(f"ALTER TABLE {lake.database}.mart SET TBLPROPERTIES ('external.table.purge' = 'TRUE')")
+    with pytest.raises(ValueError, match="safe from DROP TABLE"):
+        lake.warehouse.publish("mart", spark.range(5))
+    assert lake.warehouse.read("mart").count() == 2
