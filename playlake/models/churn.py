@@ -21,7 +21,7 @@ PERIOD_DAYS = 28
 def churn_risk(sessions: DataFrame, cut_off: date, period: int = PERIOD_DAYS) -> DataFrame:
     """For each user with a session in the `period` days before `cut_off`, the chance of none in as many days after.
 
-    `churned` tells what did happen. It is there to judge the model, which sees nothing from `cut_off` on.
+    `churned` tells what did happen. It is there to assess the model, which sees nothing from `cut_off` on.
     """
     habits = store(_habits(sessions, cut_off, period))
     known = habits.where(F.col("periods_back") == 1)

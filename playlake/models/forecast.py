@@ -24,7 +24,7 @@ SHARE_DAYS = 28
 def forecast_sessions(sessions: DataFrame, start: date, days: int = 14) -> DataFrame:
     """A forecast for `days` days from `start`, for each country with a session in the `SHARE_DAYS` before.
 
-    `actual_sessions` is there to judge the forecast, which sees nothing from `start` on.
+    `actual_sessions` is there to assess the forecast, which sees nothing from `start` on.
     """
     offset = F.col("offset")
     daily = store(

@@ -15,13 +15,13 @@ item is left out, however many rows it has.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.operators import overlap_tile
 from playlake.operators.joins import prepare_look_up
 from playlake.operators.ranking import top_per_group
 from playlake.runtime.scratch import store
@@ -30,7 +30,10 @@ from playlake.runtime.sizing import fixed_width_bytes, shuffle_partitions
 ITEMS_PER_BLOCK = 250_000
 ENTRIES_PER_TILE = 4_000_000
 
-_COUNTS = "item bigint, size bigint, other bigint, other_size bigint, shared bigint"
+_COUNTS = ", ".join(f"{name} bigint" for name in overlap_tile.COLUMNS)
+
+# The tile's code travels to the executors by value, so they need not have this package installed.
+cloudpickle.register_pickle_by_value(overlap_tile)
 
 
 def most_overlapping(
@@ -72,7 +75,7 @@ def most_overlapping(
         .withColumn("task", ((F.col("bundle") * blocks + F.col("block")) % tasks).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", "bundle", "block")
-        .applyInArrow(_tile_counter(neighbours, min_shared), _COUNTS)
+        .applyInArrow(lambda tile: overlap_tile.count_tile(tile, neighbours, min_shared), _COUNTS)
     )
     scored = (
         counts.groupBy("item", "size", "other", "other_size")
@@ -90,38 +93,3 @@ def _bundle_count(lengths: Sequence[tuple[int, int]], entries_per_bundle: int, a
     while sum(members * length * min(length, bundles) for length, members in lengths) > bundles * entries_per_bundle:
         bundles *= 2
     return bundles
-
-
-def _tile_counter(neighbours: int, min_shared: int) -> Callable[[pa.Table], pa.Table]:
-    # A closure travels to the executors by value, so they need not have this package installed.
-    def count_tile(tile):
-        lists, sought = tile["others"].combine_chunks(), tile["sought"].combine_chunks()
-        bounds, listed = lists.offsets.to_numpy(), lists.values.to_numpy()
-        encoded = lists.values.dictionary_encode()
-        codes, ids = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
-        sizes = np.zeros_like(ids)
-        sizes[codes] = tile["other_sizes"].combine_chunks().values.to_numpy()
-
-        rows = sought.value_parent_indices().to_numpy()
-        items, item_sizes, whole = (field.to_numpy(zero_copy_only=False) for field in sought.flatten().flatten())
-        by_item_and_length = np.lexsort((np.diff(bounds)[rows], items))
-        found = [np.empty((5, 0), dtype=np.int64)]
-        for entries in np.split(by_item_and_length, np.flatnonzero(np.diff(items[by_item_and_length])) + 1):
-            item, size, is_whole = items[entries[0]], item_sizes[entries[0]], whole[entries[0]]
-            spans = list(map(slice, bounds[rows[entries]].tolist(), bounds[rows[entries] + 1].tolist()))
-            # A neighbour is on `min_shared` lists, so it is found without walking the longest `min_shared - 1`.
-            walked = len(spans) - (min_shared - 1 if is_whole else 0)
-            if walked <= 0:
-                continue
-            met, shared = np.unique(np.concatenate([codes[span] for span in spans[:walked]]), return_counts=True)
-            others, other_sizes = ids[met], sizes[met]
-            for span in spans[walked:]:
-                shared += listed[span].take(np.searchsorted(listed[span], others), mode="clip") == others
-            keep = np.flatnonzero((others != item) & (shared >= (min_shared if is_whole else 1)))
-            if is_whole:
-                jaccard = shared[keep] / (size + other_sizes[keep] - shared[keep])
-                keep = keep[np.lexsort((others[keep], -jaccard))[:neighbours]]
-            found.append(np.stack(np.broadcast_arrays(item, size, others[keep], other_sizes[keep], shared[keep])))
-        return pa.table(list(np.hstack(found)), names=["item", "size", "other", "other_size", "shared"])
-
-    return count_tile

@@ -1,0 +1,73 @@
+"""What one task of `overlap` does: count the overlaps within a tile.
+
+A tile has a row for each member, with the items whose neighbours are `sought` and the `others` that may be
+those neighbours, sorted by id.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+COLUMNS = ("item", "size", "other", "other_size", "shared")
+
+
+class _Lists:
+    """The `others` of all members, laid end to end."""
+
+    def __init__(self, tile: pa.Table) -> None:
+        lists = tile["others"].combine_chunks()
+        self._bounds, self._listed = lists.offsets.to_numpy(), lists.values.to_numpy()
+        encoded = lists.values.dictionary_encode()
+        self._codes, self._ids = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+        self._sizes = np.zeros_like(self._ids)
+        self._sizes[self._codes] = tile["other_sizes"].combine_chunks().values.to_numpy()
+        self.lengths = np.diff(self._bounds)
+
+    def common_items(self, members: np.ndarray, at_least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids, sizes and counts of the items that `at_least` of the members have. Short lists come first."""
+        spans = list(map(slice, self._bounds[members].tolist(), self._bounds[members + 1].tolist()))
+        # Such an item is found without walking the longest `at_least - 1` lists, so those are only searched.
+        walked = len(spans) - (at_least - 1)
+        met, shared = np.unique(np.concatenate([self._codes[span] for span in spans[:walked]]), return_counts=True)
+        others = self._ids[met]
+        for span in spans[walked:]:
+            shared += self._listed[span].take(np.searchsorted(self._listed[span], others), mode="clip") == others
+        enough = shared >= at_least
+        return others[enough], self._sizes[met[enough]], shared[enough]
+
+
+def count_tile(tile: pa.Table, neighbours: int, min_shared: int) -> pa.Table:
+    """The best `neighbours` of each item that is whole in the tile, and all partial counts of those that are split."""
+    lists, found = _Lists(tile), [np.empty((len(COLUMNS), 0), dtype=np.int64)]
+    for item, size, is_whole, members in _sought_items(tile, lists.lengths):
+        at_least = min_shared if is_whole else 1
+        if len(members) < at_least:
+            continue
+        others, other_sizes, shared = lists.common_items(members, at_least)
+        kept = np.flatnonzero(others != item)
+        if is_whole:
+            jaccard = shared[kept] / (size + other_sizes[kept] - shared[kept])
+            kept = kept[_best(jaccard, others[kept], neighbours)]
+        found.append(np.stack(np.broadcast_arrays(item, size, others[kept], other_sizes[kept], shared[kept])))
+    return pa.table(list(np.hstack(found)), names=COLUMNS)
+
+
+def _sought_items(tile: pa.Table, lengths: np.ndarray) -> Iterator[tuple[int, int, bool, np.ndarray]]:
+    """Each item's id and size, whether it is whole, and the rows of its members by the `lengths` of their lists."""
+    sought = tile["sought"].combine_chunks()
+    members = sought.value_parent_indices().to_numpy()
+    items, sizes, whole = (field.to_numpy(zero_copy_only=False) for field in sought.flatten().flatten())
+    in_order = np.lexsort((lengths[members], items))
+    for entries in np.split(in_order, np.flatnonzero(np.diff(items[in_order])) + 1):
+        yield items[entries[0]], sizes[entries[0]], whole[entries[0]], members[entries]
+
+
+def _best(scores: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
+    """The places of the `n` highest scores; ties go to the smaller id."""
+    if len(scores) <= n:
+        return np.arange(len(scores))
+    contenders = np.flatnonzero(scores >= np.partition(scores, -n)[-n])
+    return contenders[np.lexsort((ids[contenders], -scores[contenders]))[:n]]

@@ -41,9 +41,9 @@ def quarantine(lake: Lake) -> DataFrame:
     """
     feeds, writes = watch_sources(lake), []
     for feed, rows in feeds.items():
-        judged, passes = rows.withColumn("reasons", violations(rows)), F.col("reasons") == ""
-        writes.append(partial(lake.table("validated", feed).overwrite, judged.where(passes).drop("reasons")))
-        writes.append(partial(lake.table("quarantine", feed).overwrite, judged.where(~passes)))
+        checked, passes = rows.withColumn("reasons", violations(rows)), F.col("reasons") == ""
+        writes.append(partial(lake.table("validated", feed).overwrite, checked.where(passes).drop("reasons")))
+        writes.append(partial(lake.table("quarantine", feed).overwrite, checked.where(~passes)))
     together(lake.spark, *writes)
 
     shown = ("session_id", "user_id", "movie_id", F.col("watch_date").cast("string"), "reasons")

@@ -25,7 +25,7 @@ cells AS (
     SELECT 'watch_history', column_name, cell
     FROM watch_history UNPIVOT INCLUDE NULLS (cell FOR column_name IN (* EXCLUDE (session_id, user_id, movie_id)))
 ),
-judged AS (
+checked AS (
     SELECT *, CASE target_type
         WHEN 'int' THEN @read_int(cell) IS NOT NULL
         WHEN 'float' THEN @read_fractional(cell, FLOAT) IS NOT NULL
@@ -44,5 +44,5 @@ SELECT
     count(is_cell) FILTER (coalesce(cell, '') = '') AS missing_rows,
     count(is_cell) FILTER (cell <> '' AND NOT readable) AS unreadable_rows,
     count(is_cell) FILTER (readable) AS readable_rows
-FROM judged
+FROM checked
 GROUP BY ALL

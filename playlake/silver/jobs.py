@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,6 +107,26 @@ def build_silver(lake: Lake, run_date: date, files: int | None = None, rescan: b
     )
 
 
+def silver_summary(lake: Lake) -> DataFrame:
+    """The rows of each table in bronze and in silver, and how many cleaning has removed."""
+    stored = {
+        entity.name: ([lake.table("bronze", entity.name).read()], lake.table("silver", entity.name).read())
+        for entity in (MOVIES, USERS)
+    }
+    stored[SESSIONS.name] = (list(watch_sources(lake).values()), lake.sessions.read())
+    counts = []
+    for name, (sources, cleaned) in stored.items():
+        counts += [source.agg(F.lit(name), F.count("*"), F.lit(0)) for source in sources]
+        counts.append(cleaned.agg(F.lit(name), F.lit(0), F.count("*")))
+    return (
+        reduce(DataFrame.union, counts)
+        .toDF("table_name", "bronze", "silver")
+        .groupBy("table_name")
+        .agg(F.sum("bronze").alias("bronze_rows"), F.sum("silver").alias("silver_rows"))
+        .withColumn("rows_removed", F.col("bronze_rows") - F.col("silver_rows"))
+    )
+
+
 def _taken_in(lake: Lake) -> Cursor:
     """How far silver has read each feed. It lies inside the table, so that it cannot outlive it."""
     return Cursor(lake.spark, f"{lake.sessions.path}/_taken_in.json")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,14 @@ from playlake.lake import STREAM
 from playlake.schemas import MOVIES, SESSION, SESSIONS, USERS
 from playlake.silver.cleaning import align_sources
 from playlake.silver.history import record_accounts
-from playlake.silver.jobs import add_new_sessions, build_silver, rebuild_table, recompute_dates, watch_sources
+from playlake.silver.jobs import (
+    add_new_sessions,
+    build_silver,
+    rebuild_table,
+    recompute_dates,
+    silver_summary,
+    watch_sources,
+)
 from playlake.silver.maintenance import detach_users
 from playlake.silver.merging import snapshot_changes, upsert_accounts, upsert_sessions
 
@@ -72,25 +78,7 @@ def silver_job(
     lake = Export(spark, folder).lake(root, MOVIES.name, USERS.name, SESSIONS.name, STREAM)
     for _ in range(runs):
         build_silver(lake, run_date)
-
-    def tagged(name: str, layer: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), F.count("*").alias("rows"))
-
-    counts = [
-        *[
-            tagged(entity.name, layer, lake.table(layer, entity.name).read())
-            for entity in (MOVIES, USERS)
-            for layer in ("bronze", "silver")
-        ],
-        *[tagged(SESSIONS.name, "bronze", rows) for rows in watch_sources(lake).values()],
-        tagged(SESSIONS.name, "silver", lake.sessions.read()),
-    ]
-    bronze, silver = (F.sum(F.when(F.col("layer") == layer, F.col("rows"))) for layer in ("bronze", "silver"))
-    return (
-        reduce(DataFrame.unionByName, counts)
-        .groupBy("table_name")
-        .agg(bronze.alias("bronze_rows"), silver.alias("silver_rows"), (bronze - silver).alias("rows_removed"))
-    )
+    return silver_summary(lake)
 
 
 def read_date_range(

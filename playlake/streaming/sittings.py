@@ -50,7 +50,7 @@ def track_sittings(reports: DataFrame, lake: Lake) -> DataStreamWriter:
 def apply_plays(lake: Lake, plays: DataFrame) -> None:
     """Merge new plays into the stored sittings. Safe to repeat, as a play that is logged twice counts once."""
     log = lake.dated_table("state", "sitting_plays", {**_PLAY, "day": "date"}, "day")
-    earlier, dated = log.read(), plays.withColumn("day", utc_date(F.col("start")))
+    earlier, dated = log.read(), plays.distinct().withColumn("day", utc_date(F.col("start")))
     together(lake.spark, lambda: log.append(dated), lambda: _merge(plays, earlier, stored_sittings(lake)))
 
 

@@ -51,8 +51,8 @@ def test_runs_build_the_marts_and_neither_upkeep_nor_reruns_change_them(standing
     assert_as_stated(mart_summary(lake), export, "gold", "gold_job")
     assert_as_stated(lake.sessions.read(), export, "silver", "clean_watch_history")
     assert lake.warehouse.read("session_details").count() == lake.sessions.read().count()
-    judged = sum(lake.table(layer, "batch").read().count() for layer in ("validated", "quarantine"))
-    assert judged == lake.table("bronze", "watch_history").read().count()
+    checked = sum(lake.table(layer, "batch").read().count() for layer in ("validated", "quarantine"))
+    assert checked == lake.table("bronze", "watch_history").read().count()
 
 
 def test_every_report_is_published_from_the_stored_tables(spark, standing):

@@ -83,8 +83,8 @@ def test_only_one_whole_json_object_is_a_payload(spark):
     valid = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
     invalid = [None, "", "ping", "[]", '"{}"', "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
     texts = spark.createDataFrame([(text,) for text in valid + invalid], "text string")
-    judged = texts.withColumn("valid", landing.is_json_object(F.col("text")))
-    assert by_key(judged, "text", "valid") == {text: text in valid for text in valid + invalid}
+    checked = texts.withColumn("valid", landing.is_json_object(F.col("text")))
+    assert by_key(checked, "text", "valid") == {text: text in valid for text in valid + invalid}
 
 
 def test_a_message_lands_once_however_late_it_is_redelivered(lake, every_batch_twice):
