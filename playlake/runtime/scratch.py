@@ -6,9 +6,9 @@ Writing a result there cuts its lineage and lets several steps read it, and it o
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from uuid import uuid4
 
@@ -18,6 +18,8 @@ from playlake.runtime.files import locate
 
 _scope: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_scope", default=None)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -67,3 +69,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scope.reset(outer)
         system, location = locate(spark, folder)
         system.delete(location, True)
+
+
+def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run a computation of many stored steps, and keep nothing of it but its stored result.
+
+    A stored step is never computed again, so Spark may release its shuffle files as soon as it ends.
+    """
+    outside, earlier = copy_context(), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope(spark):
+            return outside.run(store, steps())
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)

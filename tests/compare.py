@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame
 import playlake
 from playlake.sql import statement
 
-STATED = sorted((path.parts[-3], path.stem) for path in Path(playlake.__file__).parent.glob("*/sql/*.sql"))
-"""The package and name of every query that has a SQL statement."""
+LAKE_PACKAGES = ("analytics", "bronze", "gold", "models", "plans", "quality", "silver", "streaming")
+
+STATED = sorted(
+    (package, path.stem)
+    for package in LAKE_PACKAGES
+    for path in Path(playlake.__file__).parent.glob(f"{package}/sql/*.sql")
+)
+"""The package and name of every query on the viewing data that has a SQL statement."""
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

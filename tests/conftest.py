@@ -51,6 +51,8 @@ def either_join(request: pytest.FixtureRequest, configure: Callable[[str, str],
 @pytest.fixture(scope="session")
 def samples() -> str:
     """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
