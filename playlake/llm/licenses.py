@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlake.llm.alignment import common_lengths
+from playlake.llm.alignment import best_alignment
 from playlake.llm.documents import one_per_id, texts_of
 from playlake.llm.license_templates import TEMPLATES, Template
 from playlake.runtime.scratch import store
@@ -45,9 +45,11 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     votes = store(_votes(texts_of(one_per_id(documents)), places, gram_lengths))
 
     spans = _merged_diagonals(votes.where(F.col("template").isNotNull()))
-    verified = spans.withColumn("similarity", _similarity(wordings)).where(F.col("similarity") >= F.col("needed"))
-    match = F.struct("first_word", "last_word", "template", "label", "similarity")
-    matches = verified.groupBy("doc_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    start, best = F.col("start"), F.col("best")
+    ends = [(start + best["first"]).alias("first_word"), (start + best["end"] - 1).alias("last_word")]
+    match = F.when(best.similarity >= F.col("needed"), F.struct(*ends, "template", "label", "best.similarity"))
+    aligned = spans.withColumn("best", _alignment(wordings))
+    matches = aligned.groupBy("doc_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     scanned = votes.select("doc_id", "n_words").distinct()
     return scanned.join(matches, "doc_id", "left").withColumn("matches", F.coalesce("matches", F.array()))
 
@@ -135,21 +137,21 @@ def _merged_diagonals(votes: DataFrame) -> DataFrame:
     words, offset, diagonal = F.split("strongest.context", " "), F.col("strongest.context_start"), F.col("diagonal")
     start = F.greatest(F.least("start", diagonal), offset)
     end = F.least(F.greatest("end", diagonal + F.col("length")), offset + F.size(words))
-    return possible.select(
-        "doc_id",
-        "template",
-        "label",
-        "needed",
-        start.cast("bigint").alias("first_word"),
-        (end - 1).cast("bigint").alias("last_word"),
-        F.slice(words, start - offset + 1, end - start).alias("span"),
-    )
+    span = F.slice(words, start - offset + 1, end - start)
+    return possible.select("doc_id", "template", "label", "needed", start.alias("start"), span.alias("span"))
+
+
+def _alignment(wordings: Sequence[list[str]]) -> Column:
+    """The part of `span` that matches the template best, from its `first` word up to its `end`, and how well."""
 
+    @F.arrow_udf("first bigint, end bigint, similarity double")
+    def aligned(templates: pa.Array, spans: pa.Array) -> pa.Array:
+        def compared(wording: list[str], span: list[str]) -> dict:
+            common, first, end = best_alignment(wording, span, len(span))
+            return {"first": first, "end": end, "similarity": common / max(len(wording), end - first)}
 
-def _similarity(wordings: Sequence[list[str]]) -> Column:
-    @F.arrow_udf("double")
-    def compared(templates: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip((wordings[number] for number in templates.to_pylist()), spans.to_pylist())
-        return pa.array([common_lengths(a, b)[-1] / max(len(a), len(b)) for a, b in pairs], pa.float64())
+        fields = pa.struct({"first": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
+        wanted = (wordings[number] for number in templates.to_pylist())
+        return pa.array(map(compared, wanted, spans.to_pylist()), fields)
 
-    return compared("template", "span")
+    return aligned("template", "span")
