@@ -1,12 +1,13 @@
 """Forecasting the daily sessions of each country.
 
-Small countries have too few sessions to show their own weekly rhythm, so the rhythm and the level are
-learned from all countries together and then shared out. Both are medians, which outages and spikes do not
-move.
+Small countries have too few sessions to show their own weekly rhythm, so the rhythm and the level are learned from
+all countries together and then shared out. All earlier days count, the more the later they are. Rhythm and level
+are means of values that are held close to their median, so outages and spikes hardly move them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
@@ -16,13 +17,18 @@ from pyspark.sql import functions as F
 from playlake.functions.clock import date_literal
 from playlake.runtime.scratch import store
 
-RHYTHM_WEEKS = 8
-LEVEL_WEEKS = 2
-SHARE_DAYS = 28
+# The weeks after which a day counts half as much for the weekly rhythm, the level and the shares of the countries.
+RHYTHM_HALF_LIFE, LEVEL_HALF_LIFE, SHARE_HALF_LIFE = 8, 1, 3
+
+# How far from their median values may lie, as a share of it, before they count as no farther.
+OUTLYING = 0.1
+
+# A country is forecast if it has had a session in so many days.
+ACTIVE_DAYS = 28
 
 
 def forecast_sessions(sessions: DataFrame, start: date, days: int = 14) -> DataFrame:
-    """A forecast for `days` days from `start`, for each country with a session in the `SHARE_DAYS` before.
+    """A forecast for `days` days from `start`, for each country with a session in the `ACTIVE_DAYS` before.
 
     `actual_sessions` is there to assess the forecast, which sees nothing from `start` on.
     """
@@ -31,30 +37,48 @@ def forecast_sessions(sessions: DataFrame, start: date, days: int = 14) -> DataF
         sessions.select(
             F.col("location_country").alias("country"), F.datediff("watch_date", date_literal(start)).alias("offset")
         )
-        .where(F.col("country").isNotNull() & offset.between(-7 * RHYTHM_WEEKS, days - 1))
+        .where(F.col("country").isNotNull() & (offset < days))
         .groupBy("country", "offset")
         .count()
     )
-    totals = dict(daily.where(offset < 0).groupBy("offset").sum("count").collect())
-    history = np.array([totals.get(day, 0) for day in range(-7 * RHYTHM_WEEKS, 0)], dtype=float)
-    # For each weekday, the sessions to expect for every session of the last `SHARE_DAYS`.
-    week = _typical_week(history.reshape(RHYTHM_WEEKS, 7)) / max(history[-SHARE_DAYS:].sum(), 1)
+    history = daily.where(offset < 0)
+    # The calendar bounds the number of days.
+    totals = dict(history.groupBy("offset").sum("count").collect())
+    all_weight = sum(count * 2 ** (day / 7 / SHARE_HALF_LIFE) for day, count in totals.items())
+    weight = F.sum(F.col("count") * F.pow(F.lit(2), offset / 7 / SHARE_HALF_LIFE))
+    countries = history.groupBy("country").agg(weight.alias("weight"), F.max(offset).alias("latest"))
 
-    recent = daily.where(offset.between(-SHARE_DAYS, -1)).groupBy("country").agg(F.sum("count").alias("recent"))
-    ahead = recent.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    active = countries.where(F.col("latest") >= -ACTIVE_DAYS)
+    ahead = active.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    expected = F.try_divide("weight", F.lit(all_weight)) * F.lit(_typical_week(totals).tolist())[offset % 7]
     return ahead.join(daily, ["country", "offset"], "left").select(
         "country",
         F.date_add(date_literal(start), offset).alias("day"),
         F.coalesce("count", F.lit(0)).alias("actual_sessions"),
-        (F.col("recent") * F.lit(week.tolist())[offset % 7]).alias("forecast_sessions"),
+        F.round(expected, 6).alias("forecast_sessions"),
     )
 
 
-def _typical_week(weeks: np.ndarray) -> np.ndarray:
-    """The sessions to expect on each weekday, from one row of seven days for each past week."""
-    busy = weeks[np.median(weeks, axis=1) > 0]
-    if len(busy) < LEVEL_WEEKS:
-        return weeks[-SHARE_DAYS // 7 :].mean(axis=0)
-    rhythm = np.median(busy / np.median(busy, axis=1, keepdims=True), axis=0)
-    open_days = rhythm > 0
-    return rhythm * np.median(busy[-LEVEL_WEEKS:, open_days] / rhythm[open_days])
+def _typical_week(totals: Mapping[int, int]) -> np.ndarray:
+    """The sessions to expect on each of the next seven days, from those of earlier days by their negative offset."""
+    numbers = np.array(sorted({-1, *(day // 7 for day in totals)}))
+    weeks = np.array([[totals.get(7 * number + weekday, 0) for weekday in range(7)] for number in numbers], float)
+    is_busy = np.median(weeks, axis=1) > 0
+    if is_busy.sum() < 2:
+        return np.average(weeks, axis=0, weights=_weights(numbers, SHARE_HALF_LIFE))
+
+    numbers, weeks = numbers[is_busy], weeks[is_busy]
+    shapes = weeks / np.median(weeks, axis=1, keepdims=True)
+    rhythm = np.array([_robust_mean(shares, _weights(numbers, RHYTHM_HALF_LIFE)) for shares in shapes.T])
+    levels = weeks[:, rhythm > 0] / rhythm[rhythm > 0]
+    return rhythm * _robust_mean(levels.ravel(), _weights(numbers, LEVEL_HALF_LIFE).repeat(levels.shape[1]))
+
+
+def _weights(week_numbers: np.ndarray, half_life: float) -> np.ndarray:
+    return 2 ** ((week_numbers - week_numbers.max()) / half_life)
+
+
+def _robust_mean(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    median = values[order[np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2, side="right")]]
+    return np.average(values.clip((1 - OUTLYING) * median, (1 + OUTLYING) * median), weights=weights)

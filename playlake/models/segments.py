@@ -5,18 +5,17 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlake.analytics.audience import genre_views
 from playlake.operators.joins import look_up
+from playlake.operators.ordered import with_total_before
 from playlake.runtime.parallel import together
 from playlake.runtime.scratch import store
 
-# Genres are free text, so there may be any number. The greatest get an axis each and the rest share one.
-GENRE_AXES = 24
-
 # K-means can settle on poor centres; the best of a few starts is kept.
 STARTS = 3
 
@@ -49,16 +48,23 @@ def taste_segments(sessions: DataFrame, titles: DataFrame, segments: int = 8) ->
 
 
 def _cluster(shares: DataFrame, segments: int) -> DataFrame:
-    by_size = shares.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    axes = [row.genre for row in by_size.take(GENRE_AXES)]
-    if len(axes) < 2:
+    """Genres are free text, so there may be any number. Each has an axis, and a profile lists only its own."""
+    genres = shares.select("genre", F.lit(1).alias("one")).distinct()
+    axes = store(with_total_before(genres, ["genre"], "one", "axis"))
+    if (size := axes.count()) < 2:
         return shares.select("user_id", F.lit(0).alias("segment"))
-    genre = F.col("genre")
-    on_axes = [*(genre == name for name in axes), ~genre.isin(axes)]
-    profile = F.array(*[F.sum(F.when(on_axis, F.col("share")).otherwise(0.0)) for on_axis in on_axes])
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    profile = _sparse_vector(size, entries["axis"], entries["share"]).alias("features")
     # Sorted, so that the seeded starts draw the same viewers on every run.
-    profiles = store(shares.groupBy("user_id").agg(profile.alias("profile")).sortWithinPartitions("user_id"))
-    points = profiles.select("user_id", array_to_vector("profile").alias("features"))
-    starts = [KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment") for seed in range(STARTS)]
+    points = store(look_up(shares, axes, "genre").groupBy("user_id").agg(profile).sortWithinPartitions("user_id"))
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than segments.
+    starts = [KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="segment") for seed in range(STARTS)]
     models = together(shares.sparkSession, *[partial(start.fit, points) for start in starts])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).select("user_id", "segment")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds one, but it reads one from JSON without leaving the JVM."""
+    fields = [F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")]
+    written = F.to_json(F.struct(F.struct(*fields).alias("vector")))
+    return F.from_json(written, T.StructType().add("vector", VectorUDT()))["vector"]

@@ -1,6 +1,6 @@
 """Scoring accounts for use beyond one household.
 
-There are no labels to learn from, so the score weighs evidence by how hard it is to explain with a single
+The score needs no labels: it weighs evidence by how hard it is to explain with a single
 household. Plays in two countries at the same moment count most. Two countries on the same days and in week
 after week count more than a trip, which has one switch out and one back. Many devices and parallel plays
 in one country count little, because families have both.
@@ -8,16 +8,13 @@ in one country count little, because families have both.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.clock import MINUTE, MINUTES_PER_DAY, period_number
+from playlake.functions.clock import DAY, MINUTE, MINUTES_PER_DAY
 from playlake.functions.text import folded
 from playlake.runtime.scratch import store
 
-# Plays are compared at instants this many minutes apart.
-TICK_MINUTES = 5
-
 # What one household explains: the weeks and days of switching on a trip, and its number of device types.
 TRIP_SWITCHES = 2
 HOUSEHOLD_DEVICES = 5
@@ -91,17 +88,35 @@ def _split_periods(usage: DataFrame) -> DataFrame:
 
 
 def _parallel_plays(stream_sessions: DataFrame) -> DataFrame:
-    """About how long each user had several plays running, counted at ticks so that plays are never paired up."""
-    length, start = F.col("watch_duration_minutes"), period_number(F.col("started_at"), MINUTE)
-    first, last = F.floor(start / TICK_MINUTES) + 1, F.floor((start + length) / TICK_MINUTES)
-    running = (
-        stream_sessions.where(F.col("user_id").isNotNull() & length.between(1, MINUTES_PER_DAY) & (first <= last))
-        .withColumn("country", _code("location_country"))
-        .withColumn("tick", F.explode(F.sequence(first, last)))
-        .groupBy("user_id", "tick")
-        .agg(F.count("*").alias("plays"), (F.min("country") != F.max("country")).alias("apart"))
+    """Exactly how many minutes each user had several plays running, and for how many in several countries.
+
+    Plays are never paired up. Each adds one where it starts and takes one away where it ends, starting afresh at
+    midnight, and those changes are swept for each user and day: first within each country, then across them.
+    """
+    length, start = F.col("watch_duration_minutes"), F.unix_micros("started_at")
+    timed = stream_sessions.dropna(subset=["user_id", "started_at"]).where(length.between(1, MINUTES_PER_DAY))
+    end, midnight, day = start + length.cast("bigint") * MINUTE, F.col("midnight"), F.lit(DAY)
+    ends = F.stack(F.lit(2), F.greatest(start, midnight), F.lit(1), F.least(end, midnight + day), F.lit(-1))
+    changes = (
+        timed.withColumn("midnight", F.explode(F.sequence(start - F.pmod(start, day), end - 1, day)))
+        .select("user_id", midnight, _code("location_country").alias("country"), ends.alias("instant", "plays"))
+        .groupBy("user_id", midnight, "country", "instant")
+        .agg(F.sum("plays").alias("plays"))
+    )
+
+    in_country = F.sum("plays").over(Window.partitionBy("user_id", midnight, "country").orderBy("instant"))
+    comes_or_goes = (in_country > 0).cast("int") - (in_country > F.col("plays")).cast("int")
+    in_time = Window.partitionBy("user_id", midnight).orderBy("instant")
+    stretches = changes.withColumn("countries", F.when(F.col("country").isNotNull(), comes_or_goes)).select(
+        "user_id",
+        (F.lead("instant").over(in_time) - F.col("instant")).alias("length"),
+        *[F.sum(name).over(in_time).alias(name) for name in ("plays", "countries")],
     )
-    return running.groupBy("user_id").agg(
-        (TICK_MINUTES * F.count_if(F.col("plays") > 1)).alias("parallel_minutes"),
-        (TICK_MINUTES * F.count_if("apart")).alias("cross_country_minutes"),
+
+    def minutes_with_several(name: str) -> Column:
+        return F.sum(F.when(F.col(name) > 1, F.col("length"))) / MINUTE
+
+    return stretches.groupBy("user_id").agg(
+        minutes_with_several("plays").alias("parallel_minutes"),
+        minutes_with_several("countries").alias("cross_country_minutes"),
     )

@@ -19,6 +19,7 @@ from playlake.models.churn import churn_risk
 from playlake.models.forecast import forecast_sessions
 from playlake.models.queries import CUT_OFF
 from playlake.models.ratings import predict_ratings
+from playlake.models.segments import taste_segments
 from playlake.sql import expand
 from tests.awkward import write_export
 from tests.compare import connect
@@ -175,6 +176,43 @@ def test_two_households_score_above_a_family_and_a_traveller(spark, tmp_path):
     }
 
 
+def test_overlaps_are_exact_to_the_second_and_across_midnight(spark, tmp_path):
+    def plays(user, overlap, second_country):
+        first = datetime(2025, 2, 1, 23, 1)
+        starts = {"Norway ": first, second_country: first + timedelta(minutes=60) - overlap}
+        alike = {"user_id": user, "watch_duration_minutes": 60.0}
+        return [{**alike, "location_country": country, "started_at": start} for country, start in starts.items()]
+
+    minutes, second = timedelta(minutes=3), timedelta(seconds=1)
+    reports = [*plays(1, minutes, "Spain"), *plays(2, second, "Spain"), *plays(3, 0 * second, "Spain")]
+    reports = [{**row, "session_id": n} for n, row in enumerate([*reports, *plays(4, minutes, None)])]
+    folder = write_export(tmp_path, users=[{"user_id": user} for user in range(5)], **{STREAM: reports})
+    scored = {row.user_id: row for row in queries.detect_shared_accounts(spark, folder).collect()}
+    overlaps = {user: (row.parallel_minutes, row.cross_country_minutes) for user, row in scored.items()}
+    assert overlaps == {1: (3, 3), 2: (1 / 60, 1 / 60), 3: (0, 0), 4: (3, 0)}
+    assert scored[1].sharing_score > 0.5 and 0 < scored[2].sharing_score < 0.02
+
+
+def test_viewers_who_differ_only_in_the_rarest_of_many_genres_are_told_apart(spark):
+    plays = [(user, genre) for user in range(10) for genre in range(40)] + [(10, 40), (11, 41)]
+    sessions = spark.createDataFrame(plays, "user_id bigint, movie_id bigint").withColumn("session_id", F.lit(0))
+    titles = spark.range(42).selectExpr("id AS movie_id", "string(id) AS genre_primary")
+    found = taste_segments(sessions, titles).collect()
+    assert len({row.segment for row in found}) == 3
+    assert max(row.distance for row in found) < 1e-6
+
+
+def test_history_of_any_age_moves_the_forecast_and_junk_dates_do_not(spark):
+    def forecast(plays_by_age):
+        days = [(CUT_OFF - timedelta(days=age), "Norway") for age, plays in plays_by_age.items() for _ in range(plays)]
+        rows = forecast_sessions(spark.createDataFrame(days, ["watch_date", "location_country"]), CUT_OFF, days=7)
+        return [row.forecast_sessions for row in rows.orderBy("day").collect()]
+
+    recent = dict.fromkeys(range(1, 57), 20)
+    assert forecast(recent | {20_000: 50}) == [20] * 7
+    assert forecast(recent | {age: 20 if age % 7 else 30 for age in range(57, 106)})[0] > 20.3
+
+
 @pytest.mark.parametrize(
     "query",
     [
