@@ -1,95 +1,99 @@
 """For each set, the sets that overlap most with it: exact nearest neighbours by Jaccard similarity.
 
-The overlaps are the product of the sparse item-by-member matrix with its transpose. A self-join on the
-member would turn every pair of a member's items into a row. Instead the product is cut into tiles:
-
-* the items whose neighbours are sought are hashed into bundles, and an item with more members than a
-  bundle should hold is split over several by member;
-* the possible neighbours are hashed into blocks, which bounds the list of items kept for one member.
-
-Spark sends each tile (bundle, block) the lists that it needs. A task counts one item's overlaps at a time
-and returns only the best; for a split item it returns partial counts, which Spark adds up. No member or
-item is left out, however many rows it has.
+Each member's items are cut into blocks of bounded length, and every two of its blocks make a tile. Tiles are dealt
+over all tasks, which count their pairs before the shuffle. No member or item is left out; only these exact bounds
+spare work:
+
+* A neighbour shares `min_shared` members, so it is met without the item's `min_shared - 1` busiest members. Those
+  pair nothing up, and are only looked up for the neighbours that they could still lift among the best. So a member
+  who has every item costs as much as its rows, not as their square.
+* A similarity is at most the ratio of the two sizes. So items of like size are compared first, and an item then
+  meets those of unlike size only as far as they could beat the neighbours that it has.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.operators import overlap_tile
-from playlake.operators.joins import prepare_look_up
+from playlake.operators.joins import look_up
 from playlake.operators.ranking import top_per_group
 from playlake.runtime.scratch import store
-from playlake.runtime.sizing import fixed_width_bytes, shuffle_partitions
-
-ITEMS_PER_BLOCK = 250_000
-ENTRIES_PER_TILE = 4_000_000
+from playlake.runtime.sizing import shuffle_partitions
 
-_COUNTS = ", ".join(f"{name} bigint" for name in overlap_tile.COLUMNS)
+ITEMS_PER_BLOCK = 1000
 
-# The tile's code travels to the executors by value, so they need not have this package installed.
-cloudpickle.register_pickle_by_value(overlap_tile)
+# Two sizes are alike if the smaller is at least this share of the greater.
+LIKE_SIZE = 0.1
 
 
 def most_overlapping(
-    memberships: DataFrame,
-    neighbours: int,
-    min_shared: int,
-    items_per_block: int = ITEMS_PER_BLOCK,
-    entries_per_tile: int = ENTRIES_PER_TILE,
+    memberships: DataFrame, neighbours: int, min_shared: int, items_per_block: int = ITEMS_PER_BLOCK
 ) -> DataFrame:
     """Rows (item, position, other, shared, jaccard) from bigint `memberships` (item, member).
 
     Neighbours share at least `min_shared` members and rank by Jaccard similarity, then by smaller id.
     """
-    spark = memberships.sparkSession
     distinct = store(memberships.select("item", "member").dropna().distinct())
-    sizes = store(distinct.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared))
-    items, entries = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(1))).first()
-    sized = prepare_look_up(distinct, "item", fixed_width_bytes(items, columns=2))(sizes).repartition("member")
-
-    # k distinct list lengths take k * (k + 1) / 2 rows at least, so this histogram stays short.
-    lengths = distinct.groupBy("member").agg(F.count("*").alias("length")).groupBy("length").count().collect()
-    blocks = max(1, math.ceil(items / items_per_block))
-    bundles = _bundle_count(lengths, blocks * entries_per_tile, spark.sparkContext.defaultParallelism)
-    tasks = min(bundles * blocks, 4 * shuffle_partitions(spark))
-
-    parts = F.ceil(F.col("size") / math.ceil(entries / bundles))
-    bundle = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("member"), parts)), F.lit(bundles))
-    sought = sized.groupBy("member", bundle.alias("bundle")).agg(
-        F.collect_list(F.struct("item", "size", (parts == 1).alias("whole"))).alias("sought")
-    )
-    lists = (
-        sized.groupBy("member", F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("item", "size"))).alias("list"))
-        .select("member", "block", F.col("list.item").alias("others"), F.col("list.size").alias("other_sizes"))
-    )
-    counts = (
-        sought.join(lists.hint("merge"), "member")
-        .drop("member")
-        .withColumn("task", ((F.col("bundle") * blocks + F.col("block")) % tasks).cast("int"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "bundle", "block")
-        .applyInArrow(lambda tile: overlap_tile.count_tile(tile, neighbours, min_shared), _COUNTS)
+    listed = store(look_up(distinct, distinct.groupBy("member").agg(F.count("*").alias("length")), "member"))
+    skipped = store(top_per_group(listed, ["item"], [F.desc("length"), F.asc("member")], min_shared - 1))
+    sizes = distinct.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    items = sizes.join(skipped.groupBy("item").agg(F.collect_list("member").alias("skipped")), "item", "left")
+
+    def best(pairs: DataFrame) -> DataFrame:
+        ranked = top_per_group(pairs, ["item"], [F.desc("jaccard"), F.asc("other")], neighbours)
+        return ranked.select("item", "position", "other", "shared", "jaccard")
+
+    def search(floored: DataFrame, is_wanted: Column) -> DataFrame:
+        counted = _counted_pairs(look_up(listed, floored, "item"), is_wanted, items_per_block)
+        return best(_completed(_contenders(counted, neighbours, min_shared), skipped, distinct, min_shared))
+
+    ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
+    alike = store(search(items.withColumn("floor", F.lit(0.0)), ratio >= LIKE_SIZE))
+    floors = alike.where(F.col("position") == neighbours).select("item", F.col("jaccard").alias("floor"))
+    floored = items.join(floors, "item", "left").fillna({"floor": 0.0})
+    return best(alike.union(search(floored, (ratio < LIKE_SIZE) & (ratio >= F.col("floor")))))
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
+
+
+def _counted_pairs(rows: DataFrame, is_wanted: Column, items_per_block: int) -> DataFrame:
+    """For the wanted pairs, how many members they have `met` in, not counting those that the item has skipped."""
+    blocks = F.ceil(F.col("length") / items_per_block)
+    is_walked = ~F.coalesce(F.array_contains("skipped", F.col("member")), F.lit(False))
+    lists = rows.groupBy("member", "length", F.pmod(F.xxhash64("item"), blocks).alias("block")).agg(
+        F.collect_list(F.when(is_walked, F.struct("item", "size", "floor"))).alias("sought"),
+        F.collect_list(F.struct(F.col("item").alias("other"), F.col("size").alias("other_size"))).alias("others"),
     )
-    scored = (
-        counts.groupBy("item", "size", "other", "other_size")
-        .agg(F.sum("shared").alias("shared"))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    sought = lists.where(F.size("sought") > 0).select("member", "sought", every_block)
+    # Tiles are far smaller than their pairs, so Spark must not merge their tasks by size.
+    dealt = sought.repartition(shuffle_partitions(rows.sparkSession), "member", "block")
+    tiles = dealt.join(lists.select("member", "block", "others").hint("merge"), ["member", "block"])
+    pairs = tiles.select(F.inline("sought"), "others").select("item", "size", "floor", F.inline("others"))
+    wanted = pairs.where(is_wanted & (F.col("item") != F.col("other")))
+    return wanted.groupBy(*pairs.columns).agg(F.count("*").alias("met"))
+
+
+def _contenders(counted: DataFrame, neighbours: int, min_shared: int) -> DataFrame:
+    """The pairs that would be among their item's best if all its skipped members were shared too."""
+    least = F.when(F.col("met") >= min_shared, _jaccard(F.col("met")))
+    most = _jaccard(F.least(F.col("met") + min_shared - 1, F.col("other_size")))
+    by_least = Window.partitionBy("item").orderBy(least.desc())
+    to_beat = F.nth_value(least, neighbours).over(by_least.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return counted.withColumn("to_beat", to_beat).where(most >= F.greatest("to_beat", "floor"))
+
+
+def _completed(contenders: DataFrame, skipped: DataFrame, memberships: DataFrame, min_shared: int) -> DataFrame:
+    """The exact `shared` and `jaccard` of those contenders that share enough."""
+    theirs = memberships.select(F.col("item").alias("other"), "member", F.lit(True).alias("is_shared"))
+    return (
+        contenders.join(skipped.select("item", "member"), "item", "left")
+        .join(theirs, ["other", "member"], "left")
+        .groupBy("item", "size", "other", "other_size", "met")
+        .agg((F.col("met") + F.count("is_shared")).alias("shared"))
         .where(F.col("shared") >= min_shared)
-        .withColumn("jaccard", F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared")))
+        .withColumn("jaccard", _jaccard(F.col("shared")))
     )
-    best = top_per_group(scored, ["item"], [F.desc("jaccard"), F.asc("other")], neighbours)
-    return best.select("item", "position", "other", "shared", "jaccard")
-
-
-def _bundle_count(lengths: Sequence[tuple[int, int]], entries_per_bundle: int, at_least: int) -> int:
-    """Enough bundles for each to fit, given that a list goes once to every bundle that holds one of its items."""
-    bundles = at_least
-    while sum(members * length * min(length, bundles) for length, members in lengths) > bundles * entries_per_bundle:
-        bundles *= 2
-    return bundles
