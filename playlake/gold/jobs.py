@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.gold import marts, wide
-from playlake.gold.totals import update_totals
+from playlake.gold.totals import all_time_totals
 from playlake.lake import Lake
 from playlake.runtime.parallel import together
 from playlake.runtime.scratch import scratch_scope
@@ -50,8 +50,7 @@ def publish(lake: Lake, **tables: DataFrame) -> None:
 
 def build_gold(lake: Lake, rebuild: bool = False) -> None:
     """Replace all marts. Only the sessions that are new since the last run are read, unless `rebuild` is set."""
-    silver = register_silver_views(lake)
-    totals, titles = update_totals(lake, silver[SESSIONS.name], rebuild), silver[MOVIES.name]
+    titles, totals = register_silver_views(lake)[MOVIES.name], all_time_totals(lake, rebuild)
     publish(
         lake,
         user_engagement=marts.user_engagement(totals.per_user),
@@ -78,6 +77,12 @@ def build_wide_tables(lake: Lake) -> None:
             lake.warehouse.register_dated(name, wide.store_by_date(lake, name, rows))
 
 
+def published_days(lake: Lake) -> list[DataFrame]:
+    """What the two daily marts say of each `watch_date`: `sessions`, and `dau` with `total_watch_minutes`."""
+    read = lake.warehouse.read
+    return [read("peak_hours").select("watch_date", "sessions"), read("daily_active_users")]
+
+
 def mart_summary(lake: Lake) -> DataFrame:
     """The rows and minutes in each published mart, to check a run at a glance."""
 

@@ -18,38 +18,28 @@ from playlake.sources.tables import Table
 
 DAILY_MARTS = {"daily_active_users": marts.daily_active_users, "peak_hours": marts.peak_hours}
 
+RUNNING_ENGAGEMENT = "user_engagement_running"
+
 ENGAGEMENT_COLUMNS = ("user_id", "sessions", "total_watch_minutes", "avg_session_minutes", "last_watch_date")
 
 
-def add_engagement(mart: Table, per_user: DataFrame, batch: int) -> DataFrame:
-    """The stored mart with further `marts.user_totals` added. Those may be negative, to take sessions back.
+def refresh_engagement(lake: Lake, new_sessions: DataFrame, batch: int) -> Table:
+    """Fold sessions that it has not seen into the running engagement mart, publish it, and return that table.
 
-    Beyond the mart's columns it keeps `timed_sessions`, without which a mean cannot be carried on, and the
+    Batches are numbered in rising order. One whose number the mart has reached is skipped, so a retry counts nothing
+    twice. Beyond the mart's columns it keeps `timed_sessions`, without which a mean cannot be carried on, and the
     number of the last `batch`, which is thus saved in the same write as its effect.
     """
+    mart, per_user = lake.warehouse.table(RUNNING_ENGAGEMENT), marts.user_totals(new_sessions)
     totals = per_user.withColumn("new_sessions", F.col("sessions"))
     if mart.exists():
-        totals = add_up(totals, mart.read().select(*per_user.columns, F.lit(0).alias("new_sessions")))
-    minutes = F.when(F.col("timed_sessions") > 0, F.col("total_watch_minutes"))
-    remaining = totals.where(F.col("sessions") > 0).withColumn("total_watch_minutes", minutes)
-    numbered = remaining.withColumn("batch", F.lit(batch).cast("bigint"))
-    return marts.user_engagement(numbered, "new_sessions", "timed_sessions", "batch")
-
-
-def has_batch(mart: Table, batch: int) -> bool:
-    """Whether the stored mart already includes the batch with this number."""
-    return mart.exists() and not mart.read().where(F.col("batch") >= batch).isEmpty()
-
-
-def refresh_engagement(lake: Lake, new_sessions: DataFrame, batch: int) -> Table:
-    """Fold sessions that it has not seen into the running engagement mart, and return that table.
-
-    Batches are numbered in rising order. One whose number the mart has reached is skipped, so a retry
-    counts nothing twice.
-    """
-    mart = lake.table("gold", "user_engagement_running")
-    if not has_batch(mart, batch):
-        mart.overwrite(add_engagement(mart, marts.user_totals(new_sessions), batch))
+        stored = mart.read()
+        if not stored.where(F.col("batch") >= batch).isEmpty():
+            return mart
+        totals = add_up(totals.union(stored.select(*per_user.columns, F.lit(0))))
+    numbered = totals.withColumn("batch", F.lit(batch).cast("bigint"))
+    rows = marts.user_engagement(numbered, "new_sessions", "timed_sessions", "batch")
+    lake.warehouse.publish(RUNNING_ENGAGEMENT, rows)
     return mart
 
 

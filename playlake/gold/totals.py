@@ -1,17 +1,14 @@
 """The stored totals from which all marts are served, so that a run reads only the sessions that are new.
 
-Silver normally grows by new files alone. Their sums are then added to the stored totals; distinct viewers do
-not add up, so those are counted again for the dates that have gained sessions. After any other change to
-silver, such as a merge, a repair or a compaction, the totals are built afresh.
-
-They are written to two folders in turn, and a cursor names the folder that counts together with the silver
-files that it covers. A run that stops halfway thus changes nothing, and no session is added twice.
+Silver normally grows by new files alone. Their sums are then added to the stored `Tiers`, which does not rewrite
+the earlier ones. Distinct viewers do not add up, so those are counted again for the dates that have gained sessions.
+After any other change to silver, such as a merge, a repair or a compaction, the totals are built afresh. The archive
+has totals of its own, so its sessions are read once, when they are archived.
 """
 
 from __future__ import annotations
 
 import logging
-from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,8 +17,11 @@ from pyspark.sql import functions as F
 from playlake.gold import marts
 from playlake.lake import Lake
 from playlake.operators.calendar import dates_in, on_dates
-from playlake.runtime.parallel import together
+from playlake.operators.dedup import greatest_row
 from playlake.sources.arrivals import arrivals_since
+from playlake.sources.cursor import Cursor
+from playlake.sources.tables import DatedTable
+from playlake.sources.tiers import Merge, Tiers
 
 log = logging.getLogger(__name__)
 
@@ -45,47 +45,55 @@ def totals_of(sessions: DataFrame) -> Totals:
     )
 
 
-def add_up(*totals: DataFrame) -> DataFrame:
-    """Combine one or more tables of totals by their first column. Counts and sums add up; dates take the latest."""
-    stacked = reduce(DataFrame.unionByName, totals)
-    (key, _), *measures = stacked.dtypes
+def add_up(totals: DataFrame) -> DataFrame:
+    """Combine totals that have the same first column. Counts and sums add up; dates take the latest."""
+    (key, _), *measures = totals.dtypes
     combined = [(F.max(name) if kind == "date" else F.sum(name)).alias(name) for name, kind in measures]
-    return stacked.groupBy(key).agg(*combined)
+    return totals.groupBy(key).agg(*combined)
+
+
+def _latest_counts(per_day: DataFrame) -> DataFrame:
+    """A date only gains sessions, so of its counts the greatest is the latest."""
+    return greatest_row(per_day, "watch_date", by=["sessions"])
+
 
+_MERGES: dict[str, Merge] = {"per_user": add_up, "per_title": add_up, "per_country": add_up, "per_day": _latest_counts}
 
-def update_totals(lake: Lake, sessions: DataFrame, rebuild: bool = False) -> Totals:
-    """Bring the stored totals up to the silver `sessions`, from nothing if `rebuild`, and return them."""
-    cursor = lake.cursor("totals")
-    saved = cursor.read()
-    arrived = arrivals_since(sessions, None if rebuild else saved.get("mark"))
-    totals, turn = totals_of(arrived.rows), saved.get("turn", 1)
-    if not arrived.whole:
-        stored = _read(lake, turn, like=totals)
-        if arrived.mark == saved["mark"]:
-            return stored
-        gained = on_dates(dates_in(arrived.rows))
-        totals = Totals(
-            per_user=add_up(stored.per_user, totals.per_user),
-            per_title=add_up(stored.per_title, totals.per_title),
-            per_country=add_up(stored.per_country, totals.per_country),
-            per_day=stored.per_day.where(~gained).unionByName(marts.day_totals(sessions.where(gained))),
-        )
 
-    turn = 1 - turn
-    _write(lake, turn, totals)
-    cursor.save(turn=turn, mark=arrived.mark)
-    log.info("totals %s", "built from all sessions" if arrived.whole else "advanced by the new sessions")
-    return _read(lake, turn, like=totals)
+def archiving(lake: Lake) -> Cursor:
+    """Holds the cut-off while sessions may be in both silver and the archive."""
+    return lake.cursor("archiving")
 
 
-def _with_paths(lake: Lake, turn: int, totals: Totals) -> list[tuple[DataFrame, str]]:
-    return [(rows, lake.path("state", f"totals_{turn}/{name}")) for name, rows in totals._asdict().items()]
+def archived_totals(lake: Lake, rebuild: bool = False) -> Totals:
+    """Bring the stored totals of the archive up to date, and return them."""
+    return _updated(lake.archive, lake.tiers("archived_totals"), rebuild)
 
 
-def _write(lake: Lake, turn: int, totals: Totals) -> None:
-    writes = [partial(rows.write.parquet, path, mode="overwrite") for rows, path in _with_paths(lake, turn, totals)]
-    together(lake.spark, *writes)
+def all_time_totals(lake: Lake, rebuild: bool = False) -> Totals:
+    """Bring the stored totals up to date, from nothing if `rebuild`, and return those of silver and archive as one."""
+    if archiving(lake).read():
+        raise RuntimeError("archiving has stopped halfway, so sessions would count twice; run it again first")
+    retained = _updated(lake.sessions, lake.tiers("totals"), rebuild)
+    if not lake.archive.exists():
+        return retained
+    stacked = Totals(*map(DataFrame.unionByName, retained, archived_totals(lake, rebuild)))
+    # Late sessions can reach silver after their date was archived. Only then are its viewers counted again.
+    split = dates_in(stacked.per_day.groupBy("watch_date").count().where(F.col("count") > 1))
+    recounted = marts.day_totals(lake.sessions.read_dates(split).union(lake.archive.read_dates(split)))
+    return Totals(*map(add_up, stacked[:-1]), per_day=stacked.per_day.where(~on_dates(split)).union(recounted))
 
 
-def _read(lake: Lake, turn: int, like: Totals) -> Totals:
-    return Totals(*[lake.spark.read.schema(rows.schema).parquet(path) for rows, path in _with_paths(lake, turn, like)])
+def _updated(table: DatedTable, tiers: Tiers, rebuild: bool) -> Totals:
+    arrived = arrivals_since(table, None if rebuild else tiers.notes().get("mark"))
+    sessions = table.read()
+    new = arrived.among(sessions)
+    totals = totals_of(new)
+    if arrived.whole:
+        tiers.replace(totals._asdict(), mark=arrived.mark)
+        log.info("totals built from all sessions")
+    elif arrived.anything:
+        recounted = marts.day_totals(sessions.where(on_dates(dates_in(new))))
+        tiers.add(totals._replace(per_day=recounted)._asdict(), _MERGES, mark=arrived.mark)
+        log.info("totals advanced by the new sessions")
+    return Totals(*[tiers.read(name, like, _MERGES[name]) for name, like in totals._asdict().items()])

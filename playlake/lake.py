@@ -8,9 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from playlake.schemas import SESSIONS, SILVER_SESSION, Schema
-from playlake.sources.catalog import Warehouse
+from playlake.sources.catalog import Catalog, Warehouse
 from playlake.sources.cursor import Cursor
 from playlake.sources.tables import DatedTable, Table
+from playlake.sources.tiers import Tiers
 
 STREAM = "watch_history_stream"
 """The bronze table into which play reports from the message stream are landed."""
@@ -18,13 +19,16 @@ STREAM = "watch_history_stream"
 MESSAGES = "watch_messages"
 """The raw table of messages that have not been landed yet."""
 
+MONTHLY_USERS = "users_monthly"
+"""The bronze table of stacked extracts of the users, each with its `extract_date`."""
+
 
 @dataclass(frozen=True)
 class Lake:
     """Tables at `<root>/<layer>/<name>` on any file system that Spark can reach.
 
-    `locations` puts a layer (`"gold"`) or a single table (`"bronze/users"`) somewhere else. Gold marts are
-    registered in `database`.
+    `locations` puts a layer (`"gold"`) or a single table (`"bronze/users"`) somewhere else. Gold and live
+    tables are registered in `database`, and the layer `"catalog"` keeps all names for later applications.
     """
 
     spark: SparkSession
@@ -52,12 +56,26 @@ class Lake:
         """The saved progress of the load with this name."""
         return Cursor(self.spark, self.path("state", f"{name}.json"))
 
+    def tiers(self, name: str) -> Tiers:
+        """Running state that grows by small additions."""
+        return Tiers(self.spark, self.path("state", name))
+
     @property
     def sessions(self) -> DatedTable:
         """The silver watch history: one row for each session, partitioned by `watch_date`."""
         return self.dated_table("silver", SESSIONS.name, SILVER_SESSION)
 
+    @property
+    def archive(self) -> DatedTable:
+        """The sessions that have left silver because of their age."""
+        return self.dated_table("archive", SESSIONS.name, SILVER_SESSION)
+
+    @property
+    def catalog(self) -> Catalog:
+        """The names of this lake's tables, which outlive the application."""
+        return Catalog(self.spark, self.layer("catalog"))
+
     @property
     def warehouse(self) -> Warehouse:
         """The gold tables that are registered in the catalog."""
-        return Warehouse(self.spark, self.layer("gold"), self.database)
+        return Warehouse(self.spark, self.layer("gold"), self.database, self.catalog)

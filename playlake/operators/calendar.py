@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,3 +34,9 @@ def for_every_day(per_day: DataFrame, first: date, last: date) -> DataFrame:
     numbers = per_day.sparkSession.range(0, (last - first).days + 1, numPartitions=1)
     days = numbers.select(F.date_add(date_literal(first), F.col("id").cast("int")).alias("day"))
     return days.join(per_day, "day", "left").fillna(0)
+
+
+def side_by_side(*per_date: DataFrame) -> DataFrame:
+    """Tables with one row for each `watch_date`, as one that has all their columns and dates, the null date too."""
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), per_date)
+    return stacked.groupBy("watch_date").agg(*[F.max(name).alias(name) for name in stacked.columns[1:]])

@@ -9,43 +9,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.text import quoted
 
+Key = str | Sequence[str]
+"""One column or several."""
 
-def greatest_row(rows: DataFrame, key: str, by: Sequence[str] = (), unless_in: DataFrame | None = None) -> DataFrame:
+
+def greatest_row(rows: DataFrame, key: Key, by: Sequence[str] = (), unless_in: DataFrame | None = None) -> DataFrame:
     """Keep each key's greatest row, comparing `by` first and then the other columns in order; null is least."""
     return _extreme_row(rows, key, by, unless_in, "max")
 
 
-def least_row(rows: DataFrame, key: str, by: Sequence[str] = (), unless_in: DataFrame | None = None) -> DataFrame:
+def least_row(rows: DataFrame, key: Key, by: Sequence[str] = (), unless_in: DataFrame | None = None) -> DataFrame:
     """Keep each key's least row, comparing `by` first and then the other columns in order; null is least."""
     return _extreme_row(rows, key, by, unless_in, "min")
 
 
-def thin_out(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop most repeats of each key, without a shuffle. At least one row of every key stays, whole.
-
-    On a stream, `dropDuplicates` shuffles every row, so a hot key would swamp one task. After this, each key has
-    one row in every Arrow batch at most.
-    """
-
-    # A closure travels to the executors by value, so they need not have this package installed.
-    def first_rows(batches):
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return rows.mapInArrow(first_rows, rows.schema)
-
-
-def _extreme_row(rows: DataFrame, key: str, by: Sequence[str], unless_in: DataFrame | None, extreme: str) -> DataFrame:
-    compared = [*by, *(name for name in rows.columns if name != key and name not in by)]
+def _extreme_row(rows: DataFrame, key: Key, by: Sequence[str], unless_in: DataFrame | None, extreme: str) -> DataFrame:
+    keys = [key] if isinstance(key, str) else key
+    compared = [*by, *(name for name in rows.columns if name not in (*keys, *by))]
     row = F.struct(*map(quoted, compared)) if compared else F.struct(F.lit(0))
     # Spark has no order for maps, so those that a source passes through compare as JSON.
     if maps := {name for name, kind in rows.dtypes if "map<" in kind}:
@@ -55,8 +40,8 @@ def _extreme_row(rows: DataFrame, key: str, by: Sequence[str], unless_in: DataFr
         kept = F.call_function(extreme, row).alias("_kept")
 
     if unless_in is None:
-        chosen = rows.groupBy(key).agg(kept)
+        chosen = rows.groupBy(*keys).agg(kept)
     else:
-        rivals = rows.unionByName(unless_in.select(key, F.lit(True).alias("_barred")), allowMissingColumns=True)
-        chosen = rivals.groupBy(key).agg(kept, F.max("_barred").alias("_barred")).where(F.col("_barred").isNull())
-    return chosen.select(key, "_kept.*").select(*map(quoted, rows.columns))
+        rivals = rows.unionByName(unless_in.select(*keys, F.lit(True).alias("_barred")), allowMissingColumns=True)
+        chosen = rivals.groupBy(*keys).agg(kept, F.max("_barred").alias("_barred")).where(F.col("_barred").isNull())
+    return chosen.select(*keys, "_kept.*").select(*map(quoted, rows.columns))

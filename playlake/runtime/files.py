@@ -6,8 +6,7 @@ import json
 from typing import Any
 from uuid import uuid4
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _hadoop(spark: SparkSession, name: str) -> Any:
@@ -40,12 +39,12 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def file_metadata(rows: DataFrame) -> Column | None:
-    """Spark's hidden column with each row's file and place in it; None unless the rows come straight from files."""
-    try:
-        return rows.metadataColumn("_metadata")
-    except AnalysisException:
-        return None
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder a path that is not in use."""
+    (system, location), (_, destination) = locate(spark, path), locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"{path} could not be moved to {target}")
 
 
 def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:

@@ -12,9 +12,11 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+MOST_AT_ONCE = 64
+
 
 def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run the jobs at once and return their results in order. The first failure is raised after all have ended."""
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(MOST_AT_ONCE) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

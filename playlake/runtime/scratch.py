@@ -22,8 +22,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="playlake-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="playlake-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if context.master.startswith("local"):
-        return _single_machine_folder()
+        return _single_machine_folder().name
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
@@ -42,19 +43,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/playlake-{purpose}-{uuid4().hex}"
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a new folder, and return them as read from there.
-
-    They stay until the end of the innermost `scratch_scope`, or without one until the application ends.
-    """
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path. What is written there stays until the innermost `scratch_scope` ends, or else the application."""
     if scope := _scope.get():
-        spark, path = scope[0], f"{scope[1]}/{uuid4().hex}"
-        rows.write.parquet(path)
-    else:
-        spark, path = rows.sparkSession, new_folder(rows.sparkSession, "scratch")
-        rows.write.parquet(path)
-        system, location = locate(spark, path)
-        system.deleteOnExit(location)
+        return f"{scope[1]}/{uuid4().hex}"
+    folder = new_folder(spark, "scratch")
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return f"{folder}/rows"
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a `scratch_path`, and return them as read from there."""
+    spark = scope[0] if (scope := _scope.get()) else rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,11 +13,6 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike the legacy INT96 form, microsecond timestamps carry statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streaming state stays on disk rather than on the heap, and each batch saves only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run has several hundred generated classes, and each stream has a session of its own. With room for all of
@@ -36,7 +31,7 @@ def build_session(
     settings: Mapping[str, str] | None = None,
     hive: bool = False,
 ) -> SparkSession:
-    """Get or create a session. With `hive`, gold tables are registered in the Hive metastore."""
+    """Get or create a session. With `hive`, tables are registered in the Hive metastore."""
     defaults = DEFAULTS | SINGLE_MACHINE_DEFAULTS if master and master.startswith("local") else DEFAULTS
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     if master:

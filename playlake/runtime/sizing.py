@@ -8,14 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlake.runtime.files import file_metadata
-
 # What a fixed-width field takes in a row in memory; a row has as much again for its null flags.
 FIELD_BYTES = 8
 
-# A file that is worth several cores, yet so small that Spark reads it in four tasks at most.
-MODEST_FILE_BYTES = range(2**20, 16 * 2**20)
-
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
@@ -46,16 +41,3 @@ def measured_bytes(rows: DataFrame) -> int:
 def fixed_width_bytes(rows: int, columns: int) -> int:
     """The size in memory of a table of numbers and dates."""
     return rows * (columns + 1) * FIELD_BYTES
-
-
-def spread_lone_file(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a scan of one modest file, so that cleaning them is not left to one core.
-
-    Rows are dealt by their place in the file, which no key can unbalance and no retry can change. Any other
-    input has tasks enough, and is returned as it is.
-    """
-    is_lone = estimated_bytes(rows) in MODEST_FILE_BYTES and len(rows.inputFiles()) == 1
-    origin = file_metadata(rows) if is_lone else None
-    if origin is None:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.shiftright(origin.row_index, 8))

@@ -14,7 +14,6 @@ from playlake.functions.clock import date_literal, utc_date
 from playlake.functions.reading import read_as
 from playlake.functions.text import blank_to_null, quoted
 from playlake.operators.dedup import greatest_row
-from playlake.runtime.sizing import spread_lone_file
 from playlake.schemas import SESSION, SESSIONS, Entity, Schema
 
 # What a play report has beyond the session columns.
@@ -90,8 +89,7 @@ def clean_table(
     If only some `columns` are wanted, those after the last of them are neither read nor shuffled: rows
     are compared from the left, so later columns cannot change what the winner holds in earlier ones.
     """
-    cleaned = clean_sources([spread_lone_file(source) for source in sources], entity, extra, columns)
-    winners = greatest_row(cleaned, entity.key)
+    winners = greatest_row(clean_sources(sources, entity, extra, columns), entity.key)
     return winners.select(*columns) if columns else winners
 
 

@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 from playlake.functions.clock import date_literal
 from playlake.lake import Lake
+from playlake.operators.dedup import greatest_row
 from playlake.schemas import USERS
-from playlake.silver.cleaning import clean_table
+from playlake.silver.cleaning import clean_rows, clean_table
 from playlake.silver.merging import old_and_new
+from playlake.silver.writing import replace_table
 from playlake.sources.tables import Table
 
+HISTORY = "users_history"
+
 _VALIDITY = ("valid_from", "valid_until")
 
 
 def stored_history(lake: Lake) -> Table:
     """The silver table of account versions."""
-    return lake.table("silver", "users_history")
+    return lake.table("silver", HISTORY)
 
 
 def accounts_as_of(history: DataFrame, day: date) -> DataFrame:
@@ -28,23 +32,31 @@ def accounts_as_of(history: DataFrame, day: date) -> DataFrame:
     return history.where((since <= then) & (until.isNull() | (until > then))).drop(*_VALIDITY)
 
 
+def account_versions(extracts: DataFrame) -> DataFrame:
+    """One cleaned row for each account and `extract_date`, from raw extracts of the users that are stacked."""
+    return greatest_row(clean_rows(extracts.dropna(subset=USERS.key), USERS), [USERS.key, "extract_date"])
+
+
 def record_accounts(lake: Lake, extract: DataFrame, run_date: date) -> Table:
     """Bring the account history up to a raw extract of the users, and return that table. Safe to repeat.
 
     A version holds from `valid_from` up to but not including `valid_until`, which is null while it is current.
-    Extracts must come in date order; a second one of the same date replaces the first.
+    Extracts must come in date order; a second one of the same date replaces the first. A column that an extract
+    brings along is null in the earlier versions, and one that it lacks is null in the new ones.
     """
     history, today = stored_history(lake), date_literal(run_date)
     accounts, open_end = clean_table([extract], USERS), F.lit(None).cast("date")
     if not history.exists():
-        history.overwrite(accounts.withColumns({"valid_from": today, "valid_until": open_end}))
+        replace_table(lake, HISTORY, accounts.withColumns({"valid_from": today, "valid_until": open_end}))
         return history
 
     stored = history.read()
     if not stored.where(F.greatest(*_VALIDITY) > today).isEmpty():
         raise ValueError(f"the account history already reaches beyond {run_date}")
+    accounts = stored.drop(*_VALIDITY).limit(0).unionByName(accounts, allowMissingColumns=True)
+    stored = accounts.limit(0).unionByName(stored, allowMissingColumns=True)
     is_current = F.col("valid_until").isNull()
-    both = old_and_new(stored.where(is_current), accounts, USERS.key, stored.drop(*_VALIDITY).columns, ["valid_from"])
+    both = old_and_new(stored.where(is_current), accounts, USERS.key, accounts.columns, ["valid_from"])
     differs = ~F.col("old").eqNullSafe(F.col("new"))
     carried_on = (F.col("old"), F.col("valid_from"), F.when(differs, today))
     opened = (F.when(differs, F.col("new")), today, open_end)
@@ -53,5 +65,5 @@ def record_accounts(lake: Lake, extract: DataFrame, run_date: date) -> Table:
         .where(F.col("row").isNotNull() & ~F.col("valid_from").eqNullSafe(F.col("valid_until")))
         .select("row.*", *_VALIDITY)
     )
-    history.overwrite(stored.where(~is_current).unionByName(versions))
+    replace_table(lake, HISTORY, stored.where(~is_current).unionByName(versions))
     return history

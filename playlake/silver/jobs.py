@@ -12,28 +12,36 @@ from pyspark.sql import functions as F
 from playlake.functions.clock import date_literal
 from playlake.lake import STREAM, Lake
 from playlake.operators.dedup import greatest_row
-from playlake.operators.joins import possible_matches
+from playlake.operators.joins import possible_matches, with_keys_of
 from playlake.runtime.parallel import together
+from playlake.runtime.scratch import scratch_scope
 from playlake.schemas import MOVIES, PLAY_REPORT, REPORTED_SESSION, SESSION, SESSIONS, USERS, Entity
 from playlake.silver.cleaning import clean_sources, clean_table, require_columns, stamp, typed
-from playlake.sources.arrivals import arrivals_since
+from playlake.silver.merging import upsert_accounts, upsert_sessions
+from playlake.silver.writing import admitted, append_sessions, known_sessions, record_sessions, replace_table
+from playlake.sources.arrivals import Mark, arrivals_since
 from playlake.sources.cursor import Cursor
 from playlake.sources.database import WATCH_DAY
 from playlake.sources.tables import Table, no_rows
 
 log = logging.getLogger(__name__)
 
+FEEDS = {"batch": SESSIONS.name, "stream": STREAM}
+"""The bronze table of each feed of watch history."""
+
 
 def watch_sources(lake: Lake) -> dict[str, DataFrame]:
     """Bronze's `batch` and `stream` watch rows. A missing folder has no rows; one that is unfit is an error."""
-    batch, stream = lake.table("bronze", SESSIONS.name), lake.table("bronze", STREAM)
-    sources = {
-        "batch": _batch_rows(batch) if batch.exists() else no_rows(lake.spark, REPORTED_SESSION),
-        "stream": stream.read(any_layout=True) if stream.exists() else no_rows(lake.spark, PLAY_REPORT),
-    }
-    for feed, rows in sources.items():
-        require_columns(rows, SESSION, f"the {feed} feed")
-    return sources
+    return {feed: _feed_rows(lake, feed) for feed in FEEDS}
+
+
+def _feed_rows(lake: Lake, feed: str) -> DataFrame:
+    table = lake.table("bronze", FEEDS[feed])
+    if not table.exists():
+        return no_rows(lake.spark, REPORTED_SESSION if feed == "batch" else PLAY_REPORT)
+    rows = _batch_rows(table) if feed == "batch" else table.read(any_layout=True)
+    require_columns(rows, SESSION, f"the {feed} feed")
+    return rows
 
 
 def _batch_rows(table: Table) -> DataFrame:
@@ -47,7 +55,7 @@ def _batch_rows(table: Table) -> DataFrame:
 def rebuild_table(lake: Lake, entity: Entity, run_date: date, files: int | None = None) -> None:
     """Replace silver movies or users by the cleaned bronze table, in a fixed number of `files` if given."""
     cleaned = clean_table([lake.table("bronze", entity.name).read()], entity)
-    lake.table("silver", entity.name).overwrite(stamp(cleaned, run_date), files)
+    replace_table(lake, entity.name, stamp(cleaned, run_date), files)
     log.info("silver %s replaced", entity.name)
 
 
@@ -59,22 +67,36 @@ def add_new_sessions(lake: Lake, run_date: date, rescan: bool = False) -> None:
     """
     silver, taken_in = lake.sessions, _taken_in(lake)
     marks = taken_in.read() if silver.exists() and not rescan else {}
-    feeds = watch_sources(lake)
-    found = together(lake.spark, *[partial(arrivals_since, rows, marks.get(feed)) for feed, rows in feeds.items()])
-    arrived = {feed: new for feed, new in zip(feeds, found, strict=True) if new.mark not in (None, marks.get(feed))}
-    if not arrived:
+    tables = {feed: table for feed, name in FEEDS.items() if (table := lake.table("bronze", name)).exists()}
+
+    def new_rows(feed: str) -> tuple[Mark | None, DataFrame] | None:
+        arrived = arrivals_since(tables[feed], marks.get(feed))
+        return (arrived.mark, arrived.among(_feed_rows(lake, feed))) if arrived.anything else None
+
+    found = together(lake.spark, *[partial(new_rows, feed) for feed in tables])
+    new = {feed: arrival for feed, arrival in zip(tables, found, strict=True) if arrival}
+    sources = [rows for _, rows in new.values()]
+    if not sources or (not silver.exists() and all(rows.isEmpty() for rows in sources)):
         log.info("bronze holds no new watch history")
         return
 
-    sources = [new.rows for new in arrived.values()]
-    if silver.exists():
-        offered = clean_sources(sources, SESSIONS)
-        sessions = greatest_row(offered, SESSIONS.key, unless_in=possible_matches(silver.read(), offered, SESSIONS.key))
-    else:
-        sessions = clean_table(sources, SESSIONS)
-    silver.append(stamp(sessions, run_date))
-    taken_in.save(**marks | {feed: new.mark for feed, new in arrived.items()})
-    log.info("silver watch history is up to date with the %s feed", " and ".join(arrived))
+    offered = clean_sources(sources, SESSIONS)
+    append_sessions(lake, greatest_row(offered, SESSIONS.key, unless_in=known_sessions(lake, offered)), run_date)
+    taken_in.save(**marks | {feed: mark for feed, (mark, _) in new.items()})
+    log.info("silver watch history is up to date with the %s feed", " and ".join(new))
+
+
+def merge_new_reports(lake: Lake, run_date: date) -> None:
+    """Let the last play report of each session that was reported since the previous merge replace its silver row."""
+    stream, cursor = lake.table("bronze", STREAM), lake.cursor("merged_reports")
+    if stream.exists() and (arrived := arrivals_since(stream, cursor.read().get("mark"))).anything:
+        reports = _feed_rows(lake, "stream")
+        if not arrived.whole:
+            reported = arrived.among(reports).select(SESSIONS.key).distinct()
+            reports = with_keys_of(possible_matches(reports, reported, SESSIONS.key), reported, [SESSIONS.key])
+        with scratch_scope(lake.spark):
+            upsert_sessions(lake, reports, run_date)
+        cursor.save(mark=arrived.mark)
 
 
 def recompute_dates(lake: Lake, first: date, last: date, run_date: date) -> None:
@@ -94,17 +116,29 @@ def recompute_dates(lake: Lake, first: date, last: date, run_date: date) -> None
     outside = clean_sources([rows.where(~in_range(rows)) for rows in sources], SESSIONS, through=["watch_date"])
     sessions = greatest_row(inside.unionByName(outside, allowMissingColumns=True), SESSIONS.key)
     _taken_in(lake).save()
-    lake.sessions.replace_dates(stamp(sessions.where(in_range(sessions)), run_date))
+    lake.sessions.replace_dates(stamp(admitted(lake, sessions.where(in_range(sessions))), run_date))
 
 
 def build_silver(lake: Lake, run_date: date, files: int | None = None, rescan: bool = False) -> None:
-    """Replace silver movies and users, each in `files` files if given, and add the new sessions."""
+    """Replace silver movies and users, each in `files` files if given, and add the new sessions.
+
+    Users that were once merged are merged from then on, so that vanished accounts stay; `rescan` replaces them too.
+    """
+
+    def update_users() -> None:
+        silver = lake.table("silver", USERS.name)
+        if not rescan and silver.exists() and "is_removed" in silver.read().columns:
+            upsert_accounts(lake, lake.table("bronze", USERS.name).read(), run_date, files)
+        else:
+            rebuild_table(lake, USERS, run_date, files)
+
     together(
         lake.spark,
         lambda: add_new_sessions(lake, run_date, rescan),
         lambda: rebuild_table(lake, MOVIES, run_date, files),
-        lambda: rebuild_table(lake, USERS, run_date, files),
+        update_users,
     )
+    record_sessions(lake)
 
 
 def silver_summary(lake: Lake) -> DataFrame:

@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.calendar import Dates, dates_in
+from playlake.lake import Lake
+from playlake.operators.calendar import Dates, dates_in, side_by_side
 from playlake.operators.dedup import least_row
 from playlake.operators.joins import look_up
 from playlake.runtime.files import holds_data
 from playlake.runtime.scratch import scratch_scope, store
 from playlake.schemas import SESSIONS, ddl
+from playlake.silver.writing import closed_accounts, without_closed_users
+from playlake.sources.arrivals import FILE_LISTING
 from playlake.sources.tables import DatedTable, no_rows
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-# The columns of Spark's binary file source. Files are not opened unless `content` is selected.
-_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
-
 
 def files_per_date(table: DatedTable) -> DataFrame:
     """The number of data `files` of each date and their size in `bytes`, from the listing alone."""
-    listing = {**_FILE, table.date_column: "date"}
+    listing = {**FILE_LISTING, table.date_column: "date"}
     files = no_rows(table.spark, listing)
     if holds_data(table.spark, table.path):
         files = table.spark.read.format("binaryFile").schema(ddl(listing)).load(table.path)
@@ -55,17 +53,19 @@ def remove_repeated_sessions(silver: DatedTable) -> Dates:
     return dates
 
 
-def detach_users(silver: DatedTable, user_ids: DataFrame) -> Dates:
-    """Clear `user_id` in the sessions of the given users, as when accounts are closed. Returns the dates rewritten.
+def detach_users(lake: Lake, user_ids: DataFrame) -> Dates:
+    """Close accounts: clear `user_id` in their silver and archived sessions, now and in every later write.
 
-    The sessions stay, so totals do not change and a later run does not take them for new.
+    The sessions stay, so totals do not change and a later run does not take them for new. Returns the dates rewritten.
     """
-    closed = user_ids.select("user_id").distinct().withColumn("is_closed", F.lit(True))
-    with scratch_scope(silver.spark):
-        dates = dates_in(look_up(silver.read().select("session_id", "user_id", "watch_date"), closed, "user_id"))
-        marked = look_up(silver.read_dates(dates), closed, "user_id", "left")
-        silver.rewrite(dates, marked.withColumn("user_id", F.when(F.col("is_closed").isNull(), F.col("user_id"))))
-    return dates
+    register, closing, rewritten = closed_accounts(lake), user_ids.select("user_id").dropna().distinct(), []
+    register.overwrite(closing.union(register.read()).distinct() if register.exists() else closing)
+    with scratch_scope(lake.spark):
+        for table in (lake.sessions, lake.archive):
+            dates = dates_in(look_up(table.read().select("session_id", "user_id", "watch_date"), closing, "user_id"))
+            table.rewrite(dates, without_closed_users(lake, table.read_dates(dates)))
+            rewritten += dates
+    return rewritten
 
 
 def compact_and_report(silver: DatedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -73,22 +73,17 @@ def compact_and_report(silver: DatedTable, target_bytes: int = TARGET_FILE_BYTES
     before = store(files_per_date(silver).select("watch_date", F.col("files").alias("files_before")))
     compact(silver, target_bytes)
     after = files_per_date(silver).select("watch_date", F.col("files").alias("files_after"))
-    return _side_by_side(_daily_totals(silver, "row_count", "total_watch_minutes"), before, after)
+    return side_by_side(_daily_totals(silver, "row_count", "total_watch_minutes"), before, after)
 
 
 def repair_and_report(silver: DatedTable) -> DataFrame:
     """Remove repeated sessions from the silver watch history. Returns each date's rows and minutes before and after."""
     before = store(_daily_totals(silver, "rows_before", "minutes_before"))
     remove_repeated_sessions(silver)
-    report = _side_by_side(before, _daily_totals(silver, "rows_after", "minutes_after")).fillna({"rows_after": 0})
+    report = side_by_side(before, _daily_totals(silver, "rows_after", "minutes_after")).fillna({"rows_after": 0})
     return report.select("watch_date", "rows_before", "rows_after", "minutes_before", "minutes_after")
 
 
 def _daily_totals(silver: DatedTable, rows: str, minutes: str) -> DataFrame:
     per_date = silver.read().groupBy("watch_date")
     return per_date.agg(F.count("*").alias(rows), F.sum("watch_duration_minutes").alias(minutes))
-
-
-def _side_by_side(*per_date: DataFrame) -> DataFrame:
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), per_date)
-    return stacked.groupBy("watch_date").agg(*[F.max(name).alias(name) for name in stacked.columns[1:]])

@@ -17,16 +17,17 @@ from playlake.operators.joins import possible_matches, with_keys_of, without_key
 from playlake.runtime.scratch import store
 from playlake.schemas import AUDIT, SESSION, SESSIONS, USERS
 from playlake.silver.cleaning import ARRIVAL, clean_reports, clean_table, stamp
+from playlake.silver.writing import admitted, replace_table
 
 
 def upsert_sessions(lake: Lake, reports: DataFrame, run_date: date) -> DataFrame:
     """Let the last report of each session replace its row in silver, or add it.
 
     Only the dates that gain or lose a row are rewritten, so a session that moves to another date leaves
-    the old one. Returns the `outcome` for each reported `session_id`: `updated` or `inserted`.
+    the old one. Returns the `outcome` for each reported `session_id` that is not archived: `updated` or `inserted`.
     """
     silver, key = lake.sessions, [SESSIONS.key]
-    latest = store(greatest_row(clean_reports(reports), SESSIONS.key, ARRIVAL).select(*SESSION))
+    latest = store(admitted(lake, greatest_row(clean_reports(reports), SESSIONS.key, ARRIVAL).select(*SESSION)))
     stored = silver.read()
     nearby = possible_matches(stored.select(*key, "watch_date"), latest, SESSIONS.key)
     replaced = store(with_keys_of(nearby, latest, key))
@@ -39,21 +40,26 @@ def upsert_sessions(lake: Lake, reports: DataFrame, run_date: date) -> DataFrame
     return touched.groupBy(*key).agg(F.when(F.bool_or("stored"), "updated").otherwise("inserted").alias("outcome"))
 
 
-def upsert_accounts(lake: Lake, extract: DataFrame, run_date: date) -> None:
+def upsert_accounts(lake: Lake, extract: DataFrame, run_date: date, files: int | None = None) -> None:
     """Merge a raw extract of the whole users table into silver, ignoring columns that silver lacks.
 
     New and changed accounts get `run_date` as their `ingestion_date`; the others keep theirs. Accounts that
     have left the source stay, with `is_removed` set.
     """
-    silver = lake.table("silver", USERS.name)
-    stored = silver.read()
+    stored = lake.table("silver", USERS.name).read()
     columns = [name for name in stored.columns if name not in (*AUDIT, "is_removed")]
     both = old_and_new(stored, clean_table([extract], USERS), USERS.key, columns, keep=["ingestion_date"])
     old, new = F.col("old"), F.col("new")
     since = F.when(new.isNull() | (new == old), F.col("ingestion_date")).otherwise(date_literal(run_date))
     merged = both.select(F.coalesce(new, old).alias("row"), since.alias("since"), new.isNull().alias("is_removed"))
     restamped = stamp(merged, run_date).withColumn("ingestion_date", F.col("since"))
-    silver.overwrite(restamped.select("row.*", *AUDIT, "is_removed"))
+    replace_table(lake, USERS.name, restamped.select("row.*", *AUDIT, "is_removed"), files)
+
+
+def current_accounts(lake: Lake) -> DataFrame:
+    """The silver users that the source still has."""
+    stored = lake.table("silver", USERS.name).read()
+    return stored.where(~F.col("is_removed")).drop("is_removed") if "is_removed" in stored.columns else stored
 
 
 def snapshot_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

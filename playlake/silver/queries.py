@@ -147,5 +147,5 @@ def detach_closed_accounts(spark: SparkSession, folder: str, root: str | None =
     lake = export.lake(root, SESSIONS.name, STREAM)
     add_new_sessions(lake, FIRST_RUN)
     remaining = export.table(NEXT_USERS).select("user_id").distinct()
-    detach_users(lake.sessions, export.accounts("user_id").join(remaining, "user_id", "left_anti"))
+    detach_users(lake, export.accounts("user_id").join(remaining, "user_id", "left_anti"))
     return lake.sessions.read().select(*SESSION)

@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.fingerprint import fingerprint
-from playlake.runtime.files import file_metadata
+from playlake.schemas import Schema
+from playlake.sources.tables import DatedTable, Table
+
+# The columns of Spark's binary file source. Files are not opened unless `content` is selected.
+FILE_LISTING: Schema = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
 class Mark(TypedDict):
@@ -25,30 +29,42 @@ class Mark(TypedDict):
 
 
 class Arrivals(NamedTuple):
-    """The `rows` to take in, whether they are the `whole` table, and the `mark` to save afterwards.
+    """The files after the mark `since`, or all if there is none, and the `mark` to save once they are taken in.
 
-    The mark is the earlier one if nothing has changed. It is None if there are no rows, or if they do not come
-    straight from files, as while a table is being rewritten.
+    A table whose files cannot be told, as while it is being rewritten, gets no mark and counts as new in whole.
     """
 
-    rows: DataFrame
-    whole: bool
+    since: Mark | None
     mark: Mark | None
 
+    @property
+    def whole(self) -> bool:
+        """Whether all rows have to be taken in."""
+        return self.since is None
+
+    @property
+    def anything(self) -> bool:
+        """Whether any row has to be taken in."""
+        return self.whole or self.mark != self.since
+
+    def among(self, scan: DataFrame) -> DataFrame:
+        """The rows of the new files, from a scan of the table that was begun after they were found."""
+        if self.mark is None:
+            return scan
+        written = F.unix_micros(scan.metadataColumn("_metadata").file_modification_time)
+        listed = scan.where(written <= self.mark["until"])
+        return listed.where(written > self.since["until"]) if self.since else listed
+
 
-def arrivals_since(scan: DataFrame, earlier: Mark | None) -> Arrivals:
-    """Compare a scan of Parquet files with an earlier mark. That reads their footers and none of their columns."""
-    origin = file_metadata(scan)
-    if origin is None:
-        return Arrivals(scan, True, None)
-    written = F.unix_micros(origin.file_modification_time)
-    first_rows = scan.where(origin.row_index == 0)
-    files = first_rows.select(origin.file_path, origin.file_size, written).toDF("path", "size", "written")
+def arrivals_since(table: Table | DatedTable, earlier: Mark | None) -> Arrivals:
+    """Compare the listing of a table with an earlier mark. No file is opened."""
+    if not table.is_in_place():
+        return Arrivals(None, None)
+    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table.path)
+    files = listing.select("path", "length", F.unix_micros("modificationTime").alias("written"))
     is_old = F.col("written") <= earlier["until"] if earlier else F.lit(False)
     until, of_all, of_old = files.agg(
         F.max("written"), fingerprint(files.columns), fingerprint(files.columns, where=is_old)
     ).first()
     mark = None if until is None else Mark(until=until, files=str(of_all))
-    if earlier and str(of_old) == earlier["files"]:
-        return Arrivals(scan.where(written > earlier["until"]), False, mark)
-    return Arrivals(scan, True, mark)
+    return Arrivals(earlier if earlier and str(of_old) == earlier["files"] else None, mark)

@@ -1,23 +1,114 @@
-"""Publishing folders as external tables, so that SQL users can query them by name."""
+"""Giving stored folders names, so that SQL users can query them, in this application and in later ones.
+
+Without a metastore, Spark forgets its tables when the application ends. So each name is also kept as a small
+document in the lake, from which `Catalog.attach` registers it in any session.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.runtime.files import locate
+from playlake.operators.calendar import Dates
+from playlake.runtime.files import children, locate, read_document, write_document
+from playlake.runtime.parallel import together
 from playlake.schemas import Schema, ddl
 from playlake.sources.tables import DatedTable, Table
 
 
+@dataclass(frozen=True)
+class Entry:
+    """A name, and the Parquet folder or the query that it stands for."""
+
+    layer: str
+    """`silver`, `gold`, or `live` for a table that a stream keeps."""
+    name: str
+    location: str | None = None
+    schema: Schema | None = None
+    date_column: str | None = None
+    query: str | None = None
+
+    @classmethod
+    def of_table(cls, layer: str, name: str, table: Table, rows: DataFrame) -> Entry:
+        """For a table that holds `rows`."""
+        return cls(layer, name, qualified(table.spark, table.path), dict(rows.dtypes))
+
+    @classmethod
+    def of_dated(cls, layer: str, name: str, table: DatedTable) -> Entry:
+        """For a partitioned table. A catalog lists the partition column last."""
+        others = {column: kind for column, kind in table.schema.items() if column != table.date_column}
+        schema = {**others, table.date_column: "date"}
+        return cls(layer, name, qualified(table.spark, table.path), schema, table.date_column)
+
+    def register(self, spark: SparkSession, database: str, new_dates: Dates | None = None) -> None:
+        """Make the name work in a session, as an external table or a view. No row is copied.
+
+        The dates of a partitioned table are listed afresh, unless it is registered already and `new_dates` are given.
+        """
+        full_name = f"`{database}`.`{self.name}`"
+        if self.query:
+            spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS {self.query}")
+            return
+        registered = _registered_location(spark, full_name)
+        is_current = registered == self.location and spark.table(full_name).dtypes == list(self.schema.items())
+        if is_current:
+            spark.catalog.refreshTable(full_name)
+        else:
+            if registered:
+                # Dropping an external table forgets its name and leaves its files.
+                spark.sql(f"DROP TABLE {full_name}")
+            # A table that has no rows yet has no folder either.
+            system, folder = locate(spark, self.location)
+            system.mkdirs(folder)
+            layout = f"PARTITIONED BY (`{self.date_column}`)" if self.date_column else ""
+            storage = f"USING parquet {layout} LOCATION {_literal(self.location)}"
+            spark.sql(f"CREATE TABLE {full_name} ({ddl(self.schema)}) {storage}")
+
+        if self.date_column and (new_dates is None or not is_current):
+            spark.sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS")
+        elif new_dates:
+            added = (f"PARTITION (`{self.date_column}` = {_literal(day) if day else 'NULL'})" for day in new_dates)
+            spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {' '.join(added)}")
+
+
+@dataclass(frozen=True)
+class Catalog:
+    """A folder with one document for each name."""
+
+    spark: SparkSession
+    location: str
+
+    def record(self, entry: Entry) -> None:
+        """Keep an entry. If it is kept already, nothing is written."""
+        path = f"{self.location}/{entry.layer}.{entry.name}.json"
+        # Compared as text, because the order of the columns matters.
+        if str(read_document(self.spark, path)) != str(asdict(entry)):
+            write_document(self.spark, path, asdict(entry))
+
+    def entries(self) -> list[Entry]:
+        """All that were recorded."""
+        names = [name for name in children(self.spark, self.location) if name.endswith(".json")]
+        return [Entry(**read_document(self.spark, f"{self.location}/{name}")) for name in names]
+
+    def attach(self, gold: str = "gold", silver: str = "silver") -> dict[str, Entry]:
+        """Register every entry in the session, live tables among the gold ones. Returns them by their full names."""
+        placed = [(silver if entry.layer == "silver" else gold, entry) for entry in self.entries()]
+        for database in (gold, silver):
+            _create_database(self.spark, database, self.location)
+        together(self.spark, *[partial(entry.register, self.spark, database) for database, entry in placed])
+        return {f"`{database}`.`{entry.name}`": entry for database, entry in placed}
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of Parquet tables, each registered in `database` of the session's catalog."""
+    """A folder of Parquet tables, each registered in `database` of the session and recorded in a `catalog`."""
 
     spark: SparkSession
     location: str
     database: str
+    catalog: Catalog
 
     def table(self, name: str) -> Table:
         """The folder behind a table."""
@@ -25,49 +116,49 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A published table, as SQL users see it."""
-        return self.spark.table(self._full_name(name))
+        return self.spark.table(f"`{self.database}`.`{name}`")
 
     def publish(self, name: str, rows: DataFrame) -> None:
         """Replace a table's rows, and make them visible under its name."""
-        registered, table = self._registered_location(name), self.table(name)
+        table = self.table(name)
+        _registered_location(self.spark, f"`{self.database}`.`{name}`")
         table.overwrite(rows)
-        self._register(name, registered, table.path, dict(rows.dtypes))
+        self.register(Entry.of_table("gold", name, table, rows))
 
-    def register_dated(self, name: str, table: DatedTable) -> None:
-        """Make the stored dates of a partitioned table visible under a name."""
-        # The catalog lists the partition column last.
-        others = {column: kind for column, kind in table.schema.items() if column != table.date_column}
-        schema, layout = {**others, table.date_column: "date"}, f"PARTITIONED BY ({table.date_column})"
-        self._register(name, self._registered_location(name), table.path, schema, layout)
-        self.spark.sql(f"REPAIR TABLE {self._full_name(name)} SYNC PARTITIONS")
-
-    def _register(self, name: str, registered: str | None, path: str, schema: Schema, layout: str = "") -> None:
-        full_name, sql = self._full_name(name), self.spark.sql
-        if registered == self._qualified(path) and self.read(name).dtypes == list(schema.items()):
-            self.spark.catalog.refreshTable(full_name)
-            return
-        sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self._quotable(self.location)}'")
-        if registered:
-            # Dropping an external table forgets its name and leaves its files.
-            sql(f"DROP TABLE {full_name}")
-        sql(f"CREATE TABLE {full_name} ({ddl(schema)}) USING parquet {layout} LOCATION '{self._quotable(path)}'")
-
-    def _registered_location(self, name: str) -> str | None:
-        full_name = self._full_name(name)
-        if not self.spark.catalog.tableExists(full_name):
-            return None
-        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}").collect()}
-        # Some metastores call a table external and yet delete its files with it.
-        if details["Type"] != "EXTERNAL" or "external.table.purge=true" in details.get("Table Properties", "").lower():
-            raise ValueError(f"{full_name} is not an external table whose files are safe from DROP TABLE")
-        return self._qualified(details["Location"])
-
-    def _full_name(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
-
-    def _qualified(self, path: str) -> str:
-        system, location = locate(self.spark, path)
-        return system.makeQualified(location).toString()
-
-    def _quotable(self, path: str) -> str:
-        return self._qualified(path).replace("\\", "\\\\").replace("'", "\\'")
+    def register_dated(self, name: str, table: DatedTable, layer: str = "gold", new_dates: Dates | None = None) -> None:
+        """Make the stored dates of a partitioned table visible under a name. See `Entry.register`."""
+        self.register(Entry.of_dated(layer, name, table), new_dates)
+
+    def register(self, entry: Entry, new_dates: Dates | None = None) -> None:
+        """Give an entry its name, now and for later applications."""
+        _create_database(self.spark, self.database, self.catalog.location)
+        entry.register(self.spark, self.database, new_dates)
+        self.catalog.record(entry)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that it means the same in every application."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def _create_database(spark: SparkSession, database: str, parent: str) -> None:
+    """Dropping a database deletes its folder, so that is an empty one of its own."""
+    if not spark.catalog.databaseExists(f"`{database}`"):
+        home = qualified(spark, f"{parent}/{database}.db")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(home)}")
+
+
+def _registered_location(spark: SparkSession, full_name: str) -> str | None:
+    """Where the table of this name lies, if there is one. Fails if dropping the name would delete its files."""
+    if not spark.catalog.tableExists(full_name):
+        return None
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}").collect()}
+    # Some metastores call a table external and yet delete its files with it.
+    if details["Type"] != "EXTERNAL" or "external.table.purge=true" in details.get("Table Properties", "").lower():
+        raise ValueError(f"{full_name} is not an external table whose files are safe from DROP TABLE")
+    return qualified(spark, details["Location"])
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

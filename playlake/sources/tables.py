@@ -1,18 +1,17 @@
 """Lake tables: plain Parquet folders that any engine can read.
 
-Spark's overwrite clears its target before the new files are in place, so a failure can lose both the
-old rows and the new. Rows that replace stored ones are therefore written in full beside the table first.
-A failure before that leaves the table as it was; after it, reads use the staged copy and the next write
-finishes the job. A table has one writer at a time.
+Spark's overwrite clears its target before the new files are in place, so a failure can lose both the old rows and
+the new. Rows that replace stored ones are therefore written in full beside the table first, and a failure before
+that leaves the table as it was. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
+from functools import partial
 from itertools import accumulate, pairwise
 from typing import Any
 from uuid import uuid4
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 
 from playlake.operators.calendar import Dates, dates_in, on_dates
-from playlake.runtime.files import children, holds_data, locate, read_document, write_document
+from playlake.runtime.files import children, holds_data, locate, move, read_document, write_document
 from playlake.runtime.parallel import together
 from playlake.runtime.sizing import estimated_bytes, shuffle_partitions
 from playlake.schemas import Schema, ddl
@@ -45,65 +44,91 @@ def by_partition(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return clustered.write.partitionBy(*columns).option("partitionOverwriteMode", "static")
 
 
+def date_folder(column: str, day: str | None) -> str:
+    """The name that Spark gives the folder of a date."""
+    return f"{column}={day or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def empty_folders(spark: SparkSession, folders: Iterable[str], schema: Schema) -> None:
+    """Overwrite those of the folders that hold data with no rows."""
+    filled = [folder for folder in folders if holds_data(spark, folder)]
+    together(spark, *[partial(no_rows(spark, schema).write.parquet, folder, mode="overwrite") for folder in filled])
+
+
 @dataclass(frozen=True)
 class _Folder:
     spark: SparkSession
     path: str
 
-    def exists(self) -> bool:
-        """Whether anything has been stored. A damaged table exists, and fails when it is read."""
-        return holds_data(self.spark, self.path) or bool(self._unfinished())
-
     @property
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("ignoreCorruptFiles", False)
 
-    @property
-    def _staging(self) -> str:
+    def _beside(self, area: str) -> str:
+        """This table's folder in an area next to it, which readers of the layer pass over."""
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return f"{parent}{slash}_staging/{name}"
+        return f"{parent}{slash}_{area}/{name}"
 
-    def _unfinished(self) -> dict[str, Any]:
-        """The replacement that was staged but not put in place, if any."""
-        return read_document(self.spark, f"{self._staging}/unfinished.json") or {}
-
-    def _record_unfinished(self, **replacement: Any) -> None:
-        write_document(self.spark, f"{self._staging}/unfinished.json", replacement)
-
-    @contextmanager
-    def _staged(self, rows: DataFrame, **details: Any) -> Iterator[None]:
-        """Stage `rows` for the block to put in place. The copy goes once the table no longer depends on it."""
-        copy = f"{self._staging}/{uuid4().hex}"
-        try:
-            rows.write.parquet(copy)
-            self._record_unfinished(copy=copy, **details)
-            yield
-        finally:
-            if self._unfinished().get("copy") != copy:
-                system, location = locate(self.spark, copy)
-                system.delete(location, True)
+    def _discard(self, draft: str) -> None:
+        system, location = locate(self.spark, draft)
+        system.delete(location, True)
 
 
 @dataclass(frozen=True)
 class Table(_Folder):
     """A table that is replaced as a whole. Its schema is that of its files, so new columns pass through."""
 
+    def exists(self) -> bool:
+        """Whether anything has been stored. A damaged table exists, and fails when it is read."""
+        return self.is_in_place() or holds_data(self.spark, self._next)
+
+    def is_in_place(self) -> bool:
+        """Whether the files below `path` are the table."""
+        return holds_data(self.spark, self.path)
+
     def read(self, any_layout: bool = False) -> DataFrame:
         """The stored rows; fails if there is no table. With `any_layout`, subfolders are not taken for columns."""
+        is_between_versions = not self.is_in_place() and holds_data(self.spark, self._next)
         reader = self._reader.option("recursiveFileLookup", any_layout)
-        return reader.parquet(self._unfinished().get("copy", self.path))
+        return reader.parquet(self._next if is_between_versions else self.path)
 
     def overwrite(self, rows: DataFrame, files: int | None = None) -> None:
-        """Replace the table by `rows`, which may derive from it. `files` fixes the number of files."""
+        """Replace the table by `rows`, which may derive from it. `files` fixes the number of files.
+
+        The rows are written once, and then their folder takes the table's place. The earlier version is kept below
+        `_replaced`, from where it can be restored until the store's retention rules expire it.
+        """
+        writer = (rows.repartition(files) if files else rows).write
         if not self.exists():
-            self._write(rows, files)
+            writer.parquet(self.path, mode="overwrite")
             return
-        with self._staged(rows):
-            self._write(self._reader.schema(rows.schema).parquet(self._unfinished()["copy"]), files)
-            self._record_unfinished()
+        draft = f"{self._beside('staging')}/{uuid4().hex}"
+        try:
+            writer.parquet(draft)
+        except BaseException:
+            self._discard(draft)
+            raise
+        if holds_data(self.spark, self._next):
+            self._switch()
+        move(self.spark, draft, self._next)
+        self._switch()
+
+    @property
+    def _next(self) -> str:
+        """Where a complete version waits. One that is found there was left by an application that stopped."""
+        return f"{self._beside('staging')}/next"
 
-    def _write(self, rows: DataFrame, files: int | None) -> None:
-        (rows.repartition(files) if files else rows).write.mode("overwrite").parquet(self.path)
+    def _switch(self) -> None:
+        if not self.is_in_place():
+            move(self.spark, self._next, self.path)
+            return
+        earlier = f"{self._beside('replaced')}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+        move(self.spark, self.path, earlier)
+        try:
+            move(self.spark, self._next, self.path)
+        except Exception:
+            move(self.spark, earlier, self.path)
+            raise
 
 
 @dataclass(frozen=True)
@@ -117,6 +142,14 @@ class DatedTable(_Folder):
     schema: Schema
     date_column: str = "watch_date"
 
+    def exists(self) -> bool:
+        """Whether anything has been stored. A damaged table exists, and fails when it is read."""
+        return holds_data(self.spark, self.path) or bool(self._unfinished())
+
+    def is_in_place(self) -> bool:
+        """Whether the files below `path` are the table. While a rewrite is unfinished, reads use its staged rows."""
+        return holds_data(self.spark, self.path) and not self._unfinished()
+
     def read(self) -> DataFrame:
         """The stored rows with the declared columns; none if there is no table."""
         return self._current([self.path] if holds_data(self.spark, self.path) else [])
@@ -127,7 +160,8 @@ class DatedTable(_Folder):
         # Only its log tells which files of a streaming sink count, so such a table is read from the top.
         if "_spark_metadata" in names:
             return self.read().where(on_dates(dates, self.date_column))
-        folders = [f"{self.path}/{name}" for name in sorted(names.intersection(map(self._folder_name, dates)))]
+        wanted = (date_folder(self.date_column, day) for day in dates)
+        folders = [f"{self.path}/{name}" for name in sorted(names.intersection(wanted))]
         return self._current(folders).where(on_dates(dates, self.date_column))
 
     def read_range(self, first: date, last: date) -> DataFrame:
@@ -161,8 +195,14 @@ class DatedTable(_Folder):
         if not dates:
             return
         self.finish_rewrite()
-        with self._staged(rows.select(*self.schema), dates=list(dates), files=list(files)):
+        copy = f"{self._beside('staging')}/{uuid4().hex}"
+        try:
+            rows.select(*self.schema).write.parquet(copy)
+            self._record_unfinished(copy=copy, dates=list(dates), files=list(files))
             self.finish_rewrite()
+        finally:
+            if self._unfinished().get("copy") != copy:
+                self._discard(copy)
 
     def finish_rewrite(self) -> None:
         """Put a staged rewrite in place, if there is one. Safe to repeat."""
@@ -172,10 +212,16 @@ class DatedTable(_Folder):
         rows, dates, files = self._scan(unfinished["copy"]), unfinished["dates"], unfinished["files"]
         writer = self._writer_of_files(rows, dates, files) if files else self._writer(rows)
         _, filled = together(self.spark, lambda: self._replace_dates(writer), lambda: dates_in(rows, self.date_column))
-        for day in set(dates) - set(filled):
-            self._empty_date(day)
+        self._empty_dates(set(dates) - set(filled))
         self._record_unfinished()
 
+    def _unfinished(self) -> dict[str, Any]:
+        """The rewrite that was staged but not put in place, if any."""
+        return read_document(self.spark, f"{self._beside('staging')}/unfinished.json") or {}
+
+    def _record_unfinished(self, **rewrite: Any) -> None:
+        write_document(self.spark, f"{self._beside('staging')}/unfinished.json", rewrite)
+
     def _current(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders of the table, as an unfinished rewrite will leave them."""
         stored = no_rows(self.spark, self.schema)
@@ -187,13 +233,9 @@ class DatedTable(_Folder):
             return untouched.unionByName(self._scan(unfinished["copy"]))
         return stored
 
-    def _folder_name(self, day: str | None) -> str:
-        return f"{self.date_column}={day or '__HIVE_DEFAULT_PARTITION__'}"
-
-    def _empty_date(self, day: str | None) -> None:
-        folder = f"{self.path}/{self._folder_name(day)}"
-        if holds_data(self.spark, folder):
-            no_rows(self.spark, self.schema).drop(self.date_column).write.mode("overwrite").parquet(folder)
+    def _empty_dates(self, dates: Iterable[str | None]) -> None:
+        others = {name: kind for name, kind in self.schema.items() if name != self.date_column}
+        empty_folders(self.spark, [f"{self.path}/{date_folder(self.date_column, day)}" for day in dates], others)
 
     def _replace_dates(self, writer: DataFrameWriter) -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -92,6 +92,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
     "boolean": pa.bool_(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 _USER = {"user_id": "bigint", **dict.fromkeys(USER_VALUES, "string")}
@@ -100,6 +101,7 @@ RAW_SCHEMAS = {
     "movies": {"movie_id": "bigint", **dict.fromkeys(MOVIE_VALUES, "string")},
     "users": _USER,
     "users_next": {**_USER, "preferred_language": "string"},
+    "users_monthly": {**_USER, "extract_date": "date"},
     "watch_history": {name: "bigint" if name.endswith("_id") else "string" for name in SESSION},
     "watch_history_stream": PLAY_REPORT,
     "watch_messages": MESSAGE,
@@ -121,7 +123,7 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all six tables."""
+    """The rows of all tables."""
     rng = random.Random(seed)
 
     def drawn(values: dict[str, list]) -> dict:
@@ -149,6 +151,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         payload = f" {json.dumps(members)}\n" if rng.random() < 0.7 else rng.choice([*BROKEN_PAYLOADS, "{}"])
         return {**envelope(number), "payload": payload}
 
+    def extracted() -> dict:
+        day = rng.choice([date(2025, 1, 1), date(2025, 2, 1), date(2025, 2, 11)])
+        return {"user_id": rng.choice(USER_IDS), **drawn(USER_VALUES), "extract_date": day}
+
     def with_copies(rows: list[dict]) -> list[dict]:
         rows = rows + rng.choices(rows, k=len(rows) // 8)
         rng.shuffle(rows)
@@ -163,4 +169,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "watch_history": with_copies([{**play(), **drawn(PLAY_TEXTS)} for _ in range(500)]),
         "watch_history_stream": with_copies([report(number) for number in range(300)]),
         "watch_messages": with_copies([message(number) for number in range(120)]),
+        "users_monthly": with_copies([extracted() for _ in range(45)]),
     }

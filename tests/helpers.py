@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -32,7 +33,7 @@ def by_key(rows: DataFrame, key: str, value: str) -> dict:
 def raw(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     """Rows of a source table; the columns that they do not name are null."""
     arrow = raw_table(table, rows)
-    kinds = {"int64": "bigint", "bool": "boolean", "timestamp[us]": "timestamp_ntz"}
+    kinds = {"int64": "bigint", "bool": "boolean", "timestamp[us]": "timestamp_ntz", "date32[day]": "date"}
     schema = ", ".join(f"{field.name} {kinds.get(str(field.type), field.type)}" for field in arrow.schema)
     return spark.createDataFrame(arrow, schema)
 
@@ -49,6 +50,15 @@ def files_below(folder: str) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def spoil(folder: str) -> None:
+    """Fill the data files below a folder with junk, keeping their sizes and times, so that reading one fails."""
+    for path in Path(folder).rglob("*.parquet"):
+        status = path.stat()
+        # Made up for the test: deliberately corrupted content.
+        path.write_bytes(b"?" * status.st_size)
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same plan, but every task that computes a row fails."""
     return rows.where(F.assert_true(F.rand() < 0, "made to fail").isNull())

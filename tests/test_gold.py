@@ -13,7 +13,7 @@ from playlake.lake import STREAM
 from playlake.silver.jobs import add_new_sessions, build_silver
 from playlake.silver.merging import upsert_sessions
 from playlake.sources.cursor import Cursor
-from tests.helpers import DAY_1, DAY_2, Stopped, bag, by_key, land, physical_plan, raw, stop
+from tests.helpers import DAY_1, DAY_2, Stopped, bag, by_key, land, physical_plan, raw, spoil, stop
 
 
 def play(session, user, movie, day, minutes):
@@ -73,6 +73,17 @@ def test_marts_that_are_advanced_by_new_sessions_equal_a_rebuild_even_after_a_st
     assert published(filled) == rebuilt(filled)
 
 
+def test_marts_are_republished_without_opening_the_sessions_of_untouched_dates(filled):
+    build_gold(filled)
+    land(filled, STREAM, [play(4, 2, 1, DAY_2, 5.0)])
+    add_new_sessions(filled, DAY_2)
+    spoil(f"{filled.sessions.path}/watch_date={DAY_1}")
+    build_gold(filled)
+    spoil(filled.sessions.path)
+    build_gold(filled)
+    assert by_key(filled.warehouse.read("user_engagement"), "user_id", "total_watch_minutes") == {1: 90, 2: 50}
+
+
 def test_marts_follow_a_session_that_is_changed_in_place(spark, filled):
     build_gold(filled)
     upsert_sessions(filled, raw(spark, STREAM, [play(2, 2, 1, DAY_1, 1.0)]), DAY_2)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake.operators.components import connected_components
-from playlake.operators.dedup import greatest_row, least_row, thin_out
+from playlake.operators.dedup import greatest_row, least_row
 from playlake.operators.joins import look_up, possible_matches, with_keys_of, without_keys_of
 from playlake.operators.ordered import with_previous_row, with_total_before
 from playlake.operators.overlap import most_overlapping
@@ -21,7 +21,7 @@ from playlake.operators.paging import Pager
 from playlake.operators.quantiles import exact_quantiles
 from playlake.operators.ranges import repeat_rows
 from playlake.operators.ranking import top_per_group
-from playlake.runtime.sizing import broadcast_limit, measured_bytes, spread_lone_file
+from playlake.runtime.sizing import broadcast_limit, measured_bytes
 from tests.helpers import bag, by_key, physical_plan
 
 
@@ -59,15 +59,10 @@ def test_narrowing_a_table_to_offered_keys_loses_no_match_and_needs_no_shuffle(s
     assert "hashpartitioning" not in physical_plan(narrowed)
 
 
-def test_thinning_keeps_a_whole_row_of_every_key_and_few_of_a_hot_one(spark):
-    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
-    rows = spark.range(3000, numPartitions=2).selectExpr("id", key, "nullif(id % 2, 0) AS part")
-    thinned = thin_out(rows, ["key", "part"])
-    kept = bag(thinned)
-    assert kept <= bag(rows)
-    per_key = Counter(row[1:] for row in kept)
-    assert (set(per_key), max(per_key.values())) == (set(bag(rows, "key", "part")), 2)
-    assert "Exchange" not in physical_plan(thinned)
+def test_a_key_of_several_columns_keeps_one_row_unless_it_is_barred(spark):
+    rows = spark.range(12).selectExpr("id", "id % 3 AS key", "nullif(id % 2, 0) AS part")
+    kept = least_row(rows, ["key", "part"], unless_in=rows.where("id = 6"))
+    assert bag(kept) == bag(rows.where("id BETWEEN 1 AND 5"))
 
 
 def test_the_copies_of_one_row_are_made_in_several_tasks(spark):
@@ -113,21 +108,6 @@ def test_sizes_count_text_and_follow_the_session(spark, configure):
         assert broadcast_limit(spark) == limit
 
 
-def test_a_lone_file_is_spread_without_changing_its_rows(spark, tmp_path):
-    rows = spark.range(200_000, numPartitions=1).selectExpr("xxhash64(id) AS value")
-    rows.write.parquet(str(tmp_path / "one"))
-    spread = spread_lone_file(spark.read.parquet(str(tmp_path / "one")))
-    assert len(rows_per_task(spread)) == spark.sparkContext.defaultParallelism
-    assert spread.columns == ["value"]
-    assert spread.count() == 200_000
-    assert spread.exceptAll(rows).isEmpty()
-
-
-def test_large_inputs_are_not_shuffled_before_they_are_reduced(spark):
-    large = spark.range(10**9)
-    assert spread_lone_file(large) is large
-
-
 def test_order_is_carried_across_slices(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(1)
@@ -198,7 +178,7 @@ def test_pagerank_equals_the_power_iteration(spark, either_join, dead_ends):
 
 @pytest.mark.parametrize(
     ("min_shared", "tiling"),
-    [(1, {}), (2, {}), (3, {}), (2, {"items_per_block": 9, "entries_per_tile": 10})],
+    [(1, {}), (2, {}), (3, {}), (2, {"items_per_block": 9})],
 )
 def test_overlaps_are_exact_with_a_hit_and_members_who_have_everything(spark, min_shared, tiling):
     rng = random.Random(6)

@@ -10,13 +10,18 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from playlake.lake import STREAM
+from playlake.plans.reports import REPORTS, Inputs
 from playlake.schemas import USERS
+from playlake.silver import jobs
 from playlake.silver.history import record_accounts
-from playlake.silver.jobs import add_new_sessions, build_silver, rebuild_table, recompute_dates
+from playlake.silver.jobs import add_new_sessions, build_silver, merge_new_reports, rebuild_table, recompute_dates
 from playlake.silver.maintenance import compact, detach_users, files_per_date, remove_repeated_sessions
 from playlake.silver.merging import upsert_accounts, upsert_sessions
+from playlake.sources.arrivals import Arrivals
 from playlake.sources.cursor import Cursor
-from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, files_below, land, raw, stop
+from playlake.streaming.runner import drain, read_reports
+from playlake.streaming.sessions import append_new_sessions
+from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, files_below, land, raw, spoil, stop
 
 
 def play(session, day, **more):
@@ -193,9 +198,62 @@ def test_repair_keeps_the_first_ingested_row_and_touches_only_damaged_dates(lake
     assert remove_repeated_sessions(lake.sessions) == []
 
 
-def test_detached_sessions_are_not_brought_back_by_the_next_run(spark, lake):
+def test_no_later_write_brings_the_user_of_a_closed_account_back(spark, lake):
     land(lake, "watch_history", [play(1, DAY_1, user_id=5), play(2, DAY_1, user_id=6), play(3, DAY_2)])
     add_new_sessions(lake, DAY_1)
-    assert detach_users(lake.sessions, raw(spark, "users", [{"user_id": 5}, {"user_id": 5}, {}])) == [str(DAY_1)]
+    assert detach_users(lake, raw(spark, "users", [{"user_id": 5}, {"user_id": 5}, {}])) == [str(DAY_1)]
+    recompute_dates(lake, DAY_1, DAY_2, DAY_2)
+    land(lake, "watch_history", [play(4, DAY_2, user_id=5)])
     add_new_sessions(lake, DAY_2)
-    assert by_key(lake.sessions.read(), "session_id", "user_id") == {1: None, 2: 6, 3: None}
+    upsert_sessions(lake, raw(spark, STREAM, [play(3, DAY_3, user_id=5)]), DAY_2)
+    land(lake, STREAM, [play(5, DAY_3, user_id=5)])
+    drain(append_new_sessions(read_reports(lake), lake))
+    assert by_key(lake.sessions.read(), "session_id", "user_id") == {1: None, 2: 6, 3: None, 4: None, 5: None}
+
+
+def test_a_rerun_with_nothing_new_opens_no_file_of_the_watch_history(lake):
+    land(lake, "watch_history", [play(1, DAY_1)])
+    land(lake, STREAM, [play(2, DAY_2)])
+    add_new_sessions(lake, DAY_1)
+    spoil(lake.root)
+    add_new_sessions(lake, DAY_2)
+
+
+def test_a_feed_without_a_mark_is_read_whole(lake, monkeypatch):
+    monkeypatch.setattr(jobs, "arrivals_since", lambda table, earlier: Arrivals(None, None))
+    for session in (1, 2):
+        land(lake, "watch_history", [play(session, DAY_1)])
+        add_new_sessions(lake, DAY_1)
+    assert bag(lake.sessions.read(), "session_id") == {(1,): 1, (2,): 1}
+
+
+def test_a_merge_takes_only_newly_reported_sessions_but_all_their_reports(lake):
+    land(lake, STREAM, [play(1, DAY_1, message_id=5, user_id=5), play(2, DAY_2, message_id=6)])
+    merge_new_reports(lake, DAY_1)
+    untouched = files_below(f"{lake.sessions.path}/watch_date={DAY_2}")
+    land(lake, STREAM, [play(1, DAY_1, message_id=4, user_id=4), play(3, DAY_3, message_id=7, user_id=7)])
+    merge_new_reports(lake, DAY_2)
+    assert by_key(lake.sessions.read(), "session_id", "user_id") == {1: 5, 2: None, 3: 7}
+    assert files_below(f"{lake.sessions.path}/watch_date={DAY_2}") == untouched
+
+
+def test_removed_accounts_outlast_the_next_run_and_are_no_subscribers(spark, lake):
+    land(lake, "movies", [])
+    land(lake, "users", [{"user_id": 1, "is_active": "yes"}, {"user_id": 2, "is_active": "yes"}])
+    build_silver(lake, DAY_1)
+    bronze = lake.table("bronze", "users")
+    bronze.overwrite(bronze.read().where("user_id = 1"))
+    upsert_accounts(lake, bronze.read(), DAY_2)
+    build_silver(lake, DAY_3)
+    assert by_key(lake.table("silver", "users").read(), "user_id", "is_removed") == {1: False, 2: True}
+    assert bag(REPORTS["lapsed_subscribers"](Inputs(lake, DAY_3)), "user_id") == {(1,): 1}
+
+
+def test_account_history_widens_by_a_new_column_and_follows_its_changes(spark, lake):
+    record_accounts(lake, raw(spark, "users", [{"user_id": 1}, {"user_id": 2}]), DAY_1)
+    for language, run_date in (("en", DAY_2), ("fr", DAY_3)):
+        extract = raw(spark, "users_next", [{"user_id": 1, "preferred_language": language}, {"user_id": 2}])
+        history = record_accounts(lake, extract, run_date)
+    assert bag(history.read(), "user_id", "preferred_language", "valid_from", "valid_until") == Counter(
+        [(1, None, DAY_1, DAY_2), (1, "en", DAY_2, DAY_3), (1, "fr", DAY_3, None), (2, None, DAY_1, None)]
+    )

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import os
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from playlake.runtime.scratch import scratch_scope, shared_folder, store
+from playlake.runtime.files import move
+from playlake.runtime.scratch import scratch_scope, shared_folder, store, store_outcome
+from playlake.silver.maintenance import files_per_date
+from playlake.sources import tables
 from playlake.sources.arrivals import arrivals_since
 from playlake.sources.catalog import Warehouse
-from playlake.sources.tables import DatedTable, Table
-from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, failing, files_below
+from playlake.sources.cursor import Cursor
+from playlake.sources.tables import DatedTable
+from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, failing, files_below, spoil, stop
 
 ROWS = {1: DAY_1, 2: DAY_2, 3: DAY_3, 4: None}
 
@@ -33,31 +39,52 @@ def test_a_table_can_be_overwritten_from_itself_with_new_columns(spark, lake):
     table.overwrite(spark.range(3))
     table.overwrite(table.read().where("id > 0").withColumn("twice", F.col("id") * 2), files=1)
     assert bag(spark.read.parquet(table.path)) == {(1, 2): 1, (2, 4): 1}
-    assert len(list(Path(lake.root).rglob("*.parquet"))) == 1
+    assert len(list(Path(table.path).rglob("*.parquet"))) == 1
+    (earlier,) = Path(lake.path("silver", "_replaced"), "numbers").iterdir()
+    assert bag(spark.read.parquet(str(earlier))) == bag(spark.range(3))
 
 
 def test_a_failed_overwrite_leaves_the_table_as_it_was(spark, lake):
-    table = lake.table("silver", "numbers")
-    table.overwrite(spark.range(3))
+    lake.warehouse.publish("numbers", spark.range(3))
     before = files_below(lake.root)
     with pytest.raises(PySparkException, match="made to fail"):
-        table.overwrite(failing(spark.range(5)))
+        lake.warehouse.publish("numbers", failing(spark.range(5)))
     assert files_below(lake.root) == before
+    assert spark.read.parquet(lake.path("gold", "numbers")).count() == lake.warehouse.read("numbers").count() == 3
 
 
-def test_an_overwrite_that_stops_after_clearing_the_folder_loses_nothing(spark, lake, monkeypatch):
-    def clear_and_stop(self, rows, files):
-        rows.limit(0).write.mode("overwrite").parquet(self.path)
-        raise Stopped
+def test_a_replacement_is_one_write(spark, lake, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    lake.warehouse.publish("numbers", spark.range(3))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: [written.append(path), write(self, path)])
+    lake.warehouse.publish("numbers", spark.range(5))
+    assert len(written) == 1 and lake.warehouse.read("numbers").count() == 5
 
-    table = lake.table("silver", "numbers")
+
+@pytest.mark.parametrize(("failing_moves", "rows_left"), [({0}, 3), ({1}, 3), ({2}, 3), ({2, 3}, 5)])
+def test_a_switch_that_fails_or_stops_loses_nothing(spark, lake, monkeypatch, failing_moves, rows_left):
+    table, moves = lake.table("silver", "numbers"), count()
     table.overwrite(spark.range(3))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "_write", clear_and_stop)
+        patch.setattr(tables, "move", lambda *paths: stop() if next(moves) in failing_moves else move(*paths))
         table.overwrite(spark.range(5))
-    assert table.read().count() == 5
+    assert table.read().count() == rows_left
+    if rows_left == 3:
+        assert spark.read.parquet(table.path).count() == 3
     table.overwrite(table.read().where("id > 0"))
-    assert spark.read.parquet(table.path).count() == table.read().count() == 4
+    assert spark.read.parquet(table.path).count() == table.read().count() == rows_left - 1
+
+
+@pytest.mark.parametrize("small_write_bytes", [0, tables.SMALL_WRITE_BYTES], ids=["rebalanced", "small"])
+def test_either_partitioned_writer_stores_every_row(spark, lake, configure, monkeypatch, small_write_bytes):
+    monkeypatch.setattr(tables, "SMALL_WRITE_BYTES", small_write_bytes)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = spark.range(100_000).withColumn("watch_date", F.when(F.col("id") > 9, DAY_1).when(F.col("id") > 4, DAY_2))
+    table = lake.dated_table("silver", "plays", dict(rows.dtypes))
+    table.append(rows)
+    files = by_key(files_per_date(table), "watch_date", "files")
+    assert (files[DAY_2], files[None], files[DAY_1] > 1) == (1, 1, small_write_bytes == 0)
+    assert bag(table.read()) == bag(rows)
 
 
 def test_a_missing_dated_table_is_empty_and_typed(lake):
@@ -91,7 +118,7 @@ def test_a_failed_rewrite_changes_nothing(lake, dated):
 
 def test_a_rewrite_that_stops_halfway_reads_as_done_and_is_finished_by_the_next_write(spark, dated, monkeypatch):
     def clear_one_date_and_stop(self, writer):
-        self._empty_date(str(DAY_1))
+        self._empty_dates([str(DAY_1)])
         raise Stopped
 
     later = date(2025, 4, 1)
@@ -112,34 +139,55 @@ def test_overwrite_replaces_all_dates_even_where_the_session_prefers_dynamic_mod
     assert bag(dated.read()) == {(9, DAY_1): 1}
 
 
-def test_appended_files_alone_count_as_arrivals(spark, dated):
-    first = arrivals_since(dated.read(), None)
-    assert first.whole and first.rows.count() == len(ROWS)
-    unchanged = arrivals_since(dated.read(), first.mark)
-    assert (unchanged.rows.count(), unchanged.whole, unchanged.mark) == (0, False, first.mark)
+def test_appended_files_alone_count_as_arrivals_and_no_other_is_opened(spark, dated):
+    first = arrivals_since(dated, None)
+    assert first.whole and first.among(dated.read()).count() == len(ROWS)
+    spoil(dated.path)
+    unchanged = arrivals_since(dated, first.mark)
+    assert (unchanged.among(dated.read()).count(), unchanged.anything, unchanged.mark) == (0, False, first.mark)
 
     dated.append(spark.createDataFrame([(9, DAY_1)], "id bigint, watch_date date"))
-    grown = arrivals_since(dated.read(), first.mark)
-    # Made up for the test: an old file is no longer Parquet, which shows that it is not opened.
-    next(Path(dated.path, f"watch_date={DAY_2}").glob("*.parquet")).write_text("not parquet")
-    assert (bag(grown.rows), grown.whole) == ({(9, DAY_1): 1}, False)
+    grown = arrivals_since(dated, first.mark)
+    dated.append(spark.createDataFrame([(10, DAY_1)], "id bigint, watch_date date"))
+    assert (bag(grown.among(dated.read())), grown.whole) == ({(9, DAY_1): 1}, False)
 
 
 @pytest.mark.parametrize("change", ["rewritten", "emptied", "backdated"])
 def test_any_other_change_makes_the_whole_table_count_as_new(spark, dated, change):
-    mark = arrivals_since(dated.read(), None).mark
+    mark = arrivals_since(dated, None).mark
     if change == "backdated":
         dated.append(spark.createDataFrame([(9, date(2020, 1, 1))], "id bigint, watch_date date"))
         os.utime(next(Path(dated.path, "watch_date=2020-01-01").glob("*.parquet")), (1, 1))
     else:
         dated.rewrite([str(DAY_1)], dated.read_dates([str(DAY_1)] if change == "rewritten" else []))
-    arrived = arrivals_since(dated.read(), mark)
+    arrived = arrivals_since(dated, mark)
     assert arrived.whole and arrived.mark != mark
-    assert bag(arrived.rows) == bag(dated.read())
+    assert bag(arrived.among(dated.read())) == bag(dated.read())
+
+
+def test_a_missing_table_has_no_mark_and_counts_as_new(lake):
+    arrived = arrivals_since(lake.sessions, {"until": 1, "files": "2"})
+    assert (arrived.whole, arrived.anything, arrived.mark) == (True, True, None)
+
+
+def test_tiers_add_up_without_rewriting_the_base_and_survive_a_stop(spark, lake, monkeypatch):
+    def total(rows):
+        return rows.agg(F.sum("id").alias("id"))
 
+    def add(number):
+        tiers.add({"sum": spark.range(number, number + 1)}, {"sum": total}, last=number)
 
-def test_a_missing_table_has_no_mark(lake):
-    assert arrivals_since(lake.sessions.read(), {"until": 1, "files": "2"})[1:] == (True, None)
+    tiers = lake.tiers("running")
+    tiers.replace({"sum": spark.range(100, 101)})
+    base = files_below(*tiers.folders("sum"))
+    for number in range(1, 7):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Cursor, "save", stop)
+            add(number)
+        add(number)
+        assert bag(tiers.read("sum", spark.range(0), total)) == {(100 + sum(range(number + 1)),): 1}
+        assert (len(tiers.folders("sum")), tiers.notes()) == (1 + number.bit_count(), {"last": number})
+    assert base.items() <= files_below(lake.root).items()
 
 
 def test_a_cursor_starts_empty_and_keeps_its_last_values(lake):
@@ -162,6 +210,17 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert outer.is_relative_to(shared_folder(spark).removeprefix("file:"))
 
 
+def test_only_the_outcome_of_many_steps_is_kept(spark):
+    steps = []
+
+    def doubled():
+        steps.append(store(spark.range(3)))
+        return steps[0].selectExpr("2 * id")
+
+    assert set(bag(store_outcome(spark, doubled))) == {(0,), (2,), (4,)}
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file://")).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch/"})
@@ -177,7 +236,7 @@ def test_sql_readers_follow_new_rows_new_columns_and_a_new_location(spark, lake)
         assert bag(spark.sql(query)) == bag(rows)
     assert spark.catalog.getTable(f"{lake.database}.mart").tableType == "EXTERNAL"
 
-    Warehouse(spark, f"{lake.root}/else where", lake.database).publish("mart", spark.range(4))
+    Warehouse(spark, f"{lake.root}/else where", lake.database, lake.catalog).publish("mart", spark.range(4))
     assert spark.sql(query).count() == 4
     assert lake.warehouse.table("mart").read().count() == 3
 
@@ -191,6 +250,18 @@ def test_sql_readers_follow_the_dates_of_a_partitioned_table(spark, lake, dated)
     assert by_key(lake.warehouse.read("plays"), "id", "watch_date") == later
 
 
+def test_names_come_back_from_the_catalog_and_dropping_them_leaves_the_data(spark, lake, dated):
+    lake.warehouse.publish("mart", spark.range(2))
+    lake.warehouse.register_dated("plays", dated)
+    before = files_below(lake.root)
+    spark.sql(f"DROP DATABASE {lake.database} CASCADE")
+    for _ in range(2):
+        assert len(lake.catalog.attach(lake.database, lake.database)) == 2
+    lake.warehouse.register_dated("plays", dated)
+    assert by_key(lake.warehouse.read("plays"), "id", "watch_date") == ROWS
+    assert lake.warehouse.read("mart").count() == 2 and files_below(lake.root) == before
+
+
 def test_a_managed_table_is_never_published_over(spark, lake):
     spark.sql(f"CREATE DATABASE {lake.database}")
     spark.range(2).write.saveAsTable(f"{lake.database}.mart")
