@@ -3,28 +3,33 @@
 Bronze is laid out as `run=<n>/watch_day=<date>`. A run writes its page and only then saves the cursor. If
 it stops in between, the next run gets the same number and overwrites the same folder, so no row is lost
 or doubled.
+
+However many pages a call loads, it counts the source once and reads the days that they cover once.
 """
 
 from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.fingerprint import fingerprint
+from playlake.functions.clock import date_literal
 from playlake.lake import Lake
-from playlake.runtime.parallel import together
-from playlake.runtime.scratch import scratch_scope
+from playlake.operators.calendar import Dates, on_dates
+from playlake.operators.paging import Pager, cut_page, in_date_order
+from playlake.runtime.files import children
+from playlake.runtime.scratch import scratch_path, scratch_scope
 from playlake.schemas import SESSIONS
 from playlake.sources.cursor import Cursor
-from playlake.sources.database import WATCH_DAY, Position, Source, with_watch_day
-from playlake.sources.tables import by_partition
+from playlake.sources.database import WATCH_DAY, Census, Position, Source, census_of, with_watch_day
+from playlake.sources.tables import DatedTable, by_partition, date_folder, empty_folders
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +41,13 @@ ALL_THAT_IS_LEFT = 2**62
 Progress = dict[str, Any]
 
 
+class SourceChanged(RuntimeError):
+    """Rows that were loaded are no longer in the source as they were, which adding rows cannot put right."""
+
+
 @dataclass(frozen=True, kw_only=True)
 class PagedLoad(ABC):
-    """What the two kinds of cursor share. A lake uses one kind; the other refuses to continue its bronze."""
+    """What the two kinds of cursor share."""
 
     source: Source
     lake: Lake
@@ -55,32 +64,41 @@ class PagedLoad(ABC):
 
     def loaded(self) -> DataFrame:
         """Bronze as it stands: the source's columns, `WATCH_DAY`, and the `run` that loaded each row."""
-        schema = {**dict(self.source.history().dtypes), "run": "int"}
+        schema = {**dict(self.source.history({}).dtypes), "run": "int"}
         return self.lake.dated_table("bronze", SESSIONS.name, schema, WATCH_DAY).read()
 
     def accounted_for(self) -> DataFrame:
-        """The source rows that have been loaded or set aside, with `WATCH_DAY`."""
-        loaded, rejects = self.loaded().drop("run"), self.lake.table("rejects", SESSIONS.name)
+        """The source rows that finished runs have loaded or set aside, with `WATCH_DAY`."""
+        loaded, rejects = self._loaded_by(self.cursor.read().get("run", 0)), self.lake.table("rejects", SESSIONS.name)
         return loaded.unionByName(with_watch_day(rejects.read())) if rejects.exists() else loaded
 
-    @abstractmethod
     def write_page(self) -> Progress | None:
         """Write the next page and return the progress to save; None, with nothing written, if no row is left."""
+        with scratch_scope(self.lake.spark):
+            return next(self._pages(self.page_size), None)
 
     def run(self, pages: int | None = 1) -> int:
         """Load up to `pages` pages, or all that are left if None. Returns how many there were."""
         done = 0
-        while (pages is None or done < pages) and (progress := self.write_page()):
-            self.cursor.save(**progress)
-            log.info("bronze watch history advanced to %s", progress)
-            done += 1
+        with scratch_scope(self.lake.spark):
+            for progress in islice(self._pages(ALL_THAT_IS_LEFT if pages is None else pages * self.page_size), pages):
+                self.cursor.save(**progress)
+                log.info("bronze watch history has run %d", progress["run"])
+                done += 1
         return done
 
-    def _saved(self, kind: str) -> Progress:
-        saved = self.cursor.read()
-        if saved and kind not in saved:
-            raise ValueError(f"the saved cursor {saved} has no {kind}; it belongs to another kind of load")
-        return saved
+    @abstractmethod
+    def _pages(self, rows: int) -> Iterator[Progress]:
+        """Write the pages of about so many further `rows`, yielding the progress to save after each."""
+
+    def _loaded_by(self, run: int) -> DataFrame:
+        return self.loaded().where(F.col("run") <= run).drop("run")
+
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        """One read of the source, stored by day so that each page opens only its own days."""
+        table = DatedTable(self.lake.spark, scratch_path(self.lake.spark), dict(rows.dtypes), WATCH_DAY)
+        table.overwrite(rows)
+        return table.read()
 
     def _write(self, rows: DataFrame, run: int, replace_all: bool = False) -> None:
         table = self.lake.path("bronze", SESSIONS.name)
@@ -94,68 +112,164 @@ class PagedLoad(ABC):
 class OffsetLoad(PagedLoad):
     """Pages through the history, ordered by date and then by every column, from a saved row offset.
 
-    An offset is only right while new source rows sort after all loaded ones. Late rows break that, and so
-    do undated rows, which sort last; for such a source use `KeysetLoad`.
+    New source rows can sort before the offset: late ones do, and all do once undated or far-off rows are loaded. So
+    the cursor also keeps the size of each day that it has `reached`. If some have grown, the next page is whatever
+    bronze lacks of those days, however much that is, and the offset is true again.
     """
 
     def offset(self) -> int:
         """The number of rows loaded so far."""
-        return self._saved("offset").get("offset", 0)
-
-    def write_page(self) -> Progress | None:
-        saved = self._saved("offset")
-        offset, run = saved.get("offset", 0), saved.get("run", 0) + 1
-        with scratch_scope(self.lake.spark):
-            page = self.source.history_page(offset, self.page_size)
-            if not page.size:
-                return None
-            self._write(page.rows, run, replace_all=offset == 0)
-        return {"run": run, "offset": offset + page.size}
+        return self._saved()["offset"]
 
     def backfill(self, slices: int | None = None) -> None:
-        """Replace bronze by the whole history, read in parallel slices, and save the offset to go on from."""
-        rows = with_watch_day(self.source.table(SESSIONS.name, SESSIONS.key, slices))
+        """Replace bronze by the whole history, read in parallel slices. Either kind of load can go on from there."""
+        rows = self.source.dated_table(SESSIONS.name, SESSIONS.key, slices)
         if rows.isEmpty():
             return
         # If the write fails, no offset may vouch for the rows that it has cleared away.
         self.cursor.save()
         self._write(rows, run=1, replace_all=True)
-        self.cursor.save(run=1, offset=self.loaded().count())
+        self.cursor.save(**_progress(1, census_of(self.loaded())))
+
+    def reload(self, days: Dates) -> None:
+        """Replace some days of bronze by what the source has now. All its other days must be loaded in full."""
+        spark, table = self.lake.spark, self.lake.path("bronze", SESSIONS.name)
+        run, census = self._saved()["run"] + 1, self.source.census()
+        rows = self.source.history(_only(census, days))
+        self._write(rows, run, replace_all=run == 1)
+        names = {date_folder(WATCH_DAY, day) for day in days}
+        earlier_runs = (f"{table}/run={earlier}" for earlier in range(1, run))
+        outdated = [f"{folder}/{name}" for folder in earlier_runs for name in names & set(children(spark, folder))]
+        empty_folders(spark, outdated, dict(rows.drop(WATCH_DAY).dtypes))
+        self.cursor.save(**_progress(run, census))
+
+    def _saved(self) -> Progress:
+        saved = self.cursor.read() or _progress(0, {})
+        if "offset" not in saved:
+            raise ValueError("the saved cursor has no offset; it belongs to another kind of load")
+        return saved
+
+    def _pages(self, rows: int) -> Iterator[Progress]:
+        progress, census = self._saved(), self.source.census()
+        if changed := self._changed_days(progress, census):
+            yield (progress := self._complete(changed, progress, census))
+
+        offset, run = progress["offset"], progress["run"]
+        cuts = cut_page(_sizes(census), offset, rows)
+        days, end = _only(census, (cut.day for cut in cuts)), offset + sum(cut.stop - cut.start for cut in cuts)
+        history = self.source.history(days)
+        if end - offset > self.page_size:
+            history = self._staged(history)
+        pager = Pager(history, WATCH_DAY, per_date=_sizes(census))
+        while offset < end:
+            page, run = pager.page(offset, self.page_size), run + 1
+            self._write(page.rows, run, replace_all=offset == 0)
+            offset += page.size
+            yield _progress(run, census, offset)
+
+    def _reached(self, progress: Progress) -> dict[str | None, int]:
+        """The size that each day up to the offset had. A cursor that does not say is answered from bronze."""
+        if "reached" in progress:
+            return dict(progress["reached"])
+        return _sizes(census_of(self._loaded_by(progress["run"])))
+
+    def _changed_days(self, progress: Progress, census: Census) -> Dates:
+        reached, sizes = self._reached(progress), _sizes(census)
+        days = in_date_order({*reached, *sizes})
+        behind = days[: days.index(in_date_order(reached)[-1]) + 1] if reached else []
+        return [day for day in behind if reached.get(day) != sizes.get(day)]
+
+    def _complete(self, days: Dates, progress: Progress, census: Census) -> Progress:
+        """Write the rows of these days that bronze lacks as the next run."""
+        current = self._staged(self.source.history(_only(census, days)))
+        present = self._loaded_by(progress["run"]).where(on_dates(days, WATCH_DAY))
+        if not present.exceptAll(current).isEmpty():
+            raise SourceChanged(f"loaded rows have changed or vanished on some of {len(days)} days; resync the lake")
+        self._write(current.exceptAll(present), progress["run"] + 1)
+        added = sum(_sizes(_only(census, days)).values()) - present.count()
+        return _progress(progress["run"] + 1, census, progress["offset"] + added)
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeysetLoad(PagedLoad):
-    """Pages through the history from a saved date and session id, at a cost that does not grow with the offset.
+    """Pages through the history from a saved date and session id, which new rows cannot shift.
 
     A page never splits the rows of one position, so it may exceed `page_size`. Rows dated after `run_date`
-    wait: loading one would move the position past all that is still to come.
+    wait: loading one would move the position past all that is still to come. Rows without a date or session id
+    are set aside. It can take over from an `OffsetLoad`, and then never loads a row that it has inherited.
     """
 
     run_date: date
 
     def position(self) -> Position | None:
         """The greatest position loaded so far."""
-        saved = self._saved("position").get("position")
-        return Position(date.fromisoformat(saved[0]), saved[1]) if saved else None
-
-    def write_page(self) -> Progress | None:
-        after, run = self.position(), self.cursor.read().get("run", 0) + 1
-        end = self.source.page_end(after, self.run_date, self.page_size)
-        if end is None:
-            return None
-        rows = self.source.history().where(F.col("session_id").isNotNull() & ~end.passed_by())
-        self._write(rows.where(after.passed_by()) if after else rows, run)
-        return {"run": run, "position": [end.day.isoformat(), end.session_id]}
-
-    def run(self, pages: int | None = 1) -> int:
-        done, _ = together(self.lake.spark, partial(super().run, pages), self.set_aside_unplaced)
-        return done
-
-    def set_aside_unplaced(self) -> None:
-        """Keep the rejects table equal to the source's rows without a date or session id, writing only on change."""
-        unplaced = self.source.history().where(F.col(WATCH_DAY).isNull() | F.col("session_id").isNull()).drop(WATCH_DAY)
-        rejects = self.lake.table("rejects", SESSIONS.name)
-        stored = rejects.read() if rejects.exists() else unplaced.limit(0)
-        wanted, present = (rows.agg(fingerprint(rows.columns)).first()[0] for rows in (unplaced, stored))
-        if wanted != present:
-            rejects.overwrite(unplaced)
+        return _position(self.cursor.read())
+
+    def _pages(self, rows: int) -> Iterator[Progress]:
+        progress, census = self._saved(), self.source.census()
+        self._set_aside_unplaced(progress, census)
+
+        after = _position(progress)
+        first, last = after.day.isoformat() if after else "", self.run_date.isoformat()
+        later = {day: count.keyed for day, count in census.items() if day and first < day <= last}
+        days = _only(census, [*([first] if first <= last else []), *(cut.day for cut in cut_page(later, 0, rows))])
+        ahead = self._not_inherited(days, progress).where(F.col("session_id").isNotNull())
+        ahead = self._staged(ahead.where(after.passed_by()) if after else ahead)
+
+        positions = Pager(ahead.select(WATCH_DAY, "session_id"), WATCH_DAY)
+        for start in range(0, positions.total, self.page_size):
+            end = Position(*positions.page(min(start + self.page_size, positions.total) - 1, 1).rows.first())
+            if end != after:
+                page = ahead.where((F.col(WATCH_DAY) <= date_literal(end.day)) & ~end.passed_by())
+                progress = {**progress, "run": progress["run"] + 1, "position": [end.day.isoformat(), end.session_id]}
+                self._write(page.where(after.passed_by()) if after else page, progress["run"])
+                after = end
+                yield progress
+
+    def _saved(self) -> Progress:
+        saved = self.cursor.read() or {"run": 0}
+        if "offset" not in saved:
+            return saved
+        # The last day that is due may be loaded only in part, so it is read again from its beginning.
+        held = list(census_of(self._loaded_by(saved["run"])))
+        due = [day for day in held if day and day <= self.run_date.isoformat()]
+        position = [max(due), -(2**63)] if due else None
+        return {"run": saved["run"], "position": position, "inherited": {"run": saved["run"], "days": held}}
+
+    def _not_inherited(self, days: Census, progress: Progress) -> DataFrame:
+        rows, inherited = self.source.history(days), progress.get("inherited", {"days": []})
+        if shared := days.keys() & inherited["days"]:
+            return rows.exceptAll(self._loaded_by(inherited["run"]).where(on_dates(shared, WATCH_DAY)))
+        return rows
+
+    def _set_aside_unplaced(self, progress: Progress, census: Census) -> None:
+        """Keep the rejects equal to the source's rows without a position, reading only days whose count has changed."""
+        counts = {day: count.rows - (count.keyed if day else 0) for day, count in census.items()}
+        cursor, rejects = self.lake.cursor(f"{SESSIONS.name}_rejects"), self.lake.table("rejects", SESSIONS.name)
+        earlier = dict(cursor.read().get("counts", []))
+        if changed := [day for day in {*counts, *earlier} if counts.get(day, 0) != earlier.get(day, 0)]:
+            rows = self._not_inherited(_only(census, changed), progress)
+            rows = rows.where(F.col(WATCH_DAY).isNull() | F.col("session_id").isNull())
+            if rejects.exists():
+                rows = rows.unionByName(with_watch_day(rejects.read()).where(~on_dates(changed, WATCH_DAY)))
+            rejects.overwrite(rows.drop(WATCH_DAY))
+            cursor.save(counts=[(day, count) for day, count in counts.items() if count])
+
+
+def _sizes(census: Census) -> dict[str | None, int]:
+    return {day: count.rows for day, count in census.items()}
+
+
+def _only(census: Census, days: Iterable[str | None]) -> Census:
+    return {day: census[day] for day in days if day in census}
+
+
+def _progress(run: int, census: Census, offset: int = ALL_THAT_IS_LEFT) -> Progress:
+    """The cursor of an `OffsetLoad` that has loaded the first `offset` rows of a source with this census."""
+    cuts = cut_page(_sizes(census), 0, offset)
+    return {"run": run, "offset": sum(cut.stop for cut in cuts), "reached": [(cut.day, cut.rows) for cut in cuts]}
+
+
+def _position(progress: Progress) -> Position | None:
+    saved = progress.get("position")
+    return Position(date.fromisoformat(saved[0]), saved[1]) if saved else None

@@ -24,9 +24,11 @@ def load_with_lookback(
     The first run takes all it sees. Later runs read only reports dated from `lookback_days` before the
     previous run on, so a report that comes later than that, or without a date, is missed. A redelivered
     report has the date of its original, so only that window of bronze is searched for it. Safe to repeat.
+    Given `Source.dated_table`, the source itself picks the reports of the window.
     """
     midnight = F.lit(f"{run_date} 00:00:00Z").cast(reports.schema["received_at"].dataType)
-    visible = with_watch_day(reports.where(F.col("received_at") < midnight))
+    dated = reports if WATCH_DAY in reports.columns else with_watch_day(reports)
+    visible = dated.where(F.col("received_at") < midnight)
     bronze = lake.dated_table("bronze", TABLE, {**dict(visible.dtypes), "loaded_on": "date"}, WATCH_DAY)
     cursor = lake.cursor(TABLE)
 

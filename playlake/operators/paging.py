@@ -7,7 +7,7 @@ one or two dates on which the page starts and ends need to be put in order.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -39,10 +39,15 @@ class Cut(NamedTuple):
         return self.stop - self.start == self.rows
 
 
+def in_date_order(dates: Iterable[str | None]) -> list[str | None]:
+    """Ascending, with no date last."""
+    return sorted(dates, key=lambda day: (day is None, day))
+
+
 def cut_page(rows_per_date: Mapping[str | None, int], offset: int, size: int) -> list[Cut]:
     """The parts of dates that make up the `size` rows after the first `offset`, in order, with no date last."""
     cuts, before = [], 0
-    for day in sorted(rows_per_date, key=lambda day: (day is None, day)):
+    for day in in_date_order(rows_per_date):
         count = rows_per_date[day]
         start, stop = max(offset - before, 0), min(offset + size - before, count)
         if start < stop:
@@ -54,15 +59,22 @@ def cut_page(rows_per_date: Mapping[str | None, int], offset: int, size: int) ->
 class Pager:
     """A table ordered by `date_column` and then by each other column, ascending with nulls last.
 
-    No task sorts or repeats much more than `per_task` rows of one date.
+    No task sorts or repeats much more than `per_task` rows of one date. The rows are counted unless `per_date` says
+    how many each date has.
     """
 
-    def __init__(self, rows: DataFrame, date_column: str, per_task: int = ROWS_PER_TASK) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        date_column: str,
+        per_task: int = ROWS_PER_TASK,
+        per_date: Mapping[str | None, int] | None = None,
+    ) -> None:
         self._rows, self._date, self._per_task = rows, date_column, per_task
         self._others = rows.drop(date_column).columns
         # The calendar bounds the number of dates, however many rows there are.
         counts = rows.groupBy(date_column).count().select(F.col(date_column).cast("string"), "count")
-        self._per_date = dict(counts.collect())
+        self._per_date = dict(counts.collect()) if per_date is None else per_date
         self.total = sum(self._per_date.values())
 
     def page(self, offset: int, size: int) -> Page:

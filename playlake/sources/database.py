@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from playlake.functions.clock import date_literal
 from playlake.functions.reading import read_as
-from playlake.operators.paging import Cut, Page, Pager, cut_page
-from playlake.runtime.scratch import store
-from playlake.schemas import SESSION, SESSIONS
+from playlake.operators.calendar import on_dates
+from playlake.schemas import SESSIONS
+from playlake.sources.dialects import day_sql_for
 
 WATCH_DAY = "watch_day"
 """The date that a row's `watch_date` reads as. Bronze is partitioned by it and keeps the text untouched."""
@@ -53,6 +53,27 @@ def _on_day(day: str | None) -> str:
     return f"{WATCH_DAY} = CAST('{day}' AS DATE)" if day else f"{WATCH_DAY} IS NULL"
 
 
+class DayCount(NamedTuple):
+    """The rows of one watch day, and how many of them have a session id."""
+
+    rows: int
+    keyed: int
+
+
+Census = Mapping[str | None, DayCount]
+"""The counts of some watch days, by `yyyy-mm-dd`; None stands for the rows without a date."""
+
+
+def census_of(history: DataFrame) -> Census:
+    """Count rows that have `WATCH_DAY`. The calendar bounds the size of the result."""
+    return _collected(history.groupBy(WATCH_DAY).agg(F.count("*"), F.count("session_id")))
+
+
+def _collected(counts: DataFrame) -> Census:
+    named = counts.toDF("day", "rows", "keyed").withColumn("day", F.col("day").cast("string"))
+    return {day: DayCount(int(rows), int(keyed)) for day, rows, keyed in named.collect()}
+
+
 class Source(ABC):
     """What the loads ask of the system of record."""
 
@@ -64,16 +85,16 @@ class Source(ABC):
         """
 
     @abstractmethod
-    def history(self) -> DataFrame:
-        """The watch history with `WATCH_DAY`. Filters on it are evaluated by the source."""
+    def dated_table(self, name: str, key: str | None = None, slices: int | None = None) -> DataFrame:
+        """The same with `WATCH_DAY`, on which the source evaluates filters."""
 
     @abstractmethod
-    def history_page(self, offset: int, size: int) -> Page:
-        """Up to `size` rows of `history` after the first `offset`, by day and then every column, nulls last."""
+    def census(self) -> Census:
+        """The counts of every day of the watch history, from one pass over two of its columns."""
 
     @abstractmethod
-    def page_end(self, after: Position | None, last_day: date, size: int) -> Position | None:
-        """The position reached `size` rows beyond `after`, up to `last_day`; None if no row is left."""
+    def history(self, days: Census | None = None) -> DataFrame:
+        """The watch history with `WATCH_DAY`, or just some days of its census, read in parallel."""
 
 
 @dataclass(frozen=True)
@@ -99,87 +120,74 @@ class ParquetSource(Source):
         cuts = rows.agg(F.percentile_approx(key, fractions, 10 * slices)).first()[0] or []
         return reduce(DataFrame.union, [rows.where(condition) for condition in slice_conditions(key, cuts)])
 
-    def history(self) -> DataFrame:
-        return self._history
+    def dated_table(self, name: str, key: str | None = None, slices: int | None = None) -> DataFrame:
+        return with_watch_day(self.table(name, key, slices))
 
-    def history_page(self, offset: int, size: int) -> Page:
-        return self._pager.page(offset, size)
+    def census(self) -> Census:
+        return self._census
 
-    def page_end(self, after: Position | None, last_day: date, size: int) -> Position | None:
-        due = (F.col(WATCH_DAY) <= date_literal(last_day)) & F.col("session_id").isNotNull()
-        ahead = self.history().select(WATCH_DAY, "session_id").where(due & after.passed_by() if after else due)
-        pager = Pager(ahead, WATCH_DAY)
-        return Position(*pager.page(min(size, pager.total) - 1, 1).rows.first()) if pager.total else None
+    def history(self, days: Census | None = None) -> DataFrame:
+        is_all = days is None or (days and days.keys() >= self._census.keys())
+        return self._history if is_all else self._history.where(on_dates(days, WATCH_DAY))
 
     @cached_property
     def _history(self) -> DataFrame:
-        return with_watch_day(self.table(SESSIONS.name))
+        return self.dated_table(SESSIONS.name)
 
     @cached_property
-    def _pager(self) -> Pager:
-        return Pager(self._history, WATCH_DAY)
+    def _census(self) -> Census:
+        return census_of(self._history)
 
 
 @dataclass(frozen=True)
 class JdbcSource(Source):
-    """A database that speaks standard SQL, such as PostgreSQL. Counting and sorting are left to it.
+    """A database that speaks standard SQL, such as PostgreSQL. It counts and filters, but never sorts whole rows.
 
-    `properties` holds the credentials and any other JDBC option of Spark. `tables` gives the database's
-    names for tables that are not called as in the lake. `day_sql` turns `watch_date` into a date; where the
-    column holds junk, give an expression that yields null for it. An index on that expression and
-    `session_id` makes pages cheap. Whole tables are read by key ranges and the whole days of an offset page by
-    day, both unsorted and over up to `connections` connections.
+    `properties` holds the credentials and any other JDBC option of Spark. `tables` gives the database's names for
+    tables that are not called as in the lake. `day_sql` turns `watch_date` into a date, by default as `dialects`
+    says; an index on that expression and `session_id` makes pages cheap. Tables are read by key ranges, and the
+    history by days, of which busy ones are cut into key ranges too, over up to `connections` connections.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     tables: Mapping[str, str] = field(default_factory=dict)
-    day_sql: str = "CAST(watch_date AS DATE)"
+    day_sql: str | None = None
     connections: int = 8
 
     def table(self, name: str, key: str | None = None, slices: int | None = None) -> DataFrame:
-        relation, slices = self.tables.get(name, name), slices or self.connections
+        return self._in_slices(self.tables.get(name, name), key, slices)
+
+    def dated_table(self, name: str, key: str | None = None, slices: int | None = None) -> DataFrame:
+        return self._in_slices(self._dated(name), key, slices)
+
+    def census(self) -> Census:
+        counts = f"SELECT {WATCH_DAY}, COUNT(*) AS plays, COUNT(session_id) AS keyed FROM {self._dated(SESSIONS.name)}"
+        return _collected(self._read(f"({counts} GROUP BY {WATCH_DAY}) days"))
+
+    def history(self, days: Census | None = None) -> DataFrame:
+        days, relation = self.census() if days is None else days, self._dated(SESSIONS.name)
+        total, conditions = sum(count.rows for count in days.values()), []
+        for day, count in days.items():
+            slices, on_day = round(self.connections * count.rows / total), _on_day(day)
+            if slices > 1:
+                cuts = self._even_cuts(f"(SELECT * FROM {relation} WHERE {on_day}) one_day", SESSIONS.key, slices)
+                conditions += [f"{on_day} AND {in_range}" for in_range in slice_conditions(SESSIONS.key, cuts)]
+            else:
+                conditions.append(on_day)
+        return self._read(relation, conditions)
+
+    def _dated(self, name: str) -> str:
+        day = self.day_sql or day_sql_for(self.url)
+        return f"(SELECT plays.*, {day} AS {WATCH_DAY} FROM {self.tables.get(name, name)} plays) dated"
+
+    def _in_slices(self, relation: str, key: str | None, slices: int | None) -> DataFrame:
+        slices = slices or self.connections
         if key is None or slices == 1:
             return self._read(relation)
         return self._read(relation, slice_conditions(key, self._even_cuts(relation, key, slices)))
 
-    def history(self) -> DataFrame:
-        return self._read(self._history)
-
-    def history_page(self, offset: int, size: int) -> Page:
-        counts = self._read(f"(SELECT {WATCH_DAY}, COUNT(*) AS plays FROM {self._history} GROUP BY {WATCH_DAY}) days")
-        per_day = counts.select(F.col(WATCH_DAY).cast("string"), F.col("plays").cast("bigint"))
-        cuts = cut_page(dict(per_day.collect()), offset, size)
-        whole = self._read(self._history, [_on_day(cut.day) for cut in cuts if cut.whole])
-        edges = [self._part_of_day(cut) for cut in cuts if not cut.whole]
-        # Stored, so that the rows that are counted are the rows that are loaded even if the table has changed.
-        rows = store(reduce(DataFrame.union, edges, whole))
-        return Page(rows, rows.count())
-
-    def page_end(self, after: Position | None, last_day: date, size: int) -> Position | None:
-        ahead = f"session_id IS NOT NULL AND {WATCH_DAY} <= CAST('{last_day.isoformat()}' AS DATE)"
-        if after:
-            day = f"CAST('{after.day.isoformat()}' AS DATE)"
-            ahead += f" AND {WATCH_DAY} >= {day} AND ({WATCH_DAY} > {day} OR session_id > {int(after.session_id)})"
-        positions = (
-            f"SELECT {WATCH_DAY}, session_id FROM {self._history} WHERE {ahead} "
-            f"ORDER BY {WATCH_DAY}, session_id FETCH FIRST {int(size)} ROWS ONLY"
-        )
-        last = f"SELECT * FROM ({positions}) positions ORDER BY {WATCH_DAY} DESC, session_id DESC FETCH FIRST ROW ONLY"
-        end = self._read(f"({last}) page_end").first()
-        return Position(*end) if end else None
-
-    @property
-    def _history(self) -> str:
-        table = self.tables.get(SESSIONS.name, SESSIONS.name)
-        return f"(SELECT plays.*, {self.day_sql} AS {WATCH_DAY} FROM {table} plays) dated"
-
-    def _part_of_day(self, cut: Cut) -> DataFrame:
-        order = ", ".join(f"{name} NULLS LAST" for name in SESSION)
-        window = f"OFFSET {cut.start} ROWS FETCH NEXT {cut.stop - cut.start} ROWS ONLY"
-        return self._read(f"(SELECT * FROM {self._history} WHERE {_on_day(cut.day)} ORDER BY {order} {window}) edge")
-
     def _even_cuts(self, relation: str, key: str, slices: int) -> list[int]:
         """Key values that cut the table into ranges of equally many rows, however unevenly the keys are spread.
 

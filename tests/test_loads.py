@@ -8,19 +8,24 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from uuid import uuid4
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from playlake.bronze.full_load import full_load
-from playlake.bronze.incremental import ALL_THAT_IS_LEFT, KeysetLoad, OffsetLoad
+from playlake.bronze.incremental import ALL_THAT_IS_LEFT, KeysetLoad, OffsetLoad, SourceChanged
 from playlake.bronze.lookback import load_with_lookback
 from playlake.quality.reports import load_audit
-from playlake.sources.database import JdbcSource, ParquetSource, Position
-from tests.awkward import RAW_SCHEMAS, write_export
-from tests.helpers import DAY_1, DAY_2, bag, by_key, files_below, raw
+from playlake.sources.cursor import Cursor
+from playlake.sources.database import JdbcSource, ParquetSource, Position, with_watch_day
+from playlake.sources.dialects import day_sql_for
+from tests.awkward import BLANKS, DATES, RAW_SCHEMAS, write_export
+from tests.helpers import DAY_1, DAY_2, bag, by_key, files_below, physical_plan, raw, spoil
 
 # Session ids and dates in the order of paging.
 HISTORY = [
@@ -146,6 +151,74 @@ def test_paging_continues_where_a_backfill_ends(lake, source_of):
     assert loaded(load) == Counter(HISTORY)
 
 
+def test_rows_that_sort_before_the_offset_are_neither_lost_nor_doubled(lake, source_of):
+    history = [(1, "2025-01-01"), (2, "2031-01-01"), (3, None)]
+    OffsetLoad(source=source_of(watch_history=plays(history)), lake=lake).backfill()
+    for new in ([(4, "2025-01-02"), (5, "2025-01-03")], [(1, "2025-01-01"), (0, None)]):
+        history += new
+        earlier_files = files_below(lake.layer("bronze"))
+        load = OffsetLoad(source=source_of(watch_history=plays(history)), lake=lake)
+        assert load.run(pages=None) == 1
+        assert (loaded(load), load.offset()) == (Counter(history), len(history))
+        assert earlier_files.items() <= files_below(lake.layer("bronze")).items()
+
+    with pytest.raises(SourceChanged, match="resync"):
+        OffsetLoad(source=source_of(watch_history=plays(history[1:])), lake=lake).run()
+
+
+def test_paging_goes_on_after_the_day_in_which_it_stopped_has_grown(lake, source_of):
+    OffsetLoad(source=source_of(watch_history=plays(HISTORY)), lake=lake, page_size=3).run()
+    grown = [*HISTORY, (1, "2025-01-02")]
+    load = OffsetLoad(source=source_of(watch_history=plays(grown)), lake=lake, page_size=3)
+    load.write_page()
+    load.run(pages=None)
+    assert (loaded(load), load.offset()) == (Counter(grown), len(grown))
+
+
+def test_a_keyset_load_takes_over_from_a_backfill(lake, source_of):
+    OffsetLoad(source=source_of(watch_history=plays(HISTORY)), lake=lake).backfill()
+    grown = [*HISTORY, (8, "2025-01-03"), (9, "2025-02-01"), (4, "2025-03-02"), (6, None)]
+    source = source_of(watch_history=plays(grown))
+    for run_date in (DAY_1, DAY_2):
+        load = KeysetLoad(source=source, lake=lake, run_date=run_date)
+        load.run(pages=None)
+    assert bag(load.accounted_for(), "session_id", "watch_date") == Counter(grown)
+
+
+@pytest.mark.parametrize("kind", [OffsetLoad, partial(KeysetLoad, run_date=DAY_2)], ids=["offset", "keyset"])
+def test_a_catch_up_counts_the_source_once_and_reads_it_once(spark, lake, tmp_path, monkeypatch, kind):
+    source = ParquetSource(spark, write_export(tmp_path, watch_history=plays(HISTORY)))
+    load, save = kind(source=source, lake=lake, page_size=2), Cursor.save
+
+    def save_and_spoil_the_source(cursor, **values):
+        save(cursor, **values)
+        if cursor == load.cursor:
+            spoil(source.folder)
+
+    monkeypatch.setattr(Cursor, "save", save_and_spoil_the_source)
+    assert load.run(pages=None) > 3
+    assert bag(load.accounted_for(), "session_id", "watch_date") == Counter(HISTORY)
+
+
+def test_the_history_comes_over_several_connections_even_if_one_day_has_most_of_it(spark, tmp_path):
+    history = [(number, "2025-01-01" if number % 8 else "") for number in range(80)]
+    source = replace(in_derby(spark, tmp_path, {"watch_history": plays(history)}), connections=4)
+    for rows in (source.history(), source.dated_table("watch_history", "session_id")):
+        assert bag(rows, "session_id", "watch_date") == Counter(history)
+        assert max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()) <= 42
+    assert "*GreaterThan(WATCH_DAY" in physical_plan(rows.where(F.col("watch_day") > DAY_1))
+    assert source.history({}).count() == 0
+
+
+def test_the_date_expression_for_postgresql_follows_the_reading_rules(spark):
+    """DuckDB runs it here, in this process. It shares that dialect, and fails on a bad date just as well."""
+    texts = [*DATES, *BLANKS, "n/a", "2024-02-29", "2025-02-29", "2025-13", "2025-1-0", "2025-1-99", "2025-1-5 a\nb"]
+    table = pa.table({"watch_date": texts})
+    day = day_sql_for("jdbc:postgresql://db.example/app")
+    expected = bag(with_watch_day(spark.createDataFrame(table)))
+    assert Counter(duckdb.from_arrow(table).project(f"watch_date, {day}").fetchall()) == expected
+
+
 def test_keyset_pages_keep_positions_whole_and_let_future_rows_wait(lake, source_of):
     source = source_of(watch_history=plays(HISTORY))
     load = KeysetLoad(source=source, lake=lake, page_size=3, run_date=DAY_1)
