@@ -1,127 +1,118 @@
 """Exact distinct counts that are kept current from the stream.
 
-The state store remembers which members each count has seen, and passes on only the counts that a batch has
-changed. A batch thus costs as much as its own rows, however long the history. Changed counts replace stored
-ones, so a replayed batch changes nothing.
-
-By default no report is too late, and the state grows with the distinct members; `build_session` keeps it on
-disk in RocksDB. `forget_after` bounds it: see `_distinct_counts`.
+The members that each count has seen lie in a table by date. A batch adds those that are new, counts just the dates
+that it touches again, and replaces those dates of the live table. So no report is too late, no state is held in
+memory, other dates are neither read nor written, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import timedelta
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playlake.functions.clock import HOUR, as_utc, period_start, utc_date
+from playlake.functions.clock import HOUR, period_start, plus_minutes, utc_date
 from playlake.lake import Lake
-from playlake.operators.dedup import thin_out
+from playlake.operators.calendar import Dates, dates_in, on_dates
+from playlake.operators.joins import prepare_look_up, without_keys_of
 from playlake.operators.ranking import top_per_group
 from playlake.runtime.scratch import store
-from playlake.runtime.sizing import broadcast_limit, measured_bytes, shuffle_partitions
+from playlake.runtime.sizing import measured_bytes
+from playlake.schemas import Schema
 from playlake.silver.cleaning import clean_reports
+from playlake.sources.tables import DatedTable
 from playlake.streaming.runner import in_batches
 
-DAILY_USERS = "live_daily_active_users"
-GENRE_HOURS = "live_genre_hourly"
-TRENDING = "live_trending_titles"
-
-
-def count_daily_users(reports: DataFrame, lake: Lake, forget_after: timedelta | None = None) -> DataStreamWriter:
-    """Keep the distinct users and sessions of each `watch_date` in the gold table `DAILY_USERS`."""
-    members = clean_reports(reports).select(
-        as_utc(F.col("watch_date").cast("timestamp_ntz")).alias("period"),
-        F.posexplode(F.array("user_id", "session_id")).alias("kind", "member"),
-        "received_at",
-    )
-    users, sessions = (F.count(F.when(F.col("kind") == kind, F.col("member"))) for kind in (0, 1))
-    counts = _distinct_counts(members, [], [users.alias("dau"), sessions.alias("sessions")], forget_after)
-    daily = counts.select(utc_date(F.col("period")).alias("watch_date"), "dau", "sessions")
-    return _keep_greatest(daily, lake, DAILY_USERS, ["watch_date"])
-
-
-def count_genre_hours(
-    reports: DataFrame, titles: DataFrame, lake: Lake, forget_after: timedelta | None = None
-) -> DataStreamWriter:
-    """Keep the distinct sessions that start in each UTC hour, for each genre, in the gold table `GENRE_HOURS`."""
-    plays = clean_reports(reports).select("session_id", "movie_id", "started_at", "received_at").dropna()
-    members = _with_genre(plays, titles).select(
-        period_start(F.col("started_at"), HOUR).alias("period"), "genre", "session_id", "received_at"
-    )
-    counts = _distinct_counts(members, ["genre"], [F.count("*").alias("views")], forget_after)
-    return _keep_greatest(counts.withColumnRenamed("period", "hour_start"), lake, GENRE_HOURS, ["hour_start", "genre"])
-
-
-def rank_trending(
-    reports: DataFrame, lake: Lake, n: int = 5, forget_after: timedelta | None = None
-) -> DataStreamWriter:
-    """Keep the `n` titles with the most viewers in 24 hours of receipt, every six hours, in the gold table `TRENDING`.
-
-    Counts only grow, so a title can enter the ranking only in a batch that changes its own count. Ranking the
-    stored leaders together with the changed counts is therefore exact.
-    """
-    window = F.window("received_at", "24 hours", "6 hours")
-    plays = clean_reports(reports).dropna(subset=["movie_id", "user_id"])
-    members = plays.select(window["start"].alias("period"), "movie_id", "user_id", "received_at")
-    counts = _distinct_counts(members, ["movie_id"], [F.count("*").alias("viewers")], forget_after)
+TRENDING_HOURS, RENEWAL_HOURS = 24, 6
+
+
+@dataclass(frozen=True)
+class LiveCounts:
+    """A table of counts that a stream keeps, stored by `date_column`."""
+
+    name: str
+    columns: Schema
+    date_column: str = "day"
+
+    def table(self, lake: Lake) -> DatedTable:
+        """Where the counts are stored."""
+        return lake.dated_table("gold", self.name, {**self.columns, self.date_column: "date"}, self.date_column)
+
+    def read(self, lake: Lake) -> DataFrame:
+        """The counts as they stand."""
+        return self.table(lake).read().select(*self.columns)
+
+    def update(self, lake: Lake, batch: DataFrame, count: Callable[[DataFrame], DataFrame], days_back: int = 0) -> None:
+        """Take in a batch of members, and `count` again. A member counts on its date and up to `days_back` before."""
+
+        def dates(first: int, last: int) -> Dates:
+            around = F.array(*[F.date_add(self.date_column, shift) for shift in range(first, last + 1)])
+            return dates_in(batch.select(F.explode(around).alias("date")), "date")
 
-    def leaders(rows: DataFrame) -> DataFrame:
-        ranked = top_per_group(rows, ["window_start"], [F.desc("viewers"), F.asc("movie_id")], n)
-        return ranked.select("window_start", "position", "movie_id", "viewers")
+        members = lake.dated_table("state", f"{self.name}_members", dict(batch.dtypes), self.date_column)
+        own = dates(0, 0)
+        members.append(without_keys_of(batch.distinct(), members.read_dates(own), batch.columns))
+        touched, needed = (dates(-days_back, 0), dates(-days_back, days_back)) if days_back else (own, own)
+        self.table(lake).replace_dates(count(members.read_dates(needed)).where(on_dates(touched, self.date_column)))
+        lake.warehouse.register_dated(self.name, self.table(lake), "live", touched)
 
-    windows = counts.withColumnRenamed("period", "window_start")
-    return _keep_greatest(windows, lake, TRENDING, ["window_start", "movie_id"], leaders)
 
+DAILY_USERS = LiveCounts(
+    "stream_daily_active_users", {"watch_date": "date", "dau": "bigint", "sessions": "bigint"}, "watch_date"
+)
+GENRE_HOURS = LiveCounts("stream_genre_hourly", {"hour_start": "timestamp", "genre": "string", "views": "bigint"})
+TRENDING = LiveCounts(
+    "stream_trending_titles",
+    {"window_start": "timestamp", "position": "int", "movie_id": "bigint", "viewers": "bigint"},
+)
 
-def _with_genre(plays: DataFrame, titles: DataFrame) -> DataFrame:
+
+def count_daily_users(reports: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Keep the distinct users and sessions of each `watch_date` in `DAILY_USERS`."""
+
+    def count(members: DataFrame) -> DataFrame:
+        users, sessions = (F.count(F.when(F.col("kind") == kind, F.col("member"))) for kind in (0, 1))
+        return members.groupBy("watch_date").agg(users.alias("dau"), sessions.alias("sessions"))
+
+    of_both_kinds = F.posexplode(F.array("user_id", "session_id")).alias("kind", "member")
+    members = clean_reports(reports).select("watch_date", of_both_kinds)
+    return in_batches(members, lake, DAILY_USERS.name, lambda batch, _: DAILY_USERS.update(lake, batch, count))
+
+
+def count_genre_hours(reports: DataFrame, titles: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Keep the distinct sessions that start in each UTC hour, for each genre, in `GENRE_HOURS`."""
     genres = store(titles.select("movie_id", F.col("genre_primary").alias("genre")))
-    if measured_bytes(genres) <= broadcast_limit(titles.sparkSession):
-        return plays.join(F.broadcast(genres), "movie_id")
-    # Which title will be hot cannot be known of a stream, so the plays of every title are dealt over lanes.
-    lanes = min(shuffle_partitions(titles.sparkSession), 32)
-    dealt = plays.withColumn("lane", F.pmod(F.hash(*plays.columns), F.lit(lanes)))
-    return dealt.join(genres.withColumn("lane", F.explode(F.lit(list(range(lanes))))), ["movie_id", "lane"])
+    size = measured_bytes(genres)
 
+    def count(members: DataFrame) -> DataFrame:
+        return members.groupBy("day", "hour_start", "genre").agg(F.count("*").alias("views"))
 
-def _distinct_counts(
-    members: DataFrame, within: Sequence[str], counts: Sequence[Column], forget_after: timedelta | None
-) -> DataFrame:
-    """Count the distinct rows of `members`, apart from `received_at`, for each `period` and each value of `within`.
+    def update(batch: DataFrame, _: int) -> None:
+        GENRE_HOURS.update(lake, prepare_look_up(batch, "movie_id", size)(genres).drop("movie_id"), count)
 
-    With `forget_after`, a row counts only if it is received no later than that after its period starts, and not
-    before. A period is then forgotten once no such row can come.
+    started = F.col("started_at")
+    hour, day = period_start(started, HOUR).alias("hour_start"), utc_date(started).alias("day")
+    plays = clean_reports(reports).select("movie_id", "session_id", hour, day).dropna()
+    return in_batches(plays, lake, GENRE_HOURS.name, update)
+
+
+def rank_trending(reports: DataFrame, lake: Lake, n: int = 5) -> DataStreamWriter:
+    """Keep the `n` titles with the most viewers in 24 hours of receipt, every six hours, in `TRENDING`.
+
+    A viewer is stored once for each six hours, and spread over the four windows only while they are counted.
     """
-    keys = members.drop("received_at").columns
-    if forget_after is None:
-        counted = thin_out(members.select(*keys), keys)
-    else:
-        period, received = F.unix_seconds("period"), F.unix_seconds("received_at")
-        seconds = int(forget_after.total_seconds())
-        timely = members.where(received.between(period, period + seconds))
-        counted = thin_out(timely.select(*keys), keys).withWatermark("period", f"{seconds + 1} seconds")
-    return counted.dropDuplicates().groupBy("period", *within).agg(*counts)
-
-
-def _keep_greatest(
-    counts: DataFrame,
-    lake: Lake,
-    name: str,
-    keys: Sequence[str],
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataStreamWriter:
-    """A writer that merges changed counts into a gold table. Counts only grow, so the greatest is the latest."""
-    table = lake.table("gold", name)
-
-    def merge(changed: DataFrame, _: int) -> None:
-        if table.exists():
-            if changed.isEmpty():
-                return
-            changed = changed.unionByName(table.read().select(*changed.columns))
-        latest = [F.max(column).alias(column) for column in changed.columns if column not in keys]
-        table.overwrite(finish(changed.groupBy(*keys).agg(*latest)))
-
-    return in_batches(counts, lake, name, merge).outputMode("update")
+
+    def count(members: DataFrame) -> DataFrame:
+        starts = [plus_minutes(F.col("slot"), -60 * hours) for hours in range(0, TRENDING_HOURS, RENEWAL_HOURS)]
+        windows = members.withColumn("window_start", F.explode(F.array(*starts)))
+        viewers = windows.groupBy("window_start", "movie_id").agg(F.count_distinct("user_id").alias("viewers"))
+        ranked = top_per_group(viewers, ["window_start"], [F.desc("viewers"), F.asc("movie_id")], n)
+        return ranked.withColumn("day", utc_date(F.col("window_start")))
+
+    received = F.col("received_at")
+    slot, day = period_start(received, RENEWAL_HOURS * HOUR).alias("slot"), utc_date(received).alias("day")
+    members = clean_reports(reports).select("movie_id", "user_id", slot, day).dropna()
+    return in_batches(members, lake, TRENDING.name, lambda batch, _: TRENDING.update(lake, batch, count, days_back=1))

@@ -1,8 +1,8 @@
 """The user engagement mart, kept current from the stream and corrected as later reports of a session arrive.
 
-A session counts by its greatest report. When a greater one arrives, a journal gets two entries: one that takes
-the old report back and one that adds the new. The mart is the sum of the journal, so each batch only adds
-its own entries to it. The journal has a folder for each batch, which a replay overwrites.
+A session counts by its greatest report. When a greater one arrives, the old report is taken back and the new one is
+added, in balances for each user and date; that is what lets a user's last date move back too. A batch stores only
+its own changes, which `Tiers` merges now and then, and the mart is a view that sums them.
 """
 
 from __future__ import annotations
@@ -11,82 +11,106 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playlake.gold.refresh import add_engagement, has_batch
+from playlake.gold import marts
 from playlake.lake import Lake
-from playlake.operators.joins import possible_matches, with_keys_of
+from playlake.operators.dedup import greatest_row
+from playlake.operators.joins import possible_matches
 from playlake.runtime.scratch import store
-from playlake.schemas import SESSIONS
+from playlake.schemas import SESSION, SESSIONS
 from playlake.silver.cleaning import clean_rows
-from playlake.sources.tables import Table
+from playlake.sources.catalog import Entry, qualified
+from playlake.sources.tables import no_rows
 from playlake.streaming.runner import in_batches
 
-ENGAGEMENT = "live_user_engagement"
+ENGAGEMENT = "stream_user_engagement"
 
 # Reports are compared from the left, and the mart needs no column beyond these.
 _REPORT = ("user_id", "movie_id", "watch_date", "device_type", "watch_duration_minutes")
 
+_MART = """
+SELECT
+    user_id,
+    sum(plays) AS sessions,
+    CASE WHEN sum(timed_plays) > 0 THEN sum(minutes) END AS total_watch_minutes,
+    try_divide(sum(minutes), sum(timed_plays)) AS avg_session_minutes,
+    max(watch_date) AS last_watch_date
+FROM (
+    SELECT user_id, watch_date, sum(plays) AS plays, sum(timed_plays) AS timed_plays, sum(minutes) AS minutes
+    FROM ({balances})
+    GROUP BY user_id, watch_date
+)
+WHERE plays > 0
+GROUP BY user_id
+"""
+
 
 def track_engagement(reports: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Keep the gold table `ENGAGEMENT` equal to the engagement mart of all sessions reported so far."""
+    """Keep the view `ENGAGEMENT` equal to the engagement mart of all sessions reported so far."""
     rows = clean_rows(reports, SESSIONS).select(SESSIONS.key, *_REPORT)
     return in_batches(rows, lake, ENGAGEMENT, lambda batch, number: apply_reports(lake, batch, number))
 
 
+def live_engagement(lake: Lake) -> DataFrame:
+    """The mart as it stands."""
+    if not lake.tiers(ENGAGEMENT).notes():
+        return marts.user_engagement(marts.user_totals(no_rows(lake.spark, SESSION)))
+    return lake.spark.sql(_mart_query(lake))
+
+
 def apply_reports(lake: Lake, reports: DataFrame, batch: int) -> None:
-    """Apply one numbered batch of cleaned reports to the journal and the mart. Safe to repeat."""
-    mart, journal = lake.table("gold", ENGAGEMENT), lake.table("state", "engagement_journal")
-    if has_batch(mart, batch):
-        return
-    page = Table(lake.spark, f"{journal.path}/batch={batch}")
-    earlier = journal.read().where(F.col("batch") < batch) if journal.exists() else reports.limit(0)
-    page.overwrite(_entries(reports, earlier).sortWithinPartitions(SESSIONS.key))
-    entries = page.read()
-    updated = add_engagement(mart, _net_totals(entries), batch)
-    mart.overwrite(_with_true_last_dates(updated, entries, journal))
-
-
-def _entries(reports: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The journal entries for the sessions whose greatest report is among `reports`."""
+    """Apply one numbered batch of cleaned reports. Safe to repeat: its number is saved together with its effect."""
+    tiers = lake.tiers(ENGAGEMENT)
+    if batch > tiers.notes().get("batch", -1):
+        changes = store(_changes(reports, tiers.read("counted", like=reports)))
+        additions = {"counted": _counted(changes.select(SESSIONS.key, "new.*")), "balances": _net(_entries(changes))}
+        tiers.add(additions, {"counted": _counted, "balances": _net}, batch=batch)
+    lake.warehouse.register(Entry("live", ENGAGEMENT, query=_mart_query(lake)))
+
+
+def _changes(reports: DataFrame, counted: DataFrame) -> DataFrame:
+    """The sessions whose greatest report is among `reports`, with that as `new` and the one before as `old`."""
     key = F.col(SESSIONS.key)
     report, old, new = F.struct(*_REPORT), F.col("old"), F.col("new")
-    # A session's entries only ever rise, so its greatest is the one that counts now.
-    counted = possible_matches(earlier, reports, SESSIONS.key).select(key, report.alias("old"))
-    changed = (
+    # A session's counted reports only ever rise, so its greatest is the one that counts now.
+    earlier = possible_matches(counted, reports, SESSIONS.key).select(key, report.alias("old"))
+    return (
         reports.select(key, report.alias("new"))
-        .unionByName(counted, allowMissingColumns=True)
+        .unionByName(earlier, allowMissingColumns=True)
         .groupBy(key)
         .agg(F.max(old).alias("old"), F.max(new).alias("new"))
         .where(old.isNull() | (new > old))
     )
-    signed = changed.select(key, F.explode(F.create_map(F.lit(-1), old, F.lit(1), new)).alias("sign", "report"))
-    return signed.where(F.col("report").isNotNull()).select(key, "report.*", "sign")
-
-
-def _net_totals(entries: DataFrame) -> DataFrame:
-    """What some entries add to each user's totals, or take away from them."""
-    sign, minutes = F.col("sign").cast("bigint"), F.col("watch_duration_minutes")
-    return entries.groupBy("user_id").agg(
-        F.sum(sign).alias("sessions"),
-        F.sum(sign * minutes).alias("total_watch_minutes"),
-        F.sum(F.when(minutes.isNotNull(), sign).otherwise(0)).alias("timed_sessions"),
-        F.max(F.when(sign > 0, F.col("watch_date"))).alias("last_watch_date"),
+
+
+def _counted(reports: DataFrame) -> DataFrame:
+    """The greatest report of each session, in order of id, so that looking ids up skips most row groups."""
+    return greatest_row(reports, SESSIONS.key).orderBy(SESSIONS.key)
+
+
+def _entries(changes: DataFrame) -> DataFrame:
+    """What each change takes from one user and date, and gives to another or the same."""
+    both = F.explode(F.create_map(F.lit(-1), "old", F.lit(1), "new")).alias("sign", "report")
+    sign, minutes = F.col("sign").cast("bigint"), F.col("report.watch_duration_minutes")
+    return (
+        changes.select(both)
+        .where(F.col("report").isNotNull())
+        .select(
+            "report.user_id",
+            "report.watch_date",
+            sign.alias("plays"),
+            F.when(minutes.isNull(), 0).otherwise(sign).alias("timed_plays"),
+            (sign * F.coalesce(minutes, F.lit(0))).alias("minutes"),
+        )
     )
 
 
-def _with_true_last_dates(mart: DataFrame, entries: DataFrame, journal: Table) -> DataFrame:
-    """A maximum cannot be taken back, so look it up again for the users who have lost a dated session."""
+def _net(balances: DataFrame) -> DataFrame:
+    """One balance for each user and date, without those that come to nothing."""
+    measures = ("plays", "timed_plays", "minutes")
+    summed = balances.groupBy("user_id", "watch_date").agg(*[F.sum(name).alias(name) for name in measures])
+    return summed.where(" OR ".join(f"{name} != 0" for name in measures))
 
-    def balances(rows: DataFrame) -> DataFrame:
-        return rows.dropna(subset=["watch_date"]).groupBy("user_id", "watch_date").agg(F.sum("sign").alias("balance"))
 
-    losers = store(balances(entries).where(F.col("balance") < 0).select("user_id").distinct())
-    if losers.isEmpty():
-        return mart
-    rechecked = (
-        with_keys_of(balances(journal.read()), losers, ["user_id"])
-        .groupBy(F.col("user_id").alias("loser"))
-        .agg(F.struct(F.max(F.when(F.col("balance") > 0, F.col("watch_date"))).alias("date")).alias("last"))
-    )
-    last_date = F.when(F.col("last").isNull(), F.col("last_watch_date")).otherwise(F.col("last.date"))
-    joined = mart.join(rechecked, F.col("user_id").eqNullSafe(F.col("loser")), "left")
-    return joined.withColumn("last_watch_date", last_date).select(*mart.columns)
+def _mart_query(lake: Lake) -> str:
+    folders = (qualified(lake.spark, folder) for folder in lake.tiers(ENGAGEMENT).folders("balances"))
+    return _MART.format(balances=" UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders))

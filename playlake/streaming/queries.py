@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from playlake.export import FIRST_RUN, SECOND_RUN, Export
 from playlake.functions.clock import as_utc
 from playlake.gold.jobs import mart_summary
-from playlake.gold.refresh import ENGAGEMENT_COLUMNS
 from playlake.lake import MESSAGES, STREAM, Lake
 from playlake.schemas import MOVIES, REPORTED_SESSION, SESSIONS
 from playlake.silver.jobs import add_new_sessions, rebuild_table
@@ -75,7 +74,7 @@ def stream_user_engagement(spark: SparkSession, folder: str, root: str | None =
     export = Export(spark, folder)
     lake = export.lake(root)
     _replay(export, lake, portions, lambda reports: drain(engagement.track_engagement(reports, lake)))
-    return lake.table("gold", engagement.ENGAGEMENT).read().select(*ENGAGEMENT_COLUMNS)
+    return engagement.live_engagement(lake)
 
 
 def stream_daily_active_users(
@@ -85,7 +84,7 @@ def stream_daily_active_users(
     export = Export(spark, folder)
     lake = export.lake(root)
     _replay(export, lake, portions, lambda reports: drain(counts.count_daily_users(reports, lake)))
-    return lake.table("gold", counts.DAILY_USERS).read()
+    return counts.DAILY_USERS.read(lake)
 
 
 def stream_genre_hourly(spark: SparkSession, folder: str, root: str | None = None, portions: int = 2) -> DataFrame:
@@ -93,7 +92,7 @@ def stream_genre_hourly(spark: SparkSession, folder: str, root: str | None = Non
     export = Export(spark, folder)
     lake, titles = export.lake(root), export.titles("movie_id", "genre_primary")
     _replay(export, lake, portions, lambda reports: drain(counts.count_genre_hours(reports, titles, lake)))
-    return lake.table("gold", counts.GENRE_HOURS).read()
+    return counts.GENRE_HOURS.read(lake)
 
 
 def stream_trending_titles(spark: SparkSession, folder: str, root: str | None = None, portions: int = 2) -> DataFrame:
@@ -101,7 +100,7 @@ def stream_trending_titles(spark: SparkSession, folder: str, root: str | None =
     export = Export(spark, folder)
     lake = export.lake(root)
     _replay(export, lake, portions, lambda reports: drain(counts.rank_trending(reports, lake)))
-    return lake.table("gold", counts.TRENDING).read()
+    return counts.TRENDING.read(lake)
 
 
 def stream_viewing_sittings(spark: SparkSession, folder: str, root: str | None = None, portions: int = 2) -> DataFrame:

@@ -39,8 +39,8 @@ def checkpointed(rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
 def in_batches(rows: DataFrame, lake: Lake, name: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that calls `apply` with each batch and its number. After a failure a batch comes again.
 
-    The batch is stored first, so `apply` may read it any number of times without running the stream's
-    stateful steps again. All that is stored during a batch is cleared away after it.
+    The batch is stored first, so `apply` may read it any number of times without reading and cleaning
+    the input again. All that is stored during a batch is cleared away after it.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playlake.functions.clock import date_literal, utc_date
+from playlake.functions.clock import utc_date
 from playlake.gold.jobs import build_gold
 from playlake.lake import Lake
-from playlake.operators.dedup import least_row, thin_out
-from playlake.operators.joins import possible_matches
+from playlake.operators.calendar import dates_in
+from playlake.operators.dedup import least_row
 from playlake.schemas import SESSION, SESSIONS, SILVER_SESSION
 from playlake.silver.cleaning import ARRIVAL, clean_reports, clean_rows, stamp, typed
+from playlake.silver.writing import append_sessions, known_sessions
 from playlake.sources.tables import DatedTable
 from playlake.streaming.runner import checkpointed, in_batches
 
@@ -33,32 +34,31 @@ def timely_sessions(lake: Lake) -> DatedTable:
 
 def clean_continuously(reports: DataFrame, lake: Lake, run_date: date | None = None) -> DataStreamWriter:
     """Clean every report and append it exactly once, however late it is and whether or not it repeats a session."""
-    return _appending(stamp(clean_rows(reports, SESSIONS), run_date), lake, "clean", cleaned_reports(lake))
+    writer, table = checkpointed(stamp(clean_rows(reports, SESSIONS), run_date), lake, "clean"), cleaned_reports(lake)
+    return writer.format("parquet").partitionBy(table.date_column).option("path", table.path)
 
 
 def drop_repeats(
     reports: DataFrame, lake: Lake, timely_days: int = TIMELY_DAYS
 ) -> tuple[DataStreamWriter, DataStreamWriter]:
-    """Keep one report for each session and date, remembering only the last `timely_days` or so.
+    """Keep one report for each session and date, consulting only the last `timely_days` or so.
 
-    A report is timely if it is received 0 to `timely_days` days after its date. The second writer sets all
-    others aside. They never reach the watermark, so a date far ahead cannot make it forget too soon, and
-    reports that come in order of receipt are never behind it.
+    A report is timely if it is received 0 to `timely_days` days after its date. The second writer sets all others
+    aside. A repeat has the date of its survivor, so a batch is held only against the stored rows of its own dates.
+    Nothing is kept in memory, and a date is never read again once no timely report can have it.
     """
+    survivors, keys = timely_sessions(lake), [SESSIONS.key, "watch_date"]
+
+    def append_first(batch: DataFrame, _: int) -> None:
+        known = survivors.read_dates(dates_in(batch))
+        survivors.append(least_row(batch, keys, ["message_id"], unless_in=known))
+
     delay = F.datediff(utc_date(typed(reports, "received_at", "timestamp")), typed(reports, "watch_date", "date"))
     is_timely = F.coalesce(delay.between(0, timely_days), F.lit(False))
-    # Counted from before the first readable date, because Spark takes all that is not after 1970 for late.
-    event_time = F.timestamp_seconds(F.datediff("watch_date", date_literal("0000-01-01")).cast("bigint") * 86_400)
     timely = clean_rows(reports.where(is_timely), SESSIONS, {"message_id": "bigint"})
-    survivors = (
-        thin_out(timely, ["session_id", "watch_date"])
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", f"{timely_days + 1} days")
-        .dropDuplicates(["session_id", "event_time"])
-    )
     untimely = checkpointed(reports.where(~is_timely), lake, "untimely_reports").format("parquet")
     return (
-        _appending(survivors, lake, "drop_repeats", timely_sessions(lake)),
+        in_batches(timely, lake, "drop_repeats", append_first),
         untimely.option("path", lake.path("rejects", "untimely_reports")),
     )
 
@@ -83,10 +83,4 @@ def publish_continuously(reports: DataFrame, lake: Lake, run_date: date | None =
 
 
 def _append_unseen(lake: Lake, reports: DataFrame, run_date: date | None) -> None:
-    known = possible_matches(lake.sessions.read(), reports, SESSIONS.key)
-    lake.sessions.append(stamp(least_row(reports, SESSIONS.key, ARRIVAL, unless_in=known), run_date))
-
-
-def _appending(rows: DataFrame, lake: Lake, name: str, table: DatedTable) -> DataStreamWriter:
-    writer = checkpointed(rows.select(*table.schema), lake, name).format("parquet")
-    return writer.partitionBy(table.date_column).option("path", table.path)
+    append_sessions(lake, least_row(reports, SESSIONS.key, ARRIVAL, unless_in=known_sessions(lake, reports)), run_date)

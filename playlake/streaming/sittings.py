@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.functions.clock import MINUTE, MINUTES_PER_DAY, period_number, plus_minutes, utc_date
 from playlake.lake import Lake
-from playlake.operators.calendar import dates_in, on_dates
+from playlake.operators.calendar import dates_in
 from playlake.operators.joins import look_up
 from playlake.runtime.parallel import together
 from playlake.runtime.scratch import store
@@ -23,6 +23,8 @@ from playlake.streaming.runner import in_batches
 
 BREAK_MINUTES = 30
 
+SITTINGS = "stream_viewing_sittings"
+
 SITTING = {"user_id": "bigint", "sitting_start": "timestamp", "sitting_end": "timestamp", "sessions": "bigint"}
 
 _PLAY = {"user_id": "bigint", "session_id": "bigint", "start": "timestamp", "end": "timestamp"}
@@ -30,7 +32,7 @@ _PLAY = {"user_id": "bigint", "session_id": "bigint", "start": "timestamp", "end
 
 def stored_sittings(lake: Lake) -> DatedTable:
     """The gold table of sittings, by the day on which they end."""
-    return lake.dated_table("gold", "live_sittings", {**SITTING, "end_date": "date"}, "end_date")
+    return lake.dated_table("gold", SITTINGS, {**SITTING, "end_date": "date"}, "end_date")
 
 
 def plays_of(reports: DataFrame) -> DataFrame:
@@ -50,36 +52,44 @@ def track_sittings(reports: DataFrame, lake: Lake) -> DataStreamWriter:
 def apply_plays(lake: Lake, plays: DataFrame) -> None:
     """Merge new plays into the stored sittings. Safe to repeat, as a play that is logged twice counts once."""
     log = lake.dated_table("state", "sitting_plays", {**_PLAY, "day": "date"}, "day")
-    earlier, dated = log.read(), plays.distinct().withColumn("day", utc_date(F.col("start")))
-    together(lake.spark, lambda: log.append(dated), lambda: _merge(plays, earlier, stored_sittings(lake)))
+    dated = plays.distinct().withColumn("day", utc_date(F.col("start")))
+    together(lake.spark, lambda: log.append(dated), lambda: _merge(lake, plays, log))
 
 
-def _merge(plays: DataFrame, earlier_plays: DataFrame, table: DatedTable) -> None:
-    new = plays.withColumn("is_new", F.lit(True))
-    if not table.exists():
-        table.append(_sittings_with_new_plays(new))
-        return
-    stored = table.read()
-    touched = store(_touched_by(plays, stored))
+def _merge(lake: Lake, plays: DataFrame, log: DatedTable) -> None:
+    table, longest = stored_sittings(lake), lake.cursor("longest_sitting")
+    midnights = longest.read().get("midnights", 0)
+    touched = store(_touched_by(plays, table, midnights))
     # A stored sitting can be rebuilt only from all its plays, so every day that it spans is read.
     spanned = _days(touched, F.col("sitting_start"), F.col("sitting_end")).select("user_id", "day")
-    on_those_days = earlier_plays.where(on_dates(dates_in(spanned, "day"), "day"))
-    logged = look_up(on_those_days, spanned.distinct(), ["user_id", "day"]).select(*_PLAY, F.lit(False).alias("is_new"))
-    grown = store(_sittings_with_new_plays(new.unionByName(logged)))
-    dates = dates_in(grown.unionByName(touched), "end_date")
-    table.rewrite(dates, _outermost(stored.where(on_dates(dates, "end_date")).unionByName(grown)))
+    logged = look_up(log.read_dates(dates_in(spanned, "day")), spanned.distinct(), ["user_id", "day"])
+    marked = plays.withColumn("is_new", F.lit(True)).unionByName(logged.select(*_PLAY, F.lit(False).alias("is_new")))
+    grown = store(_sittings_with_new_plays(marked))
+    if not (dates := dates_in(grown.unionByName(touched), "end_date")):
+        return
+
+    crossed = grown.agg(F.max(F.datediff("end_date", utc_date(F.col("sitting_start"))))).first()[0]
+    longest.save(midnights=max(midnights, crossed))
+    if table.exists():
+        table.rewrite(dates, _outermost(table.read_dates(dates).unionByName(grown)))
+    else:
+        table.append(grown)
+    lake.warehouse.register_dated(SITTINGS, table, "live", dates)
 
 
 def _days(rows: DataFrame, start: Column, end: Column) -> DataFrame:
     return rows.withColumn("day", F.explode(F.sequence(utc_date(start), utc_date(end))))
 
 
-def _touched_by(plays: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored sittings that share a day with a play of their user, or with the break before or after it."""
+def _touched_by(plays: DataFrame, table: DatedTable, midnights: int) -> DataFrame:
+    """The stored sittings that share a day with a play of their user, or with the break before or after it.
+
+    No sitting has crossed more than so many `midnights`, so only those days and the few after each are read.
+    """
     opens, closes = plus_minutes(F.col("start"), -BREAK_MINUTES), plus_minutes(F.col("end"), BREAK_MINUTES)
     reached = _days(plays, opens, closes).select("user_id", "day").distinct()
-    earliest = plays.agg(F.min(utc_date(opens)).cast("string")).first()[0]
-    candidates = stored.where(F.col("end_date") >= F.lit(earliest).cast("date"))
+    possible_ends = F.explode(F.sequence("day", F.date_add("day", midnights))).alias("day")
+    candidates = table.read_dates(dates_in(reached.select("day").distinct().select(possible_ends), "day"))
     by_day = _days(candidates, F.col("sitting_start"), F.col("sitting_end"))
     return by_day.join(reached, ["user_id", "day"], "left_semi").drop("day").distinct()
 

@@ -14,13 +14,13 @@ from playlake.export import Export
 from playlake.gold.refresh import ENGAGEMENT_COLUMNS
 from playlake.lake import MESSAGES, STREAM
 from playlake.runtime.parallel import together
-from playlake.sources.tables import Table
+from playlake.sources.cursor import Cursor
 from playlake.sql import expand
 from playlake.streaming import counts, engagement, landing, queries, runner, sessions, sittings
 from playlake.streaming.runner import drain, read_messages, read_reports
 from tests.awkward import awkward_tables, write_export
 from tests.compare import assert_as_stated, connect, to_arrow
-from tests.helpers import DAY_1, DAY_2, bag, by_key, land, raw
+from tests.helpers import DAY_1, DAY_2, bag, by_key, files_below, land, raw, spoil
 
 NOON = datetime(2025, 3, 1, 12)
 
@@ -36,28 +36,21 @@ def every_batch_twice(monkeypatch):
         monkeypatch.setattr(module, "in_batches", in_batches_twice)
 
 
-def state_rows(job):
-    """Drain a job and tell how many rows its state holds afterwards."""
-    query = job.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
-
-
 def test_tables_are_right_after_each_batch_in_any_order(spark, lake, tmp_path, every_batch_twice):
     tables = awkward_tables(seed=4)
     titles = Export(spark, write_export(tmp_path / "catalogue", movies=tables["movies"])).titles()
 
-    def gold(name, *columns):
-        return lambda: lake.table("gold", name).read().select(*columns or "*")
+    def live(table):
+        return partial(table.read, lake)
 
     def all_sittings():
         return sittings.stored_sittings(lake).read().drop("end_date")
 
     jobs = {
-        "stream_user_engagement": (engagement.track_engagement, gold(engagement.ENGAGEMENT, *ENGAGEMENT_COLUMNS)),
-        "stream_daily_active_users": (counts.count_daily_users, gold(counts.DAILY_USERS)),
-        "stream_genre_hourly": (partial(counts.count_genre_hours, titles=titles), gold(counts.GENRE_HOURS)),
-        "stream_trending_titles": (counts.rank_trending, gold(counts.TRENDING)),
+        "stream_user_engagement": (engagement.track_engagement, partial(engagement.live_engagement, lake)),
+        "stream_daily_active_users": (counts.count_daily_users, live(counts.DAILY_USERS)),
+        "stream_genre_hourly": (partial(counts.count_genre_hours, titles=titles), live(counts.GENRE_HOURS)),
+        "stream_trending_titles": (counts.rank_trending, live(counts.TRENDING)),
         "stream_viewing_sittings": (sittings.track_sittings, all_sittings),
         "stream_clean": (partial(sessions.clean_continuously, run_date=DAY_1), sessions.cleaned_reports(lake).read),
     }
@@ -118,34 +111,58 @@ def test_one_whole_timely_report_survives_for_each_session_and_date(spark, awkwa
     assert bag(survivors, "session_id", "watch_date") == Counter({(row[1], row[4]) for row in candidates})
 
 
-def test_repeats_are_remembered_for_a_week_and_no_longer(lake):
+def test_repeats_are_looked_for_in_the_last_week_alone(lake, every_batch_twice):
     def arrive(*reports):
         rows = [{"session_id": session, "watch_date": day, "received_at": time} for session, day, time in reports]
         land(lake, STREAM, rows)
-        survivors, untimely = sessions.drop_repeats(read_reports(lake), lake)
-        drain(untimely)
-        return state_rows(survivors)
-
-    week_later = datetime(2025, 3, 8, 23, 59)
-    assert arrive((1, "2025-03-01", NOON), (9, "2031-01-01", NOON), (2, "2025-03-08", week_later)) == 2
-    assert arrive((1, "2025-03-01", week_later), (3, "2025-03-01", week_later), (8, "2025-02-28", week_later)) == 3
-    assert arrive((4, "2025-03-20", datetime(2025, 3, 20))) == 1
-    assert bag(sessions.timely_sessions(lake).read(), "session_id") == Counter([(1,), (2,), (3,), (4,)])
-    assert sessions.timely_sessions(lake).read_range(DAY_1, DAY_2).count() == 2
+        drain(*sessions.drop_repeats(read_reports(lake), lake))
+
+    week_later, survivors = datetime(2025, 3, 8, 23, 59), sessions.timely_sessions(lake)
+    arrive((1, "2025-03-01", NOON), (9, "2031-01-01", NOON), (2, "2025-03-08", week_later))
+    arrive((1, "2025-03-01", week_later), (3, "2025-03-01", week_later), (8, "2025-02-28", week_later))
+    assert bag(survivors.read(), "session_id") == Counter([(1,), (2,), (3,)])
+    assert survivors.read_range(DAY_1, DAY_2).count() == 2
     assert bag(lake.table("rejects", "untimely_reports").read(), "session_id") == Counter([(8,), (9,)])
 
+    spoil(survivors.path)
+    arrive((4, "2025-03-20", datetime(2025, 3, 20)), (1, "2025-03-01", datetime(2025, 3, 20)))
+    assert bag(survivors.read_dates(["2025-03-20"]), "session_id") == {(4,): 1}
+
+
+def test_a_batch_with_a_clock_of_1970_neither_reads_nor_writes_other_dates(spark, lake):
+    titles = spark.createDataFrame([(1, "Drama")], "movie_id bigint, genre_primary string")
+    jobs = [counts.count_daily_users, counts.rank_trending, sittings.track_sittings]
+
+    def arrive(received, *starts):
+        ids = {"user_id": 1, "movie_id": 1, "watch_date": str(received), "received_at": received}
+        land(lake, STREAM, [{**ids, "session_id": start.year, "started_at": start} for start in starts])
+        reports = read_reports(lake)
+        drain(counts.count_genre_hours(reports, titles, lake), *[job(reports, lake) for job in jobs])
+
+    arrive(NOON, NOON)
+    earlier = {path: time for path, time in files_below(lake.root).items() if path.endswith(".parquet")}
+    spoil(lake.root)
+    later = NOON + timedelta(days=9)
+    arrive(later, later, datetime(1970, 1, 1, 12))
+    assert earlier.items() <= files_below(lake.root).items()
+
+    def by_name(name, column):
+        return lake.warehouse.read(name).where(F.col(column).isin(date(1970, 1, 1), later.date())).count()
+
+    assert (by_name(counts.DAILY_USERS.name, "watch_date"), by_name(counts.TRENDING.name, "day")) == (1, 3)
+    assert by_name(counts.GENRE_HOURS.name, "day") == by_name(sittings.SITTINGS, "end_date") == 2
+
 
-def test_counts_can_forget_old_periods(lake):
-    def arrive(user, watched, received):
-        land(lake, STREAM, [{"user_id": user, "watch_date": watched, "received_at": received}])
-        return state_rows(counts.count_daily_users(read_reports(lake), lake, forget_after=timedelta(days=2)))
+def test_a_batch_of_engagement_writes_only_its_own_changes(lake):
+    def arrive(users):
+        land(lake, STREAM, [{"session_id": user, "user_id": user} for user in users])
+        drain(engagement.track_engagement(read_reports(lake), lake))
 
-    one_day = arrive(1, "2025-03-01", NOON)
-    assert arrive(2, "2031-01-01", NOON) == one_day
-    assert arrive(3, "2025-03-01", NOON + timedelta(days=1)) > one_day
-    assert arrive(4, "2025-03-20", datetime(2025, 3, 20)) == one_day
-    daily = lake.table("gold", counts.DAILY_USERS).read()
-    assert by_key(daily, "watch_date", "dau") == {DAY_1: 2, date(2025, 3, 20): 1}
+    for users in (range(50), range(50, 100), [100]):
+        arrive(users)
+    folders = lake.tiers(engagement.ENGAGEMENT).folders("balances")
+    sizes = [lake.spark.read.parquet(folder).count() for folder in folders]
+    assert (sizes, lake.warehouse.read(engagement.ENGAGEMENT).count()) == ([1, 100], 101)
 
 
 def test_the_first_report_of_a_session_is_appended_once(lake, every_batch_twice):
@@ -158,23 +175,21 @@ def test_the_first_report_of_a_session_is_appended_once(lake, every_batch_twice)
     assert by_key(lake.sessions.read(), "session_id", "user_id") == {1: 1, None: 3, 2: 6}
 
 
-def test_a_session_moves_to_another_user_although_the_mart_write_fails_once(lake, monkeypatch):
+def test_a_session_moves_to_another_user_although_its_batch_fails_once(lake, monkeypatch):
     def report(session, user, day, minutes):
         return {"session_id": session, "user_id": user, "watch_date": str(day), "watch_duration_minutes": minutes}
 
-    def refuse_gold(self, rows, files=None, overwrite=Table.overwrite):
-        if "/gold/" in self.path:
-            raise OSError("made to fail")
-        overwrite(self, rows, files)
+    def refuse(cursor, **values):
+        raise OSError("made to fail")
 
     land(lake, STREAM, [report(1, 1, DAY_2, 10.0), report(2, 1, DAY_1, None), report(3, None, DAY_1, 7.0)])
     drain(engagement.track_engagement(read_reports(lake), lake))
     land(lake, STREAM, [report(1, 2, DAY_1, 4.0), report(3, 2, DAY_1, 2.0)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
-        patch.setattr(Table, "overwrite", refuse_gold)
+        patch.setattr(Cursor, "save", refuse)
         runner.keep_running(engagement.track_engagement(read_reports(lake), lake), every="1 second")
     drain(engagement.track_engagement(read_reports(lake), lake))
-    assert bag(lake.table("gold", engagement.ENGAGEMENT).read(), *ENGAGEMENT_COLUMNS) == Counter(
+    assert bag(lake.warehouse.read(engagement.ENGAGEMENT), *ENGAGEMENT_COLUMNS) == Counter(
         [(1, 1, None, None, DAY_1), (2, 2, 6, 3.0, DAY_1)]
     )
 
