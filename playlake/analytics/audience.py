@@ -51,18 +51,20 @@ def rolling_activity(sessions: DataFrame, first: date, last: date) -> DataFrame:
     return for_every_day(per_day, first, last).withColumn("stickiness", F.try_divide("dau", "mau"))
 
 
-def weekly_lifecycle(sessions: DataFrame) -> DataFrame:
+def weekly_lifecycle(sessions: DataFrame, run_date: date) -> DataFrame:
     """Why the number of viewers changed from each week to the next. Weeks start on Monday.
 
     A week's viewers are `new`, `retained` from the week before, or `returned` after a longer break. The `lost`
-    watched in the week before and not in this one; in a week that is not over they may yet come.
+    watched in the week before and not in this one. Only sessions before `run_date` count, and in a week that is not
+    over by then the number of the lost is null, since they may yet come.
     """
-    week, history = F.col("week"), Window.partitionBy("user_id").orderBy("week")
+    week, today, history = F.col("week"), date_literal(run_date), Window.partitionBy("user_id").orderBy("week")
     before, after = F.lag(week).over(history), F.lead(week).over(history)
     came_as = F.when(before.isNull(), "new").when(F.date_add(before, 7) == week, "retained").otherwise("returned")
     went_as = F.when(~after.eqNullSafe(F.date_add(week, 7)), "lost")
     changes = (
-        sessions.select("user_id", F.trunc("watch_date", "week").alias("week"))
+        sessions.where(F.col("watch_date") < today)
+        .select("user_id", F.trunc("watch_date", "week").alias("week"))
         .dropna()
         .distinct()
         .withColumns({"came_as": came_as, "went_as": went_as})
@@ -71,7 +73,8 @@ def weekly_lifecycle(sessions: DataFrame) -> DataFrame:
     )
     kind = F.col("kind")
     of_kinds = [F.count_if(kind == name).alias(f"{name}_viewers") for name in ("new", "retained", "returned", "lost")]
-    return changes.groupBy(week).agg(F.count_if(kind != "lost").alias("viewers"), *of_kinds)
+    weeks = changes.where(week < today).groupBy(week).agg(F.count_if(kind != "lost").alias("viewers"), *of_kinds)
+    return weeks.withColumn("lost_viewers", F.when(F.date_add(week, 7) <= today, F.col("lost_viewers")))
 
 
 def unfinished_titles(sessions: DataFrame, titles: DataFrame, run_date: date, n: int = 10) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.analytics import audience, load, sketches, subscriptions, titles
 from playlake.export import FIRST_RUN, Export
+from playlake.lake import MONTHLY_USERS
+from playlake.schemas import SESSIONS
+from playlake.silver.cleaning import clean_sources
+from playlake.silver.history import account_versions
 
 
 def top_movies_n(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -72,16 +76,29 @@ def plan_migrations(spark: SparkSession, folder: str) -> DataFrame:
     return subscriptions.plan_moves(export.accounts(*columns), export.later().accounts(*columns))
 
 
-def title_revenue_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's monthly spend shared among the titles that it watched, summed for each month and title."""
+def title_revenue_attribution(
+    spark: SparkSession, folder: str, first: date = date(2024, 11, 1), last: date = date(2025, 2, 28)
+) -> DataFrame:
+    """Each account's monthly spend shared among the titles that it watched, as paid or doubtful, by month and title."""
     export = Export(spark, folder)
     sessions = export.sessions("user_id", "movie_id", "watch_date", "watch_duration_minutes")
-    return subscriptions.attribute_spend(sessions, export.accounts("user_id", "monthly_spend"))
+    accounts = export.accounts("user_id", "is_active", "monthly_spend")
+    return subscriptions.attribute_spend(sessions, accounts, first, last)
+
+
+def session_plan_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session with the plan, spend and status that its account had in the last monthly extract up to its day."""
+    export = Export(spark, folder)
+    return subscriptions.plans_as_of(
+        export.sessions(*subscriptions.PLAYS),
+        account_versions(export.table(MONTHLY_USERS)),
+        keys_from=clean_sources(export.feeds, SESSIONS, through=["user_id"]),
+    )
 
 
-def viewer_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Each week's viewers as new, retained or returned, and those lost since the week before."""
-    return audience.weekly_lifecycle(Export(spark, folder).sessions("user_id", "watch_date"))
+def viewer_lifecycle(spark: SparkSession, folder: str, run_date: date = FIRST_RUN) -> DataFrame:
+    """Each week's viewers as new, retained or returned, and for finished weeks those lost since the week before."""
+    return audience.weekly_lifecycle(Export(spark, folder).sessions("user_id", "watch_date"), run_date)
 
 
 def continue_watching(spark: SparkSession, folder: str, run_date: date = FIRST_RUN, n: int = 10) -> DataFrame:

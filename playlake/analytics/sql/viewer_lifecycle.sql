@@ -1,7 +1,7 @@
 WITH active AS (
     SELECT DISTINCT user_id, watch_date - (isodow(watch_date)::INT - 1) AS week
     FROM @sessions()
-    WHERE user_id IS NOT NULL AND watch_date IS NOT NULL
+    WHERE user_id IS NOT NULL AND watch_date < DATE '2025-03-01'
 ),
 compared AS (
     SELECT user_id, week, watched, watched_before, week = min(week) OVER (PARTITION BY user_id) AS is_first
@@ -14,6 +14,7 @@ SELECT
     count(*) FILTER (is_first) AS new_viewers,
     count(*) FILTER (watched AND watched_before) AS retained_viewers,
     count(*) FILTER (watched_before IS NULL AND NOT is_first) AS returned_viewers,
-    count(*) FILTER (watched IS NULL) AS lost_viewers
+    CASE WHEN week + 7 <= DATE '2025-03-01' THEN count(*) FILTER (watched IS NULL) END AS lost_viewers
 FROM compared
+WHERE week < DATE '2025-03-01'
 GROUP BY week

@@ -14,6 +14,13 @@ from playlake.operators.joins import look_up
 from playlake.runtime.scratch import store
 from playlake.silver.merging import old_and_new
 
+# A monthly spend above this is taken for a typing or billing error.
+HIGHEST_FEE = 500.0
+
+# What the reports on plans show of a session, and of its account.
+PLAYS = ("session_id", "user_id", "movie_id", "watch_date", "watch_duration_minutes")
+PLAN_COLUMNS = ("extract_date", "subscription_plan", "monthly_spend", "is_active")
+
 
 def plan_engagement(sessions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts, viewing and monthly spend for each subscription plan and home country."""
@@ -89,28 +96,49 @@ def plan_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def attribute_spend(sessions: DataFrame, accounts: DataFrame) -> DataFrame:
+def attribute_spend(
+    sessions: DataFrame, accounts: DataFrame, first: date, last: date, highest_fee: float = HIGHEST_FEE
+) -> DataFrame:
     """For each month and title, the fees that it has earned, to weigh against what it costs to license.
 
-    Each paying account's monthly spend is shared among the titles that it watched in the month, by minutes.
+    Each account's positive monthly spend is shared among the titles that it watched in the month, by minutes.
     Unlike a share of all minutes, this lets no account move more money than it pays, however much it plays.
+
+    Spend counts as paid if the account is active, as in `plan_moves`, the amount is at most `highest_fee`, and the
+    month lies in the billing period from `first` to `last`. All other spend is shared alike, as `doubtful_spend`.
     """
     timed = sessions.where(F.col("watch_duration_minutes") > 0).dropna(subset=["user_id", "movie_id", "watch_date"])
     month = F.trunc("watch_date", "month").alias("month")
     viewing = store(timed.groupBy("user_id", month, "movie_id").agg(total_watch_minutes()))
-    minutes = F.col("total_watch_minutes")
+    minutes, spend = F.col("total_watch_minutes"), F.col("monthly_spend")
+    is_billed = F.col("month").between(date_literal(first.replace(day=1)), date_literal(last))
+    is_paid = F.col("is_active").eqNullSafe(True) & (spend <= highest_fee) & is_billed
     rates = (
         viewing.groupBy("user_id", "month")
         .agg(F.sum(minutes).alias("all_minutes"))
-        .join(accounts.where(F.col("monthly_spend") > 0), "user_id")
-        .select("user_id", "month", (F.col("monthly_spend") / F.col("all_minutes")).alias("per_minute"))
+        .join(accounts.where(spend > 0), "user_id")
+        .select("user_id", "month", (spend / F.col("all_minutes")).alias("per_minute"), is_paid.alias("is_paid"))
     )
+    paid, earned = F.col("is_paid"), minutes * F.col("per_minute")
     return (
         look_up(viewing, rates, ["user_id", "month"])
         .groupBy("month", "movie_id")
         .agg(
-            F.count("*").alias("paying_viewers"),
-            F.sum(minutes).alias("paid_minutes"),
-            F.sum(minutes * F.col("per_minute")).alias("attributed_spend"),
+            F.count_if(paid).alias("paying_viewers"),
+            F.sum(F.when(paid, minutes).otherwise(0)).alias("paid_minutes"),
+            F.sum(F.when(paid, earned).otherwise(0)).alias("attributed_spend"),
+            F.sum(F.when(~paid, earned).otherwise(0)).alias("doubtful_spend"),
         )
     )
+
+
+def plans_as_of(sessions: DataFrame, versions: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    """Add to each session the `PLAN_COLUMNS` of its account's latest version on or before its `watch_date`.
+
+    They are null if there is none. Each account's versions, one for each extract, become one list, so sessions are
+    looked up once and neither multiplied nor sorted, however busy an account is. For `keys_from`, see `look_up`.
+    """
+    latest_first = F.sort_array(F.collect_list(F.struct(*PLAN_COLUMNS)), asc=False).alias("versions")
+    with_versions = look_up(sessions, versions.groupBy("user_id").agg(latest_first), "user_id", "left", keys_from)
+    in_force = F.get(F.filter("versions", lambda version: version.extract_date <= F.col("watch_date")), 0)
+    return with_versions.withColumn("in_force", in_force).select(*sessions.columns, "in_force.*")
