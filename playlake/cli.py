@@ -17,17 +17,20 @@ from playlake.bronze.lookback import LOOKBACK_DAYS, load_with_lookback
 from playlake.gold.jobs import build_gold, build_wide_tables
 from playlake.gold.refresh import refresh_daily
 from playlake.lake import STREAM, Lake
+from playlake.plans.archive import archive_sessions
 from playlake.plans.modes import STAGES, Mode, run
 from playlake.plans.reports import REPORTS, Inputs, publish_report
+from playlake.plans.resync import resync
 from playlake.plans.streams import STREAMS, stream_writers
 from playlake.quality.quarantine import quarantine
-from playlake.quality.reports import load_audit
+from playlake.quality.reports import load_audit, table_inventory
 from playlake.runtime.session import build_session
 from playlake.schemas import USERS
 from playlake.silver.history import record_accounts
-from playlake.silver.jobs import build_silver, recompute_dates, watch_sources
+from playlake.silver.jobs import build_silver, merge_new_reports, recompute_dates
 from playlake.silver.maintenance import TARGET_FILE_BYTES, compact, detach_users, remove_repeated_sessions
-from playlake.silver.merging import upsert_accounts, upsert_sessions
+from playlake.silver.merging import upsert_accounts
+from playlake.sources.catalog import Entry
 from playlake.sources.database import JdbcSource, ParquetSource, Source
 from playlake.streaming.runner import drain, keep_running, read_reports
 from playlake.streaming.sessions import publish_continuously
@@ -35,6 +38,8 @@ from playlake.streaming.sessions import publish_continuously
 # Credentials come from the environment, where neither process lists nor shell histories show them.
 CREDENTIALS = {"user": "PLAYLAKE_JDBC_USER", "password": "PLAYLAKE_JDBC_PASSWORD"}
 
+_SHOWN_ROWS = 200
+
 AddCommand = Callable[..., ArgumentParser]
 
 
@@ -68,10 +73,13 @@ def execute(spark: SparkSession, options: Namespace) -> None:
         case "backfill":
             OffsetLoad(source=_source(spark, options), lake=lake).backfill(options.slices)
         case "lookback":
-            load_with_lookback(_source(spark, options).table(STREAM), lake, run_date, options.days)
+            reports = _source(spark, options).dated_table(STREAM, "message_id", options.slices)
+            load_with_lookback(reports, lake, run_date, options.days)
         case "audit":
             load = OffsetLoad(source=_source(spark, options), lake=lake)
             lake.warehouse.publish("bronze_load_audit", load_audit(load.source.history(), load.accounted_for()))
+        case "resync":
+            resync(OffsetLoad(source=_source(spark, options), lake=lake), run_date)
         case "quarantine":
             quarantine(lake)
         case "silver":
@@ -79,13 +87,15 @@ def execute(spark: SparkSession, options: Namespace) -> None:
         case "recompute":
             recompute_dates(lake, options.first, options.last, run_date)
         case "merge-sessions":
-            upsert_sessions(lake, watch_sources(lake)["stream"], run_date)
+            merge_new_reports(lake, run_date)
         case "merge-users":
             upsert_accounts(lake, lake.table("bronze", USERS.name).read(), run_date)
         case "record-users":
             record_accounts(lake, lake.table("bronze", USERS.name).read(), run_date)
         case "detach":
-            detach_users(lake.sessions, spark.read.parquet(options.users))
+            detach_users(lake, spark.read.parquet(options.users))
+        case "archive":
+            archive_sessions(lake, options.cut_off)
         case "repair":
             remove_repeated_sessions(lake.sessions)
         case "compact":
@@ -103,6 +113,17 @@ def execute(spark: SparkSession, options: Namespace) -> None:
             _stream((stream_writers(name, lake, options.files_per_batch) for name in options.names), options.every)
         case "follow":
             _stream([[publish_continuously(read_reports(lake, options.files_per_batch), lake)]], options.every)
+        case "tables":
+            table_inventory(spark, _attach(lake, options)).show(_SHOWN_ROWS, truncate=False)
+        case "sql":
+            _attach(lake, options)
+            spark.sql(options.statement).show(_SHOWN_ROWS, truncate=False)
+    if options.hive:
+        _attach(lake, options)
+
+
+def _attach(lake: Lake, options: Namespace) -> dict[str, Entry]:
+    return lake.catalog.attach(options.database, options.silver_database)
 
 
 def _lake_options() -> ArgumentParser:
@@ -110,7 +131,8 @@ def _lake_options() -> ArgumentParser:
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
     lake.add_argument("--database", default="gold", help="catalog database of the gold tables")
-    lake.add_argument("--hive", action="store_true", help="register gold tables in the Hive metastore")
+    lake.add_argument("--silver-database", default="silver", help="catalog database of the silver tables")
+    lake.add_argument("--hive", action="store_true", help="register all tables in the Hive metastore too")
     lake.add_argument("--location", type=_pair, action="append", default=[], metavar="LAYER[/TABLE]=PATH")
     lake.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     lake.add_argument("--conf", type=_pair, action="append", default=[], metavar="SPARK_SETTING=VALUE")
@@ -124,7 +146,7 @@ def _source_options() -> ArgumentParser:
     origin.add_argument("--export", help="a folder of <table>.parquet files to read instead")
     source.add_argument("--jdbc-option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
     source.add_argument("--table", type=_pair, action="append", default=[], metavar="NAME=NAME_IN_SOURCE")
-    source.add_argument("--day-sql", default=JdbcSource.day_sql, help="how the database reads watch_date as a date")
+    source.add_argument("--day-sql", help="how the database reads watch_date as a date; default: by its dialect")
     source.add_argument("--connections", type=int, default=JdbcSource.connections, help="most at once for one read")
     source.add_argument("--slices", type=int, help="key ranges of a whole table; default: one for each connection")
     return source
@@ -141,13 +163,14 @@ def _load_commands(command: AddCommand) -> None:
     lookback = command("lookback", "load play reports by date, reading the last days again", _source_options())
     lookback.add_argument("--days", type=int, default=LOOKBACK_DAYS, help="how far to look back")
     command("audit", "compare bronze with the source for each watch day", _source_options())
+    command("resync", "reload the days that differ from the source, and correct silver and gold", _source_options())
     command("quarantine", "sort bronze watch rows into valid and invalid ones")
 
 
 def _silver_commands(command: AddCommand) -> None:
     silver = command("silver", "clean movies, users and new sessions")
     silver.add_argument("--files", type=int, help="number of files for movies and for users")
-    silver.add_argument("--rescan", action="store_true", help="read all bronze files, not just the new ones")
+    silver.add_argument("--rescan", action="store_true", help="read all bronze files, and replace merged users")
     recompute = command("recompute", "replace a range of dates of silver from bronze")
     recompute.add_argument("first", type=date.fromisoformat)
     recompute.add_argument("last", type=date.fromisoformat)
@@ -156,6 +179,8 @@ def _silver_commands(command: AddCommand) -> None:
     command("record-users", "add bronze users to the history of account versions")
     detach = command("detach", "clear the user of the silver sessions of closed accounts")
     detach.add_argument("users", help="a Parquet table with their user_id")
+    archive = command("archive", "move old sessions from silver to the archive")
+    archive.add_argument("cut_off", type=date.fromisoformat, help="the first date that stays")
     command("repair", "remove repeated sessions from silver")
     compaction = command("compact", "merge small files of silver")
     compaction.add_argument("--bytes", type=int, default=TARGET_FILE_BYTES, help="target size of a file")
@@ -169,6 +194,8 @@ def _gold_commands(command: AddCommand) -> None:
     report = command("report", "publish reports and models as gold tables")
     report.add_argument("names", nargs="+", choices=list(REPORTS), metavar="NAME", help=", ".join(REPORTS))
     report.add_argument("--days", type=int, default=Inputs.period_days, help="length of the reporting period")
+    command("tables", "list the tables that have a name, with their rows")
+    command("sql", "show the first rows of a query on the named tables").add_argument("statement")
 
 
 def _stream_commands(command: AddCommand) -> None:

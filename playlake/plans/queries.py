@@ -1,15 +1,27 @@
-"""The three modes, run end to end on an export. Each returns a summary of its marts. See `playlake.export`."""
+"""The jobs that span the layers, run end to end on an export. See `playlake.export`."""
 
 from __future__ import annotations
 
+from datetime import date
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.bronze.incremental import ALL_THAT_IS_LEFT
 from playlake.export import FIRST_RUN, SECOND_RUN, Export
-from playlake.gold.jobs import mart_summary
+from playlake.gold.jobs import build_gold, mart_summary
 from playlake.lake import STREAM
+from playlake.plans.archive import archive_sessions, copy_to_archive, retention_report
 from playlake.plans.modes import Mode, run
-from playlake.schemas import MOVIES, USERS
+from playlake.quality.reports import table_inventory
+from playlake.runtime.parallel import together
+from playlake.runtime.scratch import scratch_path
+from playlake.schemas import MOVIES, SESSIONS, USERS
+from playlake.silver.jobs import add_new_sessions, rebuild_table
+from playlake.sources.catalog import Catalog
+from playlake.streaming.counts import count_daily_users
+from playlake.streaming.runner import drain, read_reports
 
 
 def run_mode_full(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -37,3 +49,41 @@ def run_mode_stream(spark: SparkSession, folder: str, root: str | None = None) -
     run(Mode.KAFKA_STREAM, lake, SECOND_RUN, through="silver")
     run(Mode.KAFKA_STREAM, lake, SECOND_RUN)
     return mart_summary(lake)
+
+
+def archive_old_sessions(
+    spark: SparkSession, folder: str, root: str | None = None, cut_off: date = date(2024, 12, 1)
+) -> DataFrame:
+    """Archive a filled lake's old sessions, with a stop after the copy, then clean all of bronze and publish again.
+
+    Returns where each date's sessions lie, beside the daily marts, which still count all of them.
+    """
+    lake = Export(spark, folder).lake(root, MOVIES.name, SESSIONS.name, STREAM)
+    together(spark, lambda: add_new_sessions(lake, FIRST_RUN), lambda: rebuild_table(lake, MOVIES, FIRST_RUN))
+    build_gold(lake)
+    copy_to_archive(lake, cut_off)
+    archive_sessions(lake, cut_off)
+    add_new_sessions(lake, SECOND_RUN, rescan=True)
+    build_gold(lake)
+    return retention_report(lake)
+
+
+def lake_catalog_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Build a lake from the database feed, then add the stream, and list what a later reader finds after each `stage`.
+
+    The reader has a session and databases of its own, and is told nothing but where the catalog lies.
+    """
+    export = Export(spark, folder)
+    lake, findings = export.lake(root, MOVIES.name, USERS.name, SESSIONS.name), scratch_path(spark)
+
+    def build_and_look(stage: int, run_date: date) -> None:
+        run(Mode.KAFKA_STREAM, lake, run_date)
+        reader, own = spark.newSession(), f"reader_{uuid4().hex}"
+        names = Catalog(reader, lake.layer("catalog")).attach(f"{own}_gold", f"{own}_silver")
+        table_inventory(reader, names).select(F.lit(stage).alias("stage"), "*").write.parquet(findings, mode="append")
+
+    build_and_look(1, FIRST_RUN)
+    export.table(STREAM).write.parquet(lake.path("bronze", STREAM), mode="append")
+    drain(count_daily_users(read_reports(lake), lake))
+    build_and_look(2, SECOND_RUN)
+    return spark.read.parquet(findings)

@@ -9,8 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from playlake.analytics import audience, load, sketches, subscriptions, titles
+from playlake.analytics.subscriptions import PLAYS
 from playlake.gold import marts
-from playlake.lake import STREAM, Lake
+from playlake.lake import MONTHLY_USERS, STREAM, Lake
 from playlake.models.churn import churn_risk
 from playlake.models.forecast import forecast_sessions
 from playlake.models.ratings import adjusted_ratings, predict_ratings
@@ -21,9 +22,9 @@ from playlake.quality import reports as quality
 from playlake.runtime.scratch import scratch_scope
 from playlake.schemas import AUDIT, MOVIES, SESSIONS, USERS
 from playlake.silver.cleaning import clean_table
-from playlake.silver.history import accounts_as_of, stored_history
+from playlake.silver.history import account_versions, accounts_as_of, stored_history
 from playlake.silver.jobs import watch_sources
-from playlake.silver.merging import snapshot_changes
+from playlake.silver.merging import current_accounts, snapshot_changes
 from playlake.sources.database import WATCH_DAY
 
 
@@ -47,8 +48,8 @@ class Inputs:
 
     @property
     def accounts(self) -> DataFrame:
-        """The silver users."""
-        return self.lake.table("silver", USERS.name).read()
+        """The silver users, without those that a merge has marked as removed."""
+        return current_accounts(self.lake)
 
     @property
     def accounts_then_and_now(self) -> tuple[DataFrame, DataFrame]:
@@ -56,6 +57,11 @@ class Inputs:
         history = stored_history(self.lake).read()
         return accounts_as_of(history, self.period[0]), accounts_as_of(history, self.run_date)
 
+    @property
+    def monthly_accounts(self) -> DataFrame:
+        """The version of each account in each of bronze's monthly extracts."""
+        return account_versions(self.lake.table("bronze", MONTHLY_USERS).read())
+
     @property
     def silver(self) -> dict[str, DataFrame]:
         """The silver tables by name, without their audit columns."""
@@ -109,8 +115,9 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "title_rank": lambda on: titles.flow_rank(on.sessions),
     "engagement_by_plan": lambda on: subscriptions.plan_engagement(on.sessions, on.accounts),
     "plan_migrations": lambda on: subscriptions.plan_moves(*on.accounts_then_and_now),
-    "title_revenue_attribution": lambda on: subscriptions.attribute_spend(on.sessions, on.accounts),
-    "viewer_lifecycle": lambda on: audience.weekly_lifecycle(on.sessions),
+    "title_revenue_attribution": lambda on: subscriptions.attribute_spend(on.sessions, on.accounts, *on.period),
+    "session_plan_as_of": lambda on: subscriptions.plans_as_of(on.sessions.select(*PLAYS), on.monthly_accounts),
+    "viewer_lifecycle": lambda on: audience.weekly_lifecycle(on.sessions, on.run_date),
     "continue_watching": lambda on: audience.unfinished_titles(on.sessions, on.titles, on.run_date),
     "rolling_active_users": lambda on: audience.rolling_activity(on.sessions, *on.period),
     "retention_cohorts": lambda on: subscriptions.retention(on.sessions, on.accounts),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.clock import utc_date
@@ -15,6 +15,7 @@ from playlake.gold.marts import total_watch_minutes
 from playlake.lake import STREAM
 from playlake.schemas import MOVIES, SESSION, SESSIONS, USERS, Entity
 from playlake.silver.cleaning import require_columns, typed
+from playlake.sources.catalog import Entry
 from playlake.sources.database import WATCH_DAY
 
 # What the rows of each bronze table are.
@@ -169,3 +170,15 @@ def _column_profile(rows: DataFrame) -> DataFrame:
         (F.max(filled) / F.sum("count")).alias("commonest_share"),
     )
     return profile.withColumn("column", F.lit(rows.columns)[F.col("column")]).withColumnRenamed("column", "column_name")
+
+
+def table_inventory(spark: SparkSession, tables: Mapping[str, Entry]) -> DataFrame:
+    """The rows of each table that `Catalog.attach` has named, and its distinct `watch_dates`, null being one."""
+
+    def counted(full_name: str, entry: Entry) -> DataFrame:
+        rows = spark.table(full_name)
+        dates = F.count_distinct(F.struct("watch_date")) if "watch_date" in rows.columns else F.lit(None).cast("bigint")
+        labels = [F.lit(entry.layer).alias("layer"), F.lit(entry.name).alias("table_name")]
+        return rows.agg(*labels, F.count("*").alias("row_count"), dates.alias("watch_dates"))
+
+    return reduce(DataFrame.union, [counted(full_name, entry) for full_name, entry in tables.items()])

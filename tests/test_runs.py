@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from functools import partial
 from pathlib import Path
 
@@ -11,7 +13,7 @@ from pyspark.errors import AnalysisException
 from playlake import Lake
 from playlake.cli import build_parser, execute
 from playlake.gold.jobs import mart_summary
-from playlake.lake import MESSAGES, STREAM
+from playlake.lake import MESSAGES, MONTHLY_USERS, STREAM
 from playlake.plans.modes import run
 from playlake.plans.reports import REPORTS
 from playlake.plans.streams import STREAMS
@@ -33,7 +35,8 @@ def standing(spark, tmp_path_factory):
     tables = awkward_tables(seed=3)
     export = write_export(tmp_path_factory.mktemp("export"), **tables)
     lake = Lake(spark, str(tmp_path_factory.mktemp("standing")), "standing")
-    land(lake, STREAM, tables[STREAM])
+    for name in (STREAM, MONTHLY_USERS):
+        land(lake, name, tables[name])
     command(lake, "run", "FULL", "--export", export, "--through", "bronze")
     command(lake, "run", "INCREMENTAL", "--export", export, "--page-size", "400", "--catch-up")
     command(lake, "record-users")
@@ -61,7 +64,7 @@ def test_every_report_is_published_from_the_stored_tables(spark, standing):
     command(lake, "record-users", "--location", f"bronze/users={export}/users_next.parquet", *next_day)
     command(lake, "report", "daily_viewer_sketches")
     periods = {
-        "rolling_active_users": ["--days", "120"],
+        **dict.fromkeys(("rolling_active_users", "title_revenue_attribution"), ["--days", "120"]),
         "daily_volume_anomalies": ["--days", "92"],
         **dict.fromkeys(("plan_migrations", "users_snapshot_changes"), ["--days", "1", *next_day]),
     }
@@ -73,6 +76,14 @@ def test_every_report_is_published_from_the_stored_tables(spark, standing):
             assert_as_stated(lake.warehouse.read(name), export, package, name)
 
 
+def test_another_application_finds_the_tables_by_name(standing):
+    lake, _ = standing
+    query = "SELECT count(*) = (SELECT sum(sessions) FROM gold.peak_hours) AS agree FROM silver.watch_history"
+    words = [sys.executable, "-m", "playlake", "sql", query, "--lake", lake.root, "--master", "local[2]"]
+    finished = subprocess.run(words, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert "|true |" in finished.stdout, finished.stderr
+
+
 def test_loads_are_audited_and_later_rows_are_merged(spark, lake, awkward_export):
     export, later = ["--export", awkward_export], f"{awkward_export}/users_next.parquet"
     command(lake, "run", "FULL", *export, "--through", "bronze")
@@ -99,7 +110,7 @@ def test_landed_messages_feed_every_other_stream_job(spark, lake):
     command(lake, "silver")
     command(lake, "stream", "land_messages")
     together(spark, *[partial(command, lake, "stream", name) for name in STREAMS])
-    counted = lake.table("gold", "live_user_engagement").read().groupBy().sum("sessions").first()[0]
+    counted = lake.warehouse.read("stream_user_engagement").groupBy().sum("sessions").first()[0]
     landed = lake.table("bronze", STREAM).read().select("session_id").distinct().count()
     command(lake, "silver")
     assert counted == landed == lake.sessions.read().count() > 0
