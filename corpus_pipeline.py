@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from playlake.llm.decontamination import without_leaks
 from playlake.llm.documents import unused_name
+from playlake.llm.inputs import END_OF_DOCUMENT, default_tokenizer, read_table
 from playlake.llm.language_id import in_known_languages, learn_profiles
 from playlake.llm.minhash import MinHash
 from playlake.llm.near_duplicates import without_near_duplicates
 from playlake.llm.packing import cut_pieces, place_pieces
-from playlake.llm.queries import END_OF_DOCUMENT, default_tokenizer, read_table
 from playlake.llm.substring_dedup import with_repeats_cut
 from playlake.runtime.scratch import store_outcome
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.llm.decontamination import find_leaks
 from playlake.llm.documents import one_per_id, texts_of
+from playlake.llm.inputs import END_OF_DOCUMENT, default_tokenizer, read_table
 from playlake.llm.language_id import learn_profiles
 from playlake.llm.license_templates import KEY_PHRASES
 from playlake.llm.licenses import scan_licenses
@@ -23,24 +22,10 @@ from playlake.llm.substring_dedup import with_repeats_cut
 from playlake.llm.text_statistics import text_statistics
 from playlake.runtime.scratch import store
 
-TOKENIZER_FILE = "word_bpe_49k.json"
-END_OF_DOCUMENT = 1
-
+# A document fails outright with fewer words, or with more of them in repeated sequences.
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table of the folder."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def default_tokenizer() -> str:
-    """The path of the production tokenizer, in the folder that the environment names in TOKENIZER_DIR."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-
-
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names or quotes.
 
