@@ -26,9 +26,10 @@ def best_alignment(pattern: Sequence[Hashable], text: Sequence[Hashable], width:
     """
     known, most = set(pattern), common_lengths(pattern, text)[-1]
     best, first, end = 0, 0, 0
-    for start in range(len(text)):
-        if best == most:
-            break
-        if text[start] in known and (lengths := common_lengths(pattern, text[start : start + width]))[-1] > best:
+    for start in (place for place, word in enumerate(text) if word in known):
+        lengths = common_lengths(pattern, text[start : start + width])
+        if lengths[-1] > best:
             best, first, end = lengths[-1], start, start + lengths.index(lengths[-1])
+        if best == most or start + width >= len(text):
+            break
     return best, end - common_lengths(pattern[::-1], text[first:end][::-1]).index(best), end
