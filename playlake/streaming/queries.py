@@ -42,7 +42,7 @@ def stream_clean(spark: SparkSession, folder: str, root: str | None = None, port
 
 
 def stream_dedup(spark: SparkSession, folder: str, root: str | None = None, portions: int = 2) -> DataFrame:
-    """Keep one timely report for each session and date, with about a week of memory."""
+    """Keep one timely report for each session and date, consulting only about a week."""
     export = Export(spark, folder)
     lake = export.lake(root)
     _replay(export, lake, portions, lambda reports: drain(*sessions.drop_repeats(reports, lake)))
