@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 2048
 LENGTH_CLASSES = 256
 
 # Distinct words are encoded once for each portion, so portions are large here.
-_ENCODING_PORTION_BYTES = 12 * 2**20
+_ENCODING_PORTION_BYTES = 16 * 2**20
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PIECES_PER_BATCH = 512

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from playlake.llm.arrays import as_lists, bounds_of
+from playlake.llm.arrays import as_lists
 
 # The steps of a tokenizer that lower-cases, drops white space and keeps letters, digits and punctuation apart.
 _WORD_WISE_NORMALIZERS = [
@@ -31,6 +31,9 @@ _WORD_WISE_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+# Below this code point, no two letters compose into one under NFC.
+_END_OF_CYRILLIC = 0x500
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
@@ -57,7 +60,17 @@ class TokenizerFile:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return Encoder(tokenizer, self.is_word_wise)
+        return Encoder(tokenizer, _letter_spellings(tokenizer) if self.is_word_wise else None)
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's first steps make of each plain letter: one that they treat alike wherever it stands."""
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC))):
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"a{letter}a"))
+        if len(pieces) == 1:
+            spellings[ord(letter)] = pieces[0][0][1:-1]
+    return spellings
 
 
 def _is_marker(token: str) -> bool:
@@ -70,12 +83,13 @@ class Encoder:
     """A loaded tokenizer."""
 
     tokenizer: Tokenizer
-    is_word_wise: bool
+    spellings: dict[int, str] | None
+    """Those of the plain letters; None unless the tokenizer is word-wise."""
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole non-null text, without special tokens added."""
-        if not self.is_word_wise:
-            return _id_lists([self._ids(text) for text in texts.to_pylist()])
+        if self.spellings is None:
+            return _id_lists(map(self._ids, texts.to_pylist()))
         return _by_distinct_words(texts, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -84,14 +98,15 @@ class Encoder:
         return _by_distinct_words(spaced, self._encode_parts)
 
     def _encode_parts(self, parts: pa.Array) -> pa.ListArray:
-        is_plain = pc.ascii_is_alpha(parts)
+        """Parts that are nothing but plain letters skip the tokenizer's first steps, and go straight to its model."""
+        merge, only_letters = self.tokenizer.model.tokenize, f"^[{''.join(map(chr, self.spellings))}]+$"
+        is_plain = pc.match_substring_regex(parts, only_letters)
         distinct = pc.if_else(is_plain, pc.ascii_lower(parts), parts).dictionary_encode()
-        # Plain lower-case letters pass the tokenizer's first steps unchanged, and can go straight to its model.
-        merge = self.tokenizer.model.tokenize
-        ids = [
-            [token.id for token in merge(part)] if part.isascii() and part.isalpha() else self._ids(part)
-            for part in distinct.dictionary.to_pylist()
-        ]
+        kinds = pc.match_substring_regex(distinct.dictionary, only_letters).to_numpy(zero_copy_only=False)
+        ids = (
+            [token.id for token in merge(part.translate(self.spellings))] if plain else self._ids(part)
+            for part, plain in zip(distinct.dictionary.to_numpy(zero_copy_only=False), kinds.tolist())
+        )
         return _id_lists(ids).take(distinct.indices)
 
     def _ids(self, text: str) -> list[int]:
@@ -106,6 +121,9 @@ def _by_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArra
     return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
 
-def _id_lists(lists: list[list[int]]) -> pa.ListArray:
-    lengths = np.fromiter(map(len, lists), np.int64)
-    return as_lists(np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(lengths))
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, bounds = array("I"), [0]
+    for more in lists:
+        ids.fromlist(more)
+        bounds.append(len(ids))
+    return as_lists(np.asarray(ids), np.array(bounds))
