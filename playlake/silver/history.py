@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.clock import date_literal
+from playlake.functions.text import quoted
 from playlake.lake import Lake
 from playlake.operators.dedup import greatest_row
 from playlake.schemas import USERS
@@ -27,9 +28,10 @@ def stored_history(lake: Lake) -> Table:
 
 
 def accounts_as_of(history: DataFrame, day: date) -> DataFrame:
-    """The accounts as they were on a day."""
+    """The accounts as they were on a day, with the columns that the extracts had by then."""
+    later = [field.name for field in history.schema if field.metadata.get("since", "") > day.isoformat()]
     since, until, then = F.col("valid_from"), F.col("valid_until"), date_literal(day)
-    return history.where((since <= then) & (until.isNull() | (until > then))).drop(*_VALIDITY)
+    return history.where((since <= then) & (until.isNull() | (until > then))).drop(*_VALIDITY, *later)
 
 
 def account_versions(extracts: DataFrame) -> DataFrame:
@@ -53,6 +55,8 @@ def record_accounts(lake: Lake, extract: DataFrame, run_date: date) -> Table:
     stored = history.read()
     if not stored.where(F.greatest(*_VALIDITY) > today).isEmpty():
         raise ValueError(f"the account history already reaches beyond {run_date}")
+    origins = {name: {"since": run_date.isoformat()} for name in accounts.columns}
+    origins |= {field.name: field.metadata for field in stored.schema}
     accounts = stored.drop(*_VALIDITY).limit(0).unionByName(accounts, allowMissingColumns=True)
     stored = accounts.limit(0).unionByName(stored, allowMissingColumns=True)
     is_current = F.col("valid_until").isNull()
@@ -65,5 +69,7 @@ def record_accounts(lake: Lake, extract: DataFrame, run_date: date) -> Table:
         .where(F.col("row").isNotNull() & ~F.col("valid_from").eqNullSafe(F.col("valid_until")))
         .select("row.*", *_VALIDITY)
     )
-    replace_table(lake, HISTORY, stored.where(~is_current).unionByName(versions))
+    rows = stored.where(~is_current).unionByName(versions)
+    dated_columns = [F.col(quoted(name)).alias(name, metadata=origins[name]) for name in rows.columns]
+    replace_table(lake, HISTORY, rows.select(*dated_columns))
     return history

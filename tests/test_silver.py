@@ -13,7 +13,7 @@ from playlake.lake import STREAM
 from playlake.plans.reports import REPORTS, Inputs
 from playlake.schemas import USERS
 from playlake.silver import jobs
-from playlake.silver.history import record_accounts
+from playlake.silver.history import accounts_as_of, record_accounts
 from playlake.silver.jobs import add_new_sessions, build_silver, merge_new_reports, rebuild_table, recompute_dates
 from playlake.silver.maintenance import compact, detach_users, files_per_date, remove_repeated_sessions
 from playlake.silver.merging import upsert_accounts, upsert_sessions
@@ -257,3 +257,5 @@ def test_account_history_widens_by_a_new_column_and_follows_its_changes(spark, l
     assert bag(history.read(), "user_id", "preferred_language", "valid_from", "valid_until") == Counter(
         [(1, None, DAY_1, DAY_2), (1, "en", DAY_2, DAY_3), (1, "fr", DAY_3, None), (2, None, DAY_1, None)]
     )
+    before, after = (accounts_as_of(history.read(), day).columns for day in (DAY_1, DAY_2))
+    assert after == [*before, "preferred_language"]
