@@ -22,6 +22,9 @@ MESSAGES = "watch_messages"
 MONTHLY_USERS = "users_monthly"
 """The bronze table of stacked extracts of the users, each with its `extract_date`."""
 
+SHARING_REVIEWS = "sharing_reviews"
+"""The bronze table of manual checks of accounts for use beyond one household."""
+
 
 @dataclass(frozen=True)
 class Lake:

@@ -7,12 +7,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.clock import date_literal
+from playlake.models.logistic import learned_chance
 from playlake.runtime.scratch import store
 
 PERIOD_DAYS = 28
@@ -24,20 +23,9 @@ def churn_risk(sessions: DataFrame, cut_off: date, period: int = PERIOD_DAYS) ->
     `churned` tells what did happen. It is there to assess the model, which sees nothing from `cut_off` on.
     """
     habits = store(_habits(sessions, cut_off, period))
-    known = habits.where(F.col("periods_back") == 1)
-    examples, churned = known.agg(F.count("*"), F.count_if("churned")).first()
-    features = _features(period)
-    if 0 < churned < examples:
-        training = known.select(
-            array_to_vector(F.array(*features)).alias("features"), F.col("churned").cast("double").alias("label")
-        )
-        model = LogisticRegression(regParam=max(1 / examples, 1e-4), maxIter=50).fit(training)
-        log_odds = sum(float(weight) * feature for weight, feature in zip(model.coefficients, features, strict=True))
-        chance = 1 / (1 + F.exp(-(log_odds + model.intercept)))
-    else:
-        chance = F.lit((churned + 1) / (examples + 2))
+    chance = learned_chance(habits.where(F.col("periods_back") == 1), _features(period), "churned")
     current = habits.where(F.col("periods_back") == 0)
-    return current.select("user_id", "recent_sessions", "churned", F.round(chance, 6).alias("churn_probability"))
+    return current.select("user_id", "recent_sessions", "churned", chance.alias("churn_probability"))
 
 
 def _habits(sessions: DataFrame, cut_off: date, period: int) -> DataFrame:

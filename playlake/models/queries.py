@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.export import Export
+from playlake.lake import SHARING_REVIEWS
 from playlake.models.churn import churn_risk
 from playlake.models.forecast import forecast_sessions
 from playlake.models.ratings import adjusted_ratings, predict_ratings
 from playlake.models.recommendations import recommend
 from playlake.models.segments import taste_segments
-from playlake.models.sharing import sharing_scores
+from playlake.models.sharing import sharing_chances, sharing_scores
 
 # Models learn from the sessions before this date unless they are given another.
 CUT_OFF = date(2025, 2, 1)
@@ -61,3 +62,8 @@ def detect_shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
         export.stream_sessions("user_id", "watch_duration_minutes", "location_country", "started_at"),
         export.accounts("user_id", "country", "subscription_plan"),
     )
+
+
+def predict_account_sharing(spark: SparkSession, folder: str, cut_off: date = date(2025, 3, 21)) -> DataFrame:
+    """For each account, the chance that a manual check finds it shared, learned from the checks before the cut-off."""
+    return sharing_chances(detect_shared_accounts(spark, folder), Export(spark, folder).table(SHARING_REVIEWS), cut_off)

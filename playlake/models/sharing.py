@@ -8,11 +8,14 @@ in one country count little, because families have both.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.clock import DAY, MINUTE, MINUTES_PER_DAY
+from playlake.functions.clock import DAY, MINUTE, MINUTES_PER_DAY, date_literal
 from playlake.functions.text import folded
+from playlake.models.logistic import learned_chance
 from playlake.runtime.scratch import store
 
 # What one household explains: the weeks and days of switching on a trip, and its number of device types.
@@ -21,6 +24,17 @@ HOUSEHOLD_DEVICES = 5
 
 LIKELY_SHARED = 0.8
 
+EVIDENCE = (
+    "sessions",
+    "countries",
+    "away_share",
+    "devices",
+    "multi_country_days",
+    "multi_country_weeks",
+    "parallel_minutes",
+    "cross_country_minutes",
+)
+
 
 def sharing_scores(sessions: DataFrame, stream_sessions: DataFrame, accounts: DataFrame) -> DataFrame:
     """For each account that has watched, the evidence, a `sharing_score` from 0 to 1 and `likely_shared`."""
@@ -50,6 +64,25 @@ def sharing_scores(sessions: DataFrame, stream_sessions: DataFrame, accounts: Da
     return scored.withColumn("likely_shared", F.col("sharing_score") >= LIKELY_SHARED)
 
 
+def sharing_chances(scores: DataFrame, reviews: DataFrame, cut_off: date) -> DataFrame:
+    """For each account of `sharing_scores`, the chance that a manual check finds it shared, to order the queue by.
+
+    It is learned from the evidence of the accounts with a decided check before `cut_off`; the latest one counts, and
+    is shown as `known_verdict`. `later_verdict` is the latest since, and is there only to assess the model.
+    """
+
+    def verdict(is_meant: Column) -> Column:
+        return F.max(F.when(is_meant, F.struct("reviewed_on", "review_id", "is_shared")))["is_shared"]
+
+    is_known = F.col("reviewed_on") < date_literal(cut_off)
+    decided = reviews.dropna(subset=["user_id", "is_shared"]).groupBy("user_id")
+    verdicts = decided.agg(verdict(is_known).alias("known_verdict"), verdict(~is_known).alias("later_verdict"))
+    accounts = store(scores.join(verdicts, "user_id", "left"))
+    features = [F.log1p(name) for name in (*EVIDENCE, "sharing_score")]
+    chance = learned_chance(accounts.dropna(subset="known_verdict"), features, "known_verdict")
+    return accounts.select("user_id", "sharing_score", chance.alias("sharing_chance"), "known_verdict", "later_verdict")
+
+
 def _code(column: str) -> Column:
     """A number for each label, whatever its spelling. Spark aggregates numbers by hash, but has to sort for text."""
     label = folded(F.col(column))

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from playlake.analytics import audience, load, sketches, subscriptions, titles
 from playlake.analytics.subscriptions import PLAYS
 from playlake.gold import marts
-from playlake.lake import MONTHLY_USERS, STREAM, Lake
+from playlake.lake import MONTHLY_USERS, SHARING_REVIEWS, STREAM, Lake
 from playlake.models.churn import churn_risk
 from playlake.models.forecast import forecast_sessions
 from playlake.models.ratings import adjusted_ratings, predict_ratings
 from playlake.models.recommendations import recommend
 from playlake.models.segments import taste_segments
-from playlake.models.sharing import sharing_scores
+from playlake.models.sharing import sharing_chances, sharing_scores
 from playlake.quality import reports as quality
 from playlake.runtime.scratch import scratch_scope
 from playlake.schemas import AUDIT, MOVIES, SESSIONS, USERS
@@ -141,6 +141,9 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "viewer_segments": lambda on: taste_segments(on.sessions, on.titles),
     "forecast_daily_sessions": lambda on: forecast_sessions(on.sessions, on.run_date),
     "detect_shared_accounts": lambda on: sharing_scores(on.sessions, on.stream_sessions, on.accounts),
+    "predict_account_sharing": lambda on: sharing_chances(
+        REPORTS["detect_shared_accounts"](on), on.lake.table("bronze", SHARING_REVIEWS).read(), on.run_date
+    ),
 }
 
 

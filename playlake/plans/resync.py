@@ -30,7 +30,8 @@ def resync(load: OffsetLoad, run_date: date) -> Dates:
     """Reload the watch days on which bronze differs from the source, correct silver, and republish the marts.
 
     Returns those days. They are noted before anything changes and forgotten only at the end, so a resync that is
-    started again after a failure still corrects silver and gold, although bronze may be right by then.
+    started again after a failure still corrects silver and gold, although bronze may be right by then. A lake
+    that is loaded by keyset has no offset, and is refused.
     """
     lake, pending = load.lake, load.lake.cursor("resync")
     log.info("comparing %d loaded rows with the source", load.offset())

@@ -19,6 +19,12 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder, even an empty one."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is missing. Any other failure is raised."""
     system, location = locate(spark, folder)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 
 from playlake.operators.calendar import Dates, dates_in, on_dates
-from playlake.runtime.files import children, holds_data, locate, move, read_document, write_document
+from playlake.runtime.files import children, exists, holds_data, locate, move, read_document, write_document
 from playlake.runtime.parallel import together
 from playlake.runtime.sizing import estimated_bytes, shuffle_partitions
 from playlake.schemas import Schema, ddl
@@ -119,7 +119,7 @@ class Table(_Folder):
         return f"{self._beside('staging')}/next"
 
     def _switch(self) -> None:
-        if not self.is_in_place():
+        if not exists(self.spark, self.path):
             move(self.spark, self._next, self.path)
             return
         earlier = f"{self._beside('replaced')}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from playlake.operators.dedup import least_row
 from playlake.schemas import SESSION, SESSIONS, SILVER_SESSION
 from playlake.silver.cleaning import ARRIVAL, clean_reports, clean_rows, stamp, typed
 from playlake.silver.writing import append_sessions, known_sessions
+from playlake.sources.catalog import Entry
 from playlake.sources.tables import DatedTable
 from playlake.streaming.runner import checkpointed, in_batches
 
@@ -35,6 +37,8 @@ def timely_sessions(lake: Lake) -> DatedTable:
 def clean_continuously(reports: DataFrame, lake: Lake, run_date: date | None = None) -> DataStreamWriter:
     """Clean every report and append it exactly once, however late it is and whether or not it repeats a session."""
     writer, table = checkpointed(stamp(clean_rows(reports, SESSIONS), run_date), lake, "clean"), cleaned_reports(lake)
+    # Registered without partitions, so that readers go by the sink's log and never see the files of a failed batch.
+    lake.warehouse.register(replace(Entry.of_dated("live", "watch_reports", table), date_column=None))
     return writer.format("parquet").partitionBy(table.date_column).option("path", table.path)
 
 
@@ -50,8 +54,9 @@ def drop_repeats(
     survivors, keys = timely_sessions(lake), [SESSIONS.key, "watch_date"]
 
     def append_first(batch: DataFrame, _: int) -> None:
-        known = survivors.read_dates(dates_in(batch))
-        survivors.append(least_row(batch, keys, ["message_id"], unless_in=known))
+        dates = dates_in(batch)
+        survivors.append(least_row(batch, keys, ["message_id"], unless_in=survivors.read_dates(dates)))
+        lake.warehouse.register_dated("timely_sessions", survivors, "live", dates)
 
     delay = F.datediff(utc_date(typed(reports, "received_at", "timestamp")), typed(reports, "watch_date", "date"))
     is_timely = F.coalesce(delay.between(0, timely_days), F.lit(False))

@@ -105,6 +105,7 @@ RAW_SCHEMAS = {
     "watch_history": {name: "bigint" if name.endswith("_id") else "string" for name in SESSION},
     "watch_history_stream": PLAY_REPORT,
     "watch_messages": MESSAGE,
+    "sharing_reviews": {"review_id": "bigint", "user_id": "bigint", "reviewed_on": "date", "is_shared": "boolean"},
 }
 
 
@@ -155,6 +156,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         day = rng.choice([date(2025, 1, 1), date(2025, 2, 1), date(2025, 2, 11)])
         return {"user_id": rng.choice(USER_IDS), **drawn(USER_VALUES), "extract_date": day}
 
+    def review(number: int) -> dict:
+        outcome = {"reviewed_on": date(2025, 3, 1 + number), "is_shared": rng.choice([None, True, False])}
+        return {"review_id": number, "user_id": rng.choice([*USER_IDS, 77]), **outcome}
+
     def with_copies(rows: list[dict]) -> list[dict]:
         rows = rows + rng.choices(rows, k=len(rows) // 8)
         rng.shuffle(rows)
@@ -170,4 +175,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "watch_history_stream": with_copies([report(number) for number in range(300)]),
         "watch_messages": with_copies([message(number) for number in range(120)]),
         "users_monthly": with_copies([extracted() for _ in range(45)]),
+        "sharing_reviews": [review(number) for number in range(30)],
     }

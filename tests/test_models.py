@@ -30,6 +30,10 @@ def frame(folder, sql):
     return connect(folder).sql(expand(sql)).df()
 
 
+def area_under_curve(scores, outcomes):
+    return (np.sign(np.subtract.outer(scores[outcomes].values, scores[~outcomes].values)).mean() + 1) / 2
+
+
 def test_recommendations_beat_the_most_popular_titles(spark, samples):
     folder = f"{samples}/sf0.01"
     watched = """
@@ -101,8 +105,15 @@ def test_churn_risk_ranks_leavers_above_stayers(spark, samples):
     risk = queries.predict_churn(spark, folder).orderBy("user_id").toPandas()
     pd.testing.assert_frame_equal(risk.drop(columns="churn_probability"), frame(folder, facts))
     assert risk.churn_probability.between(0, 1).all()
-    gaps = np.subtract.outer(risk.churn_probability[risk.churned].values, risk.churn_probability[~risk.churned].values)
-    assert (np.sign(gaps).mean() + 1) / 2 >= 0.71
+    assert area_under_curve(risk.churn_probability, risk.churned) >= 0.71
+
+
+def test_learned_sharing_chances_rank_later_verdicts_and_match_their_rate(spark, samples):
+    found = queries.predict_account_sharing(spark, f"{samples}/sf0.1").toPandas()
+    unseen = found[found.known_verdict.isna() & found.later_verdict.notna()]
+    is_shared = unseen.later_verdict.astype(bool)
+    assert area_under_curve(unseen.sharing_chance, is_shared) > area_under_curve(unseen.sharing_score, is_shared) > 0.7
+    assert unseen.sharing_chance.mean() == pytest.approx(is_shared.mean(), abs=0.03)
 
 
 def test_the_forecast_beats_the_recent_mean(spark, samples):
@@ -222,6 +233,7 @@ def test_history_of_any_age_moves_the_forecast_and_junk_dates_do_not(spark):
         queries.viewer_segments,
         queries.forecast_daily_sessions,
         queries.detect_shared_accounts,
+        queries.predict_account_sharing,
     ],
 )
 def test_models_give_finite_numbers_on_awkward_rows_and_nothing_on_none(spark, awkward_export, empty_export, query):

@@ -13,15 +13,16 @@ from pyspark.errors import AnalysisException
 from playlake import Lake
 from playlake.cli import build_parser, execute
 from playlake.gold.jobs import mart_summary
-from playlake.lake import MESSAGES, MONTHLY_USERS, STREAM
+from playlake.lake import MESSAGES, MONTHLY_USERS, SHARING_REVIEWS, STREAM
 from playlake.plans.modes import run
 from playlake.plans.reports import REPORTS
 from playlake.plans.streams import STREAMS
+from playlake.quality.reports import table_inventory
 from playlake.runtime.parallel import together
 from playlake.sources.database import ParquetSource
 from tests.awkward import awkward_tables, write_export
 from tests.compare import STATED, assert_as_stated
-from tests.helpers import DAY_1, DAY_2, bag, files_below, land
+from tests.helpers import DAY_1, DAY_2, bag, by_key, files_below, land
 
 
 def command(lake, name, *words):
@@ -35,7 +36,7 @@ def standing(spark, tmp_path_factory):
     tables = awkward_tables(seed=3)
     export = write_export(tmp_path_factory.mktemp("export"), **tables)
     lake = Lake(spark, str(tmp_path_factory.mktemp("standing")), "standing")
-    for name in (STREAM, MONTHLY_USERS):
+    for name in (STREAM, MONTHLY_USERS, SHARING_REVIEWS):
         land(lake, name, tables[name])
     command(lake, "run", "FULL", "--export", export, "--through", "bronze")
     command(lake, "run", "INCREMENTAL", "--export", export, "--page-size", "400", "--catch-up")
@@ -114,6 +115,9 @@ def test_landed_messages_feed_every_other_stream_job(spark, lake):
     landed = lake.table("bronze", STREAM).read().select("session_id").distinct().count()
     command(lake, "silver")
     assert counted == landed == lake.sessions.read().count() > 0
+    names = lake.catalog.attach("later_gold", "later_silver")
+    live = by_key(table_inventory(spark, names).where("layer = 'live'"), "table_name", "row_count")
+    assert len(live) == 7 and live["watch_reports"] == lake.table("bronze", STREAM).read().count()
     command(lake, "follow", "--files-per-batch", "100")
     assert lake.warehouse.read("peak_hours").groupBy().sum("sessions").first()[0] == landed
 
