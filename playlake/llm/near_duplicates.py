@@ -6,8 +6,9 @@
 3. Prefix lists with the same smallest document form a *neighbourhood*, so that copies meet once, not once a list.
 4. Neighbourhoods are cut into blocks of bounded size. In each, collisions are counted, and pairs above the match
    threshold are confirmed on their full sets (`MinHash.link`).
-5. That connects most of a large group. Only the documents that it leaves outside their neighbourhood's largest
-   group are then held against the other blocks, so no link is lost and no pairs are ever listed.
+5. That connects most of a large group. Of the documents that it leaves outside their neighbourhood's largest group,
+   those with too many shingles of their own can have no link. Just the others are held against all other blocks,
+   so no link is lost and no pairs are ever listed.
 
 Tables with one row for each key are stored before they are joined back. Both sides of such a join are then plain
 shuffles, in which Spark splits a hot key over many tasks.
@@ -19,15 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.llm.arrays import owners
 from playlake.llm.components import smallest_reachable
-from playlake.llm.documents import one_per_id, text_function, texts_of
+from playlake.llm.documents import map_texts, one_per_id, text_function, texts_of
 from playlake.llm.minhash import SKETCH, MinHash
 from playlake.runtime.scratch import store, store_outcome
 
 BLOCK_SHINGLES = 400_000
 
 # What a document weighs in a block besides its shingles, which bounds the number of documents in it.
-_DOCUMENT_SHINGLES = 400
+_DOCUMENT_SHINGLES = 2500
 
 
 def near_duplicate_groups(
@@ -79,7 +81,7 @@ def _prefixed_postings(originals: DataFrame, needed: int) -> DataFrame:
     shortest_first = F.sort_array(F.collect_list(F.struct("length", "coordinate", "value", "head")))
     return (
         shared.groupBy("doc_id")
-        .agg((F.max("n_shingles") + _DOCUMENT_SHINGLES).alias("weight"), shortest_first.alias("lists"))
+        .agg(F.max("n_shingles").alias("n_shingles"), shortest_first.alias("lists"))
         .withColumn("prefix", F.size("lists") - needed + 1)
         .where(F.col("prefix") > 0)
         .withColumn("heads", F.array_distinct(F.slice("lists.head", 1, F.col("prefix"))))
@@ -88,23 +90,30 @@ def _prefixed_postings(originals: DataFrame, needed: int) -> DataFrame:
 
 def _components(candidates: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
     """(doc_id, component_id) of the candidates that are linked, directly or not, to a smaller one."""
-    posted = candidates.select("doc_id", "weight", F.explode("heads").alias("head"))
+    collisions = F.aggregate("lists.length", F.lit(0).cast("bigint"), lambda total, length: total + length)
+    posted = candidates.select("doc_id", "n_shingles", collisions.alias("collisions"), F.explode("heads").alias("head"))
     neighbourhoods = posted.groupBy("head").agg(
         F.count("*").alias("members"),
-        F.min("doc_id").alias("smallest"),
-        _block_count(F.sum("weight"), F.count("*"), block_shingles).alias("blocks"),
+        F.min("n_shingles").alias("fewest_shingles"),
+        F.max_by("doc_id", F.struct("collisions", "doc_id")).alias("centre"),
+        _block_count(_weight(), F.count("*"), block_shingles).alias("blocks"),
     )
     members = posted.join(store(neighbourhoods.where(F.col("members") > 1)), "head")
     components = smallest_reachable(_links(_tiles_within_blocks(members), candidates, minhash))
 
     divided = members.where(F.col("blocks") > 1).join(components, "doc_id", "left")
-    divided = store(divided.select("head", "doc_id", "weight", _component().alias("group")))
+    divided = store(divided.select("head", "doc_id", "n_shingles", "fewest_shingles", _component().alias("group")))
     if divided.isEmpty():
         return components
-    further = store(_links(_tiles_across_blocks(divided, block_shingles), candidates, minhash))
+    tiles = _tiles_across_blocks(store(_able_to_link(divided, candidates, minhash)), block_shingles)
+    further = store(_links(tiles, candidates, minhash))
     return components if further.isEmpty() else smallest_reachable(further.union(components))
 
 
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + _DOCUMENT_SHINGLES)
+
+
 def _block_count(weight: Column, members: Column, block_shingles: int) -> Column:
     return F.least(F.ceil(weight / block_shingles), members)
 
@@ -114,16 +123,34 @@ def _block(blocks: Column) -> Column:
 
 
 def _tiles_within_blocks(members: DataFrame) -> DataFrame:
-    """One tile for each block. A neighbourhood's smallest document is in all of them, to tie them together."""
-    blocks, is_smallest = F.col("blocks"), F.col("doc_id") == F.col("smallest")
-    own = F.when(is_smallest, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+    """One tile for each block. The member with the most collisions is in all of them, to tie them together."""
+    blocks, is_centre = F.col("blocks"), F.col("doc_id") == F.col("centre")
+    own = F.when(is_centre, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
     dealt = members.select("head", "doc_id", F.col("doc_id").alias("group"), F.explode(own).alias("block"))
     return dealt.withColumn("partner", F.col("block"))
 
 
+def _able_to_link(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that would be similar enough to another if that had every shingle of theirs that any other has.
+
+    This spares comparing the many documents that fill in one template, or edit one text, a little too freely.
+    """
+
+    def listed(portion: pa.RecordBatch) -> dict:
+        shingles, bounds = minhash.shingle_sets(portion["text"])
+        return {"doc_id": portion["doc_id"].take(owners(bounds)), "shingle": shingles.view("int64")}
+
+    texts = candidates.select("doc_id", "text").join(members, "doc_id", "left_semi")
+    holders = map_texts(texts, listed, "doc_id bigint, shingle bigint").groupBy("shingle")
+    private = holders.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where(F.col("holders") == 1)
+    counted = members.join(private.groupBy("doc_id").agg(F.count("*").alias("own")), "doc_id", "left").fillna(0, "own")
+    shared = F.col("n_shingles") - F.col("own")
+    return counted.where(shared / (F.col("own") + F.greatest(shared, "fewest_shingles")) >= minhash.similarity)
+
+
 def _tiles_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles in which each document outside its neighbourhood's largest group meets every other member."""
-    groups = members.groupBy("head", "group").agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
+    groups = members.groupBy("head", "group").agg(_weight().alias("weight"), F.count("*").alias("members"))
     largest = F.max(F.struct("weight", "members", "group"))
     outside = _block_count(F.sum("weight") - largest.weight, F.sum("members") - largest.members, block_shingles)
     layout = groups.groupBy("head").agg(
