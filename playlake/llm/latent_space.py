@@ -29,6 +29,11 @@ TERM_BUCKETS = 2**_TERM_BITS + 1
 
 _OVERSAMPLING = 8
 
+# A term is common if it is more than this many times as frequent as the rarest.
+_COMMON_FACTOR = 100
+
+_STRETCH_TERMS = 16
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -57,17 +62,22 @@ def cut_passages(texts: pa.Array) -> Passages:
     owner, offsets = np.repeat(np.arange(len(counts)), per_text), PASSAGE_STEP * ranges(0, per_text)
     firsts, left = words.bounds[owner] + offsets, counts[owner] - offsets
 
-    def buckets(grams: np.ndarray, further_words: int) -> np.ndarray:
+    def of_passages(further_words: int, buckets: np.ndarray) -> np.ndarray:
         width = PASSAGE_WORDS - further_words
-        padded = np.pad((grams >> 64 - _TERM_BITS).astype(np.int32) + 1, (0, PASSAGE_WORDS))
-        return sliding_window_view(padded, width)[firsts] * (np.arange(width) < (left - further_words)[:, None])
+        rows = sliding_window_view(np.pad(buckets, (0, PASSAGE_WORDS)), width)[firsts]
+        return rows * (np.arange(width) < (left - further_words)[:, None])
 
-    terms = np.hstack([buckets(hashes, 0), buckets(mixed(3 * hashes[:-1] + hashes[1:]), 1)])
+    terms = np.hstack([of_passages(further, buckets) for further, buckets in enumerate(_term_buckets(hashes))])
     terms.sort(axis=1)
     terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
     return Passages(hashes, words.bounds, owner, offsets, terms)
 
 
+def _term_buckets(words: np.ndarray) -> list[np.ndarray]:
+    """The bucket of each word, and that of the pair that begins with it."""
+    return [(grams >> 64 - _TERM_BITS).astype(np.int32) + 1 for grams in (words, mixed(3 * words + np.roll(words, -1)))]
+
+
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """The weight of each bucket, from the number of all passages of all `texts` that have it."""
 
@@ -123,11 +133,15 @@ class TermSpace:
 
     @classmethod
     def telling(cls, queries: Passages, weights: np.ndarray) -> TermSpace:
-        """The space of the rarer two thirds of each query's terms. The common ones do little to find it."""
-        of_terms = weights[queries.terms]
-        rarest_first = np.take_along_axis(queries.terms, np.argsort(-of_terms, axis=1, kind="stable"), axis=1)
-        is_telling = 3 * np.arange(of_terms.shape[1]) < 2 * np.count_nonzero(of_terms, axis=1)[:, None]
-        vocabulary = np.unique(rarest_first[is_telling])
+        """The space of the rarer terms of the queries. The common ones cost most and do little to find them.
+
+        The rarer half of each stretch is kept even if it is common, or a query could hide by leaking very often.
+        """
+        terms = np.column_stack(_term_buckets(queries.words)).ravel()
+        stretches = np.pad(terms, (0, -len(terms) % _STRETCH_TERMS)).reshape(-1, _STRETCH_TERMS)
+        rarest = np.argsort(-weights[stretches], axis=1, kind="stable")[:, : _STRETCH_TERMS // 2]
+        uncommon = terms[weights[terms] >= weights.max() - np.log(_COMMON_FACTOR)]
+        vocabulary = np.setdiff1d(np.append(uncommon, np.take_along_axis(stretches, rarest, axis=1)), 0)
         columns = np.full(TERM_BUCKETS, -1, np.int32)
         columns[vocabulary] = np.arange(len(vocabulary))
         return cls(weights, columns, len(vocabulary))
