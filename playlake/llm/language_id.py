@@ -24,6 +24,9 @@ MAX_LANGUAGES = 250
 
 _SPACE, _CODE_POINT_BITS = ord(" "), 21
 
+# A text is counted in parts of so many characters, which bounds the arrays of a very long one.
+_PART_LENGTH = 2**20
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -111,11 +114,22 @@ def _profile(text: str, size: int) -> np.ndarray:
 
 def _gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of the text's lower-case words, each padded with spaces, as packed code points."""
-    characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<U1")
+    padded = f" {text.lower()}  "
+    parts = (padded[start : start + _PART_LENGTH + 2] for start in range(0, len(padded) - 2, _PART_LENGTH))
+    counted = [pc.value_counts(_grams_inside(part)) for part in parts]
+    grams, counts = (field.to_numpy() for field in pa.concat_arrays(counted).flatten())
+    if len(counted) == 1:
+        return grams, counts
+    distinct, places = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
+
+
+def _grams_inside(part: str) -> np.ndarray:
+    """The n-grams at each character but the first and the last: itself, with the one before, and with both sides."""
+    characters = np.frombuffer(part.encode("utf-32-le"), "<U1")
     is_letter = np.strings.isalpha(characters)
-    singles = np.where(is_letter, characters.view("<u4"), _SPACE).astype(np.int64)
-    pairs = singles[:-1] << _CODE_POINT_BITS | singles[1:]
-    triples = pairs[:-1] << _CODE_POINT_BITS | singles[2:]
-    grams = np.concatenate([singles[is_letter], pairs[is_letter[:-1] | is_letter[1:]], triples[is_letter[1:-1]]])
-    counted = pc.value_counts(grams)
-    return counted.field("values").to_numpy(), counted.field("counts").to_numpy()
+    points = np.where(is_letter, characters.view("<u4"), _SPACE).astype(np.int64)
+    singles, here = points[1:-1], is_letter[1:-1]
+    pairs = points[:-2] << _CODE_POINT_BITS | singles
+    triples = pairs << _CODE_POINT_BITS | points[2:]
+    return np.concatenate([singles[here], pairs[is_letter[:-2] | here], triples[here]])

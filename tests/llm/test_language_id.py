@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.llm import queries
+from playlake.llm import language_id, queries
 from playlake.llm.inputs import read_table
 from playlake.llm.language_id import in_known_languages, learn_profiles
 from tests.helpers import bag, by_key
@@ -31,7 +31,9 @@ def profiles(spark):
     return learn_profiles(spark.createDataFrame(rows, "lang string, text string"), size=60)
 
 
-def test_scores_are_the_out_of_place_distance(spark, profiles):
+@pytest.mark.parametrize("part_length", [4, language_id._PART_LENGTH])
+def test_scores_are_the_out_of_place_distance(spark, profiles, monkeypatch, part_length):
+    monkeypatch.setattr(language_id, "_PART_LENGTH", part_length)
     texts = {1: "THE other fox", 2: "über den Deich", 3: "x", 4: "Привет"}
     found = by_id(table(spark, texts).select("doc_id", profiles.identify("text", 25).alias("verdict")))
     for doc_id, text in texts.items():
