@@ -11,13 +11,11 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from playlake.llm.alignment import best_alignment, common_lengths
 from playlake.llm.documents import map_texts, one_per_id, readable, texts_of
@@ -29,7 +27,7 @@ from playlake.llm.latent_space import (
     inverse_frequencies,
     latent_basis,
 )
-from playlake.runtime.scratch import store
+from playlake.runtime.scratch import store, store_outcome
 from playlake.runtime.sizing import FIELD_BYTES
 
 _LEAKS = pa.schema(
@@ -81,26 +79,30 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
     repeated document ids are settled by `one_per_id`. A repeated item counts once, and an item without an id is
     reported with a null one. If either table is empty, there are no rows.
     """
-    texts, schema = texts_of(one_per_id(documents)), from_arrow_schema(_LEAKS)
+    texts = texts_of(one_per_id(documents))
     answer = readable("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), readable("text").alias("text"), answer.alias("answer"))
+    return store_outcome(documents.sparkSession, lambda: _leaks(texts, items, rules))
+
+
+def without_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The rows of `one_per_id`, with all their columns, in which `find_leaks` finds nothing."""
+    rows, leaks = one_per_id(documents), find_leaks(documents, benchmark, rules)
+    return rows.join(leaks, rows["doc_id"] == leaks["doc_id"], "left_anti")
+
+
+def _leaks(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + FIELD_BYTES)).first()[0] or 0
     blocks, weights = math.ceil(size / rules.block_bytes), inverse_frequencies(texts)
-
-    found = [documents.sparkSession.createDataFrame(_LEAKS.empty_table())]
+    found = texts.sparkSession.createDataFrame(_LEAKS.empty_table())
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).distinct().toArrow()
         block = block.sort_by([(name, "ascending") for name in block.column_names])
         block = block.filter(np.diff(_passages(block, "text").bounds) >= rules.min_item_words)
         if block.num_rows:
-            found.append(store(map_texts(texts, _Search.prepare(texts, block, weights, rules).leaks, schema)))
-    return reduce(DataFrame.union, found)
-
-
-def without_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows of `one_per_id`, with all their columns, in which `find_leaks` finds nothing."""
-    rows, leaks = one_per_id(documents), find_leaks(documents, benchmark, rules)
-    return rows.join(leaks, rows["doc_id"] == leaks["doc_id"], "left_anti")
+            search = _Search.prepare(texts, block, weights, rules)
+            found = found.union(store(map_texts(texts, search.leaks, found.schema)))
+    return found
 
 
 def _passages(block: pa.Table, column: str) -> Passages:

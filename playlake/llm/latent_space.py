@@ -90,7 +90,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
         counts[0] = passages
         return counts
 
-    counts = sum_over_partitions(texts, partial, TERM_BUCKETS)
+    counts = sum_over_partitions(texts, partial, TERM_BUCKETS, single_precision=True)
     return np.append(0, 1 + np.log((1 + counts[0]) / (1 + counts[1:]))).astype(np.float32)
 
 
@@ -189,5 +189,5 @@ def _gram_product(texts: DataFrame, space: TermSpace, test: np.ndarray) -> tuple
             energy += float(np.square(vectors.values).sum())
         return np.append(product, energy)
 
-    total = sum_over_partitions(texts, partial, test.size + 1)
-    return total[:-1].reshape(test.shape), total[-1]
+    total = sum_over_partitions(texts, partial, test.size + 1, single_precision=True)
+    return total[:-1].reshape(test.shape).astype(np.float64), float(total[-1])

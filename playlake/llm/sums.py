@@ -13,26 +13,30 @@ from playlake.llm.arrays import as_lists
 
 _SLICE_VALUES = 2048
 _PARTITIONS_PER_LANE = 1024
-_SLICES = "slice bigint, lane bigint, values array<double>"
 
 
 def sum_over_partitions(
-    rows: DataFrame, partial: Callable[[Iterable[pa.RecordBatch]], np.ndarray], shape: int | tuple[int, ...]
+    rows: DataFrame,
+    partial: Callable[[Iterable[pa.RecordBatch]], np.ndarray],
+    shape: int | tuple[int, ...],
+    single_precision: bool = False,
 ) -> np.ndarray:
     """The sum of the arrays of this `shape` that `partial` makes from the batches of each partition.
 
     The arrays are cut into slices, and each slice is added up in two steps. No task gets a slice from every
-    partition, and only the one total is collected.
+    partition, and only the one total is collected. `single_precision` halves what is shuffled.
     """
+    kind, sql_kind = (np.float32, "float") if single_precision else (np.float64, "double")
+    schema = f"slice bigint, lane bigint, values array<{sql_kind}>"
 
     def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = partial(batches).astype(np.float64).ravel()
+        values = partial(batches).astype(kind).ravel()
         bounds = np.append(np.arange(0, len(values), _SLICE_VALUES), len(values))
         lanes = np.full(len(bounds) - 1, TaskContext.get().partitionId() // _PARTITIONS_PER_LANE)
         yield pa.record_batch({"slice": np.arange(len(lanes)), "lane": lanes, "values": as_lists(values, bounds)})
 
-    lanes = rows.mapInArrow(sliced, _SLICES).groupBy("slice", "lane").applyInArrow(_added, _SLICES)
-    total = lanes.groupBy("slice").applyInArrow(_added, _SLICES).toArrow().sort_by("slice")
+    lanes = rows.mapInArrow(sliced, schema).groupBy("slice", "lane").applyInArrow(_added, schema)
+    total = lanes.groupBy("slice").applyInArrow(_added, schema).toArrow().sort_by("slice")
     return _values(total).reshape(shape) if total.num_rows else np.zeros(shape)
 
 
