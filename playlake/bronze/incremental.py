@@ -131,11 +131,10 @@ class OffsetLoad(PagedLoad):
         self._write(rows, run=1, replace_all=True)
         self.cursor.save(**_progress(1, census_of(self.loaded())))
 
-    def reload(self, days: Dates) -> None:
-        """Replace some days of bronze by what the source has now. All its other days must be loaded in full."""
+    def reload(self, days: Dates, census: Census) -> None:
+        """Replace some days of bronze by what the source has now. All others of the `census` must be loaded in full."""
         spark, table = self.lake.spark, self.lake.path("bronze", SESSIONS.name)
-        run, census = self._saved()["run"] + 1, self.source.census()
-        rows = self.source.history(_only(census, days))
+        run, rows = self._saved()["run"] + 1, self.source.history(_only(census, days))
         self._write(rows, run, replace_all=run == 1)
         names = {date_folder(WATCH_DAY, day) for day in days}
         earlier_runs = (f"{table}/run={earlier}" for earlier in range(1, run))
@@ -151,8 +150,9 @@ class OffsetLoad(PagedLoad):
 
     def _pages(self, rows: int) -> Iterator[Progress]:
         progress, census = self._saved(), self.source.census()
-        if changed := self._changed_days(progress, census):
-            yield (progress := self._complete(changed, progress, census))
+        if completed := self._complete_grown_days(progress, census):
+            progress = completed
+            yield progress
 
         offset, run = progress["offset"], progress["run"]
         cuts = cut_page(_sizes(census), offset, rows)
@@ -173,21 +173,21 @@ class OffsetLoad(PagedLoad):
             return dict(progress["reached"])
         return _sizes(census_of(self._loaded_by(progress["run"])))
 
-    def _changed_days(self, progress: Progress, census: Census) -> Dates:
+    def _complete_grown_days(self, progress: Progress, census: Census) -> Progress | None:
+        """If days up to the offset have grown, write the rows of them that bronze lacks as the next run."""
         reached, sizes = self._reached(progress), _sizes(census)
         days = in_date_order({*reached, *sizes})
         behind = days[: days.index(in_date_order(reached)[-1]) + 1] if reached else []
-        return [day for day in behind if reached.get(day) != sizes.get(day)]
+        if not (changed := [day for day in behind if reached.get(day) != sizes.get(day)]):
+            return None
 
-    def _complete(self, days: Dates, progress: Progress, census: Census) -> Progress:
-        """Write the rows of these days that bronze lacks as the next run."""
-        current = self._staged(self.source.history(_only(census, days)))
-        present = self._loaded_by(progress["run"]).where(on_dates(days, WATCH_DAY))
+        current = self._staged(self.source.history(_only(census, changed)))
+        present = self._loaded_by(progress["run"]).where(on_dates(changed, WATCH_DAY))
         if not present.exceptAll(current).isEmpty():
-            raise SourceChanged(f"loaded rows have changed or vanished on some of {len(days)} days; resync the lake")
+            raise SourceChanged(f"loaded rows have changed or vanished on some of {len(changed)} days; resync the lake")
         self._write(current.exceptAll(present), progress["run"] + 1)
-        added = sum(_sizes(_only(census, days)).values()) - present.count()
-        return _progress(progress["run"] + 1, census, progress["offset"] + added)
+        rest_of_last_day = 0 if behind[-1] in changed else sum(reached.values()) - progress["offset"]
+        return _progress(progress["run"] + 1, census, sum(sizes.get(day, 0) for day in behind) - rest_of_last_day)
 
 
 @dataclass(frozen=True, kw_only=True)

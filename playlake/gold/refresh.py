@@ -52,9 +52,10 @@ def refresh_daily(lake: Lake, ingested_since: date) -> Dates:
     sessions, warehouse = lake.sessions.read(), lake.warehouse
     stored = {name: warehouse.table(name).read() for name in DAILY_MARTS if warehouse.table(name).exists()}
     recent = F.col("ingestion_date") >= date_literal(ingested_since)
-    dates = dates_in(sessions.where(recent) if len(stored) == len(DAILY_MARTS) else sessions)
+    all_time = sessions.union(lake.archive.read())
+    dates = dates_in(sessions.where(recent) if len(stored) == len(DAILY_MARTS) else all_time)
     with scratch_scope(lake.spark):
-        per_day = store(marts.day_totals(sessions.where(on_dates(dates))))
+        per_day = store(marts.day_totals(all_time.where(on_dates(dates))))
         fresh = {name: mart(per_day) for name, mart in DAILY_MARTS.items()}
         merged = {name: rows.where(~on_dates(dates)).unionByName(fresh[name]) for name, rows in stored.items()}
         publish(lake, **{**fresh, **merged})

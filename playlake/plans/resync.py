@@ -35,11 +35,12 @@ def resync(load: OffsetLoad, run_date: date) -> Dates:
     """
     lake, pending = load.lake, load.lake.cursor("resync")
     log.info("comparing %d loaded rows with the source", load.offset())
-    audit = load_audit(load.source.history(), load.accounted_for())
+    census = load.source.census()
+    audit = load_audit(load.source.history(census), load.accounted_for())
     days = list({*dates_in(audit.where(F.col("status") != "complete"), WATCH_DAY), *pending.read().get("days", [])})
     if days:
         pending.save(days=days)
-        load.reload(days)
+        load.reload(days, census)
         with scratch_scope(lake.spark):
             _correct_silver(lake, load.loaded().where(on_dates(days, WATCH_DAY)), days, run_date)
         build_gold(lake)

@@ -9,6 +9,7 @@ import pytest
 
 from playlake.bronze.incremental import OffsetLoad
 from playlake.gold.jobs import MARTS, build_gold
+from playlake.gold.refresh import refresh_daily
 from playlake.lake import STREAM
 from playlake.plans import resync as resyncing
 from playlake.plans.archive import archive_sessions, copy_to_archive
@@ -72,6 +73,8 @@ def test_a_late_session_of_an_archived_date_counts_its_viewer_once(lake):
         run(Mode.KAFKA_STREAM, lake, DAY_3)
         assert by_key(lake.warehouse.read("daily_active_users"), "watch_date", "dau") == {DAY_1: 2}
         assert by_key(lake.warehouse.read("user_engagement"), "user_id", "sessions") == {7: 2, 8: 1}
+        refresh_daily(lake, DAY_3)
+        assert by_key(lake.warehouse.read("peak_hours"), "watch_date", "sessions") == {DAY_1: 3}
         archive_sessions(lake, DAY_2)
 
 
