@@ -21,8 +21,12 @@ DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# On one machine, listing a few years of date folders takes less time than starting a task for each.
-SINGLE_MACHINE_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2000"}
+SINGLE_MACHINE_DEFAULTS = {
+    # Listing a few years of date folders takes less time than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+    # A local file is far cheaper to open than Spark assumes, which lets it give each row group a task.
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def build_session(
