@@ -3,12 +3,13 @@
 After Ugander and Backstrom (2013). Linked documents start evenly dealt. In each pass, every one of them wishes for
 the shard that holds most of its neighbours, and quotas admit as many wishes, best first, as leave no shard above
 its capacity. Small documents without links cut no link wherever they go, so they are dealt last and level the shards.
-All of it is joins, aggregates and windows; only totals for each pair of shards are collected.
+All of it is joins, aggregates and windows; only totals for lots and for pairs of shards are collected.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -20,6 +21,8 @@ from playlake.runtime.scratch import store, store_outcome
 
 MAX_SHARDS = 256
 
+_LOTS_PER_SHARD = 1024
+
 # Wishes are totalled by source, target and priority, in about this many rows at most.
 _MAX_FLOWS = 2**18
 
@@ -59,22 +62,23 @@ def _assigned(sizes: DataFrame, links: DataFrame, shards: int, tolerance: float,
 
     mean = (nodes.agg(F.sum("size")).first()[0] or 0) / shards
     is_filler = F.col("degree").isNull() & (F.col("size") <= 2 * tolerance * mean)
-    filler_bytes = nodes.where(is_filler).agg(F.sum("size")).first()[0] or 0
-    labels = store(_dealt(nodes.where(~is_filler), [mean - filler_bytes / shards] * shards))
-    labels = _propagated(labels, edges, shards, mean * (1 + tolerance), passes)
-
+    labels = _propagated(_dealt(nodes.where(~is_filler), [0] * shards), edges, shards, mean * (1 + tolerance), passes)
     loads = dict(labels.groupBy("shard").agg(F.sum("size")).collect())
-    room = _levelling([loads.get(shard, 0) for shard in range(shards)], filler_bytes)
-    return store(labels.union(_dealt(nodes.where(is_filler), room)))
+    return labels.union(_dealt(nodes.where(is_filler), [loads.get(shard, 0) for shard in range(shards)]))
 
 
-def _dealt(nodes: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """(doc_id, size, shard): the documents laid end to end in hashed order, and cut into these shares of bytes."""
-    shuffled = nodes.select("doc_id", "size", F.xxhash64("doc_id").alias("draw"))
-    placed = with_total_before(shuffled, ["draw", "doc_id"], "size", "before")
-    middle = F.col("before") + F.col("size") / 2
-    passed = F.filter(_constant(list(accumulate(shares[:-1])), "array<double>"), lambda cut: cut <= middle)
-    return placed.select("doc_id", "size", F.size(passed).alias("shard"))
+def _dealt(nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
+    """(doc_id, size, shard), such that shards with these loads become as level as they can.
+
+    The documents are hashed into small lots, and each shard takes as many consecutive lots as it has room for.
+    """
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS_PER_SHARD * len(loads)))
+    lots = sorted(nodes.groupBy(lot).agg(F.sum("size")).collect())
+    sizes = [size for _, size in lots]
+    middles = [end - size / 2 for end, size in zip(accumulate(sizes), sizes)]
+    taken = (bisect_right(middles, room) for room in accumulate(_levelling(loads, sum(sizes))[:-1]))
+    last_lots = _constant([lots[count - 1][0] if count else -1 for count in taken])
+    return nodes.select("doc_id", "size", F.size(F.filter(last_lots, lambda last: last < lot)).alias("shard"))
 
 
 def _propagated(labels: DataFrame, edges: DataFrame, shards: int, capacity: float, passes: int) -> DataFrame:
@@ -90,7 +94,7 @@ def _propagated(labels: DataFrame, edges: DataFrame, shards: int, capacity: floa
         if idle_passes == 2:
             break
         lowest = [quotas.get(divmod(pair, shards)) for pair in range(shards**2)]
-        needed = F.get(_constant(lowest, "array<bigint>"), F.col("shard") * shards + F.col("wanted"))
+        needed = F.get(_constant(lowest), F.col("shard") * shards + F.col("wanted"))
         shard = F.when(F.col("priority") >= needed, F.col("wanted")).otherwise(F.col("shard"))
         labels = wishes.select("doc_id", "size", shard.alias("shard"))
     return labels
@@ -157,10 +161,10 @@ def _with_slots(assigned: DataFrame) -> DataFrame:
     counts = dict(assigned.groupBy("shard").count().collect())
     starts = list(accumulate((counts.get(shard, 0) for shard in range(max(counts, default=0))), initial=0))
     numbered = with_total_before(assigned.withColumn("one", F.lit(1)), ["shard", "doc_id"], "one", "number")
-    slot = F.col("number") - F.get(_constant(starts, "array<bigint>"), "shard")
+    slot = F.col("number") - F.get(_constant(starts), "shard")
     return numbered.select("doc_id", "size", "shard", slot.alias("slot"))
 
 
-def _constant(values: list, kind: str) -> Column:
+def _constant(numbers: list[int | None]) -> Column:
     """A list as one literal. `lit` would build an expression for each element."""
-    return F.from_json(F.lit(json.dumps(values)), kind)
+    return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")
