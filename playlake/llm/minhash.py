@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playlake.llm.arrays import as_lists, bounds_of, codes, owners
+from playlake.llm.arrays import as_lists, bounds_of, codes, is_first, owners
 from playlake.llm.words import mixed, span_hasher, split_words
 
 SKETCH = "n_shingles bigint, digest binary, signature array<bigint>"
@@ -64,18 +64,18 @@ class MinHash:
         }
 
     def link(self, tile: pa.Table) -> pa.Table:
-        """Confirmed links (a, b) that connect all near copies between a tile's probing and its probed documents.
+        """Join the groups of all near copies between a tile's probing and its probed documents, in links (a, b).
 
         A probing document merges only its short, prefix lists. Its long lists are skipped, and consulted just for
         the documents that the short ones turned up, to complete their count of collisions. Pairs that are connected
-        already are passed over, so a tile yields fewer links than it has rows.
+        already are passed over, and each group gets one link at most: to the smallest that it has joined.
         """
-        ids, groups = tile["doc_id"].to_numpy(), tile["group"].to_numpy().copy()
+        given, groups = tile["group"].to_numpy(), tile["group"].to_numpy().copy()
         is_probed, needed = tile["is_probed"].to_numpy().copy(), self.needed_matches()
         postings = tile["postings"].combine_chunks()
         posting_bounds = bounds_of(postings.value_lengths().to_numpy())
         coordinates, values, is_short = (field.to_numpy(False) for field in postings.flatten().flatten())
-        lists = np.zeros((self.coordinates, len(ids)), np.int64)
+        lists = np.zeros((self.coordinates, len(groups)), np.int64)
         lists[coordinates, owners(posting_bounds)] = values
 
         shingles, bounds = self.shingle_sets(tile["text"].combine_chunks())
@@ -83,7 +83,6 @@ class MinHash:
         is_own = np.zeros(len(shingles), np.bool_)
         shared_parts, all_parts = Fraction(str(self.similarity)).as_integer_ratio()
 
-        links = []
         for row in np.flatnonzero(tile["is_probing"].to_numpy()):
             is_probed[row] = False
             own = slice(*posting_bounds[row : row + 2])
@@ -97,8 +96,8 @@ class MinHash:
                     continue
                 common = np.count_nonzero(is_own[sets[other]])
                 if all_parts * common >= shared_parts * (sizes[row] + sizes[other] - common):
-                    groups[groups == groups[other]] = groups[row]
-                    links.append((row, other))
+                    smaller, greater = sorted((groups[row], groups[other]))
+                    groups[groups == greater] = smaller
             is_own[sets[row]] = False
-        ends = ids[np.array(links, np.int64).reshape(-1, 2)]
-        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+        joined = is_first(given) & (given != groups)
+        return pa.table({"a": given[joined], "b": groups[joined]})
