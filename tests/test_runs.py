@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import subprocess
 import sys
 from functools import partial
@@ -77,12 +78,20 @@ def test_every_report_is_published_from_the_stored_tables(spark, standing):
             assert_as_stated(lake.warehouse.read(name), export, package, name)
 
 
-def test_another_application_finds_the_tables_by_name(standing):
-    lake, _ = standing
-    query = "SELECT count(*) = (SELECT sum(sessions) FROM gold.peak_hours) AS agree FROM silver.watch_history"
-    words = [sys.executable, "-m", "playlake", "sql", query, "--lake", lake.root, "--master", "local[2]"]
-    finished = subprocess.run(words, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
-    assert "|true |" in finished.stdout, finished.stderr
+def test_another_application_finds_the_tables_by_name_and_hands_them_to_a_metastore(lake, tmp_path):
+    """The metastore is the one embedded in Spark, which lies in that application's working folder; nothing listens."""
+    for name, rows in {"movies": [], "users": [], STREAM: [{"session_id": 1, "watch_date": str(DAY_1)}, {}]}.items():
+        land(lake, name, rows)
+    command(lake, "run", "KAFKA_STREAM")
+    command(lake, "stream", "user_engagement")
+
+    sums = [f"(SELECT sum(sessions) FROM gold.{name})" for name in ("peak_hours", "stream_user_engagement")]
+    query = f"SELECT array(count(*), {', '.join(sums)}) AS sessions FROM silver.watch_history"
+    words = [sys.executable, "-m", "playlake", "sql", query, "--lake", lake.root, "--master", "local[2]", "--hive"]
+    environment = {**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])}
+    finished = subprocess.run(words, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300)
+    assert (finished.returncode, "[2, 2, 2]" in finished.stdout) == (0, True), finished.stderr
+    assert (tmp_path / "metastore_db").is_dir()
 
 
 def test_loads_are_audited_and_later_rows_are_merged(spark, lake, awkward_export):
