@@ -73,6 +73,36 @@ class _Folder:
         system, location = locate(self.spark, draft)
         system.delete(location, True)
 
+    def _write_and_switch(self, writer: DataFrameWriter) -> None:
+        """Write a whole new version beside the table, and then let the two change places."""
+        draft = f"{self._beside('staging')}/{uuid4().hex}"
+        try:
+            writer.parquet(draft)
+        except BaseException:
+            self._discard(draft)
+            raise
+        if exists(self.spark, self._next):
+            self._switch()
+        move(self.spark, draft, self._next)
+        self._switch()
+
+    @property
+    def _next(self) -> str:
+        """Where a complete version waits. One that is found there was left by an application that stopped."""
+        return f"{self._beside('staging')}/next"
+
+    def _switch(self) -> None:
+        if not exists(self.spark, self.path):
+            move(self.spark, self._next, self.path)
+            return
+        earlier = f"{self._beside('replaced')}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+        move(self.spark, self.path, earlier)
+        try:
+            move(self.spark, self._next, self.path)
+        except Exception:
+            move(self.spark, earlier, self.path)
+            raise
+
 
 @dataclass(frozen=True)
 class Table(_Folder):
@@ -102,33 +132,7 @@ class Table(_Folder):
         if not self.exists():
             writer.parquet(self.path, mode="overwrite")
             return
-        draft = f"{self._beside('staging')}/{uuid4().hex}"
-        try:
-            writer.parquet(draft)
-        except BaseException:
-            self._discard(draft)
-            raise
-        if holds_data(self.spark, self._next):
-            self._switch()
-        move(self.spark, draft, self._next)
-        self._switch()
-
-    @property
-    def _next(self) -> str:
-        """Where a complete version waits. One that is found there was left by an application that stopped."""
-        return f"{self._beside('staging')}/next"
-
-    def _switch(self) -> None:
-        if not exists(self.spark, self.path):
-            move(self.spark, self._next, self.path)
-            return
-        earlier = f"{self._beside('replaced')}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
-        move(self.spark, self.path, earlier)
-        try:
-            move(self.spark, self._next, self.path)
-        except Exception:
-            move(self.spark, earlier, self.path)
-            raise
+        self._write_and_switch(writer)
 
 
 @dataclass(frozen=True)
@@ -178,10 +182,15 @@ class DatedTable(_Folder):
         unmarked.mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by `rows`, which come from other tables and can be computed again."""
+        """Clear the folder and write `rows`. For a table that nobody reads yet; any other needs `replace`."""
         self.finish_rewrite()
         self._writer(rows).mode("overwrite").parquet(self.path)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table as `Table.overwrite` does, so that a failed write leaves every date as it was."""
+        self.finish_rewrite()
+        self._write_and_switch(self._writer(rows))
+
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in `rows`, which come from other tables, and leave all others alone."""
         self.finish_rewrite()

@@ -9,10 +9,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from playlake.gold.wide import store_by_date
 from playlake.runtime.files import move
 from playlake.runtime.scratch import scratch_scope, shared_folder, store, store_outcome
 from playlake.silver.maintenance import files_per_date
@@ -53,6 +55,27 @@ def test_a_failed_overwrite_leaves_the_table_as_it_was(spark, lake):
     assert spark.read.parquet(lake.path("gold", "numbers")).count() == lake.warehouse.read("numbers").count() == 3
 
 
+def test_a_gold_table_by_date_outlives_a_failed_rebuild_and_gives_way_to_a_whole_one(spark, lake, dated):
+    def rebuild(rows):
+        lake.warehouse.register_dated("plays", store_by_date(lake, "plays", rows))
+
+    def as_others_read_it():
+        readings = (spark.read.parquet(lake.path("gold", "plays")), lake.warehouse.read("plays"))
+        return [by_key(rows, "id", "watch_date") for rows in readings]
+
+    rebuild(dated.read())
+    # Made up for the test: a file version that does not exist, which fails the write but no step before it.
+    spark.conf.set("parquet.writer.version", "none")
+    try:
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            rebuild(dated.read().where("id = 2"))
+    finally:
+        spark.conf.unset("parquet.writer.version")
+    assert as_others_read_it() == [ROWS, ROWS]
+    rebuild(dated.read().where("id = 2"))
+    assert as_others_read_it() == [{2: DAY_2}, {2: DAY_2}]
+
+
 def test_a_replacement_is_one_write(spark, lake, monkeypatch):
     written, write = [], DataFrameWriter.parquet
     lake.warehouse.publish("numbers", spark.range(3))
