@@ -86,6 +86,7 @@ class MaskedModel:
     def _weighted_change(self, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         """What AdaGrad changes in the weights times the number of tokens, followed by that number."""
         weights, squares, seen = self.weights.copy(), np.ones_like(self.weights), 0
+        spare = np.empty_like(weights)
         random, step = np.random.default_rng(self.training.seed), self.training.batch_tokens
         for portion in portions(batches):
             _, tokens, bounds = self._tokens(portion["text"])
@@ -93,8 +94,9 @@ class MaskedModel:
             for first in range(0, len(tokens), step):
                 batch, gradient = shuffled[first : first + step], np.zeros_like(weights)
                 self.network.log_probabilities(weights, tokens[batch], contexts.take(batch, axis=1), gradient)
-                squares += gradient * gradient
-                weights += self.training.learning_rate * gradient / np.sqrt(squares)
+                squares += np.square(gradient, out=spare)
+                gradient *= self.training.learning_rate
+                weights += np.divide(gradient, np.sqrt(squares, out=spare), out=spare)
             seen += len(tokens)
         return np.append((weights - self.weights) * seen, seen)
 

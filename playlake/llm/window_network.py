@@ -14,6 +14,11 @@ import numpy as np
 
 from playlake.llm.arrays import owners
 
+# The exponentials of scores up to this size, their sums and their reciprocals are all within single precision.
+_SAFE_SCORE = 70
+
+_ROWS_IN_CACHE = 1024
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -55,38 +60,43 @@ class WindowNetwork:
     ) -> np.ndarray:
         """Each token's log-probability in its context. The gradient of their sum is added to `gradient`."""
         embeddings, of_classes, of_tokens = self._layers(weights)
-        classes = owners(self.class_bounds).astype(np.uint16)[tokens]
+        classes = owners(self.class_bounds).astype(np.uint16).take(tokens)
         order = np.argsort(classes, kind="stable")
-        tokens, classes, contexts = tokens[order], classes[order], contexts.take(order, axis=1)
-        hidden = np.tanh(sum(table.take(seen, axis=0) for table, seen in zip(embeddings, contexts)))
-        hidden[:, -1] = 1
+        tokens, classes, contexts = tokens.take(order), classes.take(order), contexts.take(order, axis=1)
+        hidden = _hidden_layer(embeddings, contexts)
+        # No unit exceeds 1, so the weights alone bound all scores.
+        units = np.ones(self.width, weights.dtype)
+        may_overflow = max((np.abs(outputs) @ units).max() for outputs in (of_classes, of_tokens)) > _SAFE_SCORE
 
-        logs, hidden_gradient = np.zeros(len(tokens)), np.zeros_like(hidden)
+        logs = np.zeros(len(tokens))
         gradients = None if gradient is None else self._layers(gradient)
+        hidden_gradient = None if gradient is None else np.zeros_like(hidden)
 
         def choose(layer: int, options: slice, rows: slice, chosen: np.ndarray) -> None:
             outputs = (of_classes, of_tokens)[layer - 1][options]
-            scores, picked = outputs @ hidden[rows].T, (chosen, np.arange(len(chosen)))
-            scores -= scores.max(axis=0)
-            logs[rows] += scores[picked]
-            total = np.exp(scores, out=scores).sum(axis=0)
-            logs[rows] -= np.log(total)
+            scores, picked = outputs @ hidden[rows].T, chosen * np.intp(len(chosen)) + np.arange(len(chosen))
+            if may_overflow:
+                scores -= scores.max(axis=0)
+            own = scores.take(picked)
+            total = np.ones(len(scores), scores.dtype) @ np.exp(scores, out=scores)
+            logs[rows] += own - np.log(total)
             if gradients:
                 scores *= -1 / total
-                scores[picked] += 1
+                scores.ravel()[picked] += 1
                 gradients[layer][options] += scores @ hidden[rows]
                 hidden_gradient[rows] += scores.T @ outputs
 
-        choose(1, slice(None), slice(None), classes)
-        row_bounds = np.searchsorted(classes, np.arange(len(self.class_bounds)))
-        for (first, end), (first_row, end_row) in zip(pairwise(self.class_bounds), pairwise(row_bounds)):
+        for first_row in range(0, len(tokens), _ROWS_IN_CACHE):
+            rows = slice(first_row, first_row + _ROWS_IN_CACHE)
+            choose(1, slice(None), rows, classes[rows])
+        row_bounds = np.searchsorted(classes, np.arange(len(self.class_bounds), dtype=classes.dtype)).tolist()
+        for (first, end), (first_row, end_row) in zip(pairwise(self.class_bounds.tolist()), pairwise(row_bounds)):
             if end - first > 1 and end_row > first_row:
                 choose(2, slice(first, end), slice(first_row, end_row), tokens[first_row:end_row] - first)
 
         if gradients:
-            by_unit = (hidden_gradient * (1 - hidden * hidden)).T.astype(np.float64, order="C")
-            for table, seen in zip(gradients[0], contexts):
-                table += np.array([np.bincount(seen, unit, len(table)) for unit in by_unit], np.float32).T
+            hidden_gradient *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+            _add_to_rows(gradients[0], contexts, hidden_gradient)
         in_given_order = np.empty_like(logs)
         in_given_order[order] = logs
         return in_given_order
@@ -96,3 +106,24 @@ class WindowNetwork:
         tokens, rows = self.class_bounds[-1], weights.reshape(-1, self.width)
         inputs = 2 * self.reach * (tokens + 1)
         return rows[:inputs].reshape(2 * self.reach, tokens + 1, self.width), rows[inputs:-tokens], rows[-tokens:]
+
+
+def _hidden_layer(embeddings: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    hidden = embeddings[0].take(contexts[0], axis=0)
+    for table, seen in zip(embeddings[1:], contexts[1:]):
+        hidden += table.take(seen, axis=0)
+    np.tanh(hidden, out=hidden)
+    hidden[:, -1] = 1
+    return hidden
+
+
+def _add_to_rows(tables: np.ndarray, contexts: np.ndarray, changes: np.ndarray) -> None:
+    """Add each token's row of `changes` to the row that it has seen in each table."""
+    if changes.shape[1] % 2 == 0:
+        # As complex numbers, two units are added in one step.
+        paired = np.result_type(changes, np.complex64)
+        tables, changes = tables.view(paired), changes.view(paired)
+    by_unit = np.ascontiguousarray(changes.T)
+    for table, seen in zip(tables, contexts):
+        for column, unit in zip(table.T, by_unit):
+            np.add.at(column, seen, unit)

@@ -37,6 +37,29 @@ def test_the_gradient_equals_finite_differences():
     assert gradient == pytest.approx((np.array(nearby) - here) / 1e-6, abs=1e-3)
 
 
+@pytest.mark.parametrize("scale", [0.5, 60], ids=["small weights", "weights that overflow"])
+def test_single_precision_agrees_with_one_token_at_a_time(scale):
+    network, rng = WindowNetwork.for_counts(COUNTS, classes=4, reach=2, width=6), np.random.default_rng(3)
+    weights = rng.normal(scale=scale, size=len(network.initial_weights(COUNTS, seed=0))).astype(np.float32)
+    tokens = rng.integers(len(COUNTS), size=1500)
+    contexts, gradient = network.contexts(tokens, np.array([0, 1500])), np.zeros_like(weights)
+    bounds, places = network.class_bounds, np.arange(4) * (len(COUNTS) + 1)
+
+    def plainly(weights):
+        rows = weights.reshape(-1, 6)
+        for token, context in zip(tokens, contexts.T):
+            scores = rows[4 * (len(COUNTS) + 1) :] @ [*np.tanh(rows[places + context].sum(axis=0))[:-1], 1]
+            of_classes, of_tokens = np.split(scores, [len(bounds) - 1])
+            own = np.searchsorted(bounds, token, side="right") - 1
+            totals = np.logaddexp.reduce(of_classes) + np.logaddexp.reduce(of_tokens[bounds[own] : bounds[own + 1]])
+            yield of_classes[own] + of_tokens[token] - totals
+
+    expected, direction = list(plainly(weights.astype(np.float64))), rng.normal(size=len(weights))
+    assert network.log_probabilities(weights, tokens, contexts, gradient) == pytest.approx(expected, abs=1e-3)
+    slope = (sum(plainly(weights + 1e-6 * direction)) - sum(expected)) / 1e-6
+    assert gradient @ direction == pytest.approx(slope, rel=1e-3)
+
+
 def test_held_out_texts_in_the_order_of_the_corpus_score_far_above_their_shuffles(spark):
     rng = random.Random(2)
 
