@@ -37,8 +37,5 @@ def daily_title_country_rollup(sessions: DataFrame) -> DataFrame:
 def store_by_date(lake: Lake, name: str, rows: DataFrame) -> DatedTable:
     """Replace the gold table with this name, partitioned by `watch_date`, and return it. A failure loses no row."""
     table = lake.dated_table("gold", name, dict(rows.dtypes))
-    if table.exists():
-        table.replace(rows)
-    else:
-        table.overwrite(rows)
+    table.replace(rows)
     return table
