@@ -1,11 +1,10 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
-A `WindowNetwork` predicts every word from its neighbours on both sides, and a document's score is the sum of the
+A `WindowNetwork` predicts every token from its neighbours on both sides, and a document's score is the sum of the
 logarithms of those probabilities. The network is trained on the whole corpus: each task takes gradient steps over
 its own documents, and the tasks' weights are averaged between steps of the schedule.
 
-Words lie between ASCII white space, with A to Z lower-cased. The most frequent have a token each. All others share
-token 0, whose probability is divided among hashed buckets of words by their counts in the corpus.
+The tokens are `Subwords`, so every word, however rare, is predicted as itself and is context to its neighbours.
 """
 
 from __future__ import annotations
@@ -15,20 +14,15 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.arrays import owners
-from playlake.llm.documents import map_texts, portions, readable, text_function
+from playlake.llm.documents import portions, readable, text_function
+from playlake.llm.subwords import Subwords, learn_subwords
 from playlake.llm.sums import sum_over_partitions
 from playlake.llm.window_network import WindowNetwork
 from playlake.llm.words import split_words
-from playlake.runtime.scratch import scratch_scope, store
-
-RARE_BUCKETS = 2**18
-
-_COUNTING_PORTION_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -36,6 +30,8 @@ class Training:
     """The size of the model, which bounds what is collected and sent to tasks, and the schedule of its training."""
 
     vocabulary: int = 4096
+    """The words that are one token each. All others are spelled with `pieces` parts of words, and single bytes."""
+    pieces: int = 2048
     classes: int = 32
     reach: int = 2
     width: int = 16
@@ -51,32 +47,32 @@ class Training:
 class MaskedModel:
     """What `train_masked_model` has learned."""
 
-    frequent_words: pa.Array
-    """The hashes of the words that have tokens 1, 2 and so on."""
-    rare_logs: np.ndarray
-    """The logarithm of each bucket's share of all other words."""
+    subwords: Subwords
     network: WindowNetwork
     weights: np.ndarray
     training: Training
 
     def score(self, text: Column | str) -> Column:
-        """A struct of `n_tokens`, their summed `log_likelihood`, and the `perplexity` of one; lower is more typical.
+        """A struct of `n_tokens` words, their `log_likelihood`, a `perplexity`, and the `n_pieces` that spell them.
 
+        The perplexity is that of one piece, so that it stays finite for words of any length; lower is more typical.
         Every word of a text counts, however long it is, and each row is scored alone. A null text, or one without
-        words, has 0 tokens, a log-likelihood of 0 and a null perplexity.
+        words, has counts and a log-likelihood of 0 and a null perplexity.
         """
-        return text_function(self._scores, "n_tokens bigint, log_likelihood double, perplexity double", text)
+        fields = "n_tokens bigint, log_likelihood double, perplexity double, n_pieces bigint"
+        return text_function(self._scores, fields, text)
 
     def _scores(self, texts: pa.Array) -> dict:
-        hashes, tokens, bounds = self._tokens(texts)
+        tokens, bounds = self.subwords.spell(texts)
         contexts, step = self.network.contexts(tokens, bounds), self.training.batch_tokens
-        logs = np.where(tokens == 0, self.rare_logs[hashes % RARE_BUCKETS], 0).astype(np.float64)
+        logs = np.zeros(len(tokens))
         for first in range(0, len(tokens), step):
             batch = slice(first, first + step)
-            logs[batch] += self.network.log_probabilities(self.weights, tokens[batch], contexts[:, batch])
+            logs[batch] = self.network.log_probabilities(self.weights, tokens[batch], contexts[:, batch])
         counts, sums = np.diff(bounds), np.bincount(owners(bounds), logs, len(texts)).astype(np.float64)
         perplexities = pa.array(np.exp(-sums / np.maximum(counts, 1)), mask=counts == 0)
-        return {"n_tokens": counts, "log_likelihood": sums, "perplexity": perplexities}
+        words = split_words(texts).counts()
+        return {"n_tokens": words, "log_likelihood": sums, "perplexity": perplexities, "n_pieces": counts}
 
     def trained_on(self, texts: DataFrame) -> MaskedModel:
         """The model after each task has passed over its texts once, averaged by the number of tokens seen."""
@@ -89,7 +85,7 @@ class MaskedModel:
         spare = np.empty_like(weights)
         random, step = np.random.default_rng(self.training.seed), self.training.batch_tokens
         for portion in portions(batches):
-            _, tokens, bounds = self._tokens(portion["text"])
+            tokens, bounds = self.subwords.spell(portion["text"])
             contexts, shuffled = self.network.contexts(tokens, bounds), random.permutation(len(tokens))
             for first in range(0, len(tokens), step):
                 batch, gradient = shuffled[first : first + step], np.zeros_like(weights)
@@ -100,50 +96,22 @@ class MaskedModel:
             seen += len(tokens)
         return np.append((weights - self.weights) * seen, seen)
 
-    def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hashes, bounds = _word_hashes(texts)
-        return hashes, pc.index_in(hashes, self.frequent_words).fill_null(-1).to_numpy() + 1, bounds
-
 
 def train_masked_model(documents: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Count the words of every `text`, and train a network on all of them.
+    """Learn tokens from the words of every `text`, and train a network on all of them.
 
     Null texts add nothing, and a repeated row counts as often as it occurs. An empty table gives a model to which
-    all words are equally likely. The weights depend a little on how the rows are partitioned.
+    all bytes are equally likely. The weights depend a little on how the rows are partitioned.
     """
     texts = documents.select(readable("text").alias("text"))
-    words, counts, rare_counts = _vocabulary(texts, training.vocabulary)
-    counts = np.concatenate([[rare_counts.sum() + 1], counts])
+    subwords, used = learn_subwords(texts, training.vocabulary, training.pieces)
+    counts = used + 1
     network = WindowNetwork.for_counts(counts, training.classes, training.reach, training.width)
-    rare_logs = np.log((rare_counts + 0.5) / (rare_counts + 0.5).sum()).astype(np.float32)
-    model = MaskedModel(pa.array(words), rare_logs, network, network.initial_weights(counts, training.seed), training)
+    if not used.any():
+        return MaskedModel(subwords, network, network.initial_weights(counts, training.seed, scale=0), training)
+    model = MaskedModel(subwords, network, network.initial_weights(counts, training.seed), training)
 
     part = F.pmod(F.xxhash64("text"), F.lit(training.averagings))
     for step in range(training.epochs * training.averagings):
         model = model.trained_on(texts.where(part == step % training.averagings))
     return model
-
-
-def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The `size` most frequent words, their counts, and the count of all other words in each bucket."""
-    counted = map_texts(texts, _word_counts, "word bigint, n bigint", _COUNTING_PORTION_BYTES)
-    with scratch_scope(texts.sparkSession):
-        counts = store(counted.groupBy("word").agg(F.sum("n").alias("n")))
-        frequent = counts.orderBy(F.desc("n"), "word").limit(size).toArrow()
-        bucket = F.pmod("word", F.lit(RARE_BUCKETS)).alias("bucket")
-        buckets = counts.groupBy(bucket).agg(F.sum("n").alias("n")).toArrow()
-    words, counts = frequent["word"].to_numpy(), frequent["n"].to_numpy()
-    rare_counts = np.zeros(RARE_BUCKETS, np.int64)
-    rare_counts[buckets["bucket"].to_numpy()] = buckets["n"].to_numpy()
-    np.subtract.at(rare_counts, words % RARE_BUCKETS, counts)
-    return words, counts, rare_counts
-
-
-def _word_counts(portion: pa.RecordBatch) -> dict:
-    counted = pc.value_counts(_word_hashes(portion["text"])[0])
-    return {"word": counted.field("values"), "n": counted.field("counts")}
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(pc.ascii_lower(texts))
-    return words.hashes().view(np.int64), words.bounds

@@ -38,11 +38,11 @@ class WindowNetwork:
         cuts = 1 + np.searchsorted(mass, np.linspace(0, mass.max(initial=0), classes - 1, endpoint=False))
         return cls(np.unique([0, *cuts, len(counts)]), reach, width)
 
-    def initial_weights(self, counts: np.ndarray, seed: int) -> np.ndarray:
+    def initial_weights(self, counts: np.ndarray, seed: int, scale: float = 0.05) -> np.ndarray:
         """Small random weights, with biases that predict each token by its count alone."""
         tokens, classes = self.class_bounds[-1], len(self.class_bounds) - 1
         size = (2 * self.reach * (tokens + 1) + classes + tokens) * self.width
-        weights = np.random.default_rng(seed).normal(scale=0.05, size=size).astype(np.float32)
+        weights = np.random.default_rng(seed).normal(scale=scale, size=size).astype(np.float32)
         _, of_classes, of_tokens = self._layers(weights)
         of_classes[:, -1] = np.log(np.add.reduceat(counts, self.class_bounds[:-1]) / counts.sum())
         of_tokens[:, -1] = np.log(counts / counts.sum())

@@ -6,13 +6,14 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from playlake.llm import queries
 from playlake.llm.inputs import read_table
-from playlake.llm.pseudo_likelihood import RARE_BUCKETS, Training, train_masked_model
+from playlake.llm.pseudo_likelihood import Training, train_masked_model
 from playlake.llm.window_network import WindowNetwork
-from tests.llm.corpus import ODD_ROWS, by_id, no_documents, odd_documents, table, words_of
+from tests.llm.corpus import ODD_ROWS, by_id, no_documents, odd_documents, prose, table, words_of
 
 COUNTS = np.array([5, 90, 30, 8, 7, 3, 2, 2, 1])
 NETWORK = WindowNetwork.for_counts(COUNTS, classes=4, reach=2, width=5)
@@ -76,6 +77,24 @@ def test_held_out_texts_in_the_order_of_the_corpus_score_far_above_their_shuffle
     assert scores[1].log_likelihood == pytest.approx(-300 * math.log(scores[3].perplexity), rel=1e-5)
 
 
+def test_words_beyond_the_vocabulary_are_predicted_from_each_other(spark):
+    cycle = prose(1, 40).split()
+    corpus = table(spark, {n: " ".join(["a b c d"] * 3 + cycle[n % 40 :] + cycle[: n % 40]) for n in range(200)})
+    model = train_masked_model(corpus, Training(vocabulary=4, batch_tokens=128))
+    texts = table(spark, {1: " ".join(cycle), 2: " ".join(random.Random(0).sample(cycle, 40))})
+    scores = by_id(texts.select("doc_id", model.score("text").perplexity.alias("perplexity")))
+    assert 2 * scores[1].perplexity < scores[2].perplexity
+
+
+def test_different_words_are_spelled_differently_and_alike_wherever_they_stand(spark):
+    training = Training(vocabulary=20, pieces=200, epochs=0)
+    subwords = train_masked_model(table(spark, {1: prose(1, 500)}), training).subwords
+    words = sorted({*prose(1, 3000).split(), "żółć", "日本語", "\x00", "\x00\x00", *("x" * n for n in range(1, 99))})
+    tokens, bounds = subwords.spell(pa.array(words))
+    assert len({tuple(spelling) for spelling in np.split(tokens, bounds[1:-1])}) == len(words)
+    assert subwords.spell(pa.array(["\n\t".join(words)]))[0].tolist() == tokens.tolist()
+
+
 def test_the_query_scores_every_word_of_every_document(spark, samples):
     folder = f"{samples}/sf0.001"
     texts, scores = by_id(read_table(spark, folder, "documents")), by_id(queries.pseudo_likelihoods(spark, folder))
@@ -91,6 +110,6 @@ def test_odd_rows(spark):
     for text, scores, uniform in rows:
         if words_of(text):
             assert scores.n_tokens == len(words_of(text)) and 1 < scores.perplexity < math.inf
-            assert uniform == pytest.approx(RARE_BUCKETS, rel=1e-4)
+            assert uniform == pytest.approx(256, rel=1e-4)
         else:
-            assert scores == (0, 0.0, None)
+            assert scores == (0, 0.0, None, 0)
