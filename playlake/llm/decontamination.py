@@ -1,8 +1,9 @@
 """Finding the items of a benchmark in a corpus, copied or paraphrased, by latent semantic retrieval.
 
-Every passage of the corpus is compared by cosine, in a latent space, with the passages of the benchmark. Around each
-candidate, the document is then aligned with the whole item. The benchmark is taken in blocks of bounded size, each
-with a latent space of its own, and goes to the tasks; the corpus stays where it is.
+Every passage of the corpus is compared by cosine, in a latent space, with the passages of the benchmark. A paraphrase
+that keeps only the common words of an item can have any cosine, so the places that hold enough of its words are
+candidates too. Around each candidate, the document is then aligned with the whole item. The benchmark is taken in
+blocks of bounded size, each with a latent space of its own, and goes to the tasks; the corpus stays where it is.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,16 @@ from pyspark.sql import functions as F
 from playlake.llm.alignment import best_alignment, common_lengths
 from playlake.llm.documents import map_texts, one_per_id, readable, texts_of
 from playlake.llm.latent_space import (
+    PASSAGE_STEP,
     PASSAGE_WORDS,
     Passages,
     TermSpace,
     cut_passages,
     inverse_frequencies,
     latent_basis,
+    word_weights,
 )
+from playlake.llm.word_index import Pattern, WordIndex
 from playlake.runtime.scratch import store, store_outcome
 from playlake.runtime.sizing import FIELD_BYTES
 
@@ -52,7 +57,7 @@ class LeakRules:
 
     The *overlap* is the share of an item's words that stand in order within `stretch` times its length. An item has
     leaked if that is `min_overlap`, or `min_overlap_with_answer` and its answer stands there word for word, or if
-    `verbatim_words` of it stand consecutively.
+    `verbatim_words` of it stand consecutively. It is found even if no passage reaches `min_cosine`.
     """
 
     rank: int = 128
@@ -109,6 +114,16 @@ def _passages(block: pa.Table, column: str) -> Passages:
     return cut_passages(block[column].combine_chunks())
 
 
+def _patterns(items: Passages, rules: LeakRules) -> Iterator[Pattern]:
+    """For each item, patterns of which every leak meets at least one."""
+    # Every verbatim run covers one of the consecutive parts of half its length.
+    least_share, half = min(rules.min_overlap, rules.min_overlap_with_answer), (rules.verbatim_words + 1) // 2
+    for item, words in enumerate(np.split(items.words, items.bounds[1:-1])):
+        yield Pattern(item, words, math.floor(least_share * len(words)), round(rules.stretch * len(words)))
+        for first in range(0, len(words) - half + 1, half):
+            yield Pattern(item, words[first : first + half], half, half)
+
+
 @dataclass(frozen=True)
 class _Search:
     """One block of the benchmark, ready to be looked for."""
@@ -120,6 +135,7 @@ class _Search:
     basis: np.ndarray
     probes: np.ndarray
     """For each passage of the items, the vector whose product with a latent passage estimates their cosine."""
+    index: WordIndex
     rules: LeakRules
 
     @classmethod
@@ -130,7 +146,8 @@ class _Search:
         latent = space.vectors(items).times(basis, len(items.terms))
         # Projecting shortens vectors. This scale makes up for it: a copy of a passage scores 1.
         probes = latent / np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-6)
-        return cls(block["item_id"].to_pylist(), items, _passages(block, "answer"), space, basis, probes, rules)
+        index = WordIndex.of(list(_patterns(items, rules)), partial(word_weights, weights))
+        return cls(block["item_id"].to_pylist(), items, _passages(block, "answer"), space, basis, probes, index, rules)
 
     def leaks(self, portion: pa.RecordBatch) -> dict:
         passages, ids, rows = cut_passages(portion["text"]), portion["doc_id"].to_pylist(), []
@@ -158,8 +175,20 @@ class _Search:
                 start = int(passages.offsets[rows[row]] - self.items.offsets[probe])
                 cosine = min(1.0, float(cosines[row, probe]))
                 places[passages.texts[rows[row]], self.items.texts[probe]].append((start, cosine))
+        for text, item, start, cosine in self._counted_places(passages, latent):
+            places[text, item].append((start, cosine))
         return places
 
+    def _counted_places(self, passages: Passages, latent: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Text, item, start and cosine of the earliest and latest leak around each word that the index returns."""
+        texts, items, words = self.index.windows(passages.words, passages.bounds)
+        rows = np.searchsorted(passages.texts, texts) + np.maximum(words // PASSAGE_STEP - 1, 0)
+        firsts, ends = np.searchsorted(self.items.texts, [items, items + 1])
+        for text, item, word, row, first, end in np.column_stack([texts, items, words, rows, firsts, ends]).tolist():
+            cosine = min(1.0, float((self.probes[first:end] @ latent[row]).max()))
+            yield text, item, word - round(self.rules.stretch * len(self.items.words_of(item))), cosine
+            yield text, item, word, cosine
+
     def _verified(self, item: int, region: list[int], offset: int) -> tuple[float, bool, int, int] | None:
         """Overlap, whether the answer is there, and first and last word, if the item has leaked into the region."""
         rules, wording = self.rules, self.items.words_of(item).tolist()

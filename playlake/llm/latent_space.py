@@ -29,11 +29,6 @@ TERM_BUCKETS = 2**_TERM_BITS + 1
 
 _OVERSAMPLING = 8
 
-# A term is common if it is more than this many times as frequent as the rarest.
-_COMMON_FACTOR = 100
-
-_STRETCH_TERMS = 16
-
 
 @dataclass(frozen=True)
 class Passages:
@@ -78,6 +73,11 @@ def _term_buckets(words: np.ndarray) -> list[np.ndarray]:
     return [(grams >> 64 - _TERM_BITS).astype(np.int32) + 1 for grams in (words, mixed(3 * words + np.roll(words, -1)))]
 
 
+def word_weights(weights: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The weight of each hashed word, among those of all buckets."""
+    return weights[_term_buckets(words)[0]]
+
+
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """The weight of each bucket, from the number of all passages of all `texts` that have it."""
 
@@ -133,15 +133,8 @@ class TermSpace:
 
     @classmethod
     def telling(cls, queries: Passages, weights: np.ndarray) -> TermSpace:
-        """The space of the rarer terms of the queries. The common ones cost most and do little to find them.
-
-        The rarer half of each stretch is kept even if it is common, or a query could hide by leaking very often.
-        """
-        terms = np.column_stack(_term_buckets(queries.words)).ravel()
-        stretches = np.pad(terms, (0, -len(terms) % _STRETCH_TERMS)).reshape(-1, _STRETCH_TERMS)
-        rarest = np.argsort(-weights[stretches], axis=1, kind="stable")[:, : _STRETCH_TERMS // 2]
-        uncommon = terms[weights[terms] >= weights.max() - np.log(_COMMON_FACTOR)]
-        vocabulary = np.setdiff1d(np.append(uncommon, np.take_along_axis(stretches, rarest, axis=1)), 0)
+        """The space of all terms of the queries. No other adds to a product with them."""
+        vocabulary = np.setdiff1d(queries.terms, 0)
         columns = np.full(TERM_BUCKETS, -1, np.int32)
         columns[vocabulary] = np.arange(len(vocabulary))
         return cls(weights, columns, len(vocabulary))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +69,29 @@ def test_retrieval_finds_the_paraphrases_that_aligning_everything_finds(spark, s
     assert found <= possible
 
 
+def test_every_paraphrase_at_the_edge_of_the_rule_is_found(spark, samples):
+    rng = random.Random(1)
+    benchmark = by_key(read_table(spark, f"{samples}/sf0.1", "benchmark"), "item_id", "text")
+    hosts = by_key(read_table(spark, f"{samples}/sf0.001", "documents"), "doc_id", "text").values()
+    frequency, texts, planted = Counter(" ".join(hosts).lower().split()), {}, {}
+    for host, (item_id, item) in zip(hosts, benchmark.items()):
+        words = re.findall(r"[0-9a-z\x80-\uffff]+", item.lower())
+        places, half = range(len(words) - 4), math.ceil(len(words) / 2) - 4
+        for kind, kept in {
+            "half at random": rng.sample(places, half),
+            "up to 0.7 at random": rng.sample(places, rng.randint(half, int(0.7 * len(words)) - 4)),
+            "every second": places[::2],
+            "the commonest half": sorted(places, key=lambda place: -frequency[words[place]])[:half],
+        }.items():
+            # Corrupted on purpose for this test. The last four words stay, as the answer.
+            paraphrase = [words[n] if n in kept else f"new{len(texts)}x{n}" for n in places] + words[-4:]
+            planted[len(texts), item_id] = kind
+            texts[len(texts)] = " ".join([*host.split()[:21], *paraphrase, *host.split()[21:]])
+    found = bag(find_leaks(table(spark, texts), items(spark, benchmark)), "doc_id", "item_id")
+    assert len(planted) == 800
+    assert dict(Counter(kind for pair, kind in planted.items() if pair not in found)) == {}
+
+
 def test_overlap_answer_and_verbatim_runs_each_decide(spark):
     question, long_item = prose(1, 20).split(), prose(2, 80).split()
     loosely = " ".join(word if n % 5 < 3 else "other" for n, word in enumerate(question))
