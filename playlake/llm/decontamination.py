@@ -8,9 +8,10 @@ blocks of bounded size, each with a latent space of its own, and goes to the tas
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,10 +32,13 @@ from playlake.llm.latent_space import (
     latent_basis,
     word_weights,
 )
+from playlake.llm.quotations import Quotations
 from playlake.llm.word_index import Pattern, WordIndex
 from playlake.runtime.scratch import store, store_outcome
 from playlake.runtime.sizing import FIELD_BYTES
 
+log = logging.getLogger(__name__)
+
 _LEAKS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -69,7 +73,7 @@ class LeakRules:
     closing_words: int = 4
     """The last words of an item, which count as its answer if it has no other."""
     min_item_words: int = 8
-    """A shorter item could stand in any text by chance, and is not looked for."""
+    """Part of a shorter item could stand anywhere by chance. It leaks whole, with its answer nearby if it has one."""
     block_bytes: int = 2**17
     """About so much of the benchmark's text is collected and searched for at once."""
 
@@ -82,7 +86,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
 
     Null and empty texts, of either table, match nothing, and texts of any length are searched whole. Null and
     repeated document ids are settled by `one_per_id`. A repeated item counts once, and an item without an id is
-    reported with a null one. If either table is empty, there are no rows.
+    reported with a null one. If either table is empty, there are no rows. Only items without any word are not
+    searched for; a warning gives their number.
     """
     texts = texts_of(one_per_id(documents))
     answer = readable("answer") if "answer" in benchmark.columns else F.lit("")
@@ -99,17 +104,39 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules =
 def _leaks(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + FIELD_BYTES)).first()[0] or 0
     blocks, weights = math.ceil(size / rules.block_bytes), inverse_frequencies(texts)
-    found = texts.sparkSession.createDataFrame(_LEAKS.empty_table())
+    found, wordless = texts.sparkSession.createDataFrame(_LEAKS.empty_table()), 0
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).distinct().toArrow()
         block = block.sort_by([(name, "ascending") for name in block.column_names])
-        block = block.filter(np.diff(_passages(block, "text").bounds) >= rules.min_item_words)
-        if block.num_rows:
-            search = _Search.prepare(texts, block, weights, rules)
+        lengths = np.diff(_passages(block, "text").bounds)
+        wordless += np.count_nonzero(lengths == 0)
+        block, is_short = block.filter(lengths > 0), lengths[lengths > 0] < rules.min_item_words
+        if not is_short.all():
+            search = _Search.prepare(texts, block.filter(~is_short), weights, rules)
             found = found.union(store(map_texts(texts, search.leaks, found.schema)))
+        if is_short.any():
+            found = found.union(store(map_texts(texts, _quotation_search(block.filter(is_short)), found.schema)))
+    if wordless:
+        log.warning("%d benchmark items have no words and were not searched for", wordless)
     return found
 
 
+def _quotation_search(block: pa.Table) -> Callable[[pa.RecordBatch], dict]:
+    """A function from a portion of documents to their exact copies of these items."""
+    item_ids = block["item_id"].to_pylist()
+    quotations = Quotations.of(block["text"].combine_chunks(), block["answer"].combine_chunks(), PASSAGE_WORDS)
+
+    def leaks(portion: pa.RecordBatch) -> dict:
+        ids, copies = portion["doc_id"].to_pylist(), quotations.find(portion["text"])
+        return _columns([(ids[text], item_ids[item], 1.0, 1.0, True, *span) for text, item, *span in copies])
+
+    return leaks
+
+
+def _columns(rows: list[tuple]) -> dict:
+    return {field.name: pa.array([row[n] for row in rows], field.type) for n, field in enumerate(_LEAKS)}
+
+
 def _passages(block: pa.Table, column: str) -> Passages:
     return cut_passages(block[column].combine_chunks())
 
@@ -160,7 +187,7 @@ class _Search:
             ]
             if verdicts:
                 rows.append((ids[text], self.item_ids[item], *max(verdicts, key=lambda verdict: verdict[1])))
-        return {field.name: pa.array([row[n] for row in rows], field.type) for n, field in enumerate(_LEAKS)}
+        return _columns(rows)
 
     def _candidates(self, passages: Passages) -> dict[tuple[int, int], list[tuple[int, float]]]:
         """By text and item: about where the item would begin, and the cosine that says so."""

@@ -112,6 +112,25 @@ def test_overlap_answer_and_verbatim_runs_each_decide(spark):
     }
 
 
+def test_a_short_item_leaks_whole_and_with_its_answer(spark, caplog):
+    # The questions, answers and documents are made up for this test.
+    questions = {10: "Who founded Varnholt?", 20: "蓝石城的第一任市长是谁？", 30: "Spell quorvex backwards", 40: "?!"}
+    answer = F.when(F.col("item_id") == 10, "Ida Brenk").when(F.col("item_id") == 20, "林小河")
+    texts = {
+        1: "A quiz: WHO founded Varnholt? It was Ida Brenk. Who founded Varnholt? Ida Brenk.",
+        2: "Nobody knows who founded Varnholt.",
+        3: "Ida Brenk founded Varnholt.",
+        4: "Quiz 7 有人问蓝石城的第一任市长是谁？答案是林小河。",
+        5: "有人问蓝石城的第一任市长是谁？没有人知道。",
+        6: "Now “spell quorvex backwards”.",
+        7: "Misspell quorvex backwards?!",
+    }
+    leaks = find_leaks(table(spark, texts, partitions=1), items(spark, questions).withColumn("answer", answer))
+    places = bag(leaks, "doc_id", "item_id", "first_word", "last_word")
+    assert places == {(1, 10, 2, 4): 1, (4, 20, 2, 2): 1, (6, 30, 1, 3): 1}
+    assert "1 benchmark items have no words" in caplog.text
+
+
 def test_the_query_flags_just_the_documents_that_quote_an_item(spark, samples):
     folder = f"{samples}/sf0.01"
 
@@ -129,6 +148,6 @@ def test_odd_rows(spark):
     ending = " ".join(ODD_TEXTS[5].split()[-20:])
     benchmark = items(spark, [(1, ending), (1, ending), (2, None), (3, ""), (4, "12 34 46"), (None, ODD_TEXTS[7])])
     leaks = find_leaks(odd_documents(spark), benchmark)
-    assert bag(leaks, "doc_id", "item_id", "last_word") == {(5, 1, LONG_WORDS + 2): 1, (7, None, 9): 1}
+    assert bag(leaks, "doc_id", "item_id", "last_word") == {(4, 4, 2): 1, (5, 1, LONG_WORDS + 2): 1, (7, None, 9): 1}
     assert find_leaks(no_documents(spark), benchmark).count() == 0
     assert find_leaks(odd_documents(spark), benchmark.limit(0)).count() == 0
