@@ -1,30 +1,34 @@
 """For each set, the sets that overlap most with it: exact nearest neighbours by Jaccard similarity.
 
-Each member's items are cut into blocks of bounded length, and every two of its blocks make a tile. Tiles are dealt
-over all tasks, which count their pairs before the shuffle. No member or item is left out; only these exact bounds
-spare work:
-
-* A neighbour shares `min_shared` members, so it is met without the item's `min_shared - 1` busiest members. Those
-  pair nothing up, and are only looked up for the neighbours that they could still lift among the best. So a member
-  who has every item costs as much as its rows, not as their square.
-* A similarity is at most the ratio of the two sizes. So items of like size are compared first, and an item then
-  meets those of unlike size only as far as they could beat the neighbours that it has.
+Pairs are never shuffled. Items are numbered by size and dealt into groups, and each member's list of numbers goes,
+packed, to the groups of its items. A task thus sees all that a group's items share with any other, and returns only
+their best neighbours. A group with a very popular item is cut into slices of the other items, so a tile, one slice of
+one group, grows with the longest list but not with the table.
+
+No member or item is left out. A neighbour shares `min_shared` members, so it is met without the item's
+`min_shared - 1` busiest members. Where those have long lists they are only looked up, so a member who has every item
+does not cost the square of its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import look_up
+from playlake.operators.ordered import with_total_before
 from playlake.operators.ranking import top_per_group
-from playlake.runtime.scratch import store
+from playlake.runtime.scratch import store, store_outcome
 from playlake.runtime.sizing import shuffle_partitions
 
 ITEMS_PER_BLOCK = 1000
 
-# Two sizes are alike if the smaller is at least this share of the greater.
-LIKE_SIZE = 0.1
+# A task takes about so many usual groups. A group with more pairs than all of those is cut into slices.
+_GROUPS_PER_TASK = 8
 
 
 def most_overlapping(
@@ -32,68 +36,147 @@ def most_overlapping(
 ) -> DataFrame:
     """Rows (item, position, other, shared, jaccard) from bigint `memberships` (item, member).
 
-    Neighbours share at least `min_shared` members and rank by Jaccard similarity, then by smaller id.
+    Neighbours share at least `min_shared` members and rank by Jaccard similarity, then by smaller id. A usual group
+    has as many pairs as two blocks of `items_per_block` items, which affects only the speed and the memory.
     """
-    distinct = store(memberships.select("item", "member").dropna().distinct())
-    listed = store(look_up(distinct, distinct.groupBy("member").agg(F.count("*").alias("length")), "member"))
-    skipped = store(top_per_group(listed, ["item"], [F.desc("length"), F.asc("member")], min_shared - 1))
-    sizes = distinct.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    items = sizes.join(skipped.groupBy("item").agg(F.collect_list("member").alias("skipped")), "item", "left")
-
-    def best(pairs: DataFrame) -> DataFrame:
-        ranked = top_per_group(pairs, ["item"], [F.desc("jaccard"), F.asc("other")], neighbours)
-        return ranked.select("item", "position", "other", "shared", "jaccard")
-
-    def search(floored: DataFrame, is_wanted: Column) -> DataFrame:
-        counted = _counted_pairs(look_up(listed, floored, "item"), is_wanted, items_per_block)
-        return best(_completed(_contenders(counted, neighbours, min_shared), skipped, distinct, min_shared))
-
-    ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
-    alike = store(search(items.withColumn("floor", F.lit(0.0)), ratio >= LIKE_SIZE))
-    floors = alike.where(F.col("position") == neighbours).select("item", F.col("jaccard").alias("floor"))
-    floored = items.join(floors, "item", "left").fillna({"floor": 0.0})
-    return best(alike.union(search(floored, (ratio < LIKE_SIZE) & (ratio >= F.col("floor")))))
-
-
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("other_size") - shared)
 
+    def steps() -> DataFrame:
+        distinct = store(memberships.select("item", "member").dropna().distinct())
+        weighed = store(_weighed(distinct, min_shared)).withColumn("one", F.lit(1))
+        items = store(with_total_before(weighed, ["size", "item"], "one", "number"))
+        ids = items.select("item", "number")
+        rows = look_up(distinct, ids, "item").select("member", "number")
+        found = store(_contenders(rows, items, neighbours, min_shared, items_per_block**2))
+        named = look_up(found, ids.toDF("other", "other_number"), "other_number").join(ids, "number")
+        ranked = top_per_group(named, ["item"], [F.desc("jaccard"), F.asc("other")], neighbours)
+        return ranked.select("item", "position", "other", "shared", "jaccard")
 
-def _counted_pairs(rows: DataFrame, is_wanted: Column, items_per_block: int) -> DataFrame:
-    """For the wanted pairs, how many members they have `met` in, not counting those that the item has skipped."""
-    blocks = F.ceil(F.col("length") / items_per_block)
-    is_walked = ~F.coalesce(F.array_contains("skipped", F.col("member")), F.lit(False))
-    lists = rows.groupBy("member", "length", F.pmod(F.xxhash64("item"), blocks).alias("block")).agg(
-        F.collect_list(F.when(is_walked, F.struct("item", "size", "floor"))).alias("sought"),
-        F.collect_list(F.struct(F.col("item").alias("other"), F.col("size").alias("other_size"))).alias("others"),
-    )
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    sought = lists.where(F.size("sought") > 0).select("member", "sought", every_block)
-    # Tiles are far smaller than their pairs, so Spark must not merge their tasks by size.
-    dealt = sought.repartition(shuffle_partitions(rows.sparkSession), "member", "block")
-    tiles = dealt.join(lists.select("member", "block", "others").hint("merge"), ["member", "block"])
-    pairs = tiles.select(F.inline("sought"), "others").select("item", "size", "floor", F.inline("others"))
-    wanted = pairs.where(is_wanted & (F.col("item") != F.col("other")))
-    return wanted.groupBy(*pairs.columns).agg(F.count("*").alias("met"))
-
-
-def _contenders(counted: DataFrame, neighbours: int, min_shared: int) -> DataFrame:
-    """The pairs that would be among their item's best if all its skipped members were shared too."""
-    least = F.when(F.col("met") >= min_shared, _jaccard(F.col("met")))
-    most = _jaccard(F.least(F.col("met") + min_shared - 1, F.col("other_size")))
-    by_least = Window.partitionBy("item").orderBy(least.desc())
-    to_beat = F.nth_value(least, neighbours).over(by_least.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return counted.withColumn("to_beat", to_beat).where(most >= F.greatest("to_beat", "floor"))
-
-
-def _completed(contenders: DataFrame, skipped: DataFrame, memberships: DataFrame, min_shared: int) -> DataFrame:
-    """The exact `shared` and `jaccard` of those contenders that share enough."""
-    theirs = memberships.select(F.col("item").alias("other"), "member", F.lit(True).alias("is_shared"))
-    return (
-        contenders.join(skipped.select("item", "member"), "item", "left")
-        .join(theirs, ["other", "member"], "left")
-        .groupBy("item", "size", "other", "other_size", "met")
-        .agg((F.col("met") + F.count("is_shared")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .withColumn("jaccard", _jaccard(F.col("shared")))
+    return store_outcome(memberships.sparkSession, steps)
+
+
+def _weighed(memberships: DataFrame, min_shared: int) -> DataFrame:
+    """The items that can have neighbours, with their `size`, the `pairs` to count, and their `longest` list."""
+    listed = look_up(memberships, memberships.groupBy("member").agg(F.count("*").alias("length")), "member")
+    spared = F.max("length") if min_shared > 1 else F.lit(0)
+    weights = F.count("*").alias("size"), (F.sum("length") - spared).alias("pairs"), F.max("length").alias("longest")
+    return listed.groupBy("item").agg(*weights).where(F.col("size") >= min_shared)
+
+
+def _contenders(rows: DataFrame, items: DataFrame, neighbours: int, min_shared: int, group_pairs: int) -> DataFrame:
+    """Exact pairs of item numbers, among which are each item's best."""
+    # Different sizes add up to at most the memberships, so there are no more than about their square root.
+    by_size = items.groupBy("size").agg(F.count("*"), F.sum("pairs"), F.max("longest")).collect()
+    sizes, counts, pairs, longest = np.array(sorted(by_size), np.int64).reshape(-1, 4).T
+    group_pairs = int(longest.max(initial=group_pairs))
+    groups = 1 + int(pairs.sum()) // group_pairs
+    search = _Search(groups, sizes, np.cumsum(counts), neighbours, min_shared)
+
+    slices = F.ceil(F.sum("pairs") / (_GROUPS_PER_TASK * group_pairs)).alias("slices")
+    crowded = items.groupBy((F.col("number") % groups).alias("group")).agg(slices).where(F.col("slices") > 1)
+    # Lists are far smaller than their pairs, so Spark must not merge their tasks by size.
+    tasks = max(shuffle_partitions(rows.sparkSession), groups // _GROUPS_PER_TASK)
+    by_member = rows.repartition(tasks, "member").groupBy("member")
+    lists = by_member.agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+    tiles = _dealt(lists, groups, F.broadcast(crowded)).repartition(tasks, "group", "slice").groupBy("group", "slice")
+    schema = "number bigint, other_number bigint, shared bigint, jaccard double"
+    return tiles.applyInArrow(lambda tile: search.best(tile), schema)
+
+
+def _dealt(lists: DataFrame, groups: int, crowded: DataFrame) -> DataFrame:
+    """Rows (group, slice, slices, packed): for each tile, what it needs of the lists of its items' members."""
+    pack = F.arrow_udf(_packed, "binary")
+    own_groups = F.explode(F.array_distinct(F.transform("numbers", lambda number: number % groups))).alias("group")
+
+    def is_needed(number: Column) -> Column:
+        return (number % groups == F.col("group")) | (number % F.col("slices") == F.col("slice"))
+
+    whole = lists.withColumn("packed", pack("numbers")).select(own_groups, "packed").join(crowded, "group", "left_anti")
+    cut = (
+        lists.select(own_groups, "numbers")
+        .join(crowded, "group")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .select("group", "slice", "slices", pack(F.filter("numbers", is_needed)).alias("packed"))
     )
+    return cut.unionByName(whole.withColumns({"slice": F.lit(0), "slices": F.lit(1)}))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What a task must know to rank the pairs of a tile."""
+
+    groups: int
+    sizes: np.ndarray
+    ends: np.ndarray
+    """For each of the rising sizes, the number after that of its last item."""
+    neighbours: int
+    min_shared: int
+
+    def best(self, tile: pa.Table) -> pa.Table:
+        """Each item's best pairs. Numbers follow ids only within a size, so ties are kept for every size."""
+        group, own_slice, slices = (tile[name][0].as_py() for name in ("group", "slice", "slices"))
+        item, other, shared = self._shared(*_unpacked(tile["packed"]), group)
+        wanted = (item != other) & (other % slices == own_slice)
+        item, other, shared = item[wanted], other[wanted], shared[wanted]
+        size, other_size = self.sizes[np.searchsorted(self.ends, [item, other], side="right")]
+        jaccard = shared / (size + other_size - shared)
+        order = np.lexsort((-jaccard, item))
+        ranking = item[order], jaccard[order], other_size[order]
+        better = _places(*ranking[:1]) - _places(*ranking[:2]) + _places(*ranking)
+        found = pa.table({"number": item, "other_number": other, "shared": shared, "jaccard": jaccard})
+        return found.take(order[better < self.neighbours])
+
+    def _shared(self, numbers: np.ndarray, lengths: np.ndarray, group: int) -> tuple[np.ndarray, ...]:
+        """Item, other item and shared members, in this order, of all pairs of the group that share enough."""
+        stride, members = self.ends[-1], np.repeat(np.arange(len(lengths)), lengths)
+        own = np.flatnonzero(numbers % self.groups == group)
+        own = own[np.lexsort((-lengths[members[own]], numbers[own]))]
+        item, member, length = numbers[own] // self.groups, members[own], lengths[members[own]]
+        is_busiest = _places(item) < self.min_shared - 1
+        skipped = is_busiest & (length > np.bincount(item, length * ~is_busiest)[item])
+
+        walked = length * ~skipped
+        met = numbers[_spans((np.cumsum(lengths) - lengths)[member], walked)]
+        pairs, shared = np.unique(np.repeat(item * stride, walked) + met, return_counts=True)
+
+        first, end = np.searchsorted(pairs, [item[skipped] * stride, (item[skipped] + 1) * stride])
+        open_pairs, held = _spans(first, end - first), members * stride + numbers
+        asked = np.repeat(member[skipped] * stride, end - first) + pairs[open_pairs] % stride
+        np.add.at(shared, open_pairs[held.take(np.searchsorted(held, asked), mode="clip") == asked], 1)
+
+        enough = np.flatnonzero(shared >= self.min_shared)
+        return pairs[enough] // stride * self.groups + group, pairs[enough] % stride, shared[enough]
+
+
+def _packed(lists: pa.Array) -> pa.Array:
+    """Each rising list as its gaps, seven bits to a byte; the eighth says that the gap goes on."""
+    numbers, bounds = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    gaps = np.diff(numbers, prepend=0)
+    gaps[bounds[:-1]] = numbers[bounds[:-1]]
+    widths = 1 + np.searchsorted(128 ** np.arange(1, 9), gaps, side="right")
+    left = np.repeat(gaps, widths) >> 7 * _spans(0, widths)
+    data = (left & 127 | (left > 127) * 128).astype(np.uint8)
+    offsets = np.append(0, np.cumsum(widths))[bounds].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _unpacked(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of packed lists end to end, and the length of each list."""
+    rows = packed.to_pylist()
+    data = np.frombuffer(b"".join(rows), np.uint8)
+    lasts = np.flatnonzero(data < 128)
+    sums = np.cumsum((data & 127).astype(np.int64) << 7 * _spans(0, np.diff(lasts, prepend=-1)))[lasts]
+    ends = np.searchsorted(lasts, np.cumsum(list(map(len, rows))))
+    lengths = np.diff(ends, prepend=0)
+    return sums - np.repeat(np.append(0, sums[ends[:-1] - 1]), lengths), lengths
+
+
+def _spans(firsts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """`lengths[0]` numbers from `firsts[0]` on, then `lengths[1]` numbers from `firsts[1]` on, and so forth."""
+    return np.repeat(firsts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def _places(*columns: np.ndarray) -> np.ndarray:
+    """For each row, how many equal rows stand directly before it."""
+    rows = np.arange(len(columns[0]))
+    is_new = np.any([column != np.roll(column, 1) for column in columns], axis=0)
+    return rows - np.maximum.accumulate(rows * is_new)

@@ -22,7 +22,7 @@ from playlake.operators.quantiles import exact_quantiles
 from playlake.operators.ranges import repeat_rows
 from playlake.operators.ranking import top_per_group
 from playlake.runtime.sizing import broadcast_limit, measured_bytes
-from tests.helpers import bag, by_key, physical_plan
+from tests.helpers import bag, by_key, physical_plan, rows_shuffled
 
 
 def nulls_last(row):
@@ -195,3 +195,17 @@ def test_overlaps_are_exact_with_a_hit_and_members_who_have_everything(spark, mi
         expected.update((item, position, *found) for position, found in enumerate(best[:4], start=1))
     memberships = spark.createDataFrame([*pairs, (None, 1), (1, None)], "item bigint, member bigint")
     assert bag(most_overlapping(memberships, 4, min_shared, **tiling)) == expected
+
+
+def test_overlaps_shuffle_no_pairs(spark):
+    items, found = 400, Counter()
+    memberships = spark.range(3 * items).selectExpr("id div 3 AS item", "id % 3 AS member")
+    assert rows_shuffled(spark, lambda: found.update(bag(most_overlapping(memberships, 1, 2)))) < items**2 / 10
+    assert found == {(item, 1, int(item == 0), 3, 1.0): 1 for item in range(items)}
+
+
+def test_equal_overlaps_go_to_the_smaller_id_whatever_the_sizes(spark):
+    sets = {9: [1, 2, 3, 4], 5: [1, 2], 3: [1, 2, 3, 7, 8]}
+    rows = [(item, member) for item, members in sets.items() for member in members]
+    nearest = most_overlapping(spark.createDataFrame(rows, "item bigint, member bigint"), 1, 2, items_per_block=1)
+    assert bag(nearest) == {(9, 1, 3, 3, 0.5): 1, (5, 1, 9, 2, 0.5): 1, (3, 1, 9, 3, 0.5): 1}
