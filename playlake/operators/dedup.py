@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.text import quoted
+from playlake.operators.joins import split_by_keys
+from playlake.runtime.scratch import store
+from playlake.runtime.sizing import estimated_bytes
 
 Key = str | Sequence[str]
 """One column or several."""
 
+# Up to this size, shuffling all rows costs less than first finding the keys that repeat.
+SMALL_TABLE_BYTES = 8 * 2**20
+
 
 def greatest_row(rows: DataFrame, key: Key, by: Sequence[str] = (), unless_in: DataFrame | None = None) -> DataFrame:
     """Keep each key's greatest row, comparing `by` first and then the other columns in order; null is least."""
@@ -28,6 +34,19 @@ def least_row(rows: DataFrame, key: Key, by: Sequence[str] = (), unless_in: Data
     return _extreme_row(rows, key, by, unless_in, "min")
 
 
+def greatest_row_of_few_repeats(rows: DataFrame, key: str, unless_in: DataFrame | None = None) -> DataFrame:
+    """The rows of `greatest_row`, for less shuffling where most keys occur once. The input is read three times.
+
+    The keys alone are counted first, and only the rows that may have a rival are sorted and shuffled.
+    """
+    if estimated_bytes(rows) <= SMALL_TABLE_BYTES:
+        return greatest_row(rows, key, unless_in=unless_in)
+    keys = rows.select(key) if unless_in is None else rows.select(key).union(unless_in.select(key))
+    repeated = store(keys.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).select(key))
+    contested, single = split_by_keys(rows, repeated, key)
+    return single.unionByName(greatest_row(contested, key, unless_in=unless_in))
+
+
 def _extreme_row(rows: DataFrame, key: Key, by: Sequence[str], unless_in: DataFrame | None, extreme: str) -> DataFrame:
     keys = [key] if isinstance(key, str) else key
     compared = [*by, *(name for name in rows.columns if name not in (*keys, *by))]

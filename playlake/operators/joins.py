@@ -19,6 +19,10 @@ from playlake.runtime.sizing import (
 # The size of the sketch that finds frequent keys. It misses none with a thousandth of the rows or more.
 TRACKED_KEYS = 3000
 
+# A Bloom filter has a word of 64 bits for every few keys, up to a size that can still be broadcast.
+_KEYS_PER_WORD = 4
+MOST_FILTER_WORDS = 2**20
+
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`, null matching null."""
@@ -39,15 +43,34 @@ def possible_matches(stored: DataFrame, offered: DataFrame, key: str) -> DataFra
     """Narrow a large `stored` table, without a shuffle, to rows whose integer key may occur in `offered`.
 
     No match is lost, null matching null. Ids mostly rise with time, so their range lets Parquet statistics skip
-    the older files. Where the offered keys are few enough to broadcast, only true matches remain.
+    the older files. Where the offered keys are few enough to broadcast, only true matches remain; of more keys, a
+    Bloom filter leaves few others.
     """
     count, lowest, highest = offered.agg(F.count("*"), F.min(key), F.max(key)).first()
     in_range = stored.where(F.col(key).isNull() | F.col(key).between(lowest, highest))
     if fixed_width_bytes(count, columns=1) > broadcast_limit(stored.sparkSession):
-        return in_range
+        return split_by_keys(in_range, offered, key, count)[0]
     return with_keys_of(in_range, F.broadcast(offered.select(key)), [key])
 
 
+def split_by_keys(rows: DataFrame, other: DataFrame, key: str, count: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the `count` in `other`, null matching null, and those whose key is not.
+
+    The rows are not shuffled, but tested against a Bloom filter of bounded size. The fuller it is, the more rows
+    are in the first part in vain, so that part still needs an exact join.
+    """
+    count = other.count() if count is None else count
+    words = min(1 + count // _KEYS_PER_WORD, MOST_FILTER_WORDS)
+    # A filter with a key for every bit lets all pass, and equal values of different types hash differently.
+    if count > 64 * words or rows.schema[key].dataType != other.schema[key].dataType:
+        return rows, rows.limit(0)
+    word = F.pmod(F.shiftright(F.xxhash64(key), 18), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {n}) & 63))" for n in (0, 6, 12)))
+    bloom = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi"), rows.join(F.broadcast(bloom), is_set, "left_anti")
+
+
 def look_up(
     facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:

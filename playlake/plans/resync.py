@@ -13,14 +13,14 @@ from playlake.gold.jobs import build_gold, published_days
 from playlake.lake import Lake
 from playlake.operators.calendar import Dates, dates_in, on_dates, side_by_side
 from playlake.operators.dedup import greatest_row
-from playlake.operators.joins import possible_matches, with_keys_of, without_keys_of
+from playlake.operators.joins import possible_matches, with_keys_of
 from playlake.quality.reports import load_audit
 from playlake.runtime.scratch import scratch_scope, store
 from playlake.schemas import SESSION, SESSIONS
 from playlake.silver.cleaning import clean_sources, stamp
 from playlake.silver.jobs import watch_sources
 from playlake.silver.merging import old_and_new
-from playlake.silver.writing import admitted
+from playlake.silver.writing import admitted, exchange_sessions
 from playlake.sources.database import WATCH_DAY
 
 log = logging.getLogger(__name__)
@@ -71,6 +71,4 @@ def _correct_silver(lake: Lake, reloaded: DataFrame, days: Dates, run_date: date
     changed = store(old_and_new(stored, right, key, list(SESSION)).where(~F.col("old").eqNullSafe(F.col("new"))))
 
     leaving, entering = (changed.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("old", "new"))
-    dates = dates_in(leaving.union(entering))
-    kept = without_keys_of(silver.read_dates(dates), leaving, [key])
-    silver.rewrite(dates, kept.unionByName(stamp(entering, run_date)))
+    exchange_sessions(lake, dates_in(leaving.union(entering)), leaving, entering, run_date)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.clock import date_literal
 from playlake.lake import STREAM, Lake
-from playlake.operators.dedup import greatest_row
+from playlake.operators.dedup import greatest_row, greatest_row_of_few_repeats
 from playlake.operators.joins import possible_matches, with_keys_of
 from playlake.runtime.parallel import together
 from playlake.runtime.scratch import scratch_scope
@@ -81,7 +81,9 @@ def add_new_sessions(lake: Lake, run_date: date, rescan: bool = False) -> None:
         return
 
     offered = clean_sources(sources, SESSIONS)
-    append_sessions(lake, greatest_row(offered, SESSIONS.key, unless_in=known_sessions(lake, offered)), run_date)
+    with scratch_scope(lake.spark):
+        unseen = greatest_row_of_few_repeats(offered, SESSIONS.key, unless_in=known_sessions(lake, offered))
+        append_sessions(lake, unseen, run_date)
     taken_in.save(**marks | {feed: mark for feed, (mark, _) in new.items()})
     log.info("silver watch history is up to date with the %s feed", " and ".join(new))
 

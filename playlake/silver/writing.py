@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.lake import Lake
-from playlake.operators.joins import look_up, possible_matches, without_keys_of
+from playlake.operators.calendar import Dates
+from playlake.operators.joins import look_up, possible_matches, split_by_keys, without_keys_of
 from playlake.schemas import SESSIONS
 from playlake.silver.cleaning import stamp
 from playlake.sources.catalog import Entry
@@ -50,6 +51,17 @@ def append_sessions(lake: Lake, sessions: DataFrame, run_date: date | None) -> N
     record_sessions(lake)
 
 
+def exchange_sessions(lake: Lake, dates: Dates, leaving: DataFrame, entering: DataFrame, run_date: date) -> None:
+    """Rewrite the `dates` on which some ids are `leaving` silver and cleaned sessions are `entering` it.
+
+    The sessions that are sure to stay are copied without a shuffle.
+    """
+    silver = lake.sessions
+    doubtful, staying = split_by_keys(silver.read_dates(dates), leaving, SESSIONS.key)
+    moved = without_keys_of(doubtful, leaving, [SESSIONS.key]).unionByName(stamp(entering, run_date))
+    silver.rewrite(dates, staying.unionByName(silver.cluster(moved)), clustered=True)
+
+
 def record_sessions(lake: Lake) -> None:
     """Keep the name of the silver watch history in the catalog."""
     lake.catalog.record(Entry.of_dated("silver", SESSIONS.name, lake.sessions))

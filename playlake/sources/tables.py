@@ -8,7 +8,8 @@ that leaves the table as it was. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
@@ -28,6 +29,9 @@ from playlake.schemas import Schema, ddl
 # Up to this size of a whole write, even its busiest partition is less than one task's worth.
 SMALL_WRITE_BYTES = 16 * 2**20
 
+# A task that may keep a file open for each of its dates need not sort its rows, which would spill them.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 40
+
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
@@ -175,11 +179,15 @@ class DatedTable(_Folder):
         staged = [day for day in self._unfinished().get("dates", []) if day]
         return self.read_dates([day for day in stored + staged if first.isoformat() <= day <= last.isoformat()])
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` as they are. If there are none, no file changes."""
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """The same rows with each date in few tasks, as those that are read from a dated table are already."""
+        return rows.hint("rebalance", self.date_column)
+
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Add `rows` as they are, without a shuffle if they are `clustered`. If there are none, no file changes."""
         self.finish_rewrite()
-        unmarked = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        unmarked.mode("append").parquet(self.path)
+        with self._writing(rows, clustered) as writer:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Clear the folder and write `rows`. For a table that nobody reads yet; any other needs `replace`."""
@@ -196,10 +204,11 @@ class DatedTable(_Folder):
         self.finish_rewrite()
         self._replace_dates(self._writer(rows))
 
-    def rewrite(self, dates: Dates, rows: DataFrame, files: Sequence[int] = ()) -> None:
+    def rewrite(self, dates: Dates, rows: DataFrame, files: Sequence[int] = (), clustered: bool = False) -> None:
         """Make `rows`, which may derive from this table, the content of `dates`. A date may end up empty.
 
-        `files` gives, for each date in turn, the most files that it may have.
+        `files` gives, for each date in turn, the most files that it may have. Otherwise, rows that are `clustered`
+        are not shuffled; see `cluster`.
         """
         if not dates:
             return
@@ -207,7 +216,7 @@ class DatedTable(_Folder):
         copy = f"{self._beside('staging')}/{uuid4().hex}"
         try:
             rows.select(*self.schema).write.parquet(copy)
-            self._record_unfinished(copy=copy, dates=list(dates), files=list(files))
+            self._record_unfinished(copy=copy, dates=list(dates), files=list(files), clustered=clustered)
             self.finish_rewrite()
         finally:
             if self._unfinished().get("copy") != copy:
@@ -219,8 +228,9 @@ class DatedTable(_Folder):
         if not unfinished:
             return
         rows, dates, files = self._scan(unfinished["copy"]), unfinished["dates"], unfinished["files"]
-        writer = self._writer_of_files(rows, dates, files) if files else self._writer(rows)
-        _, filled = together(self.spark, lambda: self._replace_dates(writer), lambda: dates_in(rows, self.date_column))
+        with self._writing(rows, unfinished.get("clustered", False)) as usual:
+            replace = partial(self._replace_dates, self._writer_of_files(rows, dates, files) if files else usual)
+            _, filled = together(self.spark, replace, lambda: dates_in(rows, self.date_column))
         self._empty_dates(set(dates) - set(filled))
         self._record_unfinished()
 
@@ -255,6 +265,21 @@ class DatedTable(_Folder):
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return by_partition(rows.select(*self.schema), self.date_column)
 
+    @contextmanager
+    def _writing(self, rows: DataFrame, clustered: bool) -> Iterator[DataFrameWriter]:
+        """A writer for use within the block. Many `clustered` rows are written by the tasks that hold them."""
+        if not clustered or estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+            yield self._writer(rows)
+            return
+        settings = rows.sparkSession.conf
+        earlier = settings.get(_OPEN_FILES_SETTING)
+        settings.set(_OPEN_FILES_SETTING, max(int(earlier), _OPEN_FILES))
+        try:
+            writer = rows.select(*self.schema).write.partitionBy(self.date_column)
+            yield writer.option("partitionOverwriteMode", "static")
+        finally:
+            settings.set(_OPEN_FILES_SETTING, earlier)
+
     def _writer_of_files(self, rows: DataFrame, dates: Dates, files: Sequence[int]) -> DataFrameWriter:
         """A writer that hashes the rows of each date into that date's number of files, each in a task of its own."""
         # The files of all dates are numbered through and dealt to the tasks in turn.
