@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from playlake.operators import dedup, joins
+from playlake.operators.dedup import least_row
 from playlake.operators.joins import possible_matches, split_by_keys
 from playlake.silver.jobs import add_new_sessions
+from playlake.silver.maintenance import remove_repeated_sessions
 from playlake.silver.writing import exchange_sessions
 from playlake.sources import tables
 from playlake.sources.tables import DatedTable
@@ -65,3 +70,21 @@ def test_an_exchange_that_stops_is_finished_without_a_shuffle(spark, filled, mon
     assert rows_shuffled(spark, silver.finish_rewrite) < ROWS / 10
     assert by_key(spark.read.parquet(silver.path), "session_id", "user_id") == USERS | {None: 2, 5: 2}
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_repairing_a_rerun_shuffles_only_the_ids(spark, filled):
+    silver, sound = filled.sessions, bag(filled.sessions.read())
+    silver.append(silver.read().withColumn("ingestion_date", F.lit(DAY_2)), clustered=True)
+    assert rows_shuffled(spark, lambda: remove_repeated_sessions(silver)) < 2.1 * ROWS
+    assert bag(silver.read()) == sound
+
+
+def test_a_repair_settles_ties_nulls_and_loads_that_are_partly_repeats(spark, lake):
+    rng, days = random.Random(1), [None, DAY_1, DAY_2, DAY_3]
+    rows = [(rng.randrange(90) or None, rng.randrange(3), rng.choice(days), rng.choice(days[:3])) for _ in range(300)]
+    rows += [(-1, 1, DAY_1, DAY_3), (-2, 1, DAY_1, DAY_3), (1, 1, DAY_2, DAY_3)]
+    damaged = spark.createDataFrame(rows, "session_id bigint, user_id bigint, watch_date date, ingestion_date date")
+    silver = lake.dated_table("silver", "plays", dict(damaged.dtypes))
+    silver.append(damaged)
+    assert Counter(remove_repeated_sessions(silver)) == Counter(day and str(day) for day in days)
+    assert bag(silver.read()) == bag(least_row(damaged, "session_id", by=["ingestion_date"]))
