@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from playlake.functions.clock import date_literal
 from playlake.functions.text import labels_that_apply, quoted
 from playlake.lake import Lake
-from playlake.operators.calendar import dates_in, on_dates
+from playlake.operators.calendar import dates_in
 from playlake.operators.dedup import greatest_row
-from playlake.operators.joins import possible_matches, with_keys_of, without_keys_of
+from playlake.operators.joins import possible_matches, with_keys_of
 from playlake.runtime.scratch import store
 from playlake.schemas import AUDIT, SESSION, SESSIONS, USERS
 from playlake.silver.cleaning import ARRIVAL, clean_reports, clean_table, stamp
-from playlake.silver.writing import admitted, replace_table
+from playlake.silver.writing import admitted, exchange_sessions, replace_table
 
 
 def upsert_sessions(lake: Lake, reports: DataFrame, run_date: date) -> DataFrame:
@@ -34,9 +34,7 @@ def upsert_sessions(lake: Lake, reports: DataFrame, run_date: date) -> DataFrame
     touched = latest.select(*key, "watch_date", F.lit(False).alias("stored")).unionByName(
         replaced.withColumn("stored", F.lit(True))
     )
-    dates = dates_in(touched)
-    kept = without_keys_of(stored.where(on_dates(dates)), replaced, key)
-    silver.rewrite(dates, kept.unionByName(stamp(latest, run_date)))
+    exchange_sessions(lake, dates_in(touched), replaced, latest, run_date)
     return touched.groupBy(*key).agg(F.when(F.bool_or("stored"), "updated").otherwise("inserted").alias("outcome"))
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from playlake.bronze.full_load import load_users
 from playlake.export import FIRST_RUN, NEXT_USERS, SECOND_RUN, THIRD_RUN, Export
 from playlake.lake import STREAM
+from playlake.operators.joins import split_by_keys
+from playlake.runtime.scratch import store
 from playlake.schemas import MOVIES, SESSION, SESSIONS, USERS
 from playlake.silver.cleaning import align_sources
 from playlake.silver.history import record_accounts
@@ -113,8 +115,11 @@ def upsert_latest_sessions(spark: SparkSession, folder: str, root: str | None =
     """Merge the stream's last reports into the database feed's sessions. Returns silver with each row's `outcome`."""
     export = Export(spark, folder)
     lake = export.lake_with_batch_sessions(root)
-    outcomes = upsert_sessions(lake, export.table(STREAM), SECOND_RUN).withColumnRenamed("session_id", "merged_id")
-    labelled = lake.sessions.read().join(outcomes, F.col("session_id").eqNullSafe(F.col("merged_id")), "left")
+    outcomes = store(upsert_sessions(lake, export.table(STREAM), SECOND_RUN))
+    doubtful, unreported = split_by_keys(lake.sessions.read(), outcomes, SESSIONS.key)
+    merged = outcomes.withColumnRenamed("session_id", "merged_id")
+    matched = doubtful.join(merged, F.col("session_id").eqNullSafe(F.col("merged_id")), "left")
+    labelled = matched.unionByName(unreported, allowMissingColumns=True)
     return labelled.select(*SESSION, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
 
 

@@ -8,15 +8,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from playlake.lake import STREAM
 from playlake.operators import dedup, joins
 from playlake.operators.dedup import least_row
 from playlake.operators.joins import possible_matches, split_by_keys
 from playlake.silver.jobs import add_new_sessions
 from playlake.silver.maintenance import remove_repeated_sessions
+from playlake.silver.merging import upsert_sessions
 from playlake.silver.writing import exchange_sessions
 from playlake.sources import tables
 from playlake.sources.tables import DatedTable
-from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, land, rows_shuffled, stop
+from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, land, raw, rows_shuffled, stop
 
 ROWS = 4000
 USERS = dict.fromkeys([None, *range(ROWS)], 1)
@@ -88,3 +90,10 @@ def test_a_repair_settles_ties_nulls_and_loads_that_are_partly_repeats(spark, la
     silver.append(damaged)
     assert Counter(remove_repeated_sessions(silver)) == Counter(day and str(day) for day in days)
     assert bag(silver.read()) == bag(least_row(damaged, "session_id", by=["ingestion_date"]))
+
+
+def test_a_merge_does_not_shuffle_the_sessions_that_stay(spark, filled):
+    reports, outcomes = raw(spark, STREAM, plays([None, 0, ROWS], 2, DAY_2)), {}
+    assert rows_shuffled(spark, lambda: outcomes.update(upsert_sessions(filled, reports, DAY_2).collect())) < ROWS / 4
+    assert outcomes == {None: "updated", 0: "updated", ROWS: "inserted"}
+    assert by_key(filled.sessions.read(), "session_id", "user_id") == USERS | dict.fromkeys(outcomes, 2)
