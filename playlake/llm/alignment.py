@@ -3,33 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Hashable, Sequence
+from functools import lru_cache
+from itertools import repeat
 
 
 def common_lengths(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> list[int]:
     """Entry n is the length of the longest subsequence that `pattern` shares with the first n words of `text`."""
-    places: dict[Hashable, int] = {}
-    for place, word in enumerate(pattern):
-        places[word] = places.get(word, 0) | 1 << place
     every_place = unused = (1 << len(pattern)) - 1
     lengths = [0]
-    for word in text:
-        if matched := unused & places.get(word, 0):
+    for places in _places(pattern, text):
+        if matched := unused & places:
             unused = (unused + matched | unused - matched) & every_place
         lengths.append(len(pattern) - unused.bit_count())
     return lengths
 
 
+def common_length(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> int:
+    """The last of the `common_lengths` alone."""
+    return _matched(_places(pattern, text), len(pattern))
+
+
 def best_alignment(pattern: Sequence[Hashable], text: Sequence[Hashable], width: int) -> tuple[int, int, int]:
     """The most words that `pattern` shares, in order, with any `width` consecutive words of `text`.
 
     Returns that number, the first word of `text` that takes part, and the word after the last.
     """
-    known, most = set(pattern), common_lengths(pattern, text)[-1]
-    best, first, end = 0, 0, 0
-    for start in (place for place, word in enumerate(text) if word in known):
-        lengths = common_lengths(pattern, text[start : start + width])
-        if lengths[-1] > best:
-            best, first, end = lengths[-1], start, start + lengths.index(lengths[-1])
+    places = _places(pattern, text)
+    best, first, most = 0, 0, _matched(places, len(pattern))
+    for start in (start for start, known in enumerate(places) if known):
+        if (length := _matched(places[start : start + width], len(pattern))) > best:
+            best, first = length, start
         if best == most or start + width >= len(text):
             break
+    end = first + common_lengths(pattern, text[first : first + width]).index(best)
     return best, end - common_lengths(pattern[::-1], text[first:end][::-1]).index(best), end
+
+
+def _places(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> list[int]:
+    """For each word of `text`, a set bit for every place where `pattern` has it."""
+    return list(map(_places_by_word(tuple(pattern)).get, text, repeat(0)))
+
+
+@lru_cache(maxsize=512)
+def _places_by_word(pattern: tuple[Hashable, ...]) -> dict[Hashable, int]:
+    places: dict[Hashable, int] = {}
+    for place, word in enumerate(pattern):
+        places[word] = places.get(word, 0) | 1 << place
+    return places
+
+
+def _matched(text: Sequence[int], size: int) -> int:
+    every_place = unused = (1 << size) - 1
+    for places in filter(None, text):
+        matched = unused & places
+        unused = (unused + matched | unused - matched) & every_place
+    return size - unused.bit_count()

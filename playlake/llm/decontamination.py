@@ -13,14 +13,14 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.alignment import best_alignment, common_lengths
+from playlake.llm.alignment import best_alignment, common_length
 from playlake.llm.documents import map_texts, one_per_id, readable, texts_of
 from playlake.llm.latent_space import (
     PASSAGE_STEP,
@@ -198,7 +198,7 @@ class _Search:
         places = defaultdict(list)
         for rows in np.array_split(hopeful, 1 + len(hopeful) // _SEARCH_ROWS):
             cosines = latent[rows] @ self.probes.T
-            for row, probe in zip(*np.nonzero(cosines >= self.rules.min_cosine)):
+            for row, probe in zip(*np.divmod(np.flatnonzero(cosines >= self.rules.min_cosine), len(self.probes))):
                 start = int(passages.offsets[rows[row]] - self.items.offsets[probe])
                 cosine = min(1.0, float(cosines[row, probe]))
                 places[passages.texts[rows[row]], self.items.texts[probe]].append((start, cosine))
@@ -211,22 +211,34 @@ class _Search:
         texts, items, words = self.index.windows(passages.words, passages.bounds)
         rows = np.searchsorted(passages.texts, texts) + np.maximum(words // PASSAGE_STEP - 1, 0)
         firsts, ends = np.searchsorted(self.items.texts, [items, items + 1])
+        lengths = np.diff(self.items.bounds).tolist()
+
+        @cache
+        def best_cosine(row: int, first: int, end: int) -> float:
+            return min(1.0, max((self.probes[first:end] @ latent[row]).tolist()))
+
         for text, item, word, row, first, end in np.column_stack([texts, items, words, rows, firsts, ends]).tolist():
-            cosine = min(1.0, float((self.probes[first:end] @ latent[row]).max()))
-            yield text, item, word - round(self.rules.stretch * len(self.items.words_of(item))), cosine
+            cosine = best_cosine(row, first, end)
+            yield text, item, word - round(self.rules.stretch * lengths[item]), cosine
             yield text, item, word, cosine
 
     def _verified(self, item: int, region: list[int], offset: int) -> tuple[float, bool, int, int] | None:
         """Overlap, whether the answer is there, and first and last word, if the item has leaked into the region."""
         rules, wording = self.rules, self.items.words_of(item).tolist()
         least_share = min(rules.min_overlap, rules.min_overlap_with_answer)
-        if common_lengths(wording, region)[-1] < min(least_share * len(wording), rules.verbatim_words):
+        most = common_length(wording, region)
+        if most < min(least_share * len(wording), rules.verbatim_words):
             return None
-        common, first, end = best_alignment(wording, region, round(rules.stretch * len(wording)))
         answer = self.answers.words_of(item).tolist() or wording[-rules.closing_words :]
-        overlap, has_answer = common / len(wording), _share_a_run(answer, region, len(answer))
+        has_answer = _share_a_run(answer, region, len(answer))
         needed = least_share if has_answer else rules.min_overlap
-        if overlap >= needed or _share_a_run(wording, region, rules.verbatim_words):
+        if most >= rules.verbatim_words and _share_a_run(wording, region, rules.verbatim_words):
+            needed = 0
+        # No window shares more than the whole region, so most candidates need no alignment.
+        if most / len(wording) < needed:
+            return None
+        common, first, end = best_alignment(wording, region, round(rules.stretch * len(wording)))
+        if (overlap := common / len(wording)) >= needed:
             return overlap, has_answer, offset + first, offset + end - 1
         return None
 

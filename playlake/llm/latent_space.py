@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ TERM_BUCKETS = 2**_TERM_BITS + 1
 
 _OVERSAMPLING = 8
 
+# The dense rows that so many entries pick stay in the processor's cache until they are added up.
+_ENTRIES_IN_CACHE = 768
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -56,15 +60,19 @@ def cut_passages(texts: pa.Array) -> Passages:
     per_text = (counts > 0) * (1 + np.maximum(0, -((PASSAGE_WORDS - counts) // PASSAGE_STEP)))
     owner, offsets = np.repeat(np.arange(len(counts)), per_text), PASSAGE_STEP * ranges(0, per_text)
     firsts, left = words.bounds[owner] + offsets, counts[owner] - offsets
+    short = np.flatnonzero(left < PASSAGE_WORDS)
 
     def of_passages(further_words: int, buckets: np.ndarray) -> np.ndarray:
         width = PASSAGE_WORDS - further_words
         rows = sliding_window_view(np.pad(buckets, (0, PASSAGE_WORDS)), width)[firsts]
-        return rows * (np.arange(width) < (left - further_words)[:, None])
+        rows[short] *= np.arange(width) < (left[short] - further_words)[:, None]
+        return rows
 
     terms = np.hstack([of_passages(further, buckets) for further, buckets in enumerate(_term_buckets(hashes))])
     terms.sort(axis=1)
-    terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
+    is_new = terms != np.roll(terms, 1)
+    is_new[:, 0] = True
+    terms *= is_new
     return Passages(hashes, words.bounds, owner, offsets, terms)
 
 
@@ -112,9 +120,13 @@ class SparseRows:
         """Add the product with a dense matrix to `total`. Rows with equally many entries are multiplied together."""
         starts = np.flatnonzero(np.diff(self.rows, prepend=-1))
         lengths = np.diff(starts, append=len(self.rows))
-        for length in np.unique(lengths):
+        for length in np.unique(lengths).tolist():
             entries = starts[lengths == length, None] + np.arange(length)
-            total[self.rows[entries[:, 0]]] += (self.values[entries][:, None] @ dense[self.columns[entries]])[:, 0]
+            rows, columns, values = self.rows[entries[:, 0]], self.columns[entries], self.values[entries][:, None]
+            step, multiply = 1 + _ENTRIES_IN_CACHE // (length + 2), np.matmul if length > 1 else np.multiply
+            for first in range(0, len(entries), step):
+                some = slice(first, first + step)
+                total[rows[some]] += multiply(values[some], dense.take(columns[some], axis=0))[:, 0]
 
     def transposed(self) -> SparseRows:
         """Rows for columns."""
@@ -141,11 +153,16 @@ class TermSpace:
 
     def vectors(self, passages: Passages) -> SparseRows:
         """A row for each passage."""
-        weights, columns = self.weights.take(passages.terms), self.columns.take(passages.terms)
+        weights = self._signed_weights.take(passages.terms)
         lengths = np.sqrt(np.einsum("ij,ij->i", weights, weights))
-        entries = np.flatnonzero(columns >= 0)
-        rows = entries // columns.shape[1]
-        return SparseRows(rows, columns.take(entries), weights.take(entries) / lengths[rows])
+        entries = np.flatnonzero(~np.signbit(weights))
+        rows = entries // weights.shape[1]
+        return SparseRows(rows, self.columns.take(passages.terms.take(entries)), weights.take(entries) / lengths[rows])
+
+    @cached_property
+    def _signed_weights(self) -> np.ndarray:
+        """Negative outside the vocabulary, so that most terms are looked up in one large table instead of two."""
+        return np.where(self.columns >= 0, self.weights, -self.weights)
 
 
 def latent_basis(

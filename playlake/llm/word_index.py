@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playlake.llm.arrays import bounds_of, ranges
+from playlake.llm.arrays import bounds_of, owners, ranges
 
 # Fewer words than this meet by chance too often. It decides how many windows are returned in vain, and no more.
 _TELLING_WORDS = 4
@@ -55,8 +55,8 @@ class WordIndex:
         """For texts end to end: text, label and word from 0. Each window that meets a pattern holds such a word."""
         known = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy()
         places = np.flatnonzero(known >= 0)
-        texts = np.searchsorted(bounds, places, side="right") - 1
-        order = np.argsort(known[places], kind="stable")
+        texts = owners(np.searchsorted(places, bounds))
+        order = np.argsort(known[places].astype(np.min_scalar_type(len(self.vocabulary))), kind="stable")
         places, before_text = places[order], bounds[texts[order]] - 1
         counts = np.bincount(known[places], minlength=len(self.vocabulary))
 
@@ -64,11 +64,15 @@ class WordIndex:
         pattern, most = np.repeat(self.entries[1:], counts[word], axis=1)
         hits = ranges(bounds_of(counts)[word], counts[word])
         # A hit counts in the windows that begin after `since` and not after itself, which leaves out surplus repeats.
-        repeated = np.where(ranges(0, counts[word]) >= most, places[np.maximum(hits - most, 0)], -1)
-        since = np.maximum(np.maximum(places[hits] - widths[pattern], repeated), before_text[hits])
+        repeated = np.where(ranges(0, counts)[hits] >= most, places.take(hits - most, mode="clip"), -1)
+        until = places[hits]
+        since = np.maximum(np.maximum(until - widths[pattern], repeated), before_text[hits])
         stride = len(words) + 1
-        opened, closed = np.sort(pattern * stride + since), np.sort(pattern * stride + places[hits])
-        pattern, place = np.divmod(closed, stride)
-        enough = np.searchsorted(opened, closed) - np.arange(len(closed)) >= needed[pattern]
-        texts = np.searchsorted(bounds, place[enough], side="right") - 1
-        return texts, labels[pattern[enough]], place[enough] - bounds[texts]
+        apart, kind = pattern * stride, np.min_scalar_type(-len(labels) * stride)
+        opened, closed = (np.sort((apart + edge).astype(kind)) for edge in (since, until))
+        # Both are sorted, so enough hits are open if the one that completes the count has opened before.
+        last = np.arange(len(closed)) + needed[pattern] - 1
+        enough = np.flatnonzero((last < len(opened)) & (opened.take(last, mode="clip") < closed))
+        place = closed[enough] - apart[enough]
+        texts = np.searchsorted(bounds, place, side="right") - 1
+        return texts, labels[pattern[enough]], place - bounds[texts]

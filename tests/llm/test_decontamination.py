@@ -12,11 +12,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.llm import queries
+from playlake.llm import decontamination, queries
 from playlake.llm.alignment import best_alignment, common_lengths
 from playlake.llm.decontamination import LeakRules, find_leaks
 from playlake.llm.inputs import read_table
-from playlake.llm.latent_space import TermSpace, cut_passages, inverse_frequencies, latent_basis
+from playlake.llm.latent_space import SparseRows, TermSpace, cut_passages, inverse_frequencies, latent_basis
 from tests.helpers import bag, by_key
 from tests.llm.corpus import LONG_WORDS, ODD_TEXTS, by_id, edited, no_documents, odd_documents, prose, table
 
@@ -151,3 +151,21 @@ def test_odd_rows(spark):
     assert bag(leaks, "doc_id", "item_id", "last_word") == {(4, 4, 2): 1, (5, 1, LONG_WORDS + 2): 1, (7, None, 9): 1}
     assert find_leaks(no_documents(spark), benchmark).count() == 0
     assert find_leaks(odd_documents(spark), benchmark.limit(0)).count() == 0
+
+
+def test_sparse_products_equal_dense_ones_with_common_and_rare_columns():
+    rng = np.random.default_rng(0)
+    matrix = (rng.random((2000, 300)) * (rng.random((2000, 300)) < 0.5 / np.arange(1, 301))).astype(np.float32)
+    sparse, dense = SparseRows(*np.nonzero(matrix), matrix[matrix > 0]), rng.random((300, 5), np.float32)
+    assert sparse.times(dense, len(matrix)) == pytest.approx(matrix @ dense, rel=1e-5)
+    sparse.transposed().add_product(matrix @ dense, total := np.ones_like(dense))
+    assert total == pytest.approx(1 + matrix.T @ matrix @ dense, rel=1e-5)
+
+
+def test_a_region_with_too_few_words_for_its_rule_is_not_aligned(monkeypatch):
+    passages = [cut_passages(pa.array([text])) for text in ("a b c d e f g h i j", "")]
+    search = decontamination._Search([0], *passages, None, None, None, None, LeakRules())
+    words = passages[0].words.tolist()
+    assert search._verified(0, words[4:], 0) == (0.6, True, 0, 5)
+    monkeypatch.setattr(decontamination, "best_alignment", lambda *_: pytest.fail("aligned in vain"))
+    assert search._verified(0, words[:6], 0) is None
