@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from playlake.llm.sums import sum_over_partitions
 from playlake.llm.window_network import WindowNetwork
 from playlake.llm.words import split_words
 
+_WEIGHTS_IN_CACHE = 2**15
+
 
 @dataclass(frozen=True)
 class Training:
@@ -63,7 +66,8 @@ class MaskedModel:
         return text_function(self._scores, fields, text)
 
     def _scores(self, texts: pa.Array) -> dict:
-        tokens, bounds = self.subwords.spell(texts)
+        words = split_words(pc.ascii_lower(texts))
+        tokens, bounds = self.subwords.spell_words(words)
         contexts, step = self.network.contexts(tokens, bounds), self.training.batch_tokens
         logs = np.zeros(len(tokens))
         for first in range(0, len(tokens), step):
@@ -71,8 +75,7 @@ class MaskedModel:
             logs[batch] = self.network.log_probabilities(self.weights, tokens[batch], contexts[:, batch])
         counts, sums = np.diff(bounds), np.bincount(owners(bounds), logs, len(texts)).astype(np.float64)
         perplexities = pa.array(np.exp(-sums / np.maximum(counts, 1)), mask=counts == 0)
-        words = split_words(texts).counts()
-        return {"n_tokens": words, "log_likelihood": sums, "perplexity": perplexities, "n_pieces": counts}
+        return {"n_tokens": words.counts(), "log_likelihood": sums, "perplexity": perplexities, "n_pieces": counts}
 
     def trained_on(self, texts: DataFrame) -> MaskedModel:
         """The model after each task has passed over its texts once, averaged by the number of tokens seen."""
@@ -82,21 +85,29 @@ class MaskedModel:
     def _weighted_change(self, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         """What AdaGrad changes in the weights times the number of tokens, followed by that number."""
         weights, squares, seen = self.weights.copy(), np.ones_like(self.weights), 0
-        spare = np.empty_like(weights)
+        gradient = np.zeros_like(weights)
         random, step = np.random.default_rng(self.training.seed), self.training.batch_tokens
         for portion in portions(batches):
             tokens, bounds = self.subwords.spell(portion["text"])
             contexts, shuffled = self.network.contexts(tokens, bounds), random.permutation(len(tokens))
             for first in range(0, len(tokens), step):
-                batch, gradient = shuffled[first : first + step], np.zeros_like(weights)
+                batch = shuffled[first : first + step]
                 self.network.log_probabilities(weights, tokens[batch], contexts.take(batch, axis=1), gradient)
-                squares += np.square(gradient, out=spare)
-                gradient *= self.training.learning_rate
-                weights += np.divide(gradient, np.sqrt(squares, out=spare), out=spare)
+                _take_step(weights, squares, gradient, self.training.learning_rate)
             seen += len(tokens)
         return np.append((weights - self.weights) * seen, seen)
 
 
+def _take_step(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """One step of AdaGrad in place, which clears the gradient. Each stretch is finished while it is in the cache."""
+    for first in range(0, len(weights), _WEIGHTS_IN_CACHE):
+        own, summed, change = (values[first : first + _WEIGHTS_IN_CACHE] for values in (weights, squares, gradient))
+        summed += (spare := np.square(change))
+        change *= rate
+        own += np.divide(change, np.sqrt(summed, out=spare), out=spare)
+        change.fill(0)
+
+
 def train_masked_model(documents: DataFrame, training: Training = Training()) -> MaskedModel:
     """Learn tokens from the words of every `text`, and train a network on all of them.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,23 +50,47 @@ class Subwords:
 
     def spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of non-null texts end to end, and the first of each text with one more entry."""
-        words = split_words(pc.ascii_lower(texts))
-        whole, blocks = _places_in(words.hashes(), self.words), _blocks(words)
-        entries, is_cut = np.full(len(words.data), -1, np.int32), whole < 0
-        entries[words.starts[~is_cut]] = BYTE_TOKENS + len(self.pieces) + whole[~is_cut]
-        starts, left = _stretches(words, is_cut)
+        return self.spell_words(split_words(pc.ascii_lower(texts)))
+
+    def spell_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts that are already lower-cased and split."""
+        whole, data = _places_in(words.hashes(), self.words), np.frombuffer(words.data.translate(_AS_SPACES), np.uint8)
+        entries = np.full(len(data), -1, np.int32)
+        entries[words.starts] = BYTE_TOKENS + len(self.pieces) + whole
+        starts, left = _stretches(words, np.flatnonzero(whole < 0))
         while len(starts):
-            ahead = blocks[starts]
-            entry, size = ahead & 0xFF, np.ones_like(left)
-            for length, piece in zip(_PIECE_LENGTHS, _places_in(_piece_keys(ahead), self.pieces)):
-                fits = np.flatnonzero((piece >= 0) & (left >= length))
-                entry[fits], size[fits] = BYTE_TOKENS + piece[fits], length
-            entries[starts] = entry
+            entries[starts], size = self._longest_pieces(data, starts, left)
             unfinished = np.flatnonzero(left > size)
             starts, left = (starts + size)[unfinished], (left - size)[unfinished]
         places = np.flatnonzero(entries >= 0)
         return self.tokens.take(entries[places]), np.searchsorted(places, words.offsets)
 
+    def _longest_pieces(self, data: np.ndarray, starts: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entry and the size of the longest piece at each start that fits into the bytes `left`."""
+        children, entries, sizes = self._prefix_tree
+        nodes = data.take(starts).astype(np.int32)
+        reached, walking = nodes.copy(), np.arange(len(starts))
+        for length in _PIECE_LENGTHS.tolist():
+            nodes = children.take(nodes * BYTE_TOKENS + data[length - 1 :].take(starts))
+            onward = np.flatnonzero((nodes > 0) & (left >= length))
+            nodes, walking, starts, left = (values.take(onward) for values in (nodes, walking, starts, left))
+            reached[walking] = nodes
+        return entries.take(reached), sizes.take(reached)
+
+    @cached_property
+    def _prefix_tree(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each beginning of a piece: the next by byte, or 0, and the entry and size of its longest piece."""
+        spelled = [key.to_bytes(8, "little")[: key.bit_length() // 8] for key in self.pieces.to_pylist()]
+        known = {piece: n for n, piece in enumerate([*(bytes([byte]) for byte in range(BYTE_TOKENS)), *spelled])}
+        prefixes = dict.fromkeys(piece[: last + 1] for piece in known for last in range(len(piece)))
+        nodes = {prefix: node for node, prefix in enumerate(prefixes)}
+        children, longest = np.zeros((len(nodes), BYTE_TOKENS), np.int32), []
+        for prefix, node in nodes.items():
+            longest.append((known[prefix], len(prefix)) if prefix in known else longest[nodes[prefix[:-1]]])
+            if len(prefix) > 1:
+                children[nodes[prefix[:-1]], prefix[-1]] = node
+        return children, *np.array(longest).T.copy()
+
     def _token_counts(self, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         """How often each token is used, if each `text` occurs `n` times."""
         counts = np.zeros(len(self.tokens))

@@ -50,8 +50,8 @@ class WindowNetwork:
 
     def contexts(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For texts that lie end to end: one row for each place of the window, with a column for each token."""
-        places = np.arange(len(tokens)) + self.reach * (owners(bounds) + 1)
-        padded = np.full(len(tokens) + self.reach * len(bounds), self.class_bounds[-1])
+        places, outside = np.arange(len(tokens)) + self.reach * (owners(bounds) + 1), self.class_bounds[-1]
+        padded = np.full(len(tokens) + self.reach * len(bounds), outside, np.min_scalar_type(outside))
         padded[places] = tokens
         return np.array([padded[places + shift] for shift in range(-self.reach, self.reach + 1) if shift])
 
@@ -63,6 +63,7 @@ class WindowNetwork:
         classes = owners(self.class_bounds).astype(np.uint16).take(tokens)
         order = np.argsort(classes, kind="stable")
         tokens, classes, contexts = tokens.take(order), classes.take(order), contexts.take(order, axis=1)
+        contexts = contexts.astype(np.intp)
         hidden = _hidden_layer(embeddings, contexts)
         # No unit exceeds 1, so the weights alone bound all scores.
         units = np.ones(self.width, weights.dtype)

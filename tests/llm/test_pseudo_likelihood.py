@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playlake.llm import queries
+from playlake.llm import queries, subwords
 from playlake.llm.inputs import read_table
 from playlake.llm.pseudo_likelihood import Training, train_masked_model
 from playlake.llm.window_network import WindowNetwork
@@ -113,3 +113,14 @@ def test_odd_rows(spark):
             assert uniform == pytest.approx(256, rel=1e-4)
         else:
             assert scores == (0, 0.0, None, 0)
+
+
+def test_words_are_cut_into_the_longest_pieces_without_a_search_for_every_length(monkeypatch):
+    pieces = [b"ab", b"abcd", b"abcde", b"c ", b"c a", b"\0\0"]
+    keys = pa.array([int.from_bytes(piece + b"\1", "little") for piece in pieces])
+    spellings = [*(bytes([byte]) for byte in range(subwords.BYTE_TOKENS)), *pieces]
+    learned = subwords.Subwords(keys, pa.array([], pa.uint64()), np.arange(len(spellings)))
+    monkeypatch.setattr(subwords, "_piece_keys", lambda _: pytest.fail("tried every length"))
+    tokens, bounds = learned.spell(pa.array(["Abc\tabcdeabcdx", "", "\0\0\0"]))
+    assert [spellings[token] for token in tokens] == [b"ab", b"c ", b"abcde", b"abcd", b"x", b" ", b"\0\0", b"\0", b" "]
+    assert bounds.tolist() == [0, 6, 6, 9]
