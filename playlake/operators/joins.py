@@ -66,7 +66,7 @@ def split_by_keys(rows: DataFrame, other: DataFrame, key: str, count: int | None
         return rows, rows.limit(0)
     word = F.pmod(F.shiftright(F.xxhash64(key), 18), F.lit(words))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {n}) & 63))" for n in (0, 6, 12)))
-    bloom = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    bloom = store(other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(bloom), is_set, "left_semi"), rows.join(F.broadcast(bloom), is_set, "left_anti")
 
