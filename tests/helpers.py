@@ -72,6 +72,15 @@ def physical_plan(rows: DataFrame) -> str:
 
 def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run a job, and count the rows that its tasks write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows that its tasks read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -81,7 +90,7 @@ def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [status.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 class Stopped(Exception):

@@ -12,13 +12,14 @@ from playlake.lake import STREAM
 from playlake.operators import dedup, joins
 from playlake.operators.dedup import least_row
 from playlake.operators.joins import possible_matches, split_by_keys
+from playlake.schemas import ddl
 from playlake.silver.jobs import add_new_sessions
-from playlake.silver.maintenance import remove_repeated_sessions
+from playlake.silver.maintenance import remove_repeated_sessions, repair_and_report
 from playlake.silver.merging import upsert_sessions
 from playlake.silver.writing import exchange_sessions
 from playlake.sources import tables
 from playlake.sources.tables import DatedTable
-from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, land, raw, rows_shuffled, stop
+from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, land, raw, rows_read, rows_shuffled, stop
 
 ROWS = 4000
 USERS = dict.fromkeys([None, *range(ROWS)], 1)
@@ -81,6 +82,30 @@ def test_repairing_a_rerun_shuffles_only_the_ids(spark, filled):
     assert bag(silver.read()) == sound
 
 
+def test_a_repair_counts_the_table_once_and_skips_the_files_of_reruns(spark, filled):
+    silver, sound = filled.sessions, bag(filled.sessions.read())
+    first_load = silver.read()
+    for day in (DAY_2, DAY_3):
+        silver.append(first_load.withColumn("ingestion_date", F.lit(day)), clustered=True)
+    # Two passes over the three loads, and five over the sessions that stay.
+    assert rows_read(spark, lambda: repair_and_report(silver)) < (2 * 3 + 5.5) * ROWS
+    assert bag(silver.read()) == sound
+
+
+def test_a_repair_reports_on_empty_odd_and_sound_tables(spark, lake):
+    schema = {"session_id": "bigint", "watch_duration_minutes": "int", "watch_date": "date", "ingestion_date": "date"}
+    silver = lake.dated_table("silver", "plays", schema)
+    assert not bag(repair_and_report(silver))
+
+    kept = [(None, None, None, None), (1, 5, DAY_1, DAY_1), (2, 7, DAY_1, DAY_2)]
+    repeats = [(None, 3, None, DAY_1), (1, 5, DAY_1, DAY_1), (1, 6, DAY_1, DAY_2), (2, None, DAY_2, DAY_3)]
+    silver.append(spark.createDataFrame(kept + repeats, ddl(schema)))
+    report = [(None, 2, 1, 3, None), (DAY_1, 4, 2, 23, 12), (DAY_2, 1, 0, None, None)]
+    assert bag(repair_and_report(silver)) == Counter(report)
+    assert bag(repair_and_report(silver)) == Counter([(None, 1, 1, None, None), (DAY_1, 2, 2, 12, 12)])
+    assert bag(silver.read()) == Counter(kept)
+
+
 def test_a_repair_settles_ties_nulls_and_loads_that_are_partly_repeats(spark, lake):
     rng, days = random.Random(1), [None, DAY_1, DAY_2, DAY_3]
     rows = [(rng.randrange(90) or None, rng.randrange(3), rng.choice(days), rng.choice(days[:3])) for _ in range(300)]
