archive_old_sessions: let a rescan compare ids before it reads rows

Symptom: Cleaning all of bronze again read it five times, and sorted and shuffled every row only to find that silver or the archive had it.
Evidence: At ten times sf0.1 the rescan read 37,051,734 rows in 16 stages, shuffled 372 MB and took 110 s of task CPU, with 136 MB in its largest task. Its two Bloom filters let every row pass. The run broadcast up to 41 MB at once and was stopped for memory after the rescan, so the whole query has no earlier total at this size.
Fix: A rescan first finds the ids that are stored nowhere, without a Bloom filter of all ids, and reads whole rows for those alone. If they turn out to be many, it goes on as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2135 -> 1642 s, shuffle 8.23 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.68 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 646 -> 336 MB; at 6 GB of input CPU 8101 -> 6683 s, shuffle 51.45 -> 35.19 GB, spill 12.96 -> 1.82 GB, read 28.15 -> 22.15 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 2030 -> 1378 s, shuffle 8.06 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.59 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 646 -> 336 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.text import quoted
-from playlake.operators.joins import split_by_keys
+from playlake.operators.joins import possible_matches, split_by_keys, with_keys_of
 from playlake.runtime.scratch import store
 from playlake.runtime.sizing import estimated_bytes
 
@@ -34,19 +34,32 @@ def least_row(rows: DataFrame, key: Key, by: Sequence[str] = (), unless_in: Data
     return _extreme_row(rows, key, by, unless_in, "min")
 
 
-def greatest_row_of_few_repeats(rows: DataFrame, key: str, unless_in: DataFrame | None = None) -> DataFrame:
-    """The rows of `greatest_row`, for less shuffling where most keys occur once. The input is read three times.
+def greatest_row_of_few_repeats(
+    rows: DataFrame, key: str, unless_in: DataFrame | None = None, mostly_barred: bool = False
+) -> DataFrame:
+    """The rows of `greatest_row`, for less shuffling where most keys occur once. The input is read up to three times.
 
-    The keys alone are counted first, and only the rows that may have a rival are sorted and shuffled.
+    The keys alone are counted first, and only the rows that may have a rival are sorted and shuffled. Where integer
+    keys are expected to be `mostly_barred` by `unless_in`, the others are sought first, and only their rows are read.
     """
     if estimated_bytes(rows) <= SMALL_TABLE_BYTES:
         return greatest_row(rows, key, unless_in=unless_in)
+    if mostly_barred and unless_in is not None:
+        free = store(_free_keys(rows, key, unless_in))
+        # The rows of these keys are all shuffled, which pays only if they do turn out to be few.
+        if estimated_bytes(free) * len(rows.columns) <= estimated_bytes(rows):
+            return with_keys_of(greatest_row(possible_matches(rows, free, key), key), free, [key])
     keys = rows.select(key) if unless_in is None else rows.select(key).union(unless_in.select(key))
     repeated = store(keys.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).select(key))
     contested, single = split_by_keys(rows, repeated, key)
     return single.unionByName(greatest_row(contested, key, unless_in=unless_in))
 
 
+def _free_keys(rows: DataFrame, key: str, barred: DataFrame) -> DataFrame:
+    keys = rows.select(key, F.lit(False).alias("_barred")).union(barred.select(key, F.lit(True)))
+    return keys.groupBy(key).agg(F.bool_or("_barred").alias("_barred")).where(~F.col("_barred")).select(key)
+
+
 def _extreme_row(rows: DataFrame, key: Key, by: Sequence[str], unless_in: DataFrame | None, extreme: str) -> DataFrame:
     keys = [key] if isinstance(key, str) else key
     compared = [*by, *(name for name in rows.columns if name not in (*keys, *by))]

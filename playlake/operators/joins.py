@@ -39,17 +39,17 @@ def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(others, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
 
 
-def possible_matches(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+def possible_matches(stored: DataFrame, offered: DataFrame, key: str, mostly_offered: bool = False) -> DataFrame:
     """Narrow a large `stored` table, without a shuffle, to rows whose integer key may occur in `offered`.
 
     No match is lost, null matching null. Ids mostly rise with time, so their range lets Parquet statistics skip
     the older files. Where the offered keys are few enough to broadcast, only true matches remain; of more keys, a
-    Bloom filter leaves few others.
+    Bloom filter leaves few others. None is built if the stored keys are `mostly_offered`, as it would let them pass.
     """
     count, lowest, highest = offered.agg(F.count("*"), F.min(key), F.max(key)).first()
     in_range = stored.where(F.col(key).isNull() | F.col(key).between(lowest, highest))
     if fixed_width_bytes(count, columns=1) > broadcast_limit(stored.sparkSession):
-        return split_by_keys(in_range, offered, key, count)[0]
+        return in_range if mostly_offered else split_by_keys(in_range, offered, key, count)[0]
     return with_keys_of(in_range, F.broadcast(offered.select(key)), [key])
 
 

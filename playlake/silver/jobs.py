@@ -82,7 +82,9 @@ def add_new_sessions(lake: Lake, run_date: date, rescan: bool = False) -> None:
 
     offered = clean_sources(sources, SESSIONS)
     with scratch_scope(lake.spark):
-        unseen = greatest_row_of_few_repeats(offered, SESSIONS.key, unless_in=known_sessions(lake, offered))
+        # In a rescan, bronze and silver hold nearly the same sessions.
+        known = known_sessions(lake, offered, mostly_offered=rescan)
+        unseen = greatest_row_of_few_repeats(offered, SESSIONS.key, unless_in=known, mostly_barred=rescan)
         append_sessions(lake, unseen, run_date)
     taken_in.save(**marks | {feed: mark for feed, (mark, _) in new.items()})
     log.info("silver watch history is up to date with the %s feed", " and ".join(new))

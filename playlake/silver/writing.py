@@ -37,12 +37,12 @@ def admitted(lake: Lake, sessions: DataFrame) -> DataFrame:
     return without_closed_users(lake, sessions)
 
 
-def known_sessions(lake: Lake, offered: DataFrame) -> DataFrame | None:
-    """The ids in silver or the archive that may occur in `offered`; None if neither table exists."""
+def known_sessions(lake: Lake, offered: DataFrame, mostly_offered: bool = False) -> DataFrame | None:
+    """The ids in silver or the archive that are `possible_matches` of `offered`; None if neither table exists."""
     if not lake.sessions.exists() and not lake.archive.exists():
         return None
     stored = lake.sessions.read().union(lake.archive.read()) if lake.archive.exists() else lake.sessions.read()
-    return possible_matches(stored.select(SESSIONS.key), offered, SESSIONS.key)
+    return possible_matches(stored.select(SESSIONS.key), offered, SESSIONS.key, mostly_offered)
 
 
 def append_sessions(lake: Lake, sessions: DataFrame, run_date: date | None) -> None:

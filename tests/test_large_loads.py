@@ -12,6 +12,7 @@ from playlake.lake import STREAM
 from playlake.operators import dedup, joins
 from playlake.operators.dedup import least_row
 from playlake.operators.joins import possible_matches, split_by_keys
+from playlake.plans.archive import archive_sessions
 from playlake.schemas import ddl
 from playlake.silver.jobs import add_new_sessions
 from playlake.silver.maintenance import remove_repeated_sessions, repair_and_report
@@ -19,7 +20,20 @@ from playlake.silver.merging import upsert_sessions
 from playlake.silver.writing import exchange_sessions
 from playlake.sources import tables
 from playlake.sources.tables import DatedTable
-from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, land, raw, rows_read, rows_shuffled, stop
+from tests.helpers import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    Stopped,
+    bag,
+    by_key,
+    files_below,
+    land,
+    raw,
+    rows_read,
+    rows_shuffled,
+    stop,
+)
 
 ROWS = 4000
 USERS = dict.fromkeys([None, *range(ROWS)], 1)
@@ -64,6 +78,32 @@ def test_a_load_keeps_stored_sessions_and_the_greatest_row_of_new_ones(filled):
     assert by_key(filled.sessions.read(), "session_id", "user_id") == USERS | {-1: 3, -2: 3, -3: 2}
 
 
+def test_a_rescan_that_misses_nothing_reads_only_ids(spark, filled):
+    land(filled, "watch_history", plays([-1], 2, DAY_3))
+    add_new_sessions(filled, DAY_2)
+    archive_sessions(filled, DAY_2)
+    before = files_below(f"{filled.sessions.path}/watch_date={DAY_3}")
+    # The range of the offered ids, and then the offered and the stored ids once each.
+    assert rows_read(spark, lambda: add_new_sessions(filled, DAY_3, rescan=True)) < 3.5 * ROWS
+    assert by_key(filled.sessions.read(), "session_id", "user_id") == {-1: 2}
+    assert files_below(f"{filled.sessions.path}/watch_date={DAY_3}") == before
+
+
+@pytest.mark.parametrize(
+    "staying, limit",
+    [("session_id != 5", "-1"), ("session_id != 5", "1k"), ("session_id IS NULL OR session_id = 6", "-1")],
+    ids=["few missing", "few missing, broadcast", "most missing"],
+)
+def test_a_rescan_adds_the_greatest_row_of_just_the_missing_sessions(filled, configure, staying, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    silver = filled.sessions
+    silver.rewrite([str(DAY_1)], silver.read().where(staying))
+    stored = by_key(silver.read(), "session_id", "user_id")
+    land(filled, STREAM, plays([None, None, 5, 6, -1, -1], 3, DAY_2) + plays([5, -1], 2, "no date"))
+    add_new_sessions(filled, DAY_2, rescan=True)
+    assert by_key(silver.read(), "session_id", "user_id") == USERS | dict.fromkeys([None, 5, 6, -1], 3) | stored
+
+
 def test_an_exchange_that_stops_is_finished_without_a_shuffle(spark, filled, monkeypatch):
     silver = filled.sessions
     leaving = silver.read().where("session_id IS NULL OR session_id = 5")
