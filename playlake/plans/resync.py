@@ -65,9 +65,12 @@ def _correct_silver(lake: Lake, reloaded: DataFrame, days: Dates, run_date: date
     """
     silver, key = lake.sessions, SESSIONS.key
     ids = store(reloaded.select(key).union(silver.read_dates(days).select(key)).distinct())
-    offered = clean_sources([possible_matches(rows, ids, key) for rows in watch_sources(lake).values()], SESSIONS)
-    right = admitted(lake, with_keys_of(greatest_row(offered, key), ids, [key]))
-    stored = with_keys_of(possible_matches(silver.read(), ids, key), ids, [key])
+    # Stacked, the feeds and silver share one filter of the ids. Each side still scans only its own tables.
+    offered = clean_sources(list(watch_sources(lake).values()), SESSIONS).withColumn("is_stored", F.lit(False))
+    stacked = offered.unionByName(silver.read().select(*SESSION).withColumn("is_stored", F.lit(True)))
+    nearby, is_stored = possible_matches(stacked, ids, key), F.col("is_stored")
+    right = admitted(lake, with_keys_of(greatest_row(nearby.where(~is_stored).select(*SESSION), key), ids, [key]))
+    stored = with_keys_of(nearby.where(is_stored), ids, [key])
     changed = store(old_and_new(stored, right, key, list(SESSION)).where(~F.col("old").eqNullSafe(F.col("new"))))
 
     leaving, entering = (changed.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("old", "new"))

@@ -20,7 +20,7 @@ from playlake.silver.merging import upsert_sessions
 from playlake.sources.database import ParquetSource
 from playlake.sources.tables import DatedTable
 from tests.awkward import write_export
-from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, files_below, land, raw, spoil, stop
+from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, files_below, land, raw, rows_read, spoil, stop
 
 DAY_4, DAY_5 = date(2025, 3, 4), date(2025, 3, 5)
 
@@ -105,3 +105,19 @@ def test_a_resync_corrects_every_layer_although_it_stops_once(spark, lake, tmp_p
     before = files_below(lake.root)
     assert untouched and untouched.items() <= before.items()
     assert (resync(load, DAY_3), load.run(), files_below(lake.root)) == ([], 0, before)
+
+
+def test_a_resync_narrows_both_feeds_and_silver_by_one_filter(spark, lake, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    many = [(session, 1, DAY_1) for session in range(10, 2010)]
+    earlier = plays(*many, (1, 5, DAY_1), (None, 5, DAY_1), (2, 5, DAY_1), (3, 1, DAY_2))
+    current = plays(*many, (None, 2, DAY_1), (None, 2, DAY_1), (3, 1, DAY_2))
+    land(lake, STREAM, plays((1, 4, DAY_3), (None, 3, None)))
+    run(Mode.INCREMENTAL, lake, DAY_1, ParquetSource(spark, write_export(tmp_path / "earlier", watch_history=earlier)))
+
+    load = OffsetLoad(source=ParquetSource(spark, write_export(tmp_path / "now", watch_history=current)), lake=lake)
+    # Each further filter would take two more passes over the ids.
+    assert rows_read(spark, lambda: resync(load, DAY_2)) < 20.5 * len(many)
+    assert bag(lake.sessions.read(), "session_id", "user_id", "watch_date") == Counter(
+        [*many, (1, 4, DAY_3), (None, 3, None), (3, 1, DAY_2)]
+    )
