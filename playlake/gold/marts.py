@@ -44,9 +44,9 @@ def day_totals(sessions: DataFrame) -> DataFrame:
     )
 
 
-def country_insights(sessions: DataFrame) -> DataFrame:
-    """Sessions and minutes for each country of viewing. These totals are a mart as they are."""
-    by_country = sessions.groupBy(F.col("location_country").alias("country"))
+def country_insights(sessions: DataFrame, *also_by: str) -> DataFrame:
+    """Sessions and minutes for each country of viewing. Unless split `also_by` more columns, they are a mart."""
+    by_country = sessions.groupBy(F.col("location_country").alias("country"), *also_by)
     return by_country.agg(F.count("*").alias("sessions"), total_watch_minutes())
 
 

@@ -2,13 +2,15 @@
 
 Silver normally grows by new files alone. Their sums are then added to the stored `Tiers`, which does not rewrite
 the earlier ones. Distinct viewers do not add up, so those are counted again for the dates that have gained sessions.
-After any other change to silver, such as a merge, a repair or a compaction, the totals are built afresh. The archive
-has totals of its own, so its sessions are read once, when they are archived.
+After any other change to silver, such as a merge, a repair or a compaction, the totals of users and titles are built
+afresh. Those of days and countries are kept by date, and counted again only for the dates whose files have changed.
+The archive has totals of its own, so its sessions are read once, when they are archived.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,7 +29,7 @@ log = logging.getLogger(__name__)
 
 
 class Totals(NamedTuple):
-    """The sessions summed in four ways. The first column of each table is its key."""
+    """The sessions summed in four ways. Each table has its key first; countries are stored by `watch_date` too."""
 
     per_user: DataFrame
     per_title: DataFrame
@@ -40,14 +42,14 @@ def totals_of(sessions: DataFrame) -> Totals:
     return Totals(
         per_user=marts.user_totals(sessions),
         per_title=marts.title_totals(sessions),
-        per_country=marts.country_insights(sessions),
+        per_country=marts.country_insights(sessions, "watch_date"),
         per_day=marts.day_totals(sessions),
     )
 
 
-def add_up(totals: DataFrame) -> DataFrame:
-    """Combine totals that have the same first column. Counts and sums add up; dates take the latest."""
-    (key, _), *measures = totals.dtypes
+def add_up(totals: DataFrame, keys: int = 1) -> DataFrame:
+    """Combine totals that agree in their first `keys` columns. Counts and sums add up; dates take the latest."""
+    key, measures = totals.columns[:keys], totals.dtypes[keys:]
     combined = [(F.max(name) if kind == "date" else F.sum(name)).alias(name) for name, kind in measures]
     return totals.groupBy(key).agg(*combined)
 
@@ -57,7 +59,18 @@ def _latest_counts(per_day: DataFrame) -> DataFrame:
     return greatest_row(per_day, "watch_date", by=["sessions"])
 
 
-_MERGES: dict[str, Merge] = {"per_user": add_up, "per_title": add_up, "per_country": add_up, "per_day": _latest_counts}
+def _over_all_dates(totals: Totals) -> Totals:
+    return totals._replace(per_country=add_up(totals.per_country.drop("watch_date")))
+
+
+_MERGES: dict[str, Merge] = {
+    "per_user": add_up,
+    "per_title": add_up,
+    "per_country": partial(add_up, keys=2),
+    "per_day": _latest_counts,
+}
+
+_KEPT_BY_DATE = ("per_country", "per_day")
 
 
 def archiving(lake: Lake) -> Cursor:
@@ -76,24 +89,36 @@ def all_time_totals(lake: Lake, rebuild: bool = False) -> Totals:
         raise RuntimeError("archiving has stopped halfway, so sessions would count twice; run it again first")
     retained = _updated(lake.sessions, lake.tiers("totals"), rebuild)
     if not lake.archive.exists():
-        return retained
+        return _over_all_dates(retained)
     stacked = Totals(*map(DataFrame.unionByName, retained, archived_totals(lake, rebuild)))
     # Late sessions can reach silver after their date was archived. Only then are its viewers counted again.
     split = dates_in(stacked.per_day.groupBy("watch_date").count().where(F.col("count") > 1))
     recounted = marts.day_totals(lake.sessions.read_dates(split).union(lake.archive.read_dates(split)))
-    return Totals(*map(add_up, stacked[:-1]), per_day=stacked.per_day.where(~on_dates(split)).union(recounted))
+    per_day = stacked.per_day.where(~on_dates(split)).union(recounted)
+    return _over_all_dates(Totals(add_up(stacked.per_user), add_up(stacked.per_title), stacked.per_country, per_day))
 
 
 def _updated(table: DatedTable, tiers: Tiers, rebuild: bool) -> Totals:
-    arrived = arrivals_since(table, None if rebuild else tiers.notes().get("mark"))
+    notes = {} if rebuild else tiers.notes()
+    arrived, counted = arrivals_since(table, notes.get("mark")), dict(notes.get("dates", []))
     sessions = table.read()
     new = arrived.among(sessions)
-    totals = totals_of(new)
+    totals = totals_of(new)._asdict()
+
+    def stored(name: str) -> DataFrame:
+        return tiers.read(name, totals[name], _MERGES[name])
+
     if arrived.whole:
-        tiers.replace(totals._asdict(), mark=arrived.mark)
+        reused = {}
+        if unchanged := [day for day, files in arrived.dates if counted.get(day) == files]:
+            is_kept = on_dates(unchanged)
+            changed = totals_of(new.where(~is_kept))._asdict()
+            reused = {name: stored(name).where(is_kept).unionByName(changed[name]) for name in _KEPT_BY_DATE}
+        tiers.replace(totals | reused, mark=arrived.mark, dates=arrived.dates)
         log.info("totals built from all sessions")
     elif arrived.anything:
         recounted = marts.day_totals(sessions.where(on_dates(dates_in(new))))
-        tiers.add(totals._replace(per_day=recounted)._asdict(), _MERGES, mark=arrived.mark)
+        # Totals that were stored without their dates cannot be split by date later, however many are added.
+        tiers.add(totals | {"per_day": recounted}, _MERGES, mark=arrived.mark, dates=arrived.dates if counted else [])
         log.info("totals advanced by the new sessions")
-    return Totals(*[tiers.read(name, like, _MERGES[name]) for name, like in totals._asdict().items()])
+    return Totals(*map(stored, totals))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple, TypedDict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.fingerprint import fingerprint
@@ -32,10 +32,12 @@ class Arrivals(NamedTuple):
     """The files after the mark `since`, or all if there is none, and the `mark` to save once they are taken in.
 
     A table whose files cannot be told, as while it is being rewritten, gets no mark and counts as new in whole.
+    For a dated table, `dates` pairs each date with the fingerprint of its own files.
     """
 
     since: Mark | None
     mark: Mark | None
+    dates: tuple[tuple[str | None, str], ...] = ()
 
     @property
     def whole(self) -> bool:
@@ -63,8 +65,23 @@ def arrivals_since(table: Table | DatedTable, earlier: Mark | None) -> Arrivals:
     listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table.path)
     files = listing.select("path", "length", F.unix_micros("modificationTime").alias("written"))
     is_old = F.col("written") <= earlier["until"] if earlier else F.lit(False)
-    until, of_all, of_old = files.agg(
-        F.max("written"), fingerprint(files.columns), fingerprint(files.columns, where=is_old)
-    ).first()
-    mark = None if until is None else Mark(until=until, files=str(of_all))
-    return Arrivals(earlier if earlier and str(of_old) == earlier["files"] else None, mark)
+    is_dated = isinstance(table, DatedTable)
+    grouped = files.groupBy(_date_of_file(table).alias("day")) if is_dated else files.groupBy()
+    parts = grouped.agg(
+        F.max("written").alias("until"),
+        fingerprint(files.columns).alias("of_all"),
+        fingerprint(files.columns, where=is_old).alias("of_old"),
+    ).collect()
+    if all(part.until is None for part in parts):
+        return Arrivals(None, None)
+
+    # A fingerprint is a sum, so those of the dates add up to that of the table.
+    of_all, of_old = (str(sum(int(part[name] or 0) for part in parts)) for name in ("of_all", "of_old"))
+    mark = Mark(until=max(part.until for part in parts), files=of_all)
+    dates = tuple((part.day, str(part.of_all)) for part in parts) if is_dated else ()
+    return Arrivals(earlier if earlier and of_old == earlier["files"] else None, mark, dates)
+
+
+def _date_of_file(table: DatedTable) -> Column:
+    folder = F.regexp_extract("path", f".*/{table.date_column}=([^/]*)/", 1)
+    return folder.try_cast("date").cast("string")

@@ -9,11 +9,13 @@ import pytest
 from playlake.gold import marts, queries
 from playlake.gold.jobs import MARTS, build_gold
 from playlake.gold.refresh import ENGAGEMENT_COLUMNS, refresh_daily, refresh_engagement
+from playlake.gold.totals import totals_of
 from playlake.lake import STREAM
 from playlake.silver.jobs import add_new_sessions, build_silver
 from playlake.silver.merging import upsert_sessions
+from playlake.sources.arrivals import arrivals_since
 from playlake.sources.cursor import Cursor
-from tests.helpers import DAY_1, DAY_2, Stopped, bag, by_key, land, physical_plan, raw, spoil, stop
+from tests.helpers import DAY_1, DAY_2, DAY_3, Stopped, bag, by_key, land, physical_plan, raw, rows_read, spoil, stop
 
 
 def play(session, user, movie, day, minutes):
@@ -92,6 +94,37 @@ def test_marts_follow_a_session_that_is_changed_in_place(spark, filled):
     assert by_key(filled.warehouse.read("peak_hours"), "watch_date", "sessions") == {DAY_1: 3}
 
 
+def test_after_a_rewrite_only_changed_dates_are_counted_again_for_days_and_countries(spark, filled):
+    many = [{**play(session, 1, 1, DAY_1, "1"), "location_country": "Chile"} for session in range(10, 2010)]
+    odd = [play(None, None, None, None, None), {**play(4, 3, 1, DAY_3, "9"), "location_country": "Peru"}]
+    build_gold(filled)
+    land(filled, "watch_history", many + odd + odd)
+    add_new_sessions(filled, DAY_2)
+    build_gold(filled)
+
+    silver = filled.sessions
+    silver.rewrite([str(DAY_2), str(DAY_3)], silver.read_dates([str(DAY_3)]).replace(9, None))
+    assert rows_read(spark, lambda: build_gold(filled)) < 2.5 * len(many)
+    countries = [("Chile", 2000, 2000), ("Peru", 1, None), (None, 3, 65)]
+    assert bag(filled.warehouse.read("country_insights")) == Counter(countries)
+    days = [(DAY_1, 2, 2065), (DAY_3, 1, None), (None, 0, None)]
+    assert bag(filled.warehouse.read("daily_active_users")) == Counter(days)
+
+
+def test_totals_that_were_stored_without_dates_are_advanced_but_never_split(filled):
+    silver, tiers = filled.sessions, filled.tiers("totals")
+    undated = totals_of(silver.read())._replace(per_country=marts.country_insights(silver.read()))
+    tiers.replace(undated._asdict(), mark=arrivals_since(silver, None).mark)
+    land(filled, STREAM, [play(4, 2, 1, DAY_2, 5.0)])
+    add_new_sessions(filled, DAY_2)
+    build_gold(filled)
+    assert bag(filled.warehouse.read("country_insights")) == {(None, 4, 140): 1}
+
+    silver.rewrite([str(DAY_2)], silver.read_dates([]))
+    build_gold(filled)
+    assert bag(filled.warehouse.read("country_insights")) == {(None, 2, 65): 1}
+
+
 def test_unwatched_titles_show_one_view_or_truly_none(filled):
     per_title, titles = marts.title_totals(filled.sessions.read()), filled.table("silver", "movies").read()
     shown = ("title", "total_views", "total_watch_minutes")
